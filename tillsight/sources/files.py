@@ -1,0 +1,78 @@
+"""The few file operations the library needs, on any file system that Spark can read."""
+
+import hashlib
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path_class(str(path))
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(root)
+        self.path: str = self._root.toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if new_name in self or not self._files.rename(self._child(name), target):
+            raise FileExistsError(self / new_name)
+
+    def fingerprint(self) -> str:
+        """A digest of the names, sizes and change times of all files under this path."""
+        entries = []
+        listing = self._files.listFiles(self._root, True)
+        while listing.hasNext():
+            file = listing.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
+    def _child(self, name: str):
+        return self._path_class(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own inside ``parent``, gone when the application ends.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillsight-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

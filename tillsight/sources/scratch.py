@@ -1,0 +1,71 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Results that several later steps read are written there rather than cached, so that losing an
+executor never means computing them again from the raw lines.
+"""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.sources.files import TemporaryFolder
+
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A path in scratch space that nothing uses yet."""
+    return (_scoped_folder.get() or _application_folder(spark)) / uuid.uuid4().hex
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and return the same rows, read from a scratch Parquet table.
+
+    Later steps get column pruning and true sizes for join planning, which a row checkpoint lacks.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends.
+
+    Long-running applications use this so that scratch space does not grow with every trigger.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    with _lock:
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, parent)
+        return _application_folders[key]

@@ -1,0 +1,205 @@
+"""A job's output folder: named tables that change together or not at all.
+
+Spark's overwrite mode deletes the old files before the new ones exist, so a run that stops leaves
+nothing to read. Here every write goes to a new folder, ``<store>/<table>/<write>/``, and a small
+numbered manifest, written last, lists the folders that make up each table. Readers follow the
+newest manifest. Nothing is deleted or changed in place.
+
+A store has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillsight.functions.frames import matching, stacked
+from tillsight.sources.files import Folder
+from tillsight.sources.scratch import scratch_path
+
+# A keyed table is rewritten as one folder once readers would have to merge more than this many.
+MAX_UPSERT_FOLDERS = 16
+
+
+@dataclass(frozen=True)
+class _Table:
+    """What a manifest records about one table."""
+
+    schema: str
+    format: str
+    options: dict[str, str]
+    partition_by: list[str]
+    folders: list[str] = field(default_factory=list)
+    # With keys, the row in the latest folder supersedes earlier rows of the same key.
+    keys: list[str] = field(default_factory=list)
+    # Per folder, conditions on the rows that later writes have replaced.
+    withdrawn: dict[str, list[str]] = field(default_factory=dict)
+
+
+class Store:
+    """The tables under ``path``, or under a new scratch path if there is none.
+
+    ``notes`` holds small JSON values, such as the last batch applied, and is saved with the tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path or scratch_path(spark))
+        self.notes: dict = {}
+        self._tables: dict[str, _Table] = {}
+        self._in_transaction = False
+        self.version = self._latest_version()
+        if self.version:
+            manifest = json.loads(self.folder.read_text(_manifest_name(self.version)))
+            self.notes = manifest["notes"]
+            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
+    def reopened(self) -> "Store":
+        """The store as a later reader finds it, from the folder alone."""
+        return Store(self.spark, self.folder.path)
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold a table now. Any others under its name are safe to delete."""
+        return [self.folder / folder for folder in self._table(name).folders]
+
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """A table's current rows; with ``among``, only those whose key occurs in that frame."""
+        table = self._table(name)
+        if table.keys or table.partition_by or table.withdrawn:
+            parts = [self._load(table, [folder]) for folder in table.folders]
+        else:
+            parts = [self._load(table, table.folders)]
+        if table.keys and len(parts) > 1:
+            parts = [part.withColumn("_write", F.lit(order)) for order, part in enumerate(parts)]
+        rows = stacked(*parts)
+        if among is not None:
+            rows = matching(rows, among, among.columns)
+        return _latest_per_key(rows, table.keys) if "_write" in rows.columns else rows
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Make all writes and notes in the block visible at once, or none if it fails."""
+        if self._in_transaction:
+            yield
+            return
+        before = dict(self._tables), dict(self.notes)
+        self._in_transaction = True
+        try:
+            yield
+            tables = {name: asdict(table) for name, table in self._tables.items()}
+            manifest = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
+            self.folder.create_text(_manifest_name(self.version + 1), manifest)
+            self.version += 1
+        except BaseException:
+            self._tables, self.notes = before
+            raise
+        finally:
+            self._in_transaction = False
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        table = _Table(rows.schema.json(), format, dict(options or {}), list(partition_by))
+        return self._add(name, table, rows)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return the added rows as stored."""
+        if name not in self:
+            return self.replace(name, rows)
+        return self._add(name, self._table(name), rows)
+
+    def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
+        """Put ``rows`` in place of the stored rows that meet a SQL condition, such as a month."""
+        table = self._table(name)
+        withdrawn = {
+            folder: sorted({*table.withdrawn.get(folder, ()), condition})
+            for folder in table.folders
+        }
+        return self._add(name, replace(table, withdrawn=withdrawn), rows)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Update the rows whose key is known and insert the others; the rest stay untouched."""
+        with self.transaction():
+            self.append(name, rows)
+            table = self._tables[name] = replace(self._table(name), keys=list(keys))
+            if len(table.folders) > MAX_UPSERT_FOLDERS:
+                self._add(name, replace(table, folders=[], withdrawn={}), self.read(name))
+
+    def merge(
+        self,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Upsert what ``combine`` makes of ``changes`` and the stored rows with the same keys."""
+        if name in self:
+            changes = stacked(self.read(name, among=changes.select(*keys)), changes)
+        self.upsert(name, combine(changes), keys)
+
+    def accumulate(self, name: str, gains: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``gains`` to a table of running totals; every column but the keys is a sum."""
+        sums = [F.sum(column).alias(column) for column in gains.columns if column not in keys]
+        self.merge(name, gains, keys, lambda rows: rows.groupBy(*keys).agg(*sums))
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise LookupError(f"No table '{name}' has been completed in {self.folder.path}")
+        return self._tables[name]
+
+    def _add(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        with self.transaction():
+            writer = rows.write.format(table.format).options(**table.options)
+            writer.partitionBy(table.partition_by).save(self.folder / folder)
+            self._tables[name] = replace(table, folders=[*table.folders, folder])
+        return self._load(table, [folder])
+
+    def _load(self, table: _Table, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(table.schema))
+        reader = self.spark.read.format(table.format).options(**table.options).schema(schema)
+        rows = reader.load([self.folder / folder for folder in folders])
+        for condition in table.withdrawn.get(folders[0], ()):
+            rows = rows.where(f"({condition}) IS NOT TRUE")
+        # Spark moves partition columns to the end.
+        return rows.select(*schema.names) if table.partition_by else rows
+
+    def _latest_version(self) -> int:
+        """Manifests are numbered without gaps, so a bisection finds the last without listing."""
+        found, missing = 0, 1
+        while _manifest_name(missing) in self.folder:
+            found, missing = missing, missing * 2
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if _manifest_name(middle) in self.folder:
+                found = middle
+            else:
+                missing = middle
+        return found
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:06d}.json"
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    columns = [column for column in rows.columns if column != "_write"]
+    latest = F.max_by(F.struct(*columns), "_write").alias("_row")
+    return rows.groupBy(*keys).agg(latest).select("_row.*")
