@@ -1,11 +1,14 @@
 """Helpers for running the SQL definitions and comparing results."""
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.definitions import definition
 
@@ -24,6 +27,25 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, definition(name))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that the test session otherwise leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as plain tuples in a fixed order."""
     selected = frame.select(*columns) if columns else frame
@@ -37,8 +59,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         f"{actual.schema}\nis not\n{wanted.schema}"
     )
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows, not {wanted.num_rows}"
-    for got, want in zip(_sorted_rows(actual), _sorted_rows(wanted)):
-        assert _close(got, want), f"{got} is not {want}"
+    actual, wanted = _sorted(actual), _sorted(wanted)
+    for name in wanted.column_names:
+        if not actual[name].equals(wanted[name]):
+            for row, pair in enumerate(zip(actual[name].to_pylist(), wanted[name].to_pylist())):
+                assert _close(*pair), [table.slice(row, 1).to_pylist() for table in (actual, wanted)]
 
 
 def _layout(kind: pa.DataType):
@@ -50,11 +75,11 @@ def _layout(kind: pa.DataType):
     return str(kind)
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     """Exact columns decide the order first, so that noise in doubles cannot change it."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     flat.sort(key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in flat]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
 def _sort_key(row: tuple) -> list:

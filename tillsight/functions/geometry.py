@@ -124,9 +124,7 @@ class Cells(NamedTuple):
 def silhouettes(scored: Cells, population: Cells) -> np.ndarray:
     """The Euclidean silhouette (Rousseeuw, 1987) of each scored clump within a population.
 
-    The mean distance between two clumps is taken to second order: in three dimensions, two thirds
-    of their variance lies across the line that joins them and lengthens it. Between single points
-    this is exact. The population must have at least two clusters.
+    The population must have at least two clusters.
     """
     numbers, cluster_of = np.unique(population.clusters, return_inverse=True)
     members = np.zeros((len(cluster_of), len(numbers)))
@@ -138,9 +136,9 @@ def silhouettes(scored: Cells, population: Cells) -> np.ndarray:
     for start in range(0, len(scored.means), block):
         rows = slice(start, start + block)
         squares = squared_distances(scored.means[rows], population.means)
-        squares += population.variances * (2 / 3)
-        squares += scored.variances[rows, None] * (2 / 3)
-        distance_sums[rows] = np.sqrt(squares, out=squares) @ members
+        # Points have no variance of their own, and one row of it then serves the whole block.
+        own_variances = scored.variances[rows, None] if scored.variances[rows].any() else 0.0
+        distance_sums[rows] = _mean_distances(squares, own_variances + population.variances) @ members
 
     is_own = scored.clusters[:, None] == numbers
     companions = is_own @ cluster_sizes - 1
@@ -149,3 +147,17 @@ def silhouettes(scored: Cells, population: Cells) -> np.ndarray:
     larger = np.maximum(within, between)
     defined = (companions > 0) & (larger > 0)
     return np.divide(between - within, larger, out=np.zeros_like(larger), where=defined)
+
+
+def _mean_distances(squares: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """Mean distances between the members of two clumps, from the squared distance of their means.
+
+    The formula agrees with that for round normal clouds in three dimensions both where they
+    coincide and where they are far apart. Without variance it is the exact distance.
+    """
+    if variances.any():
+        per_axis = variances / 3
+        crossover = per_axis / (8 / np.pi - 2) + np.finfo(float).tiny
+        squares += per_axis**2 / (squares + crossover)
+        squares += 2 * per_axis
+    return np.sqrt(squares, out=squares)

@@ -54,15 +54,16 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = F.broadcast(_hot_keys(facts if key_counts_from is None else key_counts_from, keys))
-    whole_row = listed(f"`{column}`" for column in facts.columns)
-    spread = facts.join(hot, keys, "left").withColumn(
-        "_salt", F.expr(f"IF(_salts IS NULL, 0, pmod(hash({whole_row}), _salts))")
-    )
-    copied = dimension.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_keys(facts if key_counts_from is None else key_counts_from, keys)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.selectExpr(*(f"`{name}`" for name in side.columns), f"{salt} AS _salt")
+
+    whole_row = listed(f"`{name}`" for name in facts.columns)
+    spread = salted(facts, f"IF(_salts IS NULL, 0, pmod(hash({whole_row}), _salts))")
+    copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -81,13 +82,13 @@ def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], count: i
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys too big for half a task, and how many ways to split each.
+    """The keys, null included, that would fill over an eighth of a task, and their ``_salts``.
 
     Fewer than ``pieces`` keys can each exceed one such piece, which bounds the result. It is
     stored so that both sides of the join see the same list, even after a retry.
     """
-    pieces = 2 * task_slots(facts.sparkSession)
-    probed = facts.select(*keys).sample(_KEY_PROBE_SHARE, seed=0)
+    pieces = 8 * task_slots(facts.sparkSession)
+    probed = facts.select(F.struct(*keys).alias("_key")).sample(_KEY_PROBE_SHARE, seed=0)
     piece_rows = probed.count() // pieces + 1
-    hot = probed.groupBy(*keys).count().where(f"count > {piece_rows}")
-    return materialize(hot.selectExpr(*keys, f"int(ceil(count / {piece_rows})) AS _salts"))
+    hot = probed.groupBy("_key").count().where(f"count > {piece_rows}")
+    return materialize(hot.selectExpr("_key", f"int(ceil(count / {piece_rows})) AS _salts"))

@@ -108,11 +108,15 @@ def cluster_stability(
         for fit in fits
         if fit.group > 0 and fit.k in originals
     ]
-    return _agreement(compare_labels(points, comparisons))
+    return agreement(points, comparisons)
 
 
-def _agreement(overlaps: DataFrame) -> DataFrame:
-    """Reduce the k-by-k overlap table of each resample to agreement scores per k."""
+def agreement(points: DataFrame, pairs: Sequence[tuple[ClusterModel, ClusterModel]]) -> DataFrame:
+    """Per k, how well the refits agree with the original in pairs of (original, refit).
+
+    The points are reduced to one k-by-k table of overlaps per pair, and the windows run on those.
+    """
+    overlaps = compare_labels(points, pairs)
 
     def over(*keys: str) -> str:
         return f"OVER (PARTITION BY {listed(['k', *keys])})"

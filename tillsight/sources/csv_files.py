@@ -14,10 +14,11 @@ from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, require_columns
 from tillsight.sources.csv_ingest import null_if_missing, with_file_positions
 from tillsight.sources.store import Store
 
-# RFC 4180. Spark's defaults would treat backslashes as escapes and trim fields on writing.
+# RFC 4180. Spark's defaults treat backslashes and NULs as escapes, and trim fields on writing.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
