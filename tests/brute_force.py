@@ -94,6 +94,12 @@ def adjusted_rand(labels: np.ndarray, others: np.ndarray) -> float:
     return (pairs(overlap) - by_chance) / ((first + second) / 2 - by_chance)
 
 
+def best_jaccards(labels: np.ndarray, others: np.ndarray) -> list[float]:
+    """For each cluster of ``labels``, its similarity to the closest cluster of ``others``."""
+    own, other = ([each == cluster for cluster in np.unique(each)] for each in (labels, others))
+    return [max((a & b).sum() / (a | b).sum() for b in other) for a in own]
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     margins = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()
     return (np.sign(margins).mean() + 1) / 2

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from tests import datasets
 from tests.support import session_settings
-from tillsight.operators.joins import BROADCAST_LIMIT_SETTING
 from tillsight.session import build_session
 from tillsight.sources.store import Store
 
@@ -63,6 +62,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Treat every table as too large to broadcast, as it may be on a cluster."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

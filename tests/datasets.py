@@ -122,7 +122,7 @@ def delivered(batch_no: int, **changes) -> dict:
 
 
 def table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
-    """An input table from tuples or dicts; lines are numbered in order unless they say otherwise."""
+    """An input table from tuples or dicts; lines without a ``row_seq`` are numbered in order."""
     schema = pa.schema(SCHEMAS[name])
     records = [
         {"row_seq": position} | dict(row if isinstance(row, Mapping) else zip(schema.names, row))
@@ -166,12 +166,13 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     positions = rng.sample(range(5 * len(history)), len(history))
 
     arrivals = _odd_lines(rng, 200, range(260, 360), customers=110) + rng.sample(history, 60)
+    delays = [-5, 168, 169]
     feed = [
         row
         | {
             "row_seq": position,
             "batch_no": rng.choice([0, 2, 3, 7, 11]),
-            "arrived_at": (row["invoice_ts"] or START) + timedelta(hours=rng.choice([-5, 168, 169])),
+            "arrived_at": (row["invoice_ts"] or START) + timedelta(hours=rng.choice(delays)),
         }
         for position, row in enumerate(arrivals)
     ]

@@ -63,7 +63,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     for name in wanted.column_names:
         if not actual[name].equals(wanted[name]):
             for row, pair in enumerate(zip(actual[name].to_pylist(), wanted[name].to_pylist())):
-                assert _close(*pair), [table.slice(row, 1).to_pylist() for table in (actual, wanted)]
+                assert _close(*pair), [side.slice(row, 1).to_pylist() for side in (actual, wanted)]
 
 
 def _layout(kind: pa.DataType):

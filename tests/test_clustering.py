@@ -9,7 +9,7 @@ from tests.datasets import frame, line
 from tests.support import expected, rows_of
 from tillsight.functions.frames import small_frame
 from tillsight.operators import cluster_models, cluster_quality, features, kmeans, model_selection
-from tillsight.operators.cluster_models import ClusterModel, assign_clusters
+from tillsight.operators.labelling import ClusterModel, assign_clusters
 from tillsight.plans import clustering
 from tillsight.plans.analysis import CustomerAnalysis
 from tillsight.schema import PCA_COLUMNS, Z_COLUMNS
@@ -22,8 +22,8 @@ def data_dir(request) -> str:
 
 def as_points(spark, coordinates):
     table = pd.DataFrame(np.array(coordinates, dtype=float), columns=Z_COLUMNS)
-    rows = table.itertuples()
-    return small_frame(spark, rows, "customer_id bigint, " + " double, ".join(Z_COLUMNS) + " double")
+    schema = "customer_id bigint, z_recency double, z_frequency double, z_monetary double"
+    return small_frame(spark, table.itertuples(), schema)
 
 
 def blobs(sizes, centres, spreads) -> np.ndarray:
@@ -83,7 +83,8 @@ def test_first_of_equally_large_loadings_is_positive():
 def test_scaling_is_stored_with_the_features(spark, odd_dir, store):
     logs = clustering.scaled_features(spark, odd_dir, store.folder.path).toPandas()
     for measure, *moments in store.reopened().read("scaling").collect():
-        assert moments == pytest.approx([logs[f"log_{measure}"].mean(), np.std(logs[f"log_{measure}"])])
+        logged = logs[f"log_{measure}"]
+        assert moments == pytest.approx([logged.mean(), np.std(logged)])
 
 
 def test_principal_components(spark, data_dir):
@@ -146,7 +147,8 @@ def test_sweep_and_choice_of_k(spark, data_dir):
 
 def test_silhouettes_of_stored_models_are_exact_for_few_customers(spark, data_dir):
     points = brute_force.z_scores(data_dir).to_numpy()
-    means = {row.model_name: row for row in clustering.cluster_silhouette(spark, data_dir).collect()}
+    rated = clustering.cluster_silhouette(spark, data_dir).collect()
+    means = {row.model_name: row for row in rated}
     each = clustering.customer_silhouettes(spark, data_dir).toPandas().sort_values("customer_id")
     models = brute_force.stored_models(data_dir)
     assert set(means) == set(each.model_name) == set(models)
@@ -164,7 +166,7 @@ def test_silhouettes_of_stored_models_are_exact_for_few_customers(spark, data_di
 
 
 def assert_close_silhouettes(spark, points: np.ndarray, centres: np.ndarray) -> None:
-    model = ClusterModel("model", dict(enumerate(centres.tolist())))
+    model = ClusterModel.numbered("model", centres)
     labelled = assign_clusters(as_points(spark, points), [model])
     wanted = brute_force.silhouettes(points, brute_force.nearest(points, centres))
     scored = cluster_quality.customer_silhouettes(labelled).toPandas().sort_values("customer_id")
@@ -208,7 +210,7 @@ def test_many_stored_models_are_worked_through_in_passes(spark, small_dir, monke
 
 
 @pytest.mark.parametrize(("tables", "per_pass"), [("odd_dir", 1000), ("large_dir", 20)])
-def test_each_sizeable_country_gets_its_own_fit(spark, request, monkeypatch, store, tables, per_pass):
+def test_sizeable_countries_get_their_own_fit(spark, request, monkeypatch, store, tables, per_pass):
     monkeypatch.setattr(cluster_models, "COUNTRIES_PER_PASS", per_pass)
     data_dir = request.getfixturevalue(tables)
     z = brute_force.z_scores(data_dir)
@@ -236,25 +238,16 @@ def test_only_the_true_number_of_clusters_is_stable(spark):
 def test_agreement_scores(spark):
     coordinates = blobs([500], [(0, 0, 0)], [1])
     original, *refits = (coordinates[start : start + 3] for start in (0, 3, 6))
-    models = [
-        ClusterModel(str(number), dict(enumerate(centres.tolist())))
-        for number, centres in enumerate([original, *refits])
-    ]
+    models = [ClusterModel.numbered(*entry) for entry in enumerate([original, *refits])]
     pairs = [(models[0], refit) for refit in models[1:]]
     found = model_selection.agreement(as_points(spark, coordinates), pairs).first()
 
     labels, *others = (brute_force.nearest(coordinates, c) for c in [original, *refits])
     rand = [brute_force.adjusted_rand(labels, other) for other in others]
-    jaccard = [
-        [
-            max(((labels == a) & (o == b)).sum() / ((labels == a) | (o == b)).sum() for b in range(3))
-            for o in others
-        ]
-        for a in range(3)
-    ]
+    jaccard = [brute_force.best_jaccards(labels, other) for other in others]
     assert found.mean_adjusted_rand == pytest.approx(np.mean(rand))
     assert found.min_adjusted_rand == pytest.approx(min(rand))
-    assert found.weakest_jaccard == pytest.approx(np.mean(jaccard, axis=1).min())
+    assert found.weakest_jaccard == pytest.approx(np.mean(jaccard, axis=0).min())
 
 
 def test_stability_rates_every_k(spark, odd_dir):

@@ -123,11 +123,12 @@ def test_uniform_files_can_use_other_column_names(spark, tmp_path):
 
 def test_export_keeps_any_text_number_and_time(spark, tmp_path, store):
     rng = random.Random(2)
-    alphabet = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\0", "﻿", " ", "\x85"]
-    texts = [*ODD_TEXTS, *("".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(3000))]
-    rows = [line(invoice=text, description=text, country=text) for text in texts]
-    rows += [line(price=p) for p in (math.inf, -math.inf, 5e-324, 0.1 + 0.2, 1.7976931348623157e308)]
-    rows += [line(invoice_ts=ts) for ts in (datetime.min, datetime.max, datetime(2024, 3, 10, 2, 30))]
+    alphabet = '",\n\r\\ \t#a\0﻿ \x85'
+    jumbles = ("".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(3000))
+    prices = (math.inf, -math.inf, 5e-324, 0.1 + 0.2, 1.7976931348623157e308)
+    times = (datetime.min, datetime.max, datetime(2024, 3, 10, 2, 30))
+    rows = [line(invoice=text, description=text, country=text) for text in (*ODD_TEXTS, *jumbles)]
+    rows += [line(price=price) for price in prices] + [line(invoice_ts=time) for time in times]
     rows += [dict.fromkeys(DATA_COLUMNS)] * 2
     data_dir = write_tables(tmp_path / "input", invoice_lines=rows)
 

@@ -88,10 +88,11 @@ def test_cleaning_removes_exactly_the_injected_defects(spark, request, tables_na
     result = load_testing.inject_defects(spark, data_dir)
     spoiled = result.toArrow().sort_by("row_seq")
     originals = expected(data_dir, "clean_transactions").drop_columns("line_total")
-    for row, original in zip(spoiled.to_pylist(), originals.sort_by("row_seq").to_pylist(), strict=True):
+    originals = originals.sort_by("row_seq")
+    for row, original in zip(spoiled.to_pylist(), originals.to_pylist(), strict=True):
         if row.pop("made_cancelled"):
-            invoice = original["invoice"]
-            original |= {"quantity": -original["quantity"], "invoice": invoice and "C" + invoice[3:]}
+            original["quantity"] *= -1
+            original["invoice"] = original["invoice"] and "C" + original["invoice"][3:]
         if row.pop("made_anonymous"):
             original["customer_id"] = None
         assert row == original

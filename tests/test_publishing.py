@@ -15,6 +15,8 @@ from tillsight.plans import publishing
 from tillsight.schema import PCA_COLUMNS, RFM_COLUMNS
 from tillsight.sources.store import Store
 
+SEGMENTED = [*RFM_COLUMNS, "segment"]
+
 # Stored reports, and the SQL definitions that they follow.
 REPORTS = {
     "audit": "cleaning_audit",
@@ -38,7 +40,7 @@ def from_csv(data_dir: str, name: str):
 def test_full_analysis_stores_consistent_results(spark, odd_dir, store):
     customers = publishing.full_customer_analysis(spark, odd_dir, store.folder.path)
     stored = store.reopened()
-    assert_same_rows(customers.select(*RFM_COLUMNS, "segment"), expected(odd_dir, "customer_segments"))
+    assert_same_rows(customers.select(SEGMENTED), expected(odd_dir, "customer_segments"))
     for dataset, name in REPORTS.items():
         assert_same_rows(stored.read(dataset), expected(odd_dir, name))
 
@@ -65,7 +67,7 @@ def test_published_datasets_follow_their_definitions(spark, odd_dir, published):
     for dataset, name in (REPORTS | {"seg_stats": "radar_scores"}).items():
         assert_same_rows(published.read(dataset), from_csv(odd_dir, name))
     everyone = published.read("rfm_full")
-    assert_same_rows(everyone.select(*RFM_COLUMNS, "segment"), from_csv(odd_dir, "customer_segments"))
+    assert_same_rows(everyone.select(SEGMENTED), from_csv(odd_dir, "customer_segments"))
     assert_same_rows(published.read("rfm_sample"), everyone)
     assert_same_rows(published.read("seg_meta"), run_sql(odd_dir, "FROM segment_playbook"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.datasets import SMALL_CSV, frame, line
-from tests.support import assert_same_rows, expected, physical_plan, rows_of
+from tests.support import expected, physical_plan, rows_of
 from tillsight.functions.expressions import round_binary, round_scaled
 from tillsight.functions.frames import small_frame
 from tillsight.operators import cleaning, customer_lists, playbook, revenue, rfm, segments
@@ -153,7 +153,8 @@ def test_estimated_segments_follow_the_thresholds_shown(spark, odd_dir):
     for name, estimate in shown.asDict().items():
         measure = {"r": "recency", "f": "frequency", "m": "monetary"}[name[0]]
         assert_near_rank(customers[measure].to_pandas(), int(name[1:]) / 100, estimate)
-    by_rules = segments.assign_segments(spark.createDataFrame(customers), segments.Thresholds(*shown))
+    thresholds = segments.Thresholds(*shown)
+    by_rules = segments.assign_segments(spark.createDataFrame(customers), thresholds)
     assert rows_of(result, "customer_id", "segment") == rows_of(by_rules, "customer_id", "segment")
 
 
@@ -163,6 +164,7 @@ def test_sketches_estimate_buyers_at_every_grain(spark, request, tables):
     cube = expected(data_dir, "revenue_cube").to_pandas()
     exact = cube[~cube.grain.str.contains("segment")]
     estimated = sales.approx_active_customers(spark, data_dir).toPandas()
-    both = exact.merge(estimated, on=["grain", "country", "month", "lines"], suffixes=("", "_guess"))
+    exact_columns = ["grain", "country", "month", "lines"]
+    both = exact.merge(estimated, on=exact_columns, suffixes=("", "_guess"))
     assert len(both) == len(exact) == len(estimated)
     assert ((both.customers_guess - both.customers).abs() <= (0.05 * both.customers).clip(2)).all()

@@ -35,7 +35,7 @@ def feed_of(spark, *rows):
         (CustomerFeatures, "stream_customer_rfm", False),
     ],
 )
-def test_resuming_after_a_stop_in_the_second_trigger(spark, odd_dir, store, job, definition, committed):
+def test_resuming_a_stopped_second_trigger(spark, odd_dir, store, job, definition, committed):
     """The stop comes just before or just after the store commits, and before the stream does."""
     create_text = Folder.create_text
 

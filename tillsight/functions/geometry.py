@@ -39,13 +39,8 @@ class Tally(NamedTuple):
         """Whether some centre has no points although some point is not at a centre."""
         return bool((self.sizes == 0).any() and self.farthest[0] > _SAME_POINT)
 
-    def plus(self, other: "Tally") -> "Tally":
-        """The tally of both sets of points together."""
-        totals = (mine + theirs for mine, theirs in zip(self[:3], other[:3]))
-        return self._make([*totals, max(self.farthest, other.farthest)])
-
     def moved(self, centres: np.ndarray, fill_gap: bool) -> np.ndarray:
-        """Each centre at its points' mean. One without points stays, or takes the farthest point."""
+        """Each centre at its points' mean. An empty one stays, or takes the farthest point."""
         used = self.sizes > 0
         result = centres.copy()
         result[used] = self.sums[used] / self.sizes[used, None]
@@ -138,7 +133,8 @@ def silhouettes(scored: Cells, population: Cells) -> np.ndarray:
         squares = squared_distances(scored.means[rows], population.means)
         # Points have no variance of their own, and one row of it then serves the whole block.
         own_variances = scored.variances[rows, None] if scored.variances[rows].any() else 0.0
-        distance_sums[rows] = _mean_distances(squares, own_variances + population.variances) @ members
+        distances = _mean_distances(squares, own_variances + population.variances)
+        distance_sums[rows] = distances @ members
 
     is_own = scored.clusters[:, None] == numbers
     companions = is_own @ cluster_sizes - 1

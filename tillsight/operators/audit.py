@@ -1,5 +1,7 @@
 """Accounting for every raw line by cleaning rule, and profiling the lines that remain."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import (
@@ -69,10 +71,10 @@ def cleaning_audit(raw: DataFrame, lines: DataFrame) -> DataFrame:
     return audit_layout(halves.agg(*named(**{name: f"max({name})" for name in halves.columns})))
 
 
-def audit_layout(figures: DataFrame) -> DataFrame:
+def audit_layout(figures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Put audit figures in reading order and derive the number of duplicates from them."""
     return figures.selectExpr(
-        "raw_rows", "raw_customers", *_RULE_DROPS, _DUPLICATES, *_PROFILE_COLUMNS
+        "raw_rows", "raw_customers", *_RULE_DROPS, _DUPLICATES, *_PROFILE_COLUMNS, *keep
     )
 
 

@@ -1,43 +1,28 @@
-"""Cluster models, fitted or stored, and labelling customers with them."""
+"""Working with any number of cluster models: stored ones, and one for each country."""
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from itertools import batched, chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.expressions import elements, listed, named, squared_distance
+from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import small_frame, stacked
 from tillsight.operators import kmeans
 from tillsight.operators.joins import lookup
+from tillsight.operators.labelling import ClusterModel, with_nearest_centre
 from tillsight.schema import Z_COLUMNS
-from tillsight.session import task_slots
 from tillsight.sources.scratch import materialize
 
 # Models are sent to every task. Beyond these numbers they are worked through in several passes.
 MODELS_PER_PASS = 16
-COUNTRIES_PER_PASS = 1000
+COUNTRIES_PER_PASS = 250
 
 _CENTRES_TYPE = "array<struct<cluster: int, centre: array<double>>>"
 _COORDINATES = listed(f"{z} double" for z in Z_COLUMNS)
 
 
-@dataclass(frozen=True)
-class ClusterModel:
-    """A named set of centres among the z-scores, by cluster number."""
-
-    name: str
-    centres: dict[int, list[float]]
-
-    @classmethod
-    def from_fit(cls, name: str, fit: kmeans.Fit) -> "ClusterModel":
-        """Number a fit's centres from 0."""
-        return cls(name, dict(enumerate(fit.centres.tolist())))
-
-
 def centres_table(spark: SparkSession, models: Iterable[ClusterModel]) -> DataFrame:
     """Models in the layout of the ``cluster_centres`` table."""
     rows = [
@@ -62,47 +47,6 @@ def for_stored_models(
     return _in_passes(models, MODELS_PER_PASS, compute)
 
 
-def with_nearest_centre(points: DataFrame) -> DataFrame:
-    """Replace the ``centres`` of each row by the nearest one and the squared distance to it.
-
-    Ties go to the lowest cluster number. Rows without centres or z-scores get nulls.
-    """
-    nearest = f"IF(z_recency IS NULL, NULL, {_nearest('centres')})"
-    # As a generator the search runs once per row, however often its result is used.
-    return points.selectExpr("*", f"inline(array({nearest}))").drop("centres")
-
-
-def assign_clusters(points: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """Label every point under every model.
-
-    Adds ``model_name``, ``k``, ``squared_distance``, ``cluster`` and ``centre``.
-    """
-    return with_nearest_centre(points.select("*", _each(map(_as_record, models))))
-
-
-def compare_labels(
-    points: DataFrame, pairs: Sequence[tuple[ClusterModel, ClusterModel]]
-) -> DataFrame:
-    """Count points by their ``cluster`` and ``other_cluster`` under each pair of models.
-
-    A pair is identified by its first model's ``k`` and its second model's name.
-    """
-    records = (
-        _as_record(model) | {"model_name": other.name, "others": _as_record(other)["centres"]}
-        for model, other in pairs
-    )
-    labels = named(
-        cluster=f"{_nearest('centres')}.cluster", other_cluster=f"{_nearest('others')}.cluster"
-    )
-    return (
-        points.select(*Z_COLUMNS)
-        .repartition(task_slots(points.sparkSession))
-        .select("*", _each(records, f"others: {_CENTRES_TYPE}"))
-        .groupBy("k", "model_name", *labels)
-        .agg(*named(customers="count(*)"))
-    )
-
-
 def refine_models(
     points: DataFrame,
     models: Sequence[ClusterModel],
@@ -146,44 +90,30 @@ def fit_country_models(
     return _in_passes(eligible.toLocalIterator(), COUNTRIES_PER_PASS, fit_countries)
 
 
-def assign_country_clusters(points: DataFrame, country_models: DataFrame) -> DataFrame:
+def assign_country_clusters(points: DataFrame, country_models: DataFrame, k: int) -> DataFrame:
     """Label each point by its own country's model; ``modelled`` is false where there is none."""
-    paired = lookup(points, country_models.select("country", "centres"), ["country"], "left")
-    return with_nearest_centre(paired.selectExpr("*", "centres IS NOT NULL AS modelled"))
+    centres = country_models.selectExpr(
+        "country", "centres.cluster AS numbers", "flatten(centres.centre) AS coordinates"
+    )
+    paired = lookup(points, centres, ["country"], "left")
+    return with_nearest_centre(paired.selectExpr("*", "numbers IS NOT NULL AS modelled"), k)
 
 
 def segment_overlap(labelled: DataFrame) -> DataFrame:
     """Count each model's customers by cluster and segment, and mark each cluster's main segment."""
-    in_cluster = "PARTITION BY model_name, cluster"
+    in_cluster, in_segment = "PARTITION BY model_name, cluster", "PARTITION BY model_name, segment"
     return (
         labelled.groupBy("model_name", "cluster", "segment")
         .agg(*named(customers="count(*)"))
         .selectExpr(
             "*",
             f"customers / sum(customers) OVER ({in_cluster}) AS share_of_cluster",
-            "customers / sum(customers) OVER (PARTITION BY model_name, segment) AS share_of_segment",
+            f"customers / sum(customers) OVER ({in_segment}) AS share_of_segment",
             f"row_number() OVER ({in_cluster} ORDER BY customers DESC, segment) = 1 AS is_dominant",
         )
     )
 
 
-def _nearest(centres: str) -> str:
-    distance = squared_distance(Z_COLUMNS, elements("c.centre"))
-    option = f"struct({distance} AS squared_distance, c.cluster AS cluster, c.centre AS centre)"
-    return f"array_min(transform({centres}, c -> {option}))"
-
-
-def _as_record(model: ClusterModel) -> dict:
-    centres = [{"cluster": number, "centre": centre} for number, centre in model.centres.items()]
-    return {"model_name": model.name, "k": len(centres), "centres": centres}
-
-
-def _each(records: Iterable[dict], *more_fields: str) -> Column:
-    """A generator that repeats a row once per model record, with the record's fields."""
-    fields = listed(["model_name: string", "k: int", f"centres: {_CENTRES_TYPE}", *more_fields])
-    return F.inline(F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>"))
-
-
 def _in_passes(items: Iterator, limit: int, compute: Callable[[list], DataFrame]) -> DataFrame:
     """The union of ``compute`` over all items, holding no more than two lists of ``limit``."""
     batches = map(list, batched(items, limit))

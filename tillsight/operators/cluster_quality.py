@@ -43,7 +43,7 @@ def inertia(labelled: DataFrame) -> DataFrame:
 
 
 def davies_bouldin(labelled: DataFrame) -> DataFrame:
-    """Per model, how much each cluster overlaps its most similar one, on average; lower is better."""
+    """Per model, the mean overlap of a cluster with its most similar one; lower is better."""
     clusters = (
         _with_cluster_shape(labelled)
         .groupBy(*_CLUSTER, "mean")

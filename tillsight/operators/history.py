@@ -6,18 +6,11 @@ how much the customer buys.
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillsight.functions.expressions import (
-    listed,
-    month_label,
-    month_start,
-    named,
-    round_scaled,
-    whole_days,
-)
+
+from tillsight.functions.expressions import listed, month_start, named, round_scaled, whole_days
 from tillsight.functions.frames import small_frame
 from tillsight.operators.segments import NEW_CUSTOMER, SEGMENTS, assign_segments_within
+from tillsight.schema import MEASURES
 from tillsight.sources.scratch import materialize
 
 OPEN_SPELL = "valid_to IS NULL"
@@ -32,19 +25,18 @@ def segment_history(lines: DataFrame) -> DataFrame:
     """
     standings = materialize(_running_standings(lines.where("invoice_ts IS NOT NULL")))
     months = sorted(row.month for row in standings.select("month").distinct().collect())
-    calendar = "CAST(array({}) AS ARRAY<DATE>)".format(listed(f"DATE '{day}'" for day in months))
+    calendar = f"CAST(array({listed(repr(str(day)) for day in months)}) AS ARRAY<DATE>)"
+    labels = f"CAST(array({listed(repr(str(day)[:-3]) for day in months)}) AS ARRAY<STRING>)"
     # A customer's standing holds from the month they bought in until they buy again.
-    held = f"filter({calendar}, day -> day >= month AND (next_month IS NULL OR day < next_month))"
-    snapshot = "CAST(add_months(held_in, 1) AS TIMESTAMP_NTZ)"
-    features = standings.selectExpr("*", f"explode({held}) AS held_in").selectExpr(
-        "held_in AS month",
-        "customer_id",
-        f"{whole_days('last_ts', snapshot)} AS recency",
-        "frequency",
-        "monetary",
+    first = f"array_position({calendar}, month) - 1"
+    last = f"coalesce(array_position({calendar}, next_month) - 1, {len(months)}) - 1"
+    snapshot = f"CAST(add_months(get({calendar}, month_no), 1) AS TIMESTAMP_NTZ)"
+    features = standings.selectExpr(
+        "*", f"explode(sequence(int({first}), int({last}))) AS month_no"
+    ).selectExpr("*", f"{whole_days('last_ts', snapshot)} AS recency")
+    return assign_segments_within(features, "month_no").selectExpr(
+        f"get({labels}, month_no) AS month", "customer_id", *MEASURES, "segment"
     )
-    segmented = assign_segments_within(features, "month").drop("group_size")
-    return segmented.withColumn("month", F.expr(month_label("month")))
 
 
 def segment_migration(history: DataFrame) -> DataFrame:
@@ -60,7 +52,7 @@ def segment_migration(history: DataFrame) -> DataFrame:
 
 
 def segment_spells(history: DataFrame) -> DataFrame:
-    """One row per unbroken stay in a segment; ``valid_to`` is exclusive, and null while it lasts."""
+    """One row per unbroken stay in a segment; ``valid_to`` is exclusive, or null if ongoing."""
     return (
         history.selectExpr(
             "*",

@@ -9,9 +9,9 @@ trace, and a replayed one finds nothing new.
 from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import named, timestamp
-from tillsight.functions.frames import stacked
+from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
-from tillsight.operators.joins import unseen
+from tillsight.operators.joins import likely_matches
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources.store import Store
 
@@ -23,13 +23,14 @@ MONTHS = "monthly_revenue"
 def store_history(store: Store, raw: DataFrame) -> DataFrame:
     """Start the line table afresh from the clean history, whose lines have no ``batch_no``."""
     lines = cleaning.clean_lines(raw).selectExpr("int(NULL) AS batch_no", "*")
-    return store.replace(LINES, lines)
+    return store.replace(LINES, lines.sortWithinPartitions("invoice_ts"))
 
 
 def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
     """Clean a delivery, add the lines that the line table lacks, and return those.
 
-    Equal lines have equal times, so only stored lines within the delivery's time span are read.
+    Equal lines have equal times and the table's files are sorted by time, so Parquet statistics
+    skip the stored lines outside the delivery's time span.
     """
     sales = cleaning.sales(raw)
     lines = cleaning.drop_duplicate_lines(sales)
@@ -37,16 +38,21 @@ def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
         count, *span = sales.selectExpr("count(*)", "min(invoice_ts)", "max(invoice_ts)").first()
         earliest, latest = map(timestamp, span)
         in_span = f"invoice_ts IS NULL OR invoice_ts >= {earliest} AND invoice_ts <= {latest}"
-        lines = unseen(lines, store.read(LINES).where(in_span), DATA_COLUMNS, count)
-    return store.append(LINES, cleaning.with_line_total(lines))
+        known = likely_matches(store.read(LINES).where(in_span), sales, DATA_COLUMNS, count)
+        lines = not_matching(lines, known, DATA_COLUMNS)
+    return store.append(LINES, cleaning.with_line_total(lines).sortWithinPartitions("invoice_ts"))
 
 
 def store_customers(store: Store, raw: DataFrame) -> DataFrame:
-    """Start the line table and the customer totals afresh from the history."""
+    """Start the line table and the customer totals afresh from the history.
+
+    Besides the usual totals, ``in_history`` and ``added_lines`` record where a customer's lines
+    came from.
+    """
     with store.transaction():
-        orders = _orders(store_history(store, raw))
-        totals = orders.selectExpr("*", f"{rfm.COUNTS_AS_ORDER} AS frequency")
-        return store.replace(CUSTOMERS, _combine_customers(totals))
+        totals = rfm.customer_totals(store_history(store, raw))
+        totals = totals.selectExpr("*", "true AS in_history", "0L AS added_lines")
+        return store.replace(CUSTOMERS, totals)
 
 
 def merge_customers(store: Store, raw: DataFrame) -> None:
@@ -62,11 +68,15 @@ def merge_customers(store: Store, raw: DataFrame) -> None:
         count = added.count()
         if not count:
             return
-        invoices = added.where("invoice IS NOT NULL").select(*order_key).distinct()
-        first_seen = unseen(invoices, earlier_lines, order_key, count)
-        changes = stacked(_orders(added), first_seen.selectExpr("customer_id", "1L AS frequency"))
-        known = store.read(CUSTOMERS, among=added.select("customer_id").distinct())
-        store.upsert(CUSTOMERS, _combine_customers(stacked(known, changes)), ["customer_id"])
+        # An invoice whose lines come in several deliveries counts only the first time.
+        orders = added.where("invoice IS NOT NULL").select(*order_key)
+        known = likely_matches(earlier_lines, orders, order_key, count)
+        new_orders = not_matching(orders.distinct(), known.distinct(), order_key)
+        gains = stacked(
+            rfm.line_totals(added).selectExpr("*", "false AS in_history", "1L AS added_lines"),
+            new_orders.selectExpr("customer_id", "1L AS frequency"),
+        )
+        store.merge(CUSTOMERS, gains, ["customer_id"], _combine_customers)
 
 
 def merge_months(store: Store, raw: DataFrame) -> None:
@@ -100,9 +110,5 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _orders(lines: DataFrame) -> DataFrame:
-    return rfm.order_totals(lines, in_history="max(batch_no IS NULL)", added_lines="count(batch_no)")
-
-
 def _combine_customers(parts: DataFrame) -> DataFrame:
     return rfm.combine_totals(parts, in_history="max(in_history)", added_lines="sum(added_lines)")

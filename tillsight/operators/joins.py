@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillsight.functions.expressions import listed
-from tillsight.functions.frames import not_matching
 from tillsight.session import task_slots
 from tillsight.sources.scratch import materialize
 
@@ -21,8 +20,11 @@ _KEY_PROBE_SHARE = 0.02
 
 
 def broadcast_limit(frame: DataFrame) -> int:
-    """How many bytes may be sent to every executor."""
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """How many bytes may be sent to every executor; none if the session turns broadcasts off."""
+    settings = frame.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -66,19 +68,20 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The arrivals whose key is not in a much larger stored table, where null equals null.
+def likely_matches(
+    stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], arrival_count: int
+) -> DataFrame:
+    """The keys of a large stored table, including at least all that occur in ``arrivals``.
 
-    ``arrivals`` has distinct keys and at most ``count`` rows. While their hashes fit a broadcast,
-    they screen the stored table where it lies, and only likely matches are shuffled for the exact
-    comparison.
+    While the arrivals' hashes fit a broadcast they screen the table where it lies, so that only
+    likely matches are shuffled for an exact comparison. Beyond that, all keys are returned.
     """
-    stored = stored.select(*keys)
-    if count * (_HASH_ENTRY_BYTES + _FIELD_BYTES) <= broadcast_limit(arrivals):
-        key_hash = F.xxhash64(*keys)
-        hashes = F.broadcast(arrivals.select(key_hash.alias("_hash")))
-        stored = stored.withColumn("_hash", key_hash).join(hashes, "_hash", "left_semi")
-    return not_matching(arrivals, stored.select(*keys).distinct(), keys)
+    stored = stored.selectExpr(*keys)
+    if arrival_count * (_HASH_ENTRY_BYTES + _FIELD_BYTES) > broadcast_limit(stored):
+        return stored
+    key_hash = f"xxhash64({listed(keys)})"
+    hashes = F.broadcast(arrivals.selectExpr(f"{key_hash} AS _hash"))
+    return stored.join(hashes, F.expr(f"{key_hash} = _hash"), "left_semi")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

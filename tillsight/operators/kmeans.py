@@ -10,7 +10,7 @@ is a handful:
 4. The winners iterate on all customers, sharing each pass, until they settle.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from tillsight.functions import geometry
 from tillsight.functions.draws import DEFAULT_SEED
-from tillsight.functions.expressions import elements, grid_cell, listed, named
+from tillsight.functions.expressions import grid_cell, listed, named
+from tillsight.operators.labelling import ClusterModel, assign_clusters_by_group
 from tillsight.schema import Z_COLUMNS
 from tillsight.session import task_slots
 
@@ -29,10 +30,6 @@ _GRID_LIMIT = 24
 # Groups up to this size need no reduction: each distinct point is its own cell.
 _UNREDUCED_CUSTOMERS = 4000
 
-_TALLY_SCHEMA = """
-    model int, cluster int, size double, sums array<double>, cost double, farthest array<double>
-"""
-
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -82,7 +79,7 @@ def fit_kmeans_by_group(
     cluster numbers do not depend on which start won.
     """
     best: dict[tuple[int, int], Fit] = {}
-    for fit in measure(points, _starts(points, list(ks), settings)):
+    for fit in measure(points, _starts(points, list(ks), settings), find_farthest=True):
         leader = best.setdefault((fit.group, fit.k), fit)
         if fit.tally.inertia < leader.tally.inertia:
             best[fit.group, fit.k] = fit
@@ -99,51 +96,34 @@ def refine(
     return measure(points, [_advanced(fit, fill_gaps=False) for fit in fits])
 
 
-def measure(points: DataFrame, fits: Sequence[Fit]) -> list[Fit]:
-    """Tally every model against all points of its group, in one shared pass."""
+def measure(points: DataFrame, fits: Sequence[Fit], find_farthest: bool = False) -> list[Fit]:
+    """Tally every model against all points of its group, in one shared pass.
+
+    With ``find_farthest``, a second pass finds the point to move an empty cluster to, if needed.
+    """
     if not fits:
         return []
-    models_of_group: dict[int, list[tuple[int, np.ndarray]]] = {}
-    for model, fit in enumerate(fits):
-        models_of_group.setdefault(fit.group, []).append((model, fit.centres))
-
-    def tally_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[int, geometry.Tally] = {}
-        for batch in batches:
-            for group, rows in batch.groupby("group"):
-                members = rows[list(Z_COLUMNS)].to_numpy()
-                for model, centres in models_of_group.get(group, ()):
-                    part = geometry.tally(members, centres)
-                    totals[model] = totals[model].plus(part) if model in totals else part
-        records = [
-            (model, cluster, size, sums, cost, total.farthest)
-            for model, total in totals.items()
-            for cluster, (size, sums, cost) in enumerate(zip(*total[:3]))
-        ]
-        if records:
-            yield pd.DataFrame(records)
-
-    totals = (
-        points.select("group", *Z_COLUMNS)
-        .mapInPandas(tally_partition, _TALLY_SCHEMA)
-        .groupBy("model", "cluster")
-        .agg(
-            *named(
-                size="sum(size)",
-                sums=f"array({listed(f'sum({axis})' for axis in elements('sums'))})",
-                cost="sum(cost)",
-                farthest="max(farthest)",
-            )
+    models = [(fit.group, ClusterModel.numbered(n, fit.centres)) for n, fit in enumerate(fits)]
+    labelled = assign_clusters_by_group(points, models)
+    totals = labelled.groupBy("model_name", "cluster").agg(
+        *named(
+            size="count(*)",
+            sums=f"array({listed(f'sum({z})' for z in Z_COLUMNS)})",
+            cost="sum(squared_distance)",
         )
     )
     tallies = [
         geometry.Tally(np.zeros(fit.k), np.zeros_like(fit.centres), np.zeros(fit.k), [0.0])
         for fit in fits
     ]
-    for model, cluster, size, sums, cost, farthest in totals.collect():
-        tally = tallies[model]
+    for name, cluster, size, sums, cost in totals.collect():
+        tally = tallies[int(name)]
         tally.sizes[cluster], tally.sums[cluster], tally.costs[cluster] = size, sums, cost
-        tally.farthest[:] = farthest
+
+    if find_farthest and any(tally.inertia and not tally.sizes.all() for tally in tallies):
+        worst = named(farthest=f"max(array(squared_distance, {listed(Z_COLUMNS)}))")
+        for name, farthest in labelled.groupBy("model_name").agg(*worst).collect():
+            tallies[int(name)] = tallies[int(name)]._replace(farthest=farthest)
     return [replace(fit, tally=tally) for fit, tally in zip(fits, tallies)]
 
 
@@ -171,8 +151,10 @@ def _starts(points: DataFrame, ks: list[int], settings: KMeansSettings) -> list[
             random = np.random.default_rng([seed, k, start])
             centres = geometry.spread_centres(means, weights, k, random)
             centres = geometry.settle(means, weights, centres, tolerance, max_steps)
-            results.append((group, k, sorted(centres.tolist())))
-        return pd.DataFrame(results)
+            results.append(sorted(centres.tolist()))
+        # Starts that end in the same place need to be measured only once.
+        distinct = np.unique(results, axis=0).tolist()
+        return pd.DataFrame([(group, k, centres) for centres in distinct])
 
     outcomes = (
         cells.selectExpr("*", f"explode(array({listed(map(str, ks))})) AS k")
@@ -204,5 +186,5 @@ def _iterate(
         moves = {index: move for index, move in moves.items() if not is_final(fits[index], move)}
         if not moves:
             return fits
-        for index, fit in zip(moves, measure(points, list(moves.values()))):
+        for index, fit in zip(moves, measure(points, list(moves.values()), fill_gaps)):
             fits[index] = fit

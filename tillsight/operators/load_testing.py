@@ -122,7 +122,7 @@ def expand_to_lines(
     day = order.integer("day", 1, f"{(workload.end - workload.start).days} - idle_days")
     line_count = order.integer("lines", *workload.lines_per_invoice)
     lines = (
-        profiles.repartition(task_slots(profiles.sparkSession), "customer_id")
+        profiles.repartition(task_slots(profiles.sparkSession))
         .select("customer_id", "country", by_cohort("invoices"), by_cohort("idle_days"))
         .selectExpr("*", "explode(sequence(1, invoices)) AS order_no")
         .selectExpr(

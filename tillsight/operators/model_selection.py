@@ -9,8 +9,8 @@ from tillsight.functions.draws import Draws
 from tillsight.functions.expressions import double, listed, named
 from tillsight.functions.frames import small_frame
 from tillsight.operators import cluster_quality
-from tillsight.operators.cluster_models import ClusterModel, assign_clusters, compare_labels
 from tillsight.operators.kmeans import KMeansSettings, fit_kmeans, fit_kmeans_by_group
+from tillsight.operators.labelling import ClusterModel, assign_clusters, compare_labels
 from tillsight.schema import Z_COLUMNS
 from tillsight.session import concurrently
 
@@ -44,7 +44,8 @@ def sweep_k(
     fits = {str(fit.k): fit for fit in fit_kmeans(points, ks, settings) if fit.is_feasible}
     if not fits:
         return []
-    labelled = assign_clusters(points, [ClusterModel.from_fit(*entry) for entry in fits.items()])
+    models = [ClusterModel.numbered(name, fit.centres) for name, fit in fits.items()]
+    labelled = assign_clusters(points, models)
     silhouettes, overlaps = concurrently(
         points.sparkSession,
         cluster_quality.mean_silhouette(labelled).select("model_name", "silhouette").collect,
@@ -102,13 +103,10 @@ def cluster_stability(
         .selectExpr("*", f"{points.count()}L AS group_size")
     )
     fits = fit_kmeans_by_group(resampled, ks, settings)
-    originals = {fit.k: fit for fit in fits if fit.group == 0 and fit.is_feasible}
-    comparisons = [
-        (ClusterModel.from_fit("all", originals[fit.k]), ClusterModel.from_fit(str(fit.group), fit))
-        for fit in fits
-        if fit.group > 0 and fit.k in originals
-    ]
-    return agreement(points, comparisons)
+    models = {(fit.group, fit.k): ClusterModel.numbered(fit.group, fit.centres) for fit in fits}
+    feasible = {fit.k for fit in fits if fit.group == 0 and fit.is_feasible}
+    pairs = [(models[0, k], models[group, k]) for group, k in models if group and k in feasible]
+    return agreement(points, pairs)
 
 
 def agreement(points: DataFrame, pairs: Sequence[tuple[ClusterModel, ClusterModel]]) -> DataFrame:

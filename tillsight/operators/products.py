@@ -1,4 +1,4 @@
-"""The product range as the sales show it: prices against the list, and codes that belong together."""
+"""The product range as sold: prices against the list, and codes that belong together."""
 
 from decimal import Decimal
 
@@ -15,7 +15,7 @@ from tillsight.sources.scratch import materialize
 def price_check(
     lines: DataFrame, catalog: DataFrame, tolerance: Decimal = Decimal("0.1")
 ) -> DataFrame:
-    """For every code sold or listed: its sales, and the lines priced too far from its list price."""
+    """For every code sold or listed: its sales, and the lines priced too far off the list."""
     listed_prices = catalog.selectExpr(
         "stock_code", f"try_cast(list_price AS {PRICE_TYPE}) AS list_price"
     )

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import double, listed, named
-from tillsight.operators.ranking import running_totals
+from tillsight.operators.joins import lookup
+from tillsight.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -47,7 +48,7 @@ class _Bin:
         """SQL for the narrower bin that a row falls into; null for rows outside this one."""
         value = f"double({self.column})"
         if math.isinf(self.low):
-            return f"floor(signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT})"
+            return _log_bin(value)
         low, high = double(self.low), double(self.high)
         part = f"floor(({value} - {low}) / ({high} - {low}) * {_BINS_PER_SPLIT})"
         return f"IF({value} >= {low} AND {value} <= {high}, {part}, NULL)"
@@ -126,25 +127,60 @@ def quantiles_by_group(
 
     ``wanted`` maps each result column to an input column and a probability. ``group_size`` is the
     largest number of non-null values that any of those columns has in the group.
+
+    One pass finds the logarithmic bins that hold a wanted position, and a second ranks the
+    distinct values in just those. For counts and amounts in cents, neither a group's bins nor a
+    bin's values grow with the number of rows.
     """
     columns = sorted({column for column, _ in wanted.values()})
-    pairs = listed(f"'{column}', double({column})" for column in columns)
-    value_counts = (
-        frame.selectExpr(*by, f"stack({len(columns)}, {pairs}) AS (measure, value)")
+    positions = {
+        name: f"IF(measure = {columns.index(column)}, {double(probability)} * (size - 1), NULL)"
+        for name, (column, probability) in wanted.items()
+    }
+    # Structs compare null fields as equal, which keeps a null group in the join.
+    values = (
+        frame.selectExpr(
+            f"struct({listed(by)}) AS key",
+            f"posexplode(array({listed(f'double({c})' for c in columns)})) AS (measure, value)",
+        )
         .where("value IS NOT NULL")
-        .groupBy(*by, "measure", "value")
+        .selectExpr("*", f"{_log_bin('value')} AS bin")
+    )
+
+    in_group = "PARTITION BY key, measure"
+    holds_position = " OR ".join(
+        f"ceil({position}) >= first AND floor({position}) < first + count"
+        for position in positions.values()
+    )
+    bins = (
+        values.groupBy("key", "measure", "bin")
         .count()
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({in_group} ORDER BY bin) - count AS first",
+            f"sum(count) OVER ({in_group}) AS size",
+        )
+        .where(holds_position)
+        .drop("count")
+    )
+    ranked = (
+        lookup(values, materialize(bins), ["key", "measure", "bin"])
+        .groupBy(*bins.columns, "value")
+        .count()
+        .selectExpr("*", f"first + sum(count) OVER ({in_group}, bin ORDER BY value) AS reached")
     )
-    ranked = running_totals(value_counts, "value", [*by, "measure"], rows="count")
 
-    def quantile(column: str, probability: float) -> str:
-        position = f"IF(measure = '{column}', {double(probability)} * (total_rows - 1), NULL)"
-        below = f"min(IF(running_rows > floor({position}), value, NULL))"
-        above = f"min(IF(running_rows > ceil({position}), value, NULL))"
+    def quantile(position: str) -> str:
+        below = f"min(IF(reached > floor({position}), value, NULL))"
+        above = f"min(IF(reached > ceil({position}), value, NULL))"
         return f"{below} + ({above} - {below}) * (max({position}) % 1)"
 
-    results = {name: quantile(*request) for name, request in wanted.items()}
-    return ranked.groupBy(*by).agg(*named(group_size="max(total_rows)", **results))
+    results = {"group_size": "max(size)"} | {name: quantile(at) for name, at in positions.items()}
+    return ranked.groupBy("key").agg(*named(**results)).select("key.*", *results)
+
+
+def _log_bin(value: str) -> str:
+    return f"floor(signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT})"
 
 
 def _split(frame: DataFrame, bins: Sequence[_Bin]) -> list[_Bin]:

@@ -1,7 +1,6 @@
 """Cancellations, which the customer features leave out: what they undo and what they cost."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import named, whole_days
 from tillsight.functions.frames import stacked
@@ -64,14 +63,14 @@ def _latest_sales(questions: DataFrame, sales: DataFrame) -> DataFrame:
     else the last sale of an earlier hour. No pairs of sales and questions are formed.
     """
     hour = "(invoice_ts - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL '1' HOUR"
-    moments = materialize(
-        stacked(
-            questions.withColumn("asked", F.lit(True)),
-            sales.selectExpr(*_PRODUCT, "invoice_ts", "struct(invoice_ts, row_seq, invoice) AS sale"),
-        )
-        .groupBy(*_PRODUCT, "invoice_ts")
-        .agg(*named(asked="max(asked)", sale="min(sale)"))
-    ).selectExpr("*", f"{hour} AS hour")
+    timeline = stacked(
+        questions.selectExpr("*", "true AS asked"),
+        sales.selectExpr(*_PRODUCT, "invoice_ts", "struct(invoice_ts, row_seq, invoice) AS sale"),
+    )
+    moments = timeline.groupBy(*_PRODUCT, "invoice_ts").agg(
+        *named(asked="max(asked)", sale="min(sale)")
+    )
+    moments = materialize(moments).selectExpr("*", f"{hour} AS hour")
 
     openings = (
         moments.groupBy(*_PRODUCT, "hour")

@@ -15,8 +15,12 @@ from tillsight.sources.scratch import materialize
 
 SNAPSHOT_DELAY = timedelta(days=1)
 
-# Lines without an invoice number add to a customer's spend, but not to their frequency.
-COUNTS_AS_ORDER = "IF(invoice IS NULL, 0L, 1L)"
+_COMBINED = {
+    "spend": "sum(spend)",
+    "first_ts": "min(first_ts)",
+    "last_ts": "max(last_ts)",
+    "home": "min(home)",
+}
 
 
 def home_candidate(lines: DataFrame) -> str:
@@ -29,41 +33,35 @@ def home_candidate(lines: DataFrame) -> str:
     return f"IF(country IS NULL, NULL, struct({listed(order)}, country))"
 
 
-def order_totals(lines: DataFrame, **more: str) -> DataFrame:
-    """Totals of clean lines for each customer and invoice, with any ``more`` aggregates."""
-    return lines.groupBy("customer_id", "invoice").agg(
-        *named(
-            spend="sum(line_total)",
-            first_ts="min(invoice_ts)",
-            last_ts="max(invoice_ts)",
-            home=f"min({home_candidate(lines)})",
-            **more,
-        )
+def line_totals(lines: DataFrame) -> DataFrame:
+    """What each clean line adds to its customer's totals, frequency aside."""
+    return lines.selectExpr(
+        "customer_id",
+        "invoice",
+        "line_total AS spend",
+        "invoice_ts AS first_ts",
+        "invoice_ts AS last_ts",
+        f"{home_candidate(lines)} AS home",
     )
 
 
 def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
-    """Add up partial totals to one row per customer. A part may leave any total null."""
-    return parts.groupBy("customer_id").agg(
-        *named(
-            frequency="coalesce(sum(frequency), 0)",
-            spend="sum(spend)",
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-            home="min(home)",
-            **more,
-        )
-    )
+    """Add up partial totals to one row per customer, with any ``more`` aggregates.
+
+    A part may leave any total null.
+    """
+    totals = named(frequency="coalesce(sum(frequency), 0)", **_COMBINED, **more)
+    return parts.groupBy("customer_id").agg(*totals)
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Totals of clean lines for each customer.
 
     Going by way of invoices counts them exactly while spreading a very large customer's lines
-    over all tasks.
+    over all tasks. Lines without an invoice number add to spend, but not to frequency.
     """
-    orders = order_totals(lines).selectExpr("*", f"{COUNTS_AS_ORDER} AS frequency")
-    return combine_totals(orders)
+    orders = line_totals(lines).groupBy("customer_id", "invoice").agg(*named(**_COMBINED))
+    return combine_totals(orders.selectExpr("*", "IF(invoice IS NULL, 0L, 1L) AS frequency"))
 
 
 def latest_purchase(totals: DataFrame) -> datetime | None:

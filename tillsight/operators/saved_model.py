@@ -5,8 +5,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 
 from tillsight.functions.frames import small_frame
-from tillsight.operators.cluster_models import ClusterModel, assign_clusters
 from tillsight.operators.features import Components, Scaling, project, standardize
+from tillsight.operators.labelling import ClusterModel, assign_clusters
 from tillsight.operators.segments import Thresholds, assign_segments
 from tillsight.sources.store import Store
 
@@ -34,7 +34,7 @@ class CustomerModel:
         Customers without recency get only a segment. Without centres, nobody gets a cluster.
         """
         points = standardize(assign_segments(rfm, self.thresholds), self.scaling)
-        clusters = ClusterModel(_TABLE, dict(enumerate(self.centres)))
+        clusters = ClusterModel.numbered(_TABLE, self.centres)
         return assign_clusters(project(points, self.components), [clusters]).drop("model_name", "k")
 
     def save(self, store: Store) -> None:

@@ -51,6 +51,11 @@ class CustomerAnalysis:
         """The moment that recency is measured to."""
         return rfm.snapshot_time(self.totals)
 
+    @property
+    def latest_purchase(self) -> datetime | None:
+        """When the last analysed line was sold."""
+        return self.snapshot and self.snapshot - rfm.SNAPSHOT_DELAY
+
     @cached_property
     def rfm(self) -> DataFrame:
         """The customer feature table."""

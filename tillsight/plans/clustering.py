@@ -10,6 +10,7 @@ from tillsight.operators import (
     cluster_quality,
     features,
     kmeans,
+    labelling,
     model_selection,
     segments,
 )
@@ -31,7 +32,8 @@ def scaled_features(spark: SparkSession, data_dir: str, output: str | None = Non
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every customer onto three principal components, for 2-D and 3-D views."""
     analysis = analyze_history(spark, data_dir)
-    return features.project(analysis.points, analysis.components).select("customer_id", *PCA_COLUMNS)
+    scores = features.project(analysis.points, analysis.components)
+    return scores.select("customer_id", *PCA_COLUMNS)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +54,11 @@ def fit_kmeans(
     """Cluster all customers into ``k`` groups, and store the winning centres and their inertia."""
     points = analyze_history(spark, data_dir).points
     fits = kmeans.fit_kmeans(points, [k])
-    models = [cluster_models.ClusterModel.from_fit(f"kmeans_{k}", fit) for fit in fits]
+    models = [labelling.ClusterModel.numbered(f"kmeans_{k}", fit.centres) for fit in fits]
     inertia = double(fits[0].tally.inertia if fits else None)
     centres = cluster_models.centres_table(spark, models).selectExpr("*", f"{inertia} AS inertia")
     Store(spark, output).replace("cluster_centres", centres)
-    return cluster_models.assign_clusters(points, models).selectExpr(
+    return labelling.assign_clusters(points, models).selectExpr(
         "customer_id", "cluster", "centre", "sqrt(squared_distance) AS distance"
     )
 
@@ -87,7 +89,7 @@ def kmeans_by_country(
     points = analyze_history(spark, data_dir).points
     models = cluster_models.fit_country_models(points, k, min_customers)
     models = Store(spark, output).replace("country_centres", models)
-    labelled = cluster_models.assign_country_clusters(points, models)
+    labelled = cluster_models.assign_country_clusters(points, models, k)
     return labelled.select("customer_id", "country", "modelled", "cluster", "centre")
 
 
@@ -157,5 +159,5 @@ def _under_stored_models(
     points = analyze_history(spark, data_dir).points if points is None else points
     return cluster_models.for_stored_models(
         tables.read_table(spark, data_dir, "cluster_centres"),
-        lambda models: report(cluster_models.assign_clusters(points, models)),
+        lambda models: report(labelling.assign_clusters(points, models)),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import history
 from tillsight.operators.cleaning import clean_lines
 from tillsight.sources import tables
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
 SPELLS = "segment_spells"
@@ -28,8 +29,8 @@ def segment_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a dated table of customers' stays in segments: backfill it, then merge the last month."""
-    months = _history(spark, data_dir)
+    """Keep a dated table of stays in each segment: backfill it, then merge in the last month."""
+    months = materialize(_history(spark, data_dir).select("month", "customer_id", "segment"))
     last_month = months.selectExpr("coalesce(max(month), '')").first()[0]
     store = Store(spark, output)
     backfill_spells(store, months, before=last_month)

@@ -107,7 +107,8 @@ def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         for measure, quartiles in estimates.items()
         for probability, value in quartiles.at.items()
     ]
-    return small_frame(spark, rows, "measure string, percent int, customers bigint, estimate double")
+    schema = "measure string, percent int, customers bigint, estimate double"
+    return small_frame(spark, rows, schema)
 
 
 def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

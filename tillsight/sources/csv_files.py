@@ -40,8 +40,8 @@ def write_invoice_csv(store: Store, name: str, lines: DataFrame) -> None:
         # The cast shows fractions of a second only where there are any.
         "invoice_ts": "string(invoice_ts)",
     }
-    written |= {name: f"nullif({name}, '')" for name, kind in lines.dtypes if kind == "string"}
-    fields = (f"{written.get(column, column)} AS `{CSV_HEADERS[column]}`" for column in DATA_COLUMNS)
+    written |= {text: f"nullif({text}, '')" for text, kind in lines.dtypes if kind == "string"}
+    fields = (f"{written.get(column, column)} AS `{head}`" for column, head in CSV_HEADERS.items())
     store.replace(name, lines.selectExpr(*fields), format="csv", options=_EXPORT_OPTIONS)
 
 

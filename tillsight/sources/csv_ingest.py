@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import listed, named
 from tillsight.operators.joins import lookup
-from tillsight.operators.ranking import running_totals
 from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, PRICE_TYPE
 from tillsight.session import concurrently
 from tillsight.sources.scratch import materialize
@@ -75,9 +74,10 @@ def with_file_positions(scan: DataFrame) -> DataFrame:
         )
     )
     splits = rows.groupBy(*split).agg(*named(size="count(*)", last_id="max(_id)"))
-    shifts = running_totals(splits, F.struct(*split), rows="size").selectExpr(
+    # These windows see one row per split, which is no more than Spark lists to plan the scan.
+    shifts = splits.selectExpr(
         *split,
-        "running_rows - last_id AS _to_record",
+        "sum(size) OVER (ORDER BY file_name, _offset) - last_id AS _to_record",
         "sum(size) OVER (PARTITION BY file_name ORDER BY _offset) - last_id AS _to_line",
     )
     return lookup(rows, materialize(shifts), split).selectExpr(

@@ -84,7 +84,7 @@ class Store:
             parts = [part.withColumn("_write", F.lit(order)) for order, part in enumerate(parts)]
         rows = stacked(*parts)
         if among is not None:
-            rows = matching(rows, among, among.columns)
+            rows = matching(rows, among.distinct(), among.columns)
         return _latest_per_key(rows, table.keys) if "_write" in rows.columns else rows
 
     @contextmanager

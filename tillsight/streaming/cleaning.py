@@ -7,10 +7,14 @@ from tillsight.functions.frames import stacked
 from tillsight.operators import audit, cleaning
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import tables
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
 from tillsight.streaming.sightings import first_sightings, labelled, of_kind
 
+# Stored beside the audit, so that the next trigger continues from exact values.
+_UNROUNDED = ("revenue", "first_ts", "last_ts")
+
 
 class CleanLines(StreamingJob):
     """Appends each distinct sales line once, and quarantines rows that fail a cleaning rule."""
@@ -21,6 +25,7 @@ class CleanLines(StreamingJob):
         return stacked(new_lines, labelled(failure=failures))
 
     def apply(self, changes: DataFrame) -> None:
+        changes = materialize(changes)
         lines = of_kind(changes, "line").select(*DATA_COLUMNS)
         self.store.append("clean_lines", cleaning.with_line_total(lines))
         self.store.append("quarantine", of_kind(changes, "failure").select("failure.*"))
@@ -63,15 +68,16 @@ class CleaningAudit(StreamingJob):
                 *named(**{name: f"sum({name})" for name in sums}),
                 *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
             )
-        self.store.replace("audit", figures)
-
-    def result(self) -> DataFrame:
         presented = named(
             date_min=day_label("first_ts"),
             date_max=day_label("last_ts"),
             total_revenue=round_scaled("revenue", 2),
         )
-        return audit.audit_layout(self.store.read("audit").select("*", *presented))
+        report = audit.audit_layout(figures.select("*", *presented), keep=_UNROUNDED)
+        self.store.replace("audit", report)
+
+    def result(self) -> DataFrame:
+        return self.store.read("audit").drop(*_UNROUNDED)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -44,6 +44,7 @@ class CustomerFeatures(StreamingJob):
             "invoice_ts AS last_ts",
             "home",
         )
+        gains = materialize(rfm.combine_totals(gains))
         self.store.merge(incremental.CUSTOMERS, gains, ["customer_id"], rfm.combine_totals)
 
     def result(self) -> DataFrame:
@@ -115,7 +116,8 @@ class ClusterTracking(StreamingJob):
             self.store.read("centres" if "centres" in self.store else "first_centres"),
             lambda models: cluster_models.refine_models(points, models, one_step),
         )
-        self.store.replace("centres", moved.drop("rounds").withColumnRenamed("cluster", "cluster_no"))
+        centres = moved.selectExpr("model_name", "cluster AS cluster_no", *Z_COLUMNS, "customers")
+        self.store.replace("centres", centres)
 
     def result(self) -> DataFrame:
         """Each centre's position, its customers and how far it has drifted from where it began."""
@@ -148,7 +150,7 @@ def stream_reactivations(
     lapsed = segments.assign_segments(customers, history.thresholds).where(
         f"segment IN {segments.LAPSED_SEGMENTS} AND last_ts IS NOT NULL"
     )
-    job = Reactivations(Store(spark, output), lapsed, rfm.latest_purchase(history.totals))
+    job = Reactivations(Store(spark, output), lapsed, history.latest_purchase)
     return replay_feed(tables.invoice_feed(spark, data_dir), job)
 
 

@@ -50,7 +50,11 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def apply(self, changes: DataFrame) -> None:
-        """Write one trigger's changes to the store."""
+        """Write one trigger's changes to the store.
+
+        Reading ``changes`` is what advances the stream's state, so read all of it exactly once,
+        and ``materialize`` it first if it is needed more often.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -74,13 +78,9 @@ class StreamingJob(ABC):
             # The store is done with this trigger, but the stream's state still has to catch up.
             changes.write.format("noop").mode("append").save()
             return
-        changes.persist()
-        try:
-            with scratch_scope(self.store.spark), self.store.transaction():
-                self.apply(changes)
-                self.store.notes[_LAST_TRIGGER] = number
-        finally:
-            changes.unpersist()
+        with scratch_scope(self.store.spark), self.store.transaction():
+            self.apply(changes)
+            self.store.notes[_LAST_TRIGGER] = number
 
 
 def read_feed(spark: SparkSession, path: str, max_trigger_bytes: int = 2**36) -> DataFrame:
@@ -97,8 +97,8 @@ def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
     checkpoint, as it would under a scheduler. Batches that landed before are not landed again.
     """
     spark, folder = job.store.spark, job.store.folder
-    feed = feed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in FEED_TYPES.items()))
-    for name, delivery in deliveries(feed, runs).items():
+    casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in FEED_TYPES.items())
+    for name, delivery in deliveries(feed.selectExpr(*casts), runs).items():
         if f"_landing/{name}" not in folder:
             draft = f"_drafts/{uuid.uuid4().hex}"
             delivery.write.parquet(folder / draft)

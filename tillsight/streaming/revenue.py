@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.expressions import named, timestamp
-from tillsight.operators import cleaning, incremental, rfm
+from tillsight.operators import cleaning, incremental
 from tillsight.operators.joins import lookup
 from tillsight.operators.segments import NEW_CUSTOMER
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import csv_ingest, tables
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
 from tillsight.streaming.sightings import first_sightings
@@ -30,11 +31,13 @@ class DailyRevenue(StreamingJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         dated = cleaning.sales(stream).where("invoice_ts IS NOT NULL")
         on_time = dated.where(dated.arrived_at - dated.invoice_ts <= self.grace)
-        return first_sightings(line=dated.select(*DATA_COLUMNS), on_time=on_time.select(*DATA_COLUMNS))
+        return first_sightings(
+            line=dated.select(*DATA_COLUMNS), on_time=on_time.select(*DATA_COLUMNS)
+        )
 
     def apply(self, changes: DataFrame) -> None:
         # Every new line counts as late, and its first timely copy takes that back.
-        signed = cleaning.with_line_total(changes).select(
+        signed = cleaning.with_line_total(materialize(changes)).select(
             "*", *named(timely="int(kind = 'on_time')", late="IF(kind = 'line', 1, -1)")
         )
         gains = signed.groupBy(*named(sale_date="date(invoice_ts)"), "country").agg(
@@ -90,7 +93,7 @@ class SegmentRevenue(StreamingJob):
                 )
             )
         )
-        gains = lookup(per_customer, self.segment_of, ["customer_id"], "left")
+        gains = lookup(materialize(per_customer), self.segment_of, ["customer_id"], "left")
         gains = gains.fillna({"segment": NEW_CUSTOMER}).drop("customer_id")
         self.store.accumulate("weekly_revenue", gains, ["week_start", "segment"])
 
@@ -137,7 +140,7 @@ def stream_segment_revenue(
 ) -> DataFrame:
     """Attribute the feed's new sales, week by week, to the segments found in the history."""
     history = analyze_history(spark, data_dir)
-    job = SegmentRevenue(Store(spark, output), history.segments, rfm.latest_purchase(history.totals))
+    job = SegmentRevenue(Store(spark, output), history.segments, history.latest_purchase)
     return replay_feed(tables.invoice_feed(spark, data_dir), job)
 
 
