@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests import datasets
 from tests.support import session_settings
 from tillsight.session import build_session
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 @pytest.fixture(scope="session")

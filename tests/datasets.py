@@ -75,8 +75,8 @@ A9,P1,Kettle,1,2024-04-01 12:00:00,0.00,4.0,Peru
 
 ODD_TEXTS = [
     *("", " ", "NA", "null", " padded ", "a,b", 'say "hi"', '"', "back\\slash", "ends\\", "it's"),
-    *("two\nlines", "two\r\nlines", "cr\ralone", "\ttab", "#hash", "café", "café"),
-    *("\U0001f600", "Ａ", "x" * 4000),
+    *("two\nlines", "two\r\nlines", "cr\ralone", "\ttab", "#hash", "caf\xe9", "cafe\u0301"),
+    *("\U0001f600", "\uff21", "x" * 4000),
 ]
 _ODD_PRICES = [
     *(None, math.nan, math.inf, -math.inf, 0.0, -1.5, 1e14, 1e300),

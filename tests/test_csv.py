@@ -34,7 +34,7 @@ FIELD_CASES = [
     ("quantity", "6.000000000000000000000000001", REJECTED),
     ("quantity", "+6", REJECTED),
     ("quantity", "6.", REJECTED),
-    ("quantity", "٦", REJECTED),
+    ("quantity", "\u0666", REJECTED),
     ("price", "1.00005", Decimal("1.0001")),
     ("price", "-1.00005", Decimal("-1.0001")),
     ("price", "1.00004" + "9" * 60, Decimal("1.0000")),
@@ -123,7 +123,7 @@ def test_uniform_files_can_use_other_column_names(spark, tmp_path):
 
 def test_export_keeps_any_text_number_and_time(spark, tmp_path, store):
     rng = random.Random(2)
-    alphabet = '",\n\r\\ \t#a\0﻿ \x85'
+    alphabet = '",\n\r\\ \t#a\0\ufeff\u2028\x85'
     jumbles = ("".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(3000))
     prices = (math.inf, -math.inf, 5e-324, 0.1 + 0.2, 1.7976931348623157e308)
     times = (datetime.min, datetime.max, datetime(2024, 3, 10, 2, 30))

@@ -1,11 +1,12 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import tillsight
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, physical_plan
 from tillsight.cli import jobs
 
 STATEMENTS = {path.stem for path in Path(tillsight.__file__).parent.glob("*/sql/*.sql")}
@@ -35,7 +36,9 @@ def test_job_matches_its_definition(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     wanted = expected(data_dir, name)
     assert wanted.num_rows or tables == "empty_dir"
-    assert_same_rows(jobs()[name](spark, data_dir), wanted)
+    result = jobs()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, wanted)
 
 
 @pytest.mark.parametrize("name", JOINING_JOBS)

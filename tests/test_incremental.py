@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,13 @@ import pytest
 from tests import brute_force
 from tests.datasets import delivered, frame, line, write_tables
 from tests.support import assert_same_rows, expected, rows_of
-from tillsight.operators import incremental, revenue, segments
+from tillsight.operators import cleaning, incremental, revenue, segments
 from tillsight.operators.saved_model import CustomerModel
 from tillsight.plans import history, resumable
 from tillsight.plans import incremental as jobs
 from tillsight.schema import LOG_COLUMNS, MEASURES, PCA_COLUMNS, Z_COLUMNS
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 @contextmanager
@@ -75,6 +76,14 @@ def test_refresh_updates_the_stored_segments_once(spark, odd_dir, store):
     assert jobs.refresh_segments(spark, odd_dir, store.folder.path).isEmpty()
 
 
+def test_one_month_of_the_history_can_be_replaced(spark, odd_dir, store):
+    wanted = spark.createDataFrame(expected(odd_dir, "segment_history"))
+    store.replace(history.HISTORY, wanted.where("month <> '2024-03' OR customer_id < 9"), ["month"])
+    lines = cleaning.clean_lines(tables.invoice_lines(spark, odd_dir))
+    history.replace_history_month(store, lines, date(2024, 3, 1))
+    assert_same_rows(store.reopened().read(history.HISTORY), wanted)
+
+
 def test_spells_can_be_merged_month_by_month_and_twice(spark, odd_dir, store):
     months = spark.createDataFrame(expected(odd_dir, "segment_history"))
     latest = [month for (month,) in rows_of(months.select("month").distinct())][-3:]

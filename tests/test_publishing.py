@@ -13,7 +13,7 @@ from tillsight.definitions import complete
 from tillsight.operators import model_selection
 from tillsight.plans import publishing
 from tillsight.schema import PCA_COLUMNS, RFM_COLUMNS
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 SEGMENTED = [*RFM_COLUMNS, "segment"]
 

@@ -8,8 +8,8 @@ import pytest
 from tests.support import rows_of
 from tillsight.functions.frames import small_frame
 from tillsight.session import concurrently
-from tillsight.sources import scratch
-from tillsight.sources import store as store_module
+from tillsight.storage import scratch
+from tillsight.storage import store as store_module
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_one_month_can_be_replaced_alone(store, amounts):
 
 
 def test_totals_accumulate_by_key_and_are_compacted(store, amounts, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     store.accumulate("t", amounts(("jan", 1), ("jan", 1), ("feb", 7)), ["month"])
     for _ in range(4):
         store.accumulate("t", amounts(("jan", 10), (None, 1)), ["month"])
@@ -65,6 +65,16 @@ def test_totals_accumulate_by_key_and_are_compacted(store, amounts, monkeypatch)
     assert store.reopened().version == 5
 
 
+def test_many_appends_are_merged_without_rewriting_the_first_load(store, amounts, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    store.replace("t", amounts(("jan", 0)))
+    first_load = store.paths("t")
+    for amount in range(1, 5):
+        assert rows_of(store.append("t", amounts(("jan", amount)))) == [("jan", amount)]
+    assert rows_of(store.reopened().read("t")) == [("jan", amount) for amount in range(5)]
+    assert store.paths("t")[:-1] == first_load
+
+
 def test_a_second_writer_is_refused(store, amounts):
     rival = store.reopened()
     store.replace("t", amounts(("jan", 1)))

@@ -14,12 +14,12 @@ from tests.support import assert_same_rows, expected, rows_of
 from tillsight.functions.frames import small_frame
 from tillsight.schema import LOG_COLUMNS, MEASURES, Z_COLUMNS
 from tillsight.sources import csv_ingest, tables
-from tillsight.sources.files import Folder
+from tillsight.storage.files import Folder
 from tillsight.streaming.cancellations import CancelledSales
 from tillsight.streaming.cleaning import CleaningAudit, CleanLines
 from tillsight.streaming.customers import ClusterTracking, CustomerFeatures, Reactivations
 from tillsight.streaming.job import read_feed, replay_feed
-from tillsight.streaming.revenue import CsvMonthlyRevenue, DailyRevenue, read_csv_files
+from tillsight.streaming.revenue import DailyRevenue, watch_csv_folder
 
 
 def feed_of(spark, *rows):
@@ -130,10 +130,9 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path: Path, store):
     }
     for name, text in files.items():
         (inbox / name).write_text(text)
-        job = CsvMonthlyRevenue(store.reopened())
-        job.start(read_csv_files(spark, str(inbox))).awaitTermination()
-    assert rows_of(job.result()) == [(None, 1, 4.0), ("2024-01", 3, 30.25), ("2024-03", 3, 57.0)]
-    quarantine = job.store.read(csv_ingest.QUARANTINE)
+        report = watch_csv_folder(spark, str(inbox), store.folder.path)
+    assert rows_of(report) == [(None, 1, 4.0), ("2024-01", 3, 30.25), ("2024-03", 3, 57.0)]
+    quarantine = store.reopened().read(csv_ingest.QUARANTINE)
     assert rows_of(quarantine, "line_no", "reason") == [(2, "bad_header"), (4, "bad_shape")]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight import plans, streaming
 from tillsight.plans import publishing
 from tillsight.session import build_session
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -58,7 +58,7 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return total
 
 
-def tally(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> Tally:
+def tally(points: np.ndarray, centres: np.ndarray, weights: np.ndarray) -> Tally:
     """Assign points to their nearest centres, ties to the first, and total them per centre."""
     distances = squared_distances(centres, points)
     labels, nearest = distances.argmin(axis=0), distances.min(axis=0)
@@ -94,14 +94,38 @@ def spread_centres(
 def settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float, max_steps: int
 ) -> np.ndarray:
-    """Lloyd's iteration on weighted points, until the squared movement is within ``tolerance``."""
+    """Lloyd's iteration on weighted points, until the squared movement is within ``tolerance``.
+
+    Among few points it often stalls early, so a single transfer is tried before giving up.
+    """
     for _ in range(max_steps):
         previous, centres = centres, tally(points, centres, weights).moved(centres, fill_gap=True)
         if np.square(centres - previous).sum() <= tolerance:
-            break
+            centres = _best_transfer(points, weights, previous)
+            if np.square(centres - previous).sum() <= tolerance:
+                break
     return centres
 
 
+def _best_transfer(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cluster means after moving the one point that lowers inertia most (Hartigan, 1975)."""
+    totals = tally(points, centres, weights)
+    means = totals.moved(centres, fill_gap=False)
+    labels = squared_distances(centres, points).argmin(axis=0)
+    pull = squared_distances(means, points) * totals.sizes[:, None] * weights
+    own = (labels, np.arange(len(points)))
+    left_behind = totals.sizes[labels] - weights
+    saved = np.divide(pull[own], left_behind, out=np.zeros(len(points)), where=left_behind > 0)
+    gains = saved - pull / (totals.sizes[:, None] + weights)
+    gains[own] = 0
+    target, point = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[target, point] > _SAME_POINT:
+        for cluster, weight in ((labels[point], -weights[point]), (target, weights[point])):
+            totals.sizes[cluster] += weight
+            totals.sums[cluster] += weight * points[point]
+    return totals.moved(centres, fill_gap=False)
+
+
 class Cells(NamedTuple):
     """Small clumps of clustered points: their cluster, size, mean and summed variance."""
 

@@ -15,7 +15,7 @@ from tillsight.functions.expressions import named
 from tillsight.functions.frames import stacked
 from tillsight.operators.joins import lookup
 from tillsight.session import task_slots
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 # Baskets with more codes than this are large, and are cut into blocks of about this size.
 BLOCK_SIZE = 256

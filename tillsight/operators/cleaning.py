@@ -13,7 +13,7 @@ from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import stacked
 from tillsight.operators.joins import lookup
 from tillsight.schema import AMOUNT_TYPE, DATA_COLUMNS, DATA_TYPES, PRICE_TYPE, require_columns
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 # A sale is numbered INV123, and its cancellation C123.
 SALE_PREFIX = "INV"

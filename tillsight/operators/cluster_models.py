@@ -13,7 +13,7 @@ from tillsight.operators import kmeans
 from tillsight.operators.joins import lookup
 from tillsight.operators.labelling import ClusterModel, with_nearest_centre
 from tillsight.schema import Z_COLUMNS
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 # Models are sent to every task. Beyond these numbers they are worked through in several passes.
 MODELS_PER_PASS = 16

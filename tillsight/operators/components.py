@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import named
 from tillsight.operators.joins import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tillsight.functions.expressions import exact_cents, named
 from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import running_totals
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 PAGE_SIZE = 500
 SAMPLE_SIZE = 2000

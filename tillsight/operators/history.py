@@ -11,7 +11,7 @@ from tillsight.functions.expressions import listed, month_start, named, round_sc
 from tillsight.functions.frames import small_frame
 from tillsight.operators.segments import NEW_CUSTOMER, SEGMENTS, assign_segments_within
 from tillsight.schema import MEASURES
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 OPEN_SPELL = "valid_to IS NULL"
 

@@ -13,7 +13,7 @@ from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches
 from tillsight.schema import DATA_COLUMNS
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 LINES = "lines"
 CUSTOMERS = "customer_totals"

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillsight.functions.expressions import listed
 from tillsight.session import task_slots
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillsight.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20

@@ -18,7 +18,7 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import running_totals
 from tillsight.schema import DATA_COLUMNS
 from tillsight.session import task_slots
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

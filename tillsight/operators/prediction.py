@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillsight.functions.expressions import double, elapsed_days, named, timestamp
 from tillsight.operators.ranking import running_totals
 from tillsight.operators.rfm import SNAPSHOT_DELAY
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 HORIZON = timedelta(days=90)
 

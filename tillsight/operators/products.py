@@ -9,7 +9,7 @@ from tillsight.functions.frames import stacked
 from tillsight.operators.components import connected_components
 from tillsight.operators.joins import lookup
 from tillsight.schema import PRICE_TYPE
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 
 def price_check(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import double, listed, named
 from tillsight.operators.joins import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.expressions import named
 from tillsight.functions.frames import stacked
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 
 def running_totals(

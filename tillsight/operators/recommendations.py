@@ -20,7 +20,7 @@ from tillsight.functions.frames import stacked, top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import running_totals
 from tillsight.session import task_slots
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 # Customers are scored in blocks of about this many customer and product scores.
 _BLOCK_SCORES = 2**20

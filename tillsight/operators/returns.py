@@ -7,7 +7,7 @@ from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning
 from tillsight.operators.joins import lookup
 from tillsight.schema import AMOUNT_TYPE
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 _PRODUCT = ["customer_id", "stock_code"]
 

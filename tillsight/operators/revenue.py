@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import listed, month_label, month_start, named
 from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 # Sketches of 2**14 registers: at most 8 KB each, with a standard error below 1%.
 _SKETCH_PRECISION = 14

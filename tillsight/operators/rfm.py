@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import listed, named, round_scaled, timestamp, whole_days
 from tillsight.operators.cleaning import source_order
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 SNAPSHOT_DELAY = timedelta(days=1)
 

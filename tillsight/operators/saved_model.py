@@ -8,7 +8,7 @@ from tillsight.functions.frames import small_frame
 from tillsight.operators.features import Components, Scaling, project, standardize
 from tillsight.operators.labelling import ClusterModel, assign_clusters
 from tillsight.operators.segments import Thresholds, assign_segments
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 _TABLE = "model"
 _SCHEMA = """

@@ -13,7 +13,7 @@ from tillsight.functions.expressions import double, exact_cents, listed, named,
 from tillsight.operators.joins import lookup
 from tillsight.operators.quantiles import Quantiles, exact_quantiles, quantiles_by_group
 from tillsight.schema import MEASURES
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"

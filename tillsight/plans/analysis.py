@@ -13,7 +13,7 @@ from tillsight.operators.quantiles import Quantiles, exact_quantiles
 from tillsight.operators.saved_model import CustomerModel
 from tillsight.schema import MEASURES, PCA_COLUMNS, RFM_COLUMNS
 from tillsight.sources import tables
-from tillsight.sources.scratch import materialize
+from tillsight.storage.scratch import materialize
 
 
 @dataclass

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import audit, cleaning
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tillsight.operators import (
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import LOG_COLUMNS, PCA_COLUMNS, Z_COLUMNS
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 DEFAULT_CLUSTERS = 4
 

@@ -1,13 +1,16 @@
 """Jobs that follow customers through the segments from month to month."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import history
 from tillsight.operators.cleaning import clean_lines
 from tillsight.sources import tables
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
 
+HISTORY = "segment_history"
 SPELLS = "segment_spells"
 _SPELLS_MONTH = "spells_through_month"
 
@@ -15,7 +18,15 @@ _SPELLS_MONTH = "spells_through_month"
 def segment_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill every customer's features and segment at each month's end, a folder per month."""
     months = _history(spark, data_dir)
-    return Store(spark, output).replace("segment_history", months, partition_by=["month"])
+    return Store(spark, output).replace(HISTORY, months, partition_by=["month"])
+
+
+def replace_history_month(store: Store, lines: DataFrame, month: date) -> None:
+    """Recompute the stored rows of one month from corrected clean lines, and leave the others."""
+    this_month = f"month = '{month:%Y-%m}'"
+    snapshot = f"CAST(date_add(last_day(DATE '{month}'), 1) AS TIMESTAMP_NTZ)"
+    rows = history.segment_history(lines.where(f"invoice_ts < {snapshot}")).where(this_month)
+    store.replace_where(HISTORY, rows, this_month)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

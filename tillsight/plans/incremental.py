@@ -10,8 +10,8 @@ from tillsight.plans.clustering import DEFAULT_CLUSTERS
 from tillsight.schema import DATA_COLUMNS, PCA_COLUMNS, Z_COLUMNS
 from tillsight.session import concurrently
 from tillsight.sources import tables
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
 
 
 def merge_feed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from tillsight.plans.analysis import CustomerAnalysis
 from tillsight.session import concurrently
 from tillsight.sources import csv_files, csv_ingest, tables
 from tillsight.sources.order_book import order_book_lines
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def validate_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:

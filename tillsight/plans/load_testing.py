@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import cleaning, load_testing
 from tillsight.sources import tables
 from tillsight.sources.csv_files import write_invoice_csv
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def assign_weighted_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.expressions import timestamp
 from tillsight.operators import cleaning, prediction, recommendations
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def churn_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

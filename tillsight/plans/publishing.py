@@ -13,7 +13,7 @@ from tillsight.plans.analysis import CustomerAnalysis, analyze_history
 from tillsight.schema import AMOUNT_TYPE
 from tillsight.session import concurrently
 from tillsight.sources import csv_ingest, tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 CUSTOMERS = "rfm_full"
 

@@ -9,8 +9,8 @@ from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning, rfm, segments
 from tillsight.schema import AMOUNT_TYPE
 from tillsight.sources import tables
-from tillsight.sources.files import Folder
-from tillsight.sources.store import Store
+from tillsight.storage.files import Folder
+from tillsight.storage.store import Store
 
 
 @dataclass(frozen=True)

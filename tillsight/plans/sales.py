@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import cleaning, cohorts, returns, revenue
 from tillsight.plans.analysis import analyze_history
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def lines_with_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from tillsight.operators.quantiles import approximate_quantiles
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import MEASURES
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,7 +22,8 @@ _SETTINGS = {
 }
 
 _LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
+    SHUFFLE_PARTITIONS: "8",
+    # Lets several tasks share a file of a few megabytes.
     "spark.sql.files.openCostInBytes": "512k",
     # The default manager starts a shell process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -45,10 +48,20 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle should be cut into to keep the whole cluster busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a shuffle should be cut into to keep all cores busy.
+
+    Spark's default of 200 suits a cluster. On one machine it counts only if it was asked for.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

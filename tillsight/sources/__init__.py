@@ -1 +1 @@
-"""Getting data in and out: input tables, CSV files, result stores and scratch space."""
+"""Getting invoice data in and out: input tables, CSV files and other layouts."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.cleaning import normalize_types
 from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, require_columns
 from tillsight.sources.csv_ingest import null_if_missing, with_file_positions
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 
 # RFC 4180. Spark's defaults treat backslashes and NULs as escapes, and trim fields on writing.
 _DIALECT = {

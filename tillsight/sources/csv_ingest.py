@@ -15,8 +15,8 @@ from tillsight.functions.expressions import listed, named
 from tillsight.operators.joins import lookup
 from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, PRICE_TYPE
 from tillsight.session import concurrently
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
 
 ACCEPTED = "invoice_records"
 QUARANTINE = "rejected_records"

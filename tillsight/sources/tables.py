@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.playbook import starter_playbook
 from tillsight.schema import DATA_COLUMNS, Z_COLUMNS, require_columns
 from tillsight.sources.csv_ingest import read_csv_text
-from tillsight.sources.files import Folder
+from tillsight.storage.files import Folder
 
 _COLUMNS = {
     "invoice_lines": ("row_seq", *DATA_COLUMNS),

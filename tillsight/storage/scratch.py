@@ -13,7 +13,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.files import TemporaryFolder
+from tillsight.session import is_local
+from tillsight.storage.files import TemporaryFolder
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -22,11 +23,10 @@ _lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 

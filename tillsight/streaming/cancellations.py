@@ -8,7 +8,7 @@ from tillsight.functions.expressions import timestamp, whole_hours
 from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning
 from tillsight.sources import tables
-from tillsight.sources.store import Store
+from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
 from tillsight.streaming.sightings import first_sightings, of_kind
 

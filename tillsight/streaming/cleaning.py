@@ -7,8 +7,8 @@ from tillsight.functions.frames import stacked
 from tillsight.operators import audit, cleaning
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import tables
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
 from tillsight.streaming.sightings import first_sightings, labelled, of_kind
 

@@ -12,8 +12,8 @@ from tillsight.operators.kmeans import KMeansSettings
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import DATA_COLUMNS, Z_COLUMNS
 from tillsight.sources import tables
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
 from tillsight.streaming.sightings import first_sightings, labelled
 
@@ -73,7 +73,7 @@ class Reactivations(StreamingJob):
         )
 
     def apply(self, changes: DataFrame) -> None:
-        alerts = changes.join(self.lapsed, "customer_id").selectExpr(
+        alerts = self.lapsed.join(materialize(changes), "customer_id").selectExpr(
             "customer_id",
             "segment",
             "returned_at",

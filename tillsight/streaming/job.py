@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.expressions import listed
 from tillsight.schema import DATA_TYPES
-from tillsight.sources.scratch import scratch_scope
-from tillsight.sources.store import Store
+from tillsight.session import SHUFFLE_PARTITIONS, task_slots
 from tillsight.sources.tables import deliveries
+from tillsight.storage.scratch import scratch_scope
+from tillsight.storage.store import Store
 
 FEED_TYPES = {
     "row_seq": "bigint",
@@ -22,6 +23,9 @@ FEED_TYPES = {
     "price": "double",
 }
 
+# A larger backlog is worked off in several triggers.
+TRIGGER_BYTES = 64 * 2**30
+
 _LAST_TRIGGER = "last_trigger"
 # State grows with the distinct lines seen, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -63,7 +67,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a trigger every ``interval``, or without one take in what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _disk_backed_state(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
@@ -83,13 +87,19 @@ class StreamingJob(ABC):
             self.store.notes[_LAST_TRIGGER] = number
 
 
-def read_feed(spark: SparkSession, path: str, max_trigger_bytes: int = 2**36) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """The Parquet files of invoice lines that land under ``path``, as a stream."""
     schema = listed(f"{column} {kind}" for column, kind in FEED_TYPES.items())
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_trigger_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", trigger_bytes)
     return reader.parquet(path)
 
 
+def read_csv_files(spark: SparkSession, path: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """The lines of the text files that land under ``path``. A trigger takes whole files only."""
+    lines = spark.readStream.option("maxBytesPerTrigger", trigger_bytes).text(path)
+    return lines.select("value", "_metadata")
+
+
 def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
     """Pass a stored feed through a job as it was delivered, and return the job's result.
 
@@ -108,11 +118,12 @@ def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
 
 
 @contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be restored at once."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_slots(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -5,15 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.expressions import named, timestamp
+from tillsight.functions.frames import matching, small_frame
 from tillsight.operators import cleaning, incremental
-from tillsight.operators.joins import lookup
 from tillsight.operators.segments import NEW_CUSTOMER
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import csv_ingest, tables
-from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
-from tillsight.streaming.job import StreamingJob, replay_feed
+from tillsight.storage.scratch import materialize
+from tillsight.storage.store import Store
+from tillsight.streaming.job import StreamingJob, read_csv_files, replay_feed
 from tillsight.streaming.sightings import first_sightings
 
 
@@ -82,7 +82,7 @@ class SegmentRevenue(StreamingJob):
         return first_sightings(line=sales, buyer=sales.select("week_start", "customer_id"))
 
     def apply(self, changes: DataFrame) -> None:
-        per_customer = (
+        per_customer = materialize(
             cleaning.with_line_total(changes)
             .groupBy("week_start", "customer_id")
             .agg(
@@ -93,7 +93,9 @@ class SegmentRevenue(StreamingJob):
                 )
             )
         )
-        gains = lookup(materialize(per_customer), self.segment_of, ["customer_id"], "left")
+        # Picking out this trigger's customers first saves shuffling the whole customer table.
+        segment_of = matching(self.segment_of, per_customer, ["customer_id"])
+        gains = per_customer.join(segment_of, "customer_id", "left")
         gains = gains.fillna({"segment": NEW_CUSTOMER}).drop("customer_id")
         self.store.accumulate("weekly_revenue", gains, ["week_start", "segment"])
 
@@ -118,16 +120,12 @@ class CsvMonthlyRevenue(StreamingJob):
         incremental.merge_months(self.store, records)
 
     def result(self) -> DataFrame:
+        if incremental.MONTHS not in self.store:
+            return small_frame(self.store.spark, [], "month string, lines bigint, revenue double")
         months = self.store.read(incremental.MONTHS)
         return months.selectExpr("month", "lines", "double(revenue) AS revenue")
 
 
-def read_csv_files(spark: SparkSession, path: str, max_trigger_bytes: int = 2**36) -> DataFrame:
-    """The lines of the text files that land under ``path``. A trigger takes whole files only."""
-    lines = spark.readStream.option("maxBytesPerTrigger", max_trigger_bytes).text(path)
-    return lines.select("value", "_metadata")
-
-
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -144,5 +142,12 @@ def stream_segment_revenue(
     return replay_feed(tables.invoice_feed(spark, data_dir), job)
 
 
+def watch_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the CSV files that landed in a folder since the last run to the monthly report."""
+    job = CsvMonthlyRevenue(Store(spark, output))
+    job.start(read_csv_files(spark, f"{data_dir}/*.csv")).awaitTermination()
+    return job.result()
+
+
 def _net_lateness(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*DATA_COLUMNS).agg(*named(late="sum(late)")).where("late <> 0")
