@@ -49,6 +49,11 @@ def odd_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("odd"), **datasets.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return datasets.write_tables(tmp_path_factory.mktemp("extreme"), **datasets.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))

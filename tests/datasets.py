@@ -229,6 +229,29 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
+def extreme_tables() -> dict[str, list]:
+    """The odd tables plus the earliest and latest times, the largest numbers and many models."""
+    tables = odd_tables(seed=3)
+    extremes = [
+        *(
+            line(invoice=invoice, invoice_ts=time, customer_id=5)
+            for invoice in ("INV1", "C1")
+            for time in (datetime.min, datetime(1582, 10, 10), datetime.max)
+        ),
+        line(quantity=2**63 - 1, price=99999999999999.5, customer_id=9),
+        line(quantity=2**63 - 1, price=9.5, customer_id=9),
+    ]
+    for offset, row in enumerate(extremes):
+        delivery = {"batch_no": (-(2**31), 2**31 - 1)[offset % 2], "arrived_at": datetime.min}
+        tables["invoice_lines"].append(row | {"row_seq": 2**63 - 1 - offset})
+        tables["invoice_feed"].append(row | delivery | {"row_seq": offset - 2**63})
+    tables["cluster_centres"] += [
+        *(("large", n, n % 7 / 3 - 1, n % 5 / 2 - 1, n % 11 / 5 - 1) for n in range(-3, 150)),
+        *((f"model {m}", n, n - m / 9, 0.0, 0.0) for m in range(20) for n in range(2)),
+    ]
+    return tables
+
+
 def _odd_lines(rng: random.Random, orders: int, days: Iterable[int], customers: int) -> list[dict]:
     days, rows = list(days), []
     for _ in range(orders):

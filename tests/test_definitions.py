@@ -1,16 +1,23 @@
 """Every job with an exact result returns what its SQL definition says."""
 
 import re
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 import tillsight
 from tests.support import assert_same_rows, expected, physical_plan
 from tillsight.cli import jobs
 
+JOBS = jobs()
 STATEMENTS = {path.stem for path in Path(tillsight.__file__).parent.glob("*/sql/*.sql")}
-DEFINED_JOBS = sorted(STATEMENTS & set(jobs()))
+DEFINED_JOBS = sorted(STATEMENTS & set(JOBS))
+OTHER_JOBS = sorted(set(JOBS) - STATEMENTS)
 
 # The jobs whose plan differs once a table is too large to broadcast.
 JOINING_JOBS = [
@@ -29,29 +36,74 @@ JOINING_JOBS = [
     "validate_invoice_csv",
 ]
 
+# The jobs that calculate with times, amounts or counts in ways that could overflow.
+CALCULATING_JOBS = [
+    "assign_clusters",
+    "cancellation_matches",
+    "cohort_retention",
+    "invoice_totals",
+    "net_customer_spend",
+    "segment_history",
+    "segment_summary",
+    "stream_cancelled_sales",
+    "stream_daily_revenue",
+    "upsert_customer_rfm",
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark) -> Iterator[Callable[[str, Sequence[str], str], pa.Table]]:
+    """Gives one job's result, having run its whole list side by side on first request.
+
+    On small tables a job mostly waits for planning, so this takes a third of the time.
+    """
+    runs: dict[tuple, dict[str, Future]] = {}
+
+    def run(name: str, data_dir: str) -> tuple[DataFrame, pa.Table]:
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    def start(name: str, data_dir: str) -> Future:
+        return pool.submit(inheritable_thread_target(spark)(run), name, data_dir)
+
+    def result_of(name: str, names: Sequence[str], data_dir: str) -> pa.Table:
+        key = (data_dir, *names)
+        if key not in runs:
+            runs[key] = {each: start(each, data_dir) for each in names}
+            wait(runs[key].values())
+        result, rows = runs[key][name].result()
+        assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        return rows
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield result_of
+
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, tables, name):
+def test_job_matches_its_definition(request, result_of, tables, name):
     data_dir = request.getfixturevalue(tables)
     wanted = expected(data_dir, name)
     assert wanted.num_rows or tables == "empty_dir"
-    result = jobs()[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_rows(result, wanted)
+    assert_same_rows(result_of(name, DEFINED_JOBS, data_dir), wanted)
 
 
 @pytest.mark.parametrize("name", JOINING_JOBS)
-def test_result_is_the_same_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    assert_same_rows(jobs()[name](spark, odd_dir), expected(odd_dir, name))
+def test_result_is_the_same_without_broadcasts(result_of, odd_dir, no_broadcasts, name):
+    assert_same_rows(result_of(name, JOINING_JOBS, odd_dir), expected(odd_dir, name))
+
+
+@pytest.mark.parametrize("name", CALCULATING_JOBS)
+def test_extreme_values_do_not_overflow(result_of, extreme_dir, name):
+    assert_same_rows(result_of(name, CALCULATING_JOBS, extreme_dir), expected(extreme_dir, name))
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs()) - STATEMENTS))
-def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_accept_empty_tables(result_of, empty_dir, name):
     fixed_rows = {
         "approx_rfm_quartiles": 9,
         "dashboard_overview": 1,
         "publish_results": 12,
         "staged_analysis": 4,
     }
-    assert len(jobs()[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert result_of(name, OTHER_JOBS, empty_dir).num_rows == fixed_rows.get(name, 0)

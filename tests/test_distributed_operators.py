@@ -97,6 +97,12 @@ def test_lookup_spreads_a_hot_key(spark, no_broadcasts, many_tasks, hot_key):
     assert largest_task_share(joins.lookup(facts, dimension, ["key"], "left")) < 0.3
 
 
+def test_lookup_spreads_identical_rows(spark, no_broadcasts, many_tasks):
+    facts = spark.range(60_000, numPartitions=64).selectExpr("IF(id % 5 > 0, 5, id) AS key")
+    dimension = spark.range(60_000).selectExpr("id AS key", "-id AS value")
+    assert largest_task_share(joins.lookup(facts, dimension, ["key"])) < 0.3
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark):
     with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
         assert joins.fits_broadcast(spark.range(10).selectExpr("id", "'short' AS text"))

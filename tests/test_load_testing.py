@@ -5,12 +5,19 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.datasets import frame
 from tests.support import assert_same_rows, expected, rows_of, run_sql
 from tillsight.operators import cleaning
-from tillsight.operators.load_testing import COHORTS, assign_profiles, expand_to_lines
+from tillsight.operators.load_testing import (
+    COHORTS,
+    assign_profiles,
+    expand_to_lines,
+    generate_lines,
+)
 from tillsight.plans import load_testing
+from tillsight.plans.analysis import CustomerAnalysis
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import tables
 from tillsight.sources.csv_files import read_exported_csv
@@ -75,6 +82,16 @@ def test_expanded_lines_follow_the_workload(spark, request, store, tables_name):
     assert_same_rows(exported, result.select(*DATA_COLUMNS))
 
 
+def test_generated_customers_land_in_the_segments_their_cohorts_suggest(spark, small_dir):
+    customers = spark.range(2000).toDF("customer_id")
+    weights = tables.read_table(spark, small_dir, "country_weights")
+    catalog = tables.read_table(spark, small_dir, "product_catalog")
+    analysis = CustomerAnalysis(generate_lines(customers, weights, catalog))
+    cohorts = assign_profiles(customers, weights).join(analysis.segments, "customer_id")
+    usual = dict(cohorts.groupBy("cohort").agg(F.mode("segment")).collect())
+    assert (usual["champion"], usual["hibernating"]) == ("Champions", "Hibernating")
+
+
 def test_expansion_does_not_depend_on_partitioning(spark, odd_dir):
     profiles = load_testing.assign_weighted_categories(spark, odd_dir)
     catalog = tables.read_table(spark, odd_dir, "product_catalog")

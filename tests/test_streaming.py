@@ -53,6 +53,13 @@ def test_resuming_a_stopped_second_trigger(spark, odd_dir, store, job, definitio
     assert_same_rows(replay_feed(feed, job(store.reopened())), expected(odd_dir, definition))
 
 
+def test_replaying_a_longer_feed_adds_only_the_later_batches(spark, odd_dir, store):
+    feed = tables.invoice_feed(spark, odd_dir)
+    for known in (feed.where("batch_no < 3"), feed, feed):
+        audit = replay_feed(known, CleaningAudit(store.reopened()), runs=1)
+    assert_same_rows(audit, expected(odd_dir, "stream_cleaning_audit"))
+
+
 def test_order_and_split_of_the_feed_do_not_matter(spark, odd_dir, store):
     feed = tables.invoice_feed(spark, odd_dir)
     backwards = feed.withColumn("batch_no", -feed.row_seq)

@@ -1,6 +1,6 @@
 """Accounting for every raw line by cleaning rule, and profiling the lines that remain."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,9 @@ from tillsight.functions.expressions import (
     named,
     round_scaled,
 )
-from tillsight.functions.frames import stacked
+from tillsight.functions.frames import small_frame, stacked
 from tillsight.operators import cleaning
+from tillsight.schema import AMOUNT_TYPE
 
 # Aggregates over raw lines tagged with their failed rule: all, and those lost to each rule.
 RULE_COUNTS = {
@@ -98,5 +99,26 @@ def quality_by_month(raw: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(tables: Mapping[str, DataFrame], money_columns: Mapping[str, str]) -> DataFrame:
+    """Each table's ``name``, ``row_count`` and ``amount``, to reconcile results with each other.
+
+    The amount is the sum of the table's money column; it is null without such a column or rows.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    amounts = (
+        table.selectExpr(
+            f"'{name}' AS name",
+            "true AS is_row",
+            f"CAST({money_columns.get(name, 'NULL')} AS {AMOUNT_TYPE}) AS amount",
+        )
+        for name, table in tables.items()
+    )
+    return (
+        stacked(small_frame(spark, zip(tables), "name string"), *amounts)
+        .groupBy("name")
+        .agg(*named(row_count="count(is_row)", amount="double(sum(amount))"))
+    )
+
+
 def _summed(*counts: str) -> dict[str, str]:
     return {count: f"coalesce(sum({count}), 0)" for count in counts}

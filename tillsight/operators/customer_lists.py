@@ -53,11 +53,15 @@ def spend_concentration(rfm: DataFrame) -> DataFrame:
     return customers.select("customer_id", *standings.columns)
 
 
-def favourite_products(lines: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` products on which each of the given customers has spent most."""
-    described = lines.where("description IS NOT NULL")
+def lines_of(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """The raw or clean lines of the given customers."""
+    return lookup(lines, customers.select("customer_id"), ["customer_id"], "left_semi")
+
+
+def favourite_products(lines: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` products on which each customer has spent most."""
     spend = (
-        lookup(described, customers.select("customer_id"), ["customer_id"], "left_semi")
+        lines.where("description IS NOT NULL")
         .groupBy("customer_id", "description")
         .agg(*named(spend="sum(line_total)", last_bought="max(invoice_ts)"))
     )

@@ -85,11 +85,12 @@ def advance_spells(open_spells: DataFrame, month_rows: DataFrame) -> DataFrame:
     opened = spell("month", "NULL", "current", "1")
     closed = spell("valid_from", "month", "segment", "months")
     extended = spell("valid_from", "NULL", "segment", "months + 1")
+    unchanged = spell("valid_from", "NULL", "segment", "months")
     return now.join(open_spells, "customer_id", "full").selectExpr(
         "customer_id",
         f"""inline(CASE
             WHEN segment IS NULL THEN array({opened})
-            WHEN current IS NULL THEN array({spell("valid_from", "NULL", "segment", "months")})
+            WHEN current IS NULL THEN array({unchanged})
             WHEN segment = current THEN array({extended})
             ELSE array({closed}, {opened})
         END)""",

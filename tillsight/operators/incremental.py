@@ -13,9 +13,11 @@ from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches
 from tillsight.schema import DATA_COLUMNS
+from tillsight.session import concurrently
 from tillsight.storage.store import Store
 
 LINES = "lines"
+ORDERS = "orders"
 CUSTOMERS = "customer_totals"
 MONTHS = "monthly_revenue"
 
@@ -44,15 +46,19 @@ def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
 
 
 def store_customers(store: Store, raw: DataFrame) -> DataFrame:
-    """Start the line table and the customer totals afresh from the history.
+    """Start the line, order and customer tables afresh from the history.
 
     Besides the usual totals, ``in_history`` and ``added_lines`` record where a customer's lines
     came from.
     """
     with store.transaction():
-        totals = rfm.customer_totals(store_history(store, raw))
-        totals = totals.selectExpr("*", "true AS in_history", "0L AS added_lines")
-        return store.replace(CUSTOMERS, totals)
+        lines, _ = concurrently(
+            store.spark,
+            lambda: store_history(store, raw),
+            lambda: store.replace(ORDERS, _order_keys(raw).distinct()),
+        )
+        origin = named(in_history="true", added_lines="0L")
+        return store.replace(CUSTOMERS, rfm.customer_totals(lines).select("*", *origin))
 
 
 def merge_customers(store: Store, raw: DataFrame) -> None:
@@ -61,20 +67,13 @@ def merge_customers(store: Store, raw: DataFrame) -> None:
     Totals hold the time of the last purchase rather than a recency, so customers who bought
     nothing need no rewrite when the snapshot moves.
     """
-    order_key = ["customer_id", "invoice"]
     with store.transaction():
-        earlier_lines = store.read(LINES)
-        added = merge_lines(store, raw)
-        count = added.count()
-        if not count:
-            return
-        # An invoice whose lines come in several deliveries counts only the first time.
-        orders = added.where("invoice IS NOT NULL").select(*order_key)
-        known = likely_matches(earlier_lines, orders, order_key, count)
-        new_orders = not_matching(orders.distinct(), known.distinct(), order_key)
+        lines, orders = concurrently(
+            store.spark, lambda: merge_lines(store, raw), lambda: _merge_orders(store, raw)
+        )
         gains = stacked(
-            rfm.line_totals(added).selectExpr("*", "false AS in_history", "1L AS added_lines"),
-            new_orders.selectExpr("customer_id", "1L AS frequency"),
+            rfm.line_totals(lines).select("*", *named(in_history="false", added_lines="1L")),
+            orders.selectExpr("customer_id", "1L AS frequency"),
         )
         store.merge(CUSTOMERS, gains, ["customer_id"], _combine_customers)
 
@@ -110,5 +109,16 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _order_keys(raw: DataFrame) -> DataFrame:
+    return cleaning.sales(raw).where("invoice IS NOT NULL").select("customer_id", "invoice")
+
+
+def _merge_orders(store: Store, raw: DataFrame) -> DataFrame:
+    """Add and return the orders not seen before, so that one split over deliveries counts once."""
+    orders = _order_keys(raw)
+    known = likely_matches(store.read(ORDERS), orders, orders.columns, orders.count())
+    return store.append(ORDERS, not_matching(orders.distinct(), known, orders.columns))
+
+
 def _combine_customers(parts: DataFrame) -> DataFrame:
     return rfm.combine_totals(parts, in_history="max(in_history)", added_lines="sum(added_lines)")

@@ -29,12 +29,14 @@ def broadcast_limit(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a table, texts included, and say whether it is small enough to broadcast."""
+    limit = broadcast_limit(frame)
+    if limit < 0:
+        return False
     widths = [str(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(frame.columns))]
     for column in frame.schema:
         if isinstance(column.dataType, (StringType, ArrayType, StructType)):
             widths.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
-    size = frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return size <= broadcast_limit(frame)
+    return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
 
 
 def lookup(
@@ -62,8 +64,9 @@ def lookup(
         marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.selectExpr(*(f"`{name}`" for name in side.columns), f"{salt} AS _salt")
 
-    whole_row = listed(f"`{name}`" for name in facts.columns)
-    spread = salted(facts, f"IF(_salts IS NULL, 0, pmod(hash({whole_row}), _salts))")
+    # The partition number parts identical rows and, unlike a random number, survives a retry.
+    row = listed([*(f"`{name}`" for name in facts.columns), "spark_partition_id()"])
+    spread = salted(facts, f"IF(_salts IS NULL, 0, pmod(hash({row}), _salts))")
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -92,6 +95,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """
     pieces = 8 * task_slots(facts.sparkSession)
     probed = facts.select(F.struct(*keys).alias("_key")).sample(_KEY_PROBE_SHARE, seed=0)
-    piece_rows = probed.count() // pieces + 1
-    hot = probed.groupBy("_key").count().where(f"count > {piece_rows}")
-    return materialize(hot.selectExpr("_key", f"int(ceil(count / {piece_rows})) AS _salts"))
+    counts = materialize(probed.groupBy("_key").count())
+    piece_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0] // pieces + 1
+    hot = counts.where(f"count > {piece_rows}")
+    return hot.selectExpr("_key", f"int(ceil(count / {piece_rows})) AS _salts")

@@ -75,7 +75,7 @@ def fit_kmeans_by_group(
     """The best fit for each k and each value of the integer column ``group``.
 
     ``group_size`` gives each group's number of points. Groups may be of any size, but the caller
-    bounds their number, since every task gets all centres. Centres come in ascending order, so
+    bounds their number, since every task gets all centres. Each start's centres are sorted, so
     cluster numbers do not depend on which start won.
     """
     best: dict[tuple[int, int], Fit] = {}

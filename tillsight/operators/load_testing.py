@@ -173,3 +173,16 @@ def inject_defects(
             "customer_id": F.expr("IF(made_anonymous, NULL, customer_id)"),
         }
     )
+
+
+def generate_lines(
+    customers: DataFrame,
+    country_weights: DataFrame,
+    catalog: DataFrame,
+    workload: Workload = Workload(),
+) -> DataFrame:
+    """Raw invoice lines, defects included, for any table of ``customer_id`` values."""
+    profiles = assign_profiles(customers, country_weights, workload)
+    lines = expand_to_lines(profiles, catalog, workload)
+    spoiled = inject_defects(lines, ("customer_id", "order_no", "line_no"), seed=workload.seed)
+    return spoiled.select(*DATA_COLUMNS)

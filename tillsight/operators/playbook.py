@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.expressions import double, named, round_binary
-from tillsight.functions.frames import small_frame
+from tillsight.functions.frames import small_frame, stacked
 from tillsight.operators import segments
 from tillsight.operators.joins import lookup
 
@@ -162,8 +162,13 @@ def radar_scores(
         "monetary": capped(f"avg_monetary / {double(scales.spend_per_point)}"),
         "aov": capped(f"avg_aov / {double(scales.order_value_per_point)}"),
     }
-    return summary.join(playbook.select("segment", "color"), "segment", "left").select(
-        "segment",
-        *named(**{axis: round_binary(score, 1) for axis, score in scores.items()}),
-        *named(color=f"coalesce(color, '{FALLBACK_COLOR}')"),
+    return (
+        stacked(summary, playbook.select("segment", "color"))
+        .groupBy("segment")
+        .agg(
+            *named(**{axis: round_binary(f"max({score})", 1) for axis, score in scores.items()}),
+            *named(color=f"coalesce(max(color), '{FALLBACK_COLOR}')", size="max(customer_count)"),
+        )
+        .where("size > 0")
+        .drop("size")
     )

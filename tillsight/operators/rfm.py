@@ -69,24 +69,19 @@ def latest_purchase(totals: DataFrame) -> datetime | None:
     return totals.selectExpr("max(last_ts)").first()[0]
 
 
-def snapshot_time(totals: DataFrame) -> datetime | None:
-    """The moment recency is measured to: one day after the latest purchase."""
-    latest = latest_purchase(totals)
-    return None if latest is None else latest + SNAPSHOT_DELAY
-
-
 def rfm_features(
-    totals: DataFrame, snapshot: datetime | None = None, keep: Sequence[str] = ()
+    totals: DataFrame, latest: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The feature table as of ``snapshot``, by default ``snapshot_time``.
+    """The feature table at the snapshot: one day after ``latest``, by default the last purchase.
 
     Customers without any dated line have null recency and span; those without any invoice number
     have frequency 0 and a null average order value. ``keep`` adds further expressions.
     """
-    snapshot = snapshot or snapshot_time(totals)
+    latest = latest or latest_purchase(totals)
+    snapshot = f"({timestamp(latest)} + INTERVAL '{SNAPSHOT_DELAY.days}' DAY)"
     return totals.selectExpr(
         "customer_id",
-        f"{whole_days('last_ts', timestamp(snapshot))} AS recency",
+        f"{whole_days('last_ts', snapshot)} AS recency",
         "frequency",
         f"{round_scaled('spend', 2)} AS monetary",
         f"{round_scaled('try_divide(double(spend), frequency)', 2)} AS aov",
@@ -97,5 +92,5 @@ def rfm_features(
 
 
 def customer_rfm(lines: DataFrame, snapshot: datetime | None = None) -> DataFrame:
-    """The feature table of clean lines, which are read only once."""
-    return rfm_features(materialize(customer_totals(lines)), snapshot)
+    """The feature table of clean lines, with recency measured to ``snapshot`` if one is given."""
+    return rfm_features(materialize(customer_totals(lines)), snapshot and snapshot - SNAPSHOT_DELAY)

@@ -47,19 +47,19 @@ class CustomerAnalysis:
         return materialize(rfm.customer_totals(self.lines))
 
     @cached_property
-    def snapshot(self) -> datetime | None:
-        """The moment that recency is measured to."""
-        return rfm.snapshot_time(self.totals)
-
-    @property
     def latest_purchase(self) -> datetime | None:
         """When the last analysed line was sold."""
-        return self.snapshot and self.snapshot - rfm.SNAPSHOT_DELAY
+        return rfm.latest_purchase(self.totals)
+
+    @property
+    def snapshot(self) -> datetime | None:
+        """The moment that recency is measured to."""
+        return self.latest_purchase and self.latest_purchase + rfm.SNAPSHOT_DELAY
 
     @cached_property
     def rfm(self) -> DataFrame:
         """The customer feature table."""
-        return rfm.rfm_features(self.totals, self.snapshot)
+        return rfm.rfm_features(self.totals, self.latest_purchase)
 
     @cached_property
     def quartiles(self) -> dict[str, Quantiles]:

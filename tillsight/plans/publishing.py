@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.frames import stacked
 from tillsight.operators import customer_lists, dashboard, model_selection, revenue
+from tillsight.operators.audit import control_totals
 from tillsight.operators.playbook import radar_scores
 from tillsight.operators.segments import SEGMENTS
 from tillsight.plans.analysis import CustomerAnalysis, analyze_history
-from tillsight.schema import AMOUNT_TYPE
 from tillsight.session import concurrently
 from tillsight.sources import csv_ingest, tables
 from tillsight.storage.store import Store
@@ -110,15 +109,8 @@ def publish(spark: SparkSession, data_dir: str, output: str | None = None) -> St
 def publish_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the dashboard's datasets from CSV files, and report the size and total of each."""
     published = publish(spark, data_dir, output)
-    contents = (
-        published.read(name).selectExpr(
-            f"'{name}' AS dataset",
-            "count(*) AS row_count",
-            f"double(sum(CAST({_MONEY_COLUMNS.get(name, 'NULL')} AS {AMOUNT_TYPE}))) AS amount",
-        )
-        for name in (CUSTOMERS, *REPORT_ORDER)
-    )
-    return stacked(*contents)
+    datasets = {name: published.read(name) for name in (CUSTOMERS, *REPORT_ORDER)}
+    return control_totals(datasets, _MONEY_COLUMNS).withColumnRenamed("name", "dataset")
 
 
 def read_overview(published: Store) -> DataFrame:

@@ -5,11 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning, rfm, segments
-from tillsight.schema import AMOUNT_TYPE
+from tillsight.operators.audit import control_totals
 from tillsight.sources import tables
-from tillsight.storage.files import Folder
 from tillsight.storage.store import Store
 
 
@@ -37,33 +35,25 @@ def run_stages(store: Store, raw: DataFrame, input_id: str) -> DataFrame:
     ``input_id``. Whatever a stopped run left half written is never read.
     """
     same_input = store.notes.get("input_id") == input_id
-    finished = list(store.notes["finished_stages"]) if same_input else []
-    result, reports = raw, []
-    for stage in STAGES:
-        reused = stage.name in finished
-        if not reused:
-            finished = [*finished, stage.name]
+    finished = store.notes["finished_stages"] if same_input else 0
+    result = raw
+    for number, stage in enumerate(STAGES, 1):
+        if number > finished:
             with store.transaction():
                 store.replace(stage.name, stage.build(result))
-                store.notes |= {"input_id": input_id, "finished_stages": finished}
+                store.notes |= {"input_id": input_id, "finished_stages": number}
         result = store.read(stage.name)
-        reports.append(
-            result.selectExpr(
-                f"'{stage.name}' AS stage",
-                f"{reused} AS reused",
-                "count(*) AS row_count",
-                f"coalesce(double(sum(CAST({stage.money_column} AS {AMOUNT_TYPE}))), 0D) AS amount",
-            )
-        )
-    return stacked(*reports)
 
-
-def history_id(spark: SparkSession, data_dir: str) -> str:
-    """A value that changes whenever a file of the sales history does."""
-    return Folder(spark, tables.table_path(data_dir, "invoice_lines")).fingerprint()
+    stored = {stage.name: store.read(stage.name) for stage in STAGES}
+    totals = control_totals(stored, {stage.name: stage.money_column for stage in STAGES})
+    reused = totals["name"].isin([stage.name for stage in STAGES[:finished]])
+    return totals.select(
+        totals["name"].alias("stage"), reused.alias("reused"), "row_count", "amount"
+    ).fillna({"amount": 0.0})
 
 
 def staged_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the segment analysis in stored stages, skipping those that an earlier run finished."""
     raw = tables.invoice_lines(spark, data_dir)
-    return run_stages(Store(spark, output), raw, history_id(spark, data_dir))
+    input_id = tables.fingerprint(spark, data_dir, "invoice_lines")
+    return run_stages(Store(spark, output), raw, input_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.frames import small_frame
-from tillsight.operators import customer_lists, playbook, segments
+from tillsight.operators import cleaning, customer_lists, playbook, segments
 from tillsight.operators.quantiles import approximate_quantiles
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import MEASURES
@@ -94,9 +94,11 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each at-risk customer's three favourite products for a personal message."""
-    analysis = analyze_history(spark, data_dir, reuse_lines=True)
+    analysis = analyze_history(spark, data_dir)
     at_risk = analysis.segments.where(f"segment = '{segments.AT_RISK}'")
-    return customer_lists.favourite_products(analysis.lines, at_risk)
+    # Cleaning one segment's lines again is cheaper than storing everyone's.
+    lines = cleaning.clean_lines(customer_lists.lines_of(analysis.raw, at_risk))
+    return customer_lists.favourite_products(lines)
 
 
 def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

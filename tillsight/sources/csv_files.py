@@ -56,14 +56,16 @@ def read_invoice_csv(
     path: str,
     headers: Mapping[str, str] | None = None,
     ts_format: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Raw invoice lines from a CSV file or folder, numbered in file order by ``row_seq``.
 
     ``headers`` maps data columns to the names these files use, where they are not the usual ones.
+    Turn ``multiline`` off if no field holds a line break, so that tasks can share a large file.
     """
     headers = CSV_HEADERS | dict(headers or {})
     # Without enforceSchema, a file whose header differs from the first is an error.
-    texts = spark.read.options(**_DIALECT, enforceSchema="false").csv(path)
+    texts = spark.read.options(**_DIALECT).csv(path, enforceSchema=False, multiLine=multiline)
     require_columns(texts, headers.values(), path)
     fields = (f"{null_if_missing(f'`{header}`')} AS {column}" for column, header in headers.items())
     lines = with_file_positions(texts.selectExpr(*fields, "_metadata"))

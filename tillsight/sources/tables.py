@@ -1,5 +1,7 @@
 """The input tables of the jobs: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.playbook import starter_playbook
@@ -31,18 +33,20 @@ _COLUMNS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies inside an input folder."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns of an input table that the jobs use; a table that lacks one is refused."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(table, _COLUMNS[name], name)
     return table.selectExpr(*_COLUMNS[name])
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value that changes with the name, size or time of any of a table's files. Reads no data."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(f"{data_dir}/{name}.parquet")
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales history, with each line's position in the source files as ``row_seq``."""
     return read_table(spark, data_dir, "invoice_lines")
@@ -67,16 +71,16 @@ def segment_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return starter_playbook(spark)
 
 
-def deliveries(feed: DataFrame, count: int = 3) -> dict[str, DataFrame]:
-    """Cut a feed into at most ``count`` named runs of successive batches, in batch order."""
+def deliveries(feed: DataFrame, count: int = 3) -> dict[int, DataFrame]:
+    """Cut a feed into at most ``count`` runs of successive batches, in order, by last batch."""
     first, last = feed.selectExpr("min(batch_no)", "max(batch_no)").first()
     if first is None:
-        return {"no-batches": feed}
+        return {}
     batches = last - first + 1
     starts = sorted({first + batches * run // count for run in range(count + 1)})
     return {
-        f"batches-{start}-to-{end - 1}": feed.where(f"batch_no BETWEEN {start} AND {end - 1}")
-        for start, end in zip(starts, starts[1:])
+        end - 1: feed.where(f"batch_no BETWEEN {start} AND {end - 1}")
+        for start, end in pairwise(starts)
     }
 
 

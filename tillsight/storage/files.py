@@ -1,6 +1,5 @@
 """The few file operations the library needs, on any file system that Spark can read."""
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,8 +9,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(root)
@@ -23,6 +21,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return [match.getPath().getName() for match in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -48,15 +51,6 @@ class Folder:
         if new_name in self or not self._files.rename(self._child(name), target):
             raise FileExistsError(self / new_name)
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and change times of all files under this path."""
-        entries = []
-        listing = self._files.listFiles(self._root, True)
-        while listing.hasNext():
-            file = listing.next()
-            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
-
     def _child(self, name: str):
         return self._path_class(self._root, name)
 

@@ -6,6 +6,7 @@ from tillsight.functions.expressions import day_label, named, round_scaled
 from tillsight.functions.frames import stacked
 from tillsight.operators import audit, cleaning
 from tillsight.schema import DATA_COLUMNS
+from tillsight.session import concurrently
 from tillsight.sources import tables
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
@@ -27,8 +28,12 @@ class CleanLines(StreamingJob):
     def apply(self, changes: DataFrame) -> None:
         changes = materialize(changes)
         lines = of_kind(changes, "line").select(*DATA_COLUMNS)
-        self.store.append("clean_lines", cleaning.with_line_total(lines))
-        self.store.append("quarantine", of_kind(changes, "failure").select("failure.*"))
+        failures = of_kind(changes, "failure").select("failure.*")
+        concurrently(
+            self.store.spark,
+            lambda: self.store.append("clean_lines", cleaning.with_line_total(lines)),
+            lambda: self.store.append("quarantine", failures),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read("clean_lines")

@@ -146,7 +146,7 @@ def stream_reactivations(
 ) -> DataFrame:
     """Raise an alert for each lapsed customer as soon as the feed shows them buying again."""
     history = analyze_history(spark, data_dir)
-    customers = rfm.rfm_features(history.totals, history.snapshot, keep=["last_ts"])
+    customers = rfm.rfm_features(history.totals, history.latest_purchase, keep=["last_ts"])
     lapsed = segments.assign_segments(customers, history.thresholds).where(
         f"segment IN {segments.LAPSED_SEGMENTS} AND last_ts IS NOT NULL"
     )

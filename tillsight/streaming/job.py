@@ -1,5 +1,6 @@
 """What all streaming jobs share: exactly-once updates of a store, and replaying a stored feed."""
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_start_lock = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -56,8 +58,8 @@ class StreamingJob(ABC):
     def apply(self, changes: DataFrame) -> None:
         """Write one trigger's changes to the store.
 
-        Reading ``changes`` is what advances the stream's state, so read all of it exactly once,
-        and ``materialize`` it first if it is needed more often.
+        If the stream keeps state, reading ``changes`` is what advances it. Read all of it exactly
+        once then, and ``materialize`` it first if it is needed more often.
         """
 
     @abstractmethod
@@ -67,7 +69,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a trigger every ``interval``, or without one take in what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_defaults(stream.sparkSession):
+        with _start_lock, _state_defaults(stream.sparkSession):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
@@ -104,15 +106,21 @@ def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
     """Pass a stored feed through a job as it was delivered, and return the job's result.
 
     The batches land in order, in several ``runs``. The job stops after each and resumes from its
-    checkpoint, as it would under a scheduler. Batches that landed before are not landed again.
+    checkpoint, as it would under a scheduler. A later replay lands only later batches.
     """
     spark, folder = job.store.spark, job.store.folder
     casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in FEED_TYPES.items())
-    for name, delivery in deliveries(feed.selectExpr(*casts), runs).items():
-        if f"_landing/{name}" not in folder:
-            draft = f"_drafts/{uuid.uuid4().hex}"
-            delivery.write.parquet(folder / draft)
-            folder.rename(draft, f"_landing/{name}")
+    feed = feed.selectExpr(*casts)
+    landed = [int(name.removeprefix("through_")) for name in folder.names("_landing/through_*")]
+    if landed:
+        feed = feed.where(f"batch_no > {max(landed)}")
+
+    pending = {f"through_{last}": rows for last, rows in deliveries(feed, runs).items()}
+    # With nothing new an empty delivery still lands, so that a stopped or fresh job catches up.
+    for name, rows in (pending or {f"empty_{uuid.uuid4().hex}": feed}).items():
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(folder / draft)
+        folder.rename(draft, f"_landing/{name}")
         job.start(read_feed(spark, folder / "_landing/*")).awaitTermination()
     return job.result()
 
