@@ -50,6 +50,12 @@ def test_replaying_the_feed_changes_nothing(spark, odd_dir, store, name):
     assert_same_rows(replayed, expected(odd_dir, name))
 
 
+def test_two_incremental_jobs_cannot_share_a_folder(spark, empty_dir, store):
+    jobs.merge_feed_lines(spark, empty_dir, store.folder.path)
+    with pytest.raises(ValueError, match="kept by merge_feed_lines"):
+        jobs.restate_monthly_revenue(spark, empty_dir, store.folder.path)
+
+
 def test_upsert_resumes_after_stopping_between_its_two_tables(spark, odd_dir, store):
     with stopping_after("upsert", incremental.CUSTOMERS):
         jobs.upsert_customer_rfm(spark, odd_dir, store.folder.path)

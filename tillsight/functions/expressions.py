@@ -5,7 +5,7 @@ one, and ``named`` turns them into columns for ``select`` and ``agg``.
 """
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def timestamp(value: datetime | None) -> str:
     return f"CAST({text} AS TIMESTAMP_NTZ)"
 
 
+def calendar_day(value: date | None) -> str:
+    """A date literal."""
+    return "date(NULL)" if value is None else f"DATE '{value}'"
+
+
 def round_scaled(value: str, digits: int) -> str:
     """Round as NumPy does: scale the double, round halves to even, scale back.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import small_frame, stacked, top_per_group
 from tillsight.operators.customer_lists import PAGE_SIZE
-from tillsight.schema import RFM_COLUMNS
 
 
 def first_customers(customers: DataFrame, names: Sequence[str], n: int = PAGE_SIZE) -> DataFrame:
@@ -29,15 +28,17 @@ def segment_detail(
     A name that matches nothing gets empty lists and null structs.
     """
 
+    def fields(table: DataFrame) -> list[str]:
+        return [column for column in table.columns if column != "segment"]
+
     def as_struct(table: DataFrame, name: str) -> DataFrame:
-        fields = [column for column in table.columns if column != "segment"]
-        return table.selectExpr("segment", f"struct({listed(fields)}) AS {name}")
+        return table.selectExpr("segment", f"struct({listed(fields(table))}) AS {name}")
 
     requested = small_frame(customers.sparkSession, zip(dict.fromkeys(names)), "segment string")
     parts = (
         first_customers(customers, names)
         .groupBy("segment")
-        .agg(*named(customers=_ordered_list(RFM_COLUMNS, ["customer_id"]))),
+        .agg(*named(customers=_ordered_list(fields(customers), ["customer_id"]))),
         as_struct(playbook, "meta"),
         as_struct(summary, "stats"),
         top_products.groupBy("segment").agg(

@@ -13,7 +13,7 @@ from tillsight.functions.expressions import double, exact_cents, listed, named
 from tillsight.functions.frames import small_frame
 from tillsight.schema import LOG_COLUMNS, MEASURES, PCA_COLUMNS, Z_COLUMNS
 
-HAS_FEATURES = "recency IS NOT NULL"
+_HAS_FEATURES = "recency IS NOT NULL"
 
 # Loadings whose sizes differ by less than this count as equal when a component is signed.
 _LOADING_TIE = 1e-9
@@ -67,7 +67,7 @@ class Components:
 def with_log_features(rfm: DataFrame) -> DataFrame:
     """Add ``ln(1 + x)`` of each measure, which tames their long tails."""
     logs = {
-        column: f"IF({HAS_FEATURES}, log1p({measure}), NULL)"
+        column: f"IF({_HAS_FEATURES}, log1p({measure}), NULL)"
         for column, measure in zip(LOG_COLUMNS, MEASURES)
     }
     return rfm.select("*", *named(**logs))
@@ -77,7 +77,7 @@ def fit_scaling(rfm: DataFrame) -> Scaling:
     """Measure the logged features in one pass, which serves both scaling and projection."""
     pairs = list(combinations_with_replacement(range(len(LOG_COLUMNS)), 2))
     customers, means, lows, highs, covariances = (
-        with_log_features(rfm.where(HAS_FEATURES))
+        with_log_features(rfm.where(_HAS_FEATURES))
         .selectExpr(
             "count(*)",
             *(f"array({listed(f'{f}({c})' for c in LOG_COLUMNS)})" for f in ("avg", "min", "max")),
@@ -104,6 +104,11 @@ def standardize(rfm: DataFrame, scaling: Scaling) -> DataFrame:
     return with_log_features(rfm).select("*", *named(**scores))
 
 
+def scaled_points(rfm: DataFrame, scaling: Scaling) -> DataFrame:
+    """The customers that models work on, with their logged features and z-scores."""
+    return standardize(rfm.where(_HAS_FEATURES), scaling)
+
+
 def principal_components(scaling: Scaling) -> Components:
     """The eigenvectors of the z-scores' covariance, each with its largest loading positive."""
     correlation = np.array(scaling.covariance) / np.outer(scaling.divisors, scaling.divisors)
@@ -132,4 +137,4 @@ def density_grid(customers: DataFrame, cell_size: float = 0.25) -> DataFrame:
         cell_y=f"int(floor(pca2 / {double(cell_size)}))",
     )
     totals = named(customers="count(*)", revenue=f"double(sum({exact_cents('monetary')}))")
-    return customers.where(HAS_FEATURES).groupBy("segment", *cell).agg(*totals)
+    return customers.where(_HAS_FEATURES).groupBy("segment", *cell).agg(*totals)

@@ -7,7 +7,14 @@ how much the customer buys.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import listed, month_start, named, round_scaled, whole_days
+from tillsight.functions.expressions import (
+    calendar_day,
+    listed,
+    month_start,
+    named,
+    round_scaled,
+    whole_days,
+)
 from tillsight.functions.frames import small_frame
 from tillsight.operators.segments import NEW_CUSTOMER, SEGMENTS, assign_segments_within
 from tillsight.schema import MEASURES
@@ -25,7 +32,7 @@ def segment_history(lines: DataFrame) -> DataFrame:
     """
     standings = materialize(_running_standings(lines.where("invoice_ts IS NOT NULL")))
     months = sorted(row.month for row in standings.select("month").distinct().collect())
-    calendar = f"CAST(array({listed(repr(str(day)) for day in months)}) AS ARRAY<DATE>)"
+    calendar = f"CAST(array({listed(map(calendar_day, months))}) AS ARRAY<DATE>)"
     labels = f"CAST(array({listed(repr(str(day)[:-3]) for day in months)}) AS ARRAY<STRING>)"
     # A customer's standing holds from the month they bought in until they buy again.
     first = f"array_position({calendar}, month) - 1"

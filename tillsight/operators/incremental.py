@@ -8,7 +8,7 @@ trace, and a replayed one finds nothing new.
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import named, timestamp
+from tillsight.functions.expressions import calendar_day, named
 from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches
@@ -21,28 +21,38 @@ ORDERS = "orders"
 CUSTOMERS = "customer_totals"
 MONTHS = "monthly_revenue"
 
+_DAY = "date(invoice_ts)"
+
+
+def in_day_order(lines: DataFrame) -> DataFrame:
+    """Add ``day`` and sort each file by it, so that a reader can skip the days it does not need.
+
+    Spark uses Parquet statistics for filters on dates, but not on timestamps without a zone.
+    """
+    return lines.selectExpr("*", f"{_DAY} AS day").sortWithinPartitions("invoice_ts")
+
 
 def store_history(store: Store, raw: DataFrame) -> DataFrame:
     """Start the line table afresh from the clean history, whose lines have no ``batch_no``."""
     lines = cleaning.clean_lines(raw).selectExpr("int(NULL) AS batch_no", "*")
-    return store.replace(LINES, lines.sortWithinPartitions("invoice_ts"))
+    return store.replace(LINES, in_day_order(lines))
 
 
 def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
     """Clean a delivery, add the lines that the line table lacks, and return those.
 
-    Equal lines have equal times and the table's files are sorted by time, so Parquet statistics
-    skip the stored lines outside the delivery's time span.
+    Equal lines were sold on the same day, so only stored lines within the delivery's span of days
+    are read.
     """
     sales = cleaning.sales(raw)
     lines = cleaning.drop_duplicate_lines(sales)
     if LINES in store:
-        count, *span = sales.selectExpr("count(*)", "min(invoice_ts)", "max(invoice_ts)").first()
-        earliest, latest = map(timestamp, span)
-        in_span = f"invoice_ts IS NULL OR invoice_ts >= {earliest} AND invoice_ts <= {latest}"
+        count, *span = sales.selectExpr("count(*)", f"min({_DAY})", f"max({_DAY})").first()
+        earliest, latest = map(calendar_day, span)
+        in_span = f"day IS NULL OR day >= {earliest} AND day <= {latest}"
         known = likely_matches(store.read(LINES).where(in_span), sales, DATA_COLUMNS, count)
         lines = not_matching(lines, known, DATA_COLUMNS)
-    return store.append(LINES, cleaning.with_line_total(lines).sortWithinPartitions("invoice_ts"))
+    return store.append(LINES, in_day_order(cleaning.with_line_total(lines)))
 
 
 def store_customers(store: Store, raw: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.draws import Draws
-from tillsight.functions.expressions import double, listed, named
 from tillsight.functions.frames import small_frame
 from tillsight.operators import cluster_quality
 from tillsight.operators.kmeans import KMeansSettings, fit_kmeans, fit_kmeans_by_group
@@ -23,6 +23,10 @@ _SWEEP_SCHEMA = """
     k int, customers bigint, inertia double, silhouette double, davies_bouldin double,
     centres array<array<double>>
 """
+_STABILITY_SCHEMA = """
+    k int, resamples int, mean_adjusted_rand double, min_adjusted_rand double,
+    weakest_jaccard double, stable boolean
+"""
 
 
 @dataclass(frozen=True)
@@ -112,52 +116,36 @@ def cluster_stability(
 def agreement(points: DataFrame, pairs: Sequence[tuple[ClusterModel, ClusterModel]]) -> DataFrame:
     """Per k, how well the refits agree with the original in pairs of (original, refit).
 
-    The points are reduced to one k-by-k table of overlaps per pair, and the windows run on those.
+    Spark reduces the points to one k-by-k table of overlaps per pair, which is all the scores need.
     """
-    overlaps = compare_labels(points, pairs)
-
-    def over(*keys: str) -> str:
-        return f"OVER (PARTITION BY {listed(['k', *keys])})"
-
-    sized = overlaps.repartition("k").select(
-        "*",
-        *named(
-            in_cluster=f"double(sum(customers) {over('model_name', 'cluster')})",
-            in_other=f"double(sum(customers) {over('model_name', 'other_cluster')})",
-            everyone=f"double(sum(customers) {over('model_name')})",
-        ),
-    )
+    overlaps = {
+        (len(refit.centres), refit.name): np.zeros((len(original.centres), len(refit.centres)))
+        for original, refit in pairs
+    }
+    for k, name, cluster, other_cluster, customers in compare_labels(points, pairs).collect():
+        overlaps[k, name][cluster, other_cluster] = customers
 
-    def pair_share(group_size: str) -> str:
-        """The share of all customer pairs that lie within the same group."""
-        pairs = f"sum(customers * ({group_size} - 1D)) {over('model_name')}"
-        return f"{pairs} / (everyone * (everyone - 1))"
-
-    similarity = "customers / (in_cluster + in_other - customers)"
-    shares = sized.select(
-        "k",
-        "model_name",
-        "cluster",
-        *named(
-            both=pair_share("customers"),
-            original=pair_share("in_cluster"),
-            refit=pair_share("in_other"),
-            jaccard=f"max({similarity}) {over('model_name', 'cluster')}",
-        ),
-    ).distinct()
-    scores = shares.select(
-        "k",
-        *named(
-            rand="(both - original * refit) / ((original + refit) / 2 - original * refit)",
-            recovery=f"avg(jaccard) {over('cluster')}",
-        ),
-    )
-    return scores.groupBy("k").agg(
-        *named(
-            resamples="int(count(*) / k)",
-            mean_adjusted_rand="avg(rand)",
-            min_adjusted_rand="min(rand)",
-            weakest_jaccard="min(recovery)",
-            stable=f"min(recovery) >= {double(STABLE_JACCARD)}",
-        )
-    )
+    rows = []
+    for k in sorted({k for k, _ in overlaps}):
+        tables = [table for (size, _), table in overlaps.items() if size == k]
+        rand = [_adjusted_rand(table) for table in tables]
+        weakest = np.mean([_best_jaccards(table) for table in tables], axis=0).min()
+        rows.append((k, len(tables), np.mean(rand), min(rand), weakest, weakest >= STABLE_JACCARD))
+    return small_frame(points.sparkSession, rows, _STABILITY_SCHEMA)
+
+
+def _adjusted_rand(overlap: np.ndarray) -> float:
+    """How often two groupings keep a pair together, beyond chance (Hubert and Arabie, 1985)."""
+
+    def pairs_within(sizes: np.ndarray) -> float:
+        return (sizes * (sizes - 1)).sum() / 2
+
+    first, second = pairs_within(overlap.sum(axis=1)), pairs_within(overlap.sum(axis=0))
+    by_chance = first * second / pairs_within(overlap.sum())
+    return (pairs_within(overlap) - by_chance) / ((first + second) / 2 - by_chance)
+
+
+def _best_jaccards(overlap: np.ndarray) -> np.ndarray:
+    """For each cluster of the first grouping, its similarity to the closest of the second."""
+    either = overlap.sum(axis=1, keepdims=True) + overlap.sum(axis=0) - overlap
+    return (overlap / either).max(axis=1)

@@ -60,8 +60,8 @@ def exact_quantiles(
     """Exact quantiles of whole columns, found by narrowing histograms instead of sorting.
 
     The first pass counts values in logarithmic bins. Each further pass splits only the bins that
-    hold a wanted position. Amounts in cents take two passes however many rows there are, and
-    nothing but bin counts is shuffled. ``frame`` should be a stored table or a cheap view of one.
+    hold a wanted position. Amounts in cents take two or three passes however many rows there are,
+    and only bin counts are shuffled. ``frame`` should be a stored table or a cheap view of one.
     """
     bins = _split(frame, [_Bin(column) for column in columns])
     counts = dict.fromkeys(columns, 0)

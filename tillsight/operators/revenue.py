@@ -8,7 +8,7 @@ from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.storage.scratch import materialize
 
-# Sketches of 2**14 registers: at most 8 KB each, with a standard error below 1%.
+# Sketches of 2**14 registers: about 16 KB each at most, with a standard error below 1%.
 _SKETCH_PRECISION = 14
 
 

@@ -5,7 +5,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 
 from tillsight.functions.frames import small_frame
-from tillsight.operators.features import Components, Scaling, project, standardize
+from tillsight.operators import features, kmeans
+from tillsight.operators.features import Components, Scaling
 from tillsight.operators.labelling import ClusterModel, assign_clusters
 from tillsight.operators.segments import Thresholds, assign_segments
 from tillsight.storage.store import Store
@@ -28,14 +29,28 @@ class CustomerModel:
     thresholds: Thresholds
     centres: list[list[float]]
 
+    @classmethod
+    def fit(
+        cls,
+        rfm: DataFrame,
+        k: int = kmeans.DEFAULT_CLUSTERS,
+        settings: kmeans.KMeansSettings = kmeans.KMeansSettings(),
+    ) -> "CustomerModel":
+        """Fit all four parts to a feature table, with ``k`` centres."""
+        scaling = features.fit_scaling(rfm)
+        fits = kmeans.fit_kmeans(features.scaled_points(rfm, scaling), [k], settings)
+        centres = fits[0].centres.tolist() if fits else []
+        return cls(scaling, features.principal_components(scaling), Thresholds.of(rfm), centres)
+
     def score(self, rfm: DataFrame) -> DataFrame:
         """Add z-scores, component scores, segment and cluster, in a pass without any shuffle.
 
         Customers without recency get only a segment. Without centres, nobody gets a cluster.
         """
-        points = standardize(assign_segments(rfm, self.thresholds), self.scaling)
+        points = features.standardize(assign_segments(rfm, self.thresholds), self.scaling)
+        points = features.project(points, self.components)
         clusters = ClusterModel.numbered(_TABLE, self.centres)
-        return assign_clusters(project(points, self.components), [clusters]).drop("model_name", "k")
+        return assign_clusters(points, [clusters]).drop("model_name", "k")
 
     def save(self, store: Store) -> None:
         """Write the model as a single JSON record, replacing an earlier one."""

@@ -58,6 +58,11 @@ class Thresholds:
     m50: float | None
     m75: float | None
 
+    @classmethod
+    def of(cls, rfm: DataFrame) -> "Thresholds":
+        """The exact thresholds of a feature table."""
+        return cls.from_quartiles(exact_quantiles(rfm, MEASURES))
+
     @classmethod
     def from_quartiles(cls, quartiles: Mapping[str, Quantiles]) -> "Thresholds":
         """Pick the thresholds from exact or estimated quartiles of the three measures."""
@@ -73,7 +78,7 @@ def with_thresholds(customers: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def assign_segments(rfm: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
     """Add ``segment``, by the given thresholds or else by these customers' own exact ones."""
-    thresholds = thresholds or Thresholds.from_quartiles(exact_quantiles(rfm, MEASURES))
+    thresholds = thresholds or Thresholds.of(rfm)
     return with_thresholds(rfm, thresholds).selectExpr(*rfm.columns, f"{_SEGMENT} AS segment")
 
 

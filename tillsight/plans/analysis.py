@@ -89,7 +89,7 @@ class CustomerAnalysis:
     @cached_property
     def points(self) -> DataFrame:
         """The customers who have a recency, with their logged features and z-scores."""
-        return features.standardize(self.rfm.where(features.HAS_FEATURES), self.scaling)
+        return features.scaled_points(self.rfm, self.scaling)
 
     @cached_property
     def components(self) -> features.Components:

@@ -19,8 +19,6 @@ from tillsight.schema import LOG_COLUMNS, PCA_COLUMNS, Z_COLUMNS
 from tillsight.sources import tables
 from tillsight.storage.store import Store
 
-DEFAULT_CLUSTERS = 4
-
 
 def scaled_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log and standardise recency, frequency and spend, and store the means and deviations."""
@@ -49,7 +47,7 @@ def pca_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_kmeans(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = DEFAULT_CLUSTERS
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = kmeans.DEFAULT_CLUSTERS
 ) -> DataFrame:
     """Cluster all customers into ``k`` groups, and store the winning centres and their inertia."""
     points = analyze_history(spark, data_dir).points

@@ -1,12 +1,13 @@
-"""Jobs that store results built from the history and then bring them up to date with the feed."""
+"""Jobs that store results built from the history and then bring them up to date with the feed.
+
+The history is stored only if the output folder does not hold it yet. Each delivery is then a run of
+its own that starts from the folder alone, so a job can be stopped, resumed or repeated at will.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.frames import stacked
-from tillsight.operators import incremental, kmeans, revenue, rfm, segments
+from tillsight.operators import incremental, revenue, rfm, segments
 from tillsight.operators.saved_model import CustomerModel
-from tillsight.plans.analysis import CustomerAnalysis, analyze_history
-from tillsight.plans.clustering import DEFAULT_CLUSTERS
 from tillsight.schema import DATA_COLUMNS, PCA_COLUMNS, Z_COLUMNS
 from tillsight.session import concurrently
 from tillsight.sources import tables
@@ -16,34 +17,34 @@ from tillsight.storage.store import Store
 
 def merge_feed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered batches into the clean line table, adding only lines it lacks."""
-    store = Store(spark, output)
+    store = Store(spark, output).reserved_for("merge_feed_lines")
     if incremental.LINES not in store:
         incremental.store_history(store, tables.invoice_lines(spark, data_dir))
     for delivery in tables.deliveries(tables.invoice_feed(spark, data_dir)).values():
-        incremental.merge_lines(store, delivery)
+        incremental.merge_lines(store.reopened(), delivery)
     source = "IF(batch_no IS NULL, 'history', 'feed') AS source"
-    lines = store.read(incremental.LINES)
+    lines = store.reopened().read(incremental.LINES)
     return lines.selectExpr(source, "row_seq", "batch_no", *DATA_COLUMNS, "line_total")
 
 
 def upsert_customer_rfm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored customer table current, updating known customers and inserting new ones."""
-    store = Store(spark, output)
+    store = Store(spark, output).reserved_for("upsert_customer_rfm")
     if incremental.CUSTOMERS not in store:
         incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
     for delivery in tables.deliveries(tables.invoice_feed(spark, data_dir)).values():
-        incremental.merge_customers(store, delivery)
+        incremental.merge_customers(store.reopened(), delivery)
     status = """CASE WHEN NOT in_history THEN 'inserted'
                      WHEN added_lines = 0 THEN 'kept'
                      ELSE 'updated' END AS status"""
-    return rfm.rfm_features(store.read(incremental.CUSTOMERS), keep=[status])
+    return rfm.rfm_features(store.reopened().read(incremental.CUSTOMERS), keep=[status])
 
 
 def restate_monthly_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Correct the stored monthly report for new and late lines, and show which months changed."""
-    store = Store(spark, output)
+    store = Store(spark, output).reserved_for("restate_monthly_revenue")
     if incremental.MONTHS not in store:
         with store.transaction():
             lines = incremental.store_history(store, tables.invoice_lines(spark, data_dir))
@@ -58,7 +59,7 @@ def refresh_segments(spark: SparkSession, data_dir: str, output: str | None = No
 
     Time passing and thresholds shifting move customers too, so all of them are compared.
     """
-    store = Store(spark, output)
+    store = Store(spark, output).reserved_for("refresh_segments")
     if "segments" not in store:
         with store.transaction():
             totals = incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
@@ -79,23 +80,20 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save what was fitted to the history, then score updated customers by it without refitting."""
-    store = Store(spark, output)
-    history = analyze_history(spark, data_dir)
-    updated = CustomerAnalysis(stacked(history.raw, tables.invoice_feed(spark, data_dir)))
-    _, customers = concurrently(spark, lambda: fit_model(history).save(store), lambda: updated.rfm)
-
+    store, customer_store = Store(spark, output), Store(spark)
+    history = incremental.store_customers(customer_store, tables.invoice_lines(spark, data_dir))
+    concurrently(
+        spark,
+        lambda: CustomerModel.fit(rfm.rfm_features(history)).save(store),
+        lambda: incremental.merge_customers(customer_store, tables.invoice_feed(spark, data_dir)),
+    )
+
+    customers = rfm.rfm_features(customer_store.read(incremental.CUSTOMERS))
     scored = CustomerModel.load(store.reopened()).score(customers)
     columns = ["customer_id", *Z_COLUMNS, *PCA_COLUMNS, "segment", "cluster", "centre"]
     return store.replace("scored_customers", scored.select(*columns))
 
 
-def fit_model(analysis: CustomerAnalysis, k: int = DEFAULT_CLUSTERS) -> CustomerModel:
-    """The analysis' scaling, components and thresholds, with ``k`` fitted centres."""
-    fits = kmeans.fit_kmeans(analysis.points, [k], analysis.kmeans)
-    centres = fits[0].centres.tolist() if fits else []
-    return CustomerModel(analysis.scaling, analysis.components, analysis.thresholds, centres)
-
-
 def _segments_of(totals: DataFrame) -> DataFrame:
     customers = segments.assign_segments(rfm.rfm_features(totals, keep=["added_lines"]))
     return customers.select("customer_id", "segment", "added_lines")

@@ -83,6 +83,13 @@ class Store:
         """The store as a later reader finds it, from the folder alone."""
         return Store(self.spark, self.folder.path)
 
+    def reserved_for(self, job: str) -> "Store":
+        """This store, unless another job keeps it current: each would hide input from the other."""
+        owner = self.notes.setdefault("reserved_for", job)
+        if owner != job:
+            raise ValueError(f"{self.folder.path} is kept by {owner}; {job} needs its own folder")
+        return self
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table now; older ones under its name are superseded."""
         return [self.folder / part.folder for part in self._table(name).parts]

@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.expressions import timestamp, whole_hours
+from tillsight.functions.expressions import calendar_day, whole_hours
 from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning
+from tillsight.operators.incremental import in_day_order
 from tillsight.sources import tables
 from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
@@ -24,7 +25,7 @@ class CancelledSales(StreamingJob):
 
     def __init__(self, store: Store, window: timedelta = timedelta(days=30)):
         super().__init__(store)
-        self.window = f"INTERVAL '{window.total_seconds():.0f}' SECOND"
+        self.window = window
 
     def changes(self, stream: DataFrame) -> DataFrame:
         def events(lines: DataFrame, sale_invoice: str) -> DataFrame:
@@ -41,14 +42,16 @@ class CancelledSales(StreamingJob):
         )
 
     def apply(self, changes: DataFrame) -> None:
-        earlier = self.store.read("events") if "events" in self.store else changes.limit(0)
-        new = self.store.append("events", changes)
-        first, last = map(timestamp, new.selectExpr("min(invoice_ts)", "max(invoice_ts)").first())
-        nearby = earlier.where(
-            f"invoice_ts >= {first} - {self.window} AND invoice_ts <= {last} + {self.window}"
-        )
+        earlier = self.store.read("events") if "events" in self.store else None
+        new = self.store.append("events", in_day_order(changes))
         # Each pair is found in the trigger that brings the second of its two events.
-        pairs = stacked(self._pairs(stacked(nearby, new), new), self._pairs(new, nearby))
+        if earlier is None:
+            pairs = self._pairs(new, new)
+        else:
+            first, last = map(calendar_day, new.selectExpr("min(day)", "max(day)").first())
+            reach = self.window.days + 1
+            nearby = earlier.where(f"day >= {first} - {reach} AND day <= {last} + {reach}")
+            pairs = stacked(self._pairs(stacked(nearby, new), new), self._pairs(new, nearby))
         self.store.append("cancelled_sales", pairs)
 
     def result(self) -> DataFrame:
@@ -56,7 +59,8 @@ class CancelledSales(StreamingJob):
 
     def _pairs(self, sale_events: DataFrame, cancellation_events: DataFrame) -> DataFrame:
         """Join on a period as long as the window, too, so that distant events never meet."""
-        period = f"(invoice_ts - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {self.window}"
+        window = f"INTERVAL '{self.window.total_seconds():.0f}' SECOND"
+        period = f"(invoice_ts - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {window}"
         sales = of_kind(sale_events, "sale").selectExpr(
             *_ORDER_LINE, "invoice_ts AS sold_at", f"{period} AS period"
         )
@@ -67,7 +71,7 @@ class CancelledSales(StreamingJob):
         )
         return (
             sales.join(cancellations, [*_ORDER_LINE, "period"])
-            .where(f"sold_at <= cancelled_at AND cancelled_at - sold_at <= {self.window}")
+            .where(f"sold_at <= cancelled_at AND cancelled_at - sold_at <= {window}")
             .selectExpr(
                 *_ORDER_LINE,
                 "sold_at",

@@ -110,7 +110,7 @@ class ClusterTracking(StreamingJob):
         incremental.merge_customers(self.store, changes)
         customers = rfm.rfm_features(materialize(self.store.read(incremental.CUSTOMERS)))
         scaling = features.Scaling(**self.store.notes["scaling"])
-        points = features.standardize(customers.where(features.HAS_FEATURES), scaling)
+        points = features.scaled_points(customers, scaling)
         one_step = KMeansSettings(max_iterations=1)
         moved = cluster_models.for_stored_models(
             self.store.read("centres" if "centres" in self.store else "first_centres"),

@@ -36,7 +36,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_start_lock = threading.Lock()
+_settings_lock = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -48,7 +48,7 @@ class StreamingJob(ABC):
     """
 
     def __init__(self, store: Store):
-        self.store = store
+        self.store = store.reserved_for(type(self).__name__)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a trigger every ``interval``, or without one take in what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _start_lock, _state_defaults(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
@@ -128,12 +128,13 @@ def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be restored at once."""
-    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_slots(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_slots(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
