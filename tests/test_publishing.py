@@ -72,6 +72,12 @@ def test_published_datasets_follow_their_definitions(spark, odd_dir, published):
     assert_same_rows(published.read("seg_meta"), run_sql(odd_dir, "FROM segment_playbook"))
 
 
+def test_publishing_sets_unreadable_records_aside(spark, odd_dir, published):
+    files = expected(odd_dir, "validate_invoice_csv").to_pandas()
+    quarantine = Store(spark, published.folder / "_rejected").read("rejected_records")
+    assert quarantine.count() == (files.records - files.accepted).sum() > 0
+
+
 def test_publishing_again_replaces_and_a_stopped_run_does_not(spark, tmp_path, store, monkeypatch):
     (tmp_path / "sales.csv").write_text(SMALL_CSV)
     for _ in range(2):

@@ -78,8 +78,9 @@ def _between(blocks: DataFrame) -> DataFrame:
     upper = meetings.where("block > other").selectExpr(
         *_BASKET, "other AS block", "block AS other", "codes AS other_codes"
     )
+    # Spark's size estimates ignore the copies just made, so it must not choose a broadcast here.
     return (
-        lower.join(upper, [*_BASKET, "block", "other"])
+        lower.join(upper.hint("merge"), [*_BASKET, "block", "other"])
         .repartition(task_slots(blocks.sparkSession))
         .selectExpr("explode(codes) AS one", "other_codes")
         .selectExpr("one", "explode(other_codes) AS two")

@@ -158,8 +158,9 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
         .selectExpr(identity, "kept_row_seq")
     )
     duplicates = (
-        lookup(candidates.selectExpr("*", identity), repeated, ["line"])
+        lookup(candidates.selectExpr("*", identity).drop(*DATA_COLUMNS), repeated, ["line"])
         .where("row_seq > kept_row_seq")
+        .select("*", "line.*")
         .withColumns({"price": F.col("raw_price"), "reason": F.lit(DUPLICATE)})
         .drop("line", "raw_price")
     )

@@ -98,11 +98,19 @@ def full_customer_analysis(
 
 
 def publish(spark: SparkSession, data_dir: str, output: str | None = None) -> Store:
-    """Analyse the CSV files of an input folder, and publish twelve JSON datasets to ``output``."""
+    """Analyse the CSV files of an input folder, and publish twelve JSON datasets to ``output``.
+
+    Unreadable records are not for the dashboard. They go to a store in the subfolder ``_rejected``.
+    """
     checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
     analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
     store = Store(spark, output)
-    store_analysis(store, analysis, tables.segment_playbook(spark, data_dir), format="json")
+    rejected = Store(spark, store.folder / "_rejected")
+    concurrently(
+        spark,
+        lambda: store_analysis(store, analysis, tables.segment_playbook(spark, data_dir), "json"),
+        lambda: rejected.replace(csv_ingest.QUARANTINE, csv_ingest.rejected_records(checked)),
+    )
     return store.reopened()
 
 

@@ -93,9 +93,10 @@ def check_lines(text: DataFrame) -> DataFrame:
     with_layout = lookup(text, _layouts(text), ["file_name"], "left")
     # As a generator the split runs once per line, however many columns and filters use it.
     split = with_layout.selectExpr("*", f"explode(array({_fields('line_text')})) AS fields")
-    by_name = split.selectExpr(
-        "*", *(f"fields[layout[{index}]] AS {name}" for index, name in enumerate(DATA_COLUMNS))
-    ).withColumns({name: F.expr(null_if_missing(name)) for name in DATA_COLUMNS})
+    picks = (f"get(fields, layout[{index}]) AS {name}" for index, name in enumerate(DATA_COLUMNS))
+    by_name = split.selectExpr("*", *picks)
+    for step in (_unquoted, null_if_missing):
+        by_name = by_name.withColumns({name: F.expr(step(name)) for name in DATA_COLUMNS})
     typed = by_name.selectExpr(
         "*",
         *(
@@ -110,7 +111,7 @@ def check_lines(text: DataFrame) -> DataFrame:
         f"""CASE WHEN line_no = 1 THEN 'header'
                  WHEN coalesce(line_text, '') = '' THEN 'blank'
                  WHEN layout IS NULL THEN 'bad_header'
-                 WHEN fields IS NULL THEN 'bad_shape'
+                 WHEN NOT size(fields) <=> {len(DATA_COLUMNS)} THEN 'bad_shape'
                  WHEN {unreadable} THEN 'bad_value'
                  ELSE 'accepted' END AS outcome""",
         *(f"typed_{name} AS {name}" if name in _READERS else name for name in DATA_COLUMNS),
@@ -168,13 +169,15 @@ def load_files(store: Store, text: DataFrame) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    """SQL for a line's unquoted fields; null unless it has exactly the expected number."""
-    unquoted = """IF(startswith(field, '"'),
-                     replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    """SQL for a line's fields, still quoted; null if its quotes do not make a whole record."""
     quoted_fields = f"regexp_extract_all({line} || ',', r'({_FIELD}),', 1)"
-    return f"""CASE WHEN NOT {line} RLIKE r'{_RECORD}' THEN NULL
-                    WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                    ELSE transform({quoted_fields}, field -> {unquoted}) END"""
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                    WHEN {line} RLIKE r'{_RECORD}' THEN {quoted_fields} END"""
+
+
+def _unquoted(field: str) -> str:
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
 
 
 def _layouts(text: DataFrame) -> DataFrame:
@@ -184,7 +187,9 @@ def _layouts(text: DataFrame) -> DataFrame:
         text.where("line_no = 1")
         .groupBy("file_name")
         .agg(*named(header="min_by(line_text, record_id)"))
-        .selectExpr("file_name", f"explode(array({_fields('header')})) AS names")
+        .selectExpr("file_name", f"explode(array({_fields('header')})) AS fields")
+        .where(f"size(fields) = {len(DATA_COLUMNS)}")
+        .selectExpr("file_name", f"transform(fields, field -> {_unquoted('field')}) AS names")
         .selectExpr("file_name", f"array({listed(positions)}) AS layout")
         .where("array_min(layout) >= 0")
     )
