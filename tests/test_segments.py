@@ -11,7 +11,7 @@ from tillsight.functions.expressions import round_binary, round_scaled
 from tillsight.functions.frames import small_frame
 from tillsight.operators import cleaning, customer_lists, playbook, revenue, rfm, segments
 from tillsight.plans import sales, segmentation
-from tillsight.plans.analysis import CustomerAnalysis
+from tillsight.plans.analysis import CustomerAnalysis, analyze_history
 from tillsight.sources.csv_files import read_invoice_csv
 
 
@@ -89,6 +89,13 @@ def test_home_country_follows_file_order_or_else_dates(spark):
     assert rfm.customer_rfm(cleaning.clean_lines(raw.drop("row_seq"))).first().country == "Chile"
 
 
+def test_counting_orders_does_not_clean_the_lines_a_second_time(spark, small_dir):
+    lines = analyze_history(spark, small_dir).lines
+    plan = physical_plan(rfm.customer_totals(lines))
+    scans = [text for text in plan.splitlines() if text.startswith("ReadSchema")]
+    assert sorted("description" in scan for scan in scans) == [False, True]
+
+
 def test_rounding_agrees_with_numpy_and_python(spark):
     values = spark.range(20_001).selectExpr(
         "explode(array(id / 100D * 5, id / 100D / 30, id / 100D / 50, id / 200D)) AS x"

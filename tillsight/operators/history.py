@@ -15,7 +15,7 @@ from tillsight.functions.expressions import (
     round_scaled,
     whole_days,
 )
-from tillsight.functions.frames import small_frame
+from tillsight.functions.frames import small_frame, stacked
 from tillsight.operators.segments import NEW_CUSTOMER, SEGMENTS, assign_segments_within
 from tillsight.schema import MEASURES
 from tillsight.storage.scratch import materialize
@@ -133,17 +133,17 @@ def forecast_segment_mix(migration: DataFrame, months_ahead: int = 12) -> DataFr
 
 def _running_standings(lines: DataFrame) -> DataFrame:
     """A customer's totals to date, for each month in which they bought."""
-    orders = lines.groupBy("customer_id", "invoice", *named(month=month_start("invoice_ts"))).agg(
+    sold = lines.groupBy("customer_id", *named(month=month_start("invoice_ts"))).agg(
         *named(spend="sum(line_total)", last_ts="max(invoice_ts)")
     )
     # An invoice whose lines span several months counts in the first of them.
-    opens_order = (
-        "invoice IS NOT NULL AND month = min(month) OVER (PARTITION BY customer_id, invoice)"
+    opened = lines.groupBy("customer_id", "invoice").agg(
+        *named(month=month_start("min(invoice_ts)"))
     )
     return (
-        orders.selectExpr("*", f"{opens_order} AS opens_order")
+        stacked(sold, opened)
         .groupBy("customer_id", "month")
-        .agg(*named(orders="count_if(opens_order)", spend="sum(spend)", last_ts="max(last_ts)"))
+        .agg(*named(orders="count(invoice)", spend="sum(spend)", last_ts="max(last_ts)"))
         .selectExpr(
             "customer_id",
             "month",

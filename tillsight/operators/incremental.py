@@ -65,7 +65,7 @@ def store_customers(store: Store, raw: DataFrame) -> DataFrame:
         lines, _ = concurrently(
             store.spark,
             lambda: store_history(store, raw),
-            lambda: store.replace(ORDERS, _order_keys(raw).distinct()),
+            lambda: store.replace(ORDERS, rfm.order_keys(cleaning.sales(raw)).distinct()),
         )
         origin = named(in_history="true", added_lines="0L")
         return store.replace(CUSTOMERS, rfm.customer_totals(lines).select("*", *origin))
@@ -82,8 +82,8 @@ def merge_customers(store: Store, raw: DataFrame) -> None:
             store.spark, lambda: merge_lines(store, raw), lambda: _merge_orders(store, raw)
         )
         gains = stacked(
-            rfm.line_totals(lines).select("*", *named(in_history="false", added_lines="1L")),
-            orders.selectExpr("customer_id", "1L AS frequency"),
+            rfm.partial_totals(lines, in_history="false", added_lines="count(*)"),
+            rfm.order_counts(orders),
         )
         store.merge(CUSTOMERS, gains, ["customer_id"], _combine_customers)
 
@@ -119,13 +119,9 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _order_keys(raw: DataFrame) -> DataFrame:
-    return cleaning.sales(raw).where("invoice IS NOT NULL").select("customer_id", "invoice")
-
-
 def _merge_orders(store: Store, raw: DataFrame) -> DataFrame:
     """Add and return the orders not seen before, so that one split over deliveries counts once."""
-    orders = _order_keys(raw)
+    orders = rfm.order_keys(cleaning.sales(raw))
     known = likely_matches(store.read(ORDERS), orders, orders.columns, orders.count())
     return store.append(ORDERS, not_matching(orders.distinct(), known, orders.columns))
 

@@ -10,39 +10,44 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tillsight.functions.expressions import listed, named, round_scaled, timestamp, whole_days
+from tillsight.functions.frames import stacked
 from tillsight.operators.cleaning import source_order
 from tillsight.storage.scratch import materialize
 
 SNAPSHOT_DELAY = timedelta(days=1)
 
-_COMBINED = {
-    "spend": "sum(spend)",
-    "first_ts": "min(first_ts)",
-    "last_ts": "max(last_ts)",
-    "home": "min(home)",
-}
 
+def partial_totals(lines: DataFrame, **more: str) -> DataFrame:
+    """What clean lines add to their customers' totals, frequency aside, with ``more`` aggregates.
 
-def home_candidate(lines: DataFrame) -> str:
-    """SQL for a line's claim to name its customer's home country; the smallest claim wins.
-
-    The home country is the first one in source order. Lines without a recorded order fall back
-    on date and invoice.
+    ``home`` is a claim to name the home country, and the smallest claim wins: the country that
+    comes first in the source. Lines without a recorded order fall back on date and invoice.
     """
     order = source_order(lines) or ["invoice_ts", "invoice"]
-    return f"IF(country IS NULL, NULL, struct({listed(order)}, country))"
+    position = order[0] if len(order) == 1 else f"struct({listed(order)})"
+    return (
+        lines.groupBy("customer_id", "country")
+        .agg(
+            *named(
+                spend="sum(line_total)",
+                first_ts="min(invoice_ts)",
+                last_ts="max(invoice_ts)",
+                home=f"IF(country IS NULL, NULL, struct(min({position}) AS position, country))",
+                **more,
+            )
+        )
+        .drop("country")
+    )
 
 
-def line_totals(lines: DataFrame) -> DataFrame:
-    """What each clean line adds to its customer's totals, frequency aside."""
-    return lines.selectExpr(
-        "customer_id",
-        "invoice",
-        "line_total AS spend",
-        "invoice_ts AS first_ts",
-        "invoice_ts AS last_ts",
-        f"{home_candidate(lines)} AS home",
-    )
+def order_keys(lines: DataFrame) -> DataFrame:
+    """The customer and invoice of each line. Lines without an invoice number belong to no order."""
+    return lines.where("invoice IS NOT NULL").select("customer_id", "invoice")
+
+
+def order_counts(orders: DataFrame) -> DataFrame:
+    """What distinct orders add to their customers' totals."""
+    return orders.selectExpr("customer_id", "1L AS frequency")
 
 
 def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
@@ -50,18 +55,26 @@ def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
 
     A part may leave any total null.
     """
-    totals = named(frequency="coalesce(sum(frequency), 0)", **_COMBINED, **more)
-    return parts.groupBy("customer_id").agg(*totals)
+    return parts.groupBy("customer_id").agg(
+        *named(
+            frequency="coalesce(sum(frequency), 0)",
+            spend="sum(spend)",
+            first_ts="min(first_ts)",
+            last_ts="max(last_ts)",
+            home="min(home)",
+            **more,
+        )
+    )
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Totals of clean lines for each customer.
 
-    Going by way of invoices counts them exactly while spreading a very large customer's lines
-    over all tasks. Lines without an invoice number add to spend, but not to frequency.
+    Orders are counted in a branch of their own. It spreads a very large customer's invoices over
+    all tasks, and since repeats cannot change it, Spark plans it without removing them first.
     """
-    orders = line_totals(lines).groupBy("customer_id", "invoice").agg(*named(**_COMBINED))
-    return combine_totals(orders.selectExpr("*", "IF(invoice IS NULL, 0L, 1L) AS frequency"))
+    orders = order_keys(lines).distinct()
+    return combine_totals(stacked(partial_totals(lines), order_counts(orders)))
 
 
 def latest_purchase(totals: DataFrame) -> datetime | None:

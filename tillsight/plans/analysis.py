@@ -20,9 +20,9 @@ from tillsight.storage.scratch import materialize
 class CustomerAnalysis:
     """All stages of the analysis of one table of raw invoice lines.
 
-    The raw lines are read once: the per-customer totals go to scratch space and every later stage
-    starts from them. Set ``reuse_lines`` when reports will also read the clean lines, so that
-    those are stored as well instead of being cleaned a second time.
+    The lines are cleaned once: the per-customer totals go to scratch space and every later stage
+    starts from them. Set ``reuse_lines`` when reports will also read the clean lines, or when
+    ``raw`` is costly to compute, so that the clean lines are stored as well.
     """
 
     raw: DataFrame

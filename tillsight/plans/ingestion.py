@@ -53,4 +53,4 @@ def order_book_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     items, orders, parts = (
         tables.read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")
     )
-    return CustomerAnalysis(order_book_lines(items, orders, parts)).summary
+    return CustomerAnalysis(order_book_lines(items, orders, parts), reuse_lines=True).summary

@@ -27,22 +27,14 @@ class CustomerFeatures(StreamingJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         sales = cleaning.sales(stream).select("row_seq", *DATA_COLUMNS)
-        firsts = first_sightings(
-            line=sales.select(*DATA_COLUMNS),
-            order=sales.where("invoice IS NOT NULL").select("customer_id", "invoice"),
-        )
-        # Any copy of a line may be the one with the lowest position, so all copies are offered.
-        claims = sales.selectExpr("customer_id", f"{rfm.home_candidate(sales)} AS home")
-        return stacked(firsts, labelled(claim=claims))
+        firsts = first_sightings(line=sales.select(*DATA_COLUMNS), order=rfm.order_keys(sales))
+        # Any copy of a line may have the lowest position and so name the home country.
+        return stacked(firsts, labelled(copy=sales.select("row_seq", "customer_id", "country")))
 
     def apply(self, changes: DataFrame) -> None:
-        gains = cleaning.with_line_total(changes).selectExpr(
-            "customer_id",
-            "bigint(kind = 'order') AS frequency",
-            "line_total AS spend",
-            "invoice_ts AS first_ts",
-            "invoice_ts AS last_ts",
-            "home",
+        # Only first sightings of lines carry an amount and a time; the other kinds add nulls.
+        gains = rfm.partial_totals(
+            cleaning.with_line_total(changes), frequency="count_if(kind = 'order')"
         )
         gains = materialize(rfm.combine_totals(gains))
         self.store.merge(incremental.CUSTOMERS, gains, ["customer_id"], rfm.combine_totals)
