@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillsight.functions.expressions import listed
 from tillsight.session import task_slots
@@ -34,7 +34,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
         return False
     widths = [str(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(frame.columns))]
     for column in frame.schema:
-        if isinstance(column.dataType, (StringType, ArrayType, StructType)):
+        if isinstance(column.dataType, (StringType, BinaryType, ArrayType, StructType)):
             widths.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
     return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
 
@@ -45,6 +45,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     key_counts_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table that has one row, or a few, per key.
 
@@ -52,7 +53,8 @@ def lookup(
     over as many tasks as their share deserves, and only those keys' dimension rows are copied.
 
     ``dimension`` is read twice, so pass a stored table or a cheap view of one. If ``facts`` is
-    costly, give a cheaper frame with about the same mix of keys as ``key_counts_from``.
+    costly, give a cheaper frame with about the same mix of keys as ``key_counts_from``. Hot facts
+    are dealt out by all their columns; naming fewer in ``spread_by`` lets Spark prune the others.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
@@ -65,7 +67,8 @@ def lookup(
         return marked.selectExpr(*(f"`{name}`" for name in side.columns), f"{salt} AS _salt")
 
     # The partition number parts identical rows and, unlike a random number, survives a retry.
-    row = listed([*(f"`{name}`" for name in facts.columns), "spark_partition_id()"])
+    dealt_by = facts.columns if spread_by is None else spread_by
+    row = listed([*(f"`{name}`" for name in dealt_by), "spark_partition_id()"])
     spread = salted(facts, f"IF(_salts IS NULL, 0, pmod(hash({row}), _salts))")
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
