@@ -94,6 +94,10 @@ class Store:
         """The folders that hold a table now; older ones under its name are superseded."""
         return [self.folder / part.folder for part in self._table(name).parts]
 
+    def new_folder(self, name: str) -> str:
+        """An unused path under ``name``, relative to the store, for files of the next version."""
+        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows, with the schema they were written with."""
         return self._rows(self._table(name))
@@ -197,7 +201,7 @@ class Store:
         return self._rows(table.with_parts(added))
 
     def _write(self, name: str, table: _Table, rows: DataFrame, additions: int) -> _Part:
-        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         writer = rows.write.format(table.format).options(**table.options)
         writer.partitionBy(table.partition_by).save(self.folder / folder)
         return _Part(folder, additions)
