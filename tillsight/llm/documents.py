@@ -46,6 +46,16 @@ def annotate(rows: DataFrame, key: str, findings: DataFrame, **columns: str) ->
     )
 
 
+def set_aside(documents: DataFrame) -> DataFrame:
+    """Rename all columns but ``doc_id`` and ``text``, so that no operator replaces them."""
+    return documents.toDF(*_safe_names(documents))
+
+
+def restored(rows: DataFrame, original: DataFrame) -> DataFrame:
+    """Rows that stem from ``set_aside(original)``, with exactly the columns of ``original``."""
+    return rows.select(*_safe_names(original)).toDF(*original.columns)
+
+
 def per_text(function: Callable[[str], Any], result: pa.DataType) -> Column:
     """A Python function of each whole ``text``, run on Arrow batches. Null counts as empty."""
 
@@ -87,5 +97,12 @@ def labelled_sample(
     ]
 
 
+def _safe_names(documents: DataFrame) -> list[str]:
+    return [
+        name if name.lower() in ("doc_id", "text") else f"aside_{place}"
+        for place, name in enumerate(documents.columns)
+    ]
+
+
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

@@ -1,10 +1,29 @@
 """The corpus jobs: each applies one operator to the tables of a folder and reports per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from tillsight.llm import convnet, lengths, quality, records
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.llm import (
+    convnet,
+    credentials,
+    decontamination,
+    domains,
+    embedding_dedup,
+    jaccard_join,
+    lengths,
+    mixing,
+    personal_data,
+    quality,
+    records,
+    resharding,
+)
+from tillsight.llm.personal_examples import starter_examples
 from tillsight.llm.tokens import Encoder
+from tillsight.operators.ranking import running_totals
 from tillsight.session import task_slots
+from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
 END_OF_DOCUMENT = 2
@@ -56,5 +75,96 @@ def store_tokens(store: Store, documents: DataFrame, vocabulary: str | None = No
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, and count and digest the spans that are certain."""
+    model = personal_data.fit_span_model(starter_examples(spark))
+    found = personal_data.with_personal_data(_texts(spark, data_dir), model)
+    return _span_report(found, personal_data.CERTAIN_KINDS)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's credentials, and count and digest the spans that are certain."""
+    found = credentials.with_secrets(_texts(spark, data_dir))
+    return _span_report(found, credentials.CERTAIN_KINDS)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in benchmark passages, and the items they come from."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.with_contamination(_texts(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        f"bigint({decontamination.WORD_COUNT}) AS n_words",
+        "bigint(size(hit_words)) AS n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of direct links."""
+    joined = jaccard_join.with_near_duplicates(_texts(spark, data_dir))
+    return joined.select("doc_id", "class_id", "n_links", "kept")
+
+
+def balanced_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 16
+) -> DataFrame:
+    """Rebalance the files of the documents into shards of equal bytes, and list what each holds."""
+    store = Store(spark, output)
+    old = resharding.Shards.of_files(read_table(spark, data_dir, "documents"))
+    placed = resharding.reshard(store, old, [1] * count).read(spark).selectExpr(
+        "doc_id", f"{resharding.SIZE} AS size", "crc32(coalesce(text, '')) AS text_crc32", "shard"
+    )
+    return running_totals(materialize(placed), "doc_id", ["shard"], rows="1L").selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "running_rows - 1 AS slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def learn_domains(spark: SparkSession, data_dir: str, column: str = "lang") -> domains.DomainModel:
+    """The model that predicts a column of a folder's documents from their texts."""
+    documents = read_table(spark, data_dir, "documents")
+    return domains.fit_domain_model(documents, documents.selectExpr("doc_id", f"{column} AS domain"))
+
+
+def domain_mixture(
+    spark: SparkSession, data_dir: str, recipe: mixing.Recipe = mixing.Recipe()
+) -> DataFrame:
+    """Give every document the rate and copies with which the languages get their token shares."""
+    model = learn_domains(spark, data_dir)
+    profiled = domains.with_domains(_texts(spark, data_dir), model, Encoder(spark))
+    rated = mixing.with_rates(profiled.drop("text"), model.domains, recipe)
+    likeliest = F.expr("int(array_position(posterior, array_max(posterior)))")
+    return rated.withColumn("domain", F.element_at(F.lit(list(model.domains)), likeliest))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its component of near-identical ones and its number of direct links."""
+    linked = embedding_dedup.with_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Spans as ``kind:start:end``, by start and then by the order of ``kinds``, others last."""
+
+    def listing(spans: str) -> str:
+        rank = f"pmod(array_position(array{tuple(kinds)}, s.kind) - 1, {len(kinds) + 1})"
+        entry = f"struct(s.start, {rank} AS rank, concat_ws(':', s.kind, s.start, s.end) AS label)"
+        return f"array_join(sort_array(transform({spans}, s -> {entry})).label, ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{k}'))) AS n_{k}" for k in kinds),
+        f"sha2({listing('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))

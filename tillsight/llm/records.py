@@ -44,8 +44,7 @@ def write_records(
     are ordered by a hash of their text, and a repeated row is written each time. Other columns are
     ignored, and no rows give an empty index and no files.
     """
-    run = f"records/{store.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-    root = store.folder.path
+    root, run = store.folder.path, store.new_folder("records")
 
     def write(rows: Iterable[tuple]) -> Iterator[tuple]:
         files, folder = _file_system(root)
