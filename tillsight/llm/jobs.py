@@ -1,6 +1,7 @@
 """The corpus jobs: each applies one operator to the tables of a folder and reports per row."""
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from tillsight.storage.store import Store
 
 END_OF_DOCUMENT = 2
 
+# What ``benchmark_overlap`` computes, stated plainly for DuckDB.
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql" / "benchmark_overlap.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables of a folder."""
