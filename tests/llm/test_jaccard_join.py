@@ -59,7 +59,7 @@ def test_a_crowd_in_tiles_a_chain_and_a_tie(spark):
 
 def test_prefixes_shorten_while_the_measured_recall_is_low(spark, monkeypatch):
     monkeypatch.setattr(Forest, "expected_recall", lambda self, depth: 1.0)
-    rows = variants(80)
+    rows = list(enumerate(sorted({text for _, text in variants(80)})))
     found = {(a, b): score for a, b, score in similar_pairs(texts(spark, rows)).collect()}
     assert found == pytest.approx(all_similar_pairs(rows))
 

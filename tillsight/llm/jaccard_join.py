@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.functions.expressions import named
 from tillsight.llm import linking, shingles
-from tillsight.llm.documents import DOCUMENT_KEY, annotate, per_text
+from tillsight.llm.documents import DOCUMENT_KEY, annotate, per_text, restored, set_aside
 from tillsight.llm.linking import LinkTally
 from tillsight.llm.tasks import map_rows
 from tillsight.operators.joins import lookup
