@@ -1,18 +1,29 @@
 """Scaling, projection, k-means and cluster scores, against single-machine NumPy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.datasets import frame, line
+from tests.datasets import frame, line, write_tables
 from tests.support import expected, rows_of
 from tillsight.functions.frames import small_frame
-from tillsight.operators import cluster_models, cluster_quality, features, kmeans, model_selection
+from tillsight.operators import (
+    cells,
+    cluster_models,
+    cluster_quality,
+    features,
+    kmeans,
+    model_selection,
+)
 from tillsight.operators.labelling import ClusterModel, assign_clusters
 from tillsight.plans import clustering
 from tillsight.plans.analysis import CustomerAnalysis
+from tillsight.plans.incremental import score_with_saved_model
 from tillsight.schema import PCA_COLUMNS, Z_COLUMNS
+from tillsight.session import concurrently
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -53,10 +64,42 @@ def test_k_is_limited_by_the_distinct_points(spark):
     assert [candidate.k for candidate in model_selection.sweep_k(points)] == [2, 3]
 
 
-def test_points_within_one_grid_cell_still_fill_every_cluster(spark):
+def test_a_very_tight_cloud_is_fitted_as_well_as_a_wide_one(spark):
     coordinates = blobs([5000], [(1.0, 1.0, 1.0)], [1e-4])
     (fit,) = kmeans.fit_kmeans(as_points(spark, coordinates), [4])
-    assert fit.is_feasible
+    assert_good_fit(coordinates, fit.centres)
+
+
+def core_with_outliers(folder, prices: np.ndarray, **more) -> str:
+    """Tables with one line per customer, of whom forty spend far less or far more."""
+    prices = [*[1.0] * 20, *[5100.0] * 20, *prices[40:].round(2).tolist()]
+    lines = [line(customer_id=n, price=price) for n, price in enumerate(prices)]
+    return write_tables(folder, invoice_lines=lines, **more)
+
+
+@pytest.mark.parametrize("customers", [4000, 4001, 25_000])
+def test_a_tight_core_among_outliers_is_divided_at_any_size(spark, tmp_path, customers):
+    data_dir = core_with_outliers(tmp_path, np.random.default_rng(1).normal(100, 0.3, customers))
+    points = brute_force.z_scores(data_dir).to_numpy()
+    labelling_jobs = clustering.fit_kmeans, clustering.kmeans_by_country, score_with_saved_model
+    sweep, *labelled = concurrently(
+        spark, *(partial(job, spark, data_dir) for job in (clustering.k_sweep, *labelling_jobs))
+    )
+    for result in labelled:
+        assert_good_fit(points, np.vstack(rows_of(result.select("centre").distinct())))
+    for row in sweep.collect():
+        assert_good_fit(points, np.array(row.centres))
+        if customers < 5000:
+            labels = brute_force.nearest(points, np.array(row.centres))
+            assert abs(row.silhouette - brute_force.silhouettes(points, labels).mean()) < 1e-6
+
+
+def test_cells_are_merged_over_several_levels_and_refined_as_needed(spark, monkeypatch):
+    monkeypatch.setattr(cells, "FIRST_BUDGET", 16)
+    points = np.random.default_rng(3).standard_t(3, (5000, 3))
+    (fit,) = kmeans.fit_kmeans(as_points(spark, points), [5])
+    assert_good_fit(points, fit.centres)
+    assert_close_silhouettes(spark, points, fit.centres)
 
 
 def test_equal_silhouettes_go_to_the_lowest_k():
@@ -185,6 +228,25 @@ def test_silhouettes_stay_close_for_tight_clusters_with_outliers(spark):
     assert_close_silhouettes(spark, points, centres)
 
 
+@pytest.mark.parametrize("jitter", [0, 1e-4])
+def test_silhouettes_stay_close_for_a_lumpy_core_among_outliers(spark, tmp_path, jitter):
+    random = np.random.default_rng(1)
+    prices = random.choice([97, 99.5, 100.5, 103], 6000, p=[0.05, 0.45, 0.45, 0.05])
+    points = brute_force.z_scores(core_with_outliers(tmp_path, prices)).to_numpy()
+    points = points + random.normal(0, jitter, points.shape)
+    assert_close_silhouettes(spark, points, np.array([(0, 0, -1), (0, 0, 1)]))
+
+
+def test_the_chosen_k_has_the_best_exact_silhouette_for_heavy_tails(spark):
+    points = np.random.default_rng(5).standard_cauchy((4500, 3))
+    sweep, exact = model_selection.sweep_k(as_points(spark, points), ks=[2, 4, 8]), {}
+    for found in sweep:
+        labels = brute_force.nearest(points, np.array(found.centres))
+        exact[found.k] = brute_force.silhouettes(points, labels).mean()
+        assert found.silhouette == pytest.approx(exact[found.k], abs=0.005)
+    assert exact[model_selection.best_candidate(sweep).k] >= max(exact.values()) - 0.005
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
 def test_refining_follows_lloyd_step_by_step(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -229,7 +291,7 @@ def test_sizeable_countries_get_their_own_fit(spark, request, monkeypatch, store
 def test_only_the_true_number_of_clusters_is_stable(spark):
     corners = [(2, 0, 0), (0, 2, 0), (0, 0, 2)]
     points = as_points(spark, blobs([300] * 3, corners, [0.2] * 3))
-    true, split = sorted(model_selection.cluster_stability(points, ks=[3, 7]).collect())
+    true, split = sorted(model_selection.cluster_stability(points, [3, 7], resamples=5).collect())
     assert true.stable and true.resamples == 5
     assert (true.min_adjusted_rand, true.weakest_jaccard) == pytest.approx((1, 1))
     assert not split.stable and split.mean_adjusted_rand < 0.9

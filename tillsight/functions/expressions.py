@@ -26,6 +26,11 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def quoted(value: str) -> str:
+    """A string literal that holds any characters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def timestamp(value: datetime | None) -> str:
     """A wall-clock timestamp literal, which no session time zone can shift."""
     text = "NULL" if value is None else f"'{value.isoformat(sep=' ')}'"
@@ -76,6 +81,11 @@ def month_start(moment: str) -> str:
     return f"trunc(CAST({moment} AS DATE), 'MONTH')"
 
 
+def month_number(moment: str) -> str:
+    """A timestamp's month as the number ``yyyyMM``, which names a folder in any year."""
+    return f"(year({moment}) * 100 + month({moment}))"
+
+
 def month_label(day: str) -> str:
     """A date's month as ``yyyy-MM``."""
     return f"date_format({day}, 'yyyy-MM')"
@@ -86,6 +96,13 @@ def day_label(moment: str) -> str:
     return f"CAST(CAST({moment} AS DATE) AS STRING)"
 
 
+def content_digest(columns: Iterable[str]) -> str:
+    """An aggregate that changes with any value or copy of a group's rows, but not their order."""
+    # A hash skips nulls, so their places are hashed too.
+    values = listed(f"{column}, {column} IS NULL" for column in columns)
+    return f"sum(CAST(xxhash64({values}) AS DECIMAL(28,0)))"
+
+
 def elements(array: str, size: int = 3) -> list[str]:
     """The first ``size`` elements of an array, one expression each."""
     return [f"{array}[{index}]" for index in range(size)]
@@ -95,12 +112,3 @@ def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
     """Squared Euclidean distance between two points given by their coordinates."""
     terms = (f"pow({a} - {b}, 2)" for a, b in zip(left, right, strict=True))
     return f"({' + '.join(terms)})"
-
-
-def grid_cell(value: str, step: float, limit: int) -> str:
-    """Number of the grid cell that holds ``value``, from ``-limit`` to ``limit``.
-
-    Cells are ``step`` wide around zero and widen outwards, so that a fixed number of them covers
-    both the crowded middle and far outliers.
-    """
-    return f"least(greatest(rint(asinh({value}) / {double(step)}), -{limit}), {limit})"

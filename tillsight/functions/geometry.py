@@ -5,7 +5,7 @@ it imports nothing from the rest of the library.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,10 @@ class Tally(NamedTuple):
         """Whether some centre has no points although some point is not at a centre."""
         return bool((self.sizes == 0).any() and self.farthest[0] > _SAME_POINT)
 
+    def allowed_movement(self, tolerance: float) -> float:
+        """``tolerance``, scaled down where the points lie closer than 1 to their centres."""
+        return tolerance * min(self.inertia / self.sizes.sum(), 1) + _SAME_POINT
+
     def moved(self, centres: np.ndarray, fill_gap: bool) -> np.ndarray:
         """Each centre at its points' mean. An empty one stays, or takes the farthest point."""
         used = self.sizes > 0
@@ -94,15 +98,16 @@ def spread_centres(
 def settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float, max_steps: int
 ) -> np.ndarray:
-    """Lloyd's iteration on weighted points, until the squared movement is within ``tolerance``.
+    """Lloyd's iteration on weighted points, until the centres move no more than is allowed.
 
     Among few points it often stalls early, so a single transfer is tried before giving up.
     """
     for _ in range(max_steps):
-        previous, centres = centres, tally(points, centres, weights).moved(centres, fill_gap=True)
-        if np.square(centres - previous).sum() <= tolerance:
+        totals = tally(points, centres, weights)
+        previous, centres = centres, totals.moved(centres, fill_gap=True)
+        if np.square(centres - previous).sum() <= totals.allowed_movement(tolerance):
             centres = _best_transfer(points, weights, previous)
-            if np.square(centres - previous).sum() <= tolerance:
+            if np.square(centres - previous).sum() <= totals.allowed_movement(tolerance):
                 break
     return centres
 
@@ -127,57 +132,86 @@ def _best_transfer(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
 
 
 class Cells(NamedTuple):
-    """Small clumps of clustered points: their cluster, size, mean and summed variance."""
+    """Clumps of points: their size, mean and variance summed over the axes."""
 
-    clusters: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     variances: np.ndarray
 
     @classmethod
     def of(cls, rows: pd.DataFrame, axes: Sequence[str]) -> "Cells":
-        """Read the columns ``cluster``, ``size``, the coordinates ``axes`` and ``variance``."""
-        return cls(*(rows[key].to_numpy() for key in ("cluster", "size", list(axes), "variance")))
-
-
-def silhouettes(scored: Cells, population: Cells) -> np.ndarray:
-    """The Euclidean silhouette (Rousseeuw, 1987) of each scored clump within a population.
-
-    The population must have at least two clusters.
-    """
-    numbers, cluster_of = np.unique(population.clusters, return_inverse=True)
-    members = np.zeros((len(cluster_of), len(numbers)))
-    members[np.arange(len(cluster_of)), cluster_of] = population.sizes
-    cluster_sizes = members.sum(axis=0)
-
-    distance_sums = np.empty((len(scored.means), len(numbers)))
-    block = max(_BLOCK_DISTANCES // len(cluster_of), 1)
-    for start in range(0, len(scored.means), block):
-        rows = slice(start, start + block)
-        squares = squared_distances(scored.means[rows], population.means)
-        # Points have no variance of their own, and one row of it then serves the whole block.
-        own_variances = scored.variances[rows, None] if scored.variances[rows].any() else 0.0
-        distances = _mean_distances(squares, own_variances + population.variances)
-        distance_sums[rows] = distances @ members
-
-    is_own = scored.clusters[:, None] == numbers
-    companions = is_own @ cluster_sizes - 1
-    within = distance_sums[is_own] / np.maximum(companions, 1)
-    between = np.where(is_own, np.inf, distance_sums / cluster_sizes).min(axis=1)
-    larger = np.maximum(within, between)
-    defined = (companions > 0) & (larger > 0)
-    return np.divide(between - within, larger, out=np.zeros_like(larger), where=defined)
-
-
-def _mean_distances(squares: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """Mean distances between the members of two clumps, from the squared distance of their means.
-
-    The formula agrees with that for round normal clouds in three dimensions both where they
-    coincide and where they are far apart. Without variance it is the exact distance.
+        """Read ``size``, ``axes`` and ``variance``, in sorted order and with equal means merged."""
+        rows = rows.sort_values([*axes, "size", "variance"])
+        sizes, means, variances = (rows[key].to_numpy() for key in ("size", list(axes), "variance"))
+        firsts = np.flatnonzero(np.diff(means, axis=0, prepend=np.nan).any(axis=1))
+        merged = np.add.reduceat(sizes, firsts)
+        return cls(merged, means[firsts], np.add.reduceat(sizes * variances, firsts) / merged)
+
+    def reduced(self, budget: int) -> "Cells":
+        """At most ``budget`` cells: starting from one, the coarser half is split again and again.
+
+        A cell is as coarse as its size times its spread, and is split along its widest axis.
+        """
+        if len(self.sizes) <= budget:
+            return self
+        labels, everyone = np.zeros(len(self.sizes), int), np.arange(len(self.sizes))
+
+        def averages(values: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.bincount(labels, v * self.sizes) / sizes for v in values.T])
+
+        while True:
+            sizes = np.bincount(labels, self.sizes)
+            means = averages(self.means)
+            offsets = self.means - means[labels]
+            spreads = averages(offsets**2)
+            beyond = offsets[everyone, spreads.argmax(axis=1)[labels]] > 0
+            leaving = np.bincount(labels, beyond * self.sizes)
+            coarseness = sizes * np.sqrt(spreads.sum(axis=1)) * (leaving > 0) * (leaving < sizes)
+            count = min((np.count_nonzero(coarseness) + 1) // 2, budget - len(sizes))
+            if not count:
+                inner = averages(self.variances[:, None])[:, 0]
+                return Cells(sizes, means, spreads.sum(axis=1) + inner)
+            new_labels = np.arange(len(sizes))
+            new_labels[(-coarseness).argsort(kind="stable")[:count]] = len(sizes) + np.arange(count)
+            labels = np.where(beyond, new_labels[labels], labels)
+
+    def distance_sums(self, points: np.ndarray) -> np.ndarray:
+        """A lower and an upper bound on each point's summed distance to all members of the cells.
+
+        By Jensen's inequality, the mean distance to a cell's members lies between the distance to
+        their mean and the root of their mean squared distance.
+        """
+        bounds = np.empty((2, len(points)))
+        block = max(_BLOCK_DISTANCES // len(self.sizes), 1)
+        for start in range(0, len(points), block):
+            rows = slice(start, start + block)
+            squares = squared_distances(points[rows], self.means)
+            bounds[0, rows] = np.sqrt(squares) @ self.sizes
+            squares += self.variances
+            bounds[1, rows] = np.sqrt(squares, out=squares) @ self.sizes
+        return bounds
+
+
+def silhouettes(
+    points: np.ndarray, labels: np.ndarray, clusters: Mapping[int, Cells]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's Euclidean silhouette (Rousseeuw, 1987), and how far off it can be at most.
+
+    The points must be among the members of ``clusters``, of which there must be two or more.
     """
-    if variances.any():
-        per_axis = variances / 3
-        crossover = per_axis / (8 / np.pi - 2) + np.finfo(float).tiny
-        squares += per_axis**2 / (squares + crossover)
-        squares += 2 * per_axis
-    return np.sqrt(squares, out=squares)
+    sizes = np.array([cells.sizes.sum() for cells in clusters.values()])
+    low, high = np.stack([cells.distance_sums(points) for cells in clusters.values()], axis=-1)
+    is_own = labels[:, None] == np.array(list(clusters))
+    companions = is_own @ sizes - 1
+
+    def score(own_sums: np.ndarray, other_sums: np.ndarray) -> np.ndarray:
+        within = own_sums[is_own] / np.maximum(companions, 1)
+        between = np.where(is_own, np.inf, other_sums / sizes).min(axis=1)
+        larger = np.maximum(within, between)
+        defined = (companions > 0) & (larger > 0)
+        return np.divide(between - within, larger, out=np.zeros_like(larger), where=defined)
+
+    # Two of a round cell's three axes lie across the line of sight, and only those add distance.
+    likely = low + (high - low) * 2 / 3
+    scores = score(likely, likely)
+    return scores, np.maximum(score(low, high) - scores, scores - score(high, low))

@@ -79,9 +79,10 @@ def fit_country_models(
         numbered = [(group, country, size) for group, (country, size) in enumerate(sizes)]
         groups = small_frame(spark, numbered, "group int, country string, group_size bigint")
         members = points.join(F.broadcast(groups), "country")
+        largest = max((size for _, size in sizes), default=0)
         rows = [
             (sizes[fit.group][0], list(enumerate(fit.centres.tolist())), fit.tally.inertia)
-            for fit in kmeans.fit_kmeans_by_group(members, [k], settings)
+            for fit in kmeans.fit_kmeans_by_group(members, largest, [k], settings)
         ]
         return small_frame(spark, rows, f"country string, centres {_CENTRES_TYPE}, inertia double")
 

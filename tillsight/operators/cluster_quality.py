@@ -4,27 +4,32 @@ All functions take labelled points, as ``assign_clusters`` returns them for a bo
 models, and measure plain Euclidean distances between z-scores.
 
 The silhouette is defined by the distances between all pairs of customers, and MLlib avoids those
-only by squaring distances, which is a different score. Here each cluster is reduced to a bounded
-number of grid cells in which every customer is counted, and distances are taken to the cells.
+only by squaring distances, which is a different score. Here every customer's distances are taken to
+cells that summarise each cluster. That also gives a strict bound on the error, and the cells are
+refined until it is within tolerance.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.functions import geometry
-from tillsight.functions.expressions import elements, grid_cell, listed, named, squared_distance
+from tillsight.functions.expressions import elements, listed, named, squared_distance
+from tillsight.functions.frames import small_frame
+from tillsight.operators import cells
 from tillsight.schema import Z_COLUMNS
 from tillsight.session import task_slots
+from tillsight.storage.scratch import materialize
 
-# Up to this many customers each distinct point is its own cell, and silhouettes are exact.
-EXACT_CUSTOMERS = 4000
-# Beyond, a cluster has at most 21 cells along each axis, sized in units of its own radius.
-_GRID_STEP = 0.3
-_GRID_LIMIT = 10
+# No customer's silhouette is further than this from the exact one, and so no mean is either.
+SILHOUETTE_TOLERANCE = 0.02
+# Every task gets all cells. This many take 80 MB; needing more is an error, not a worse result.
+_MOST_CELLS = 2_000_000
+# However small a cluster is, it gets this share of its model's cells.
+_LEAST_SHARE = 1 / 16
 
 _CLUSTER = ["model_name", "cluster"]
 _DISTANCE_TO_MEAN = f"sqrt({squared_distance(Z_COLUMNS, elements('mean'))})"
@@ -45,7 +50,7 @@ def inertia(labelled: DataFrame) -> DataFrame:
 def davies_bouldin(labelled: DataFrame) -> DataFrame:
     """Per model, the mean overlap of a cluster with its most similar one; lower is better."""
     clusters = (
-        _with_cluster_shape(labelled)
+        _with_cluster_mean(labelled)
         .groupBy(*_CLUSTER, "mean")
         .agg(*named(size="count(*)", scatter=f"avg({_DISTANCE_TO_MEAN})"))
     )
@@ -68,83 +73,87 @@ def davies_bouldin(labelled: DataFrame) -> DataFrame:
     )
 
 
-def mean_silhouette(labelled: DataFrame) -> DataFrame:
+def mean_silhouette(labelled: DataFrame, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
     """Per model, the mean silhouette of all customers, from -1 to 1; higher is better."""
-
-    def rate_model(rows: pd.DataFrame) -> pd.DataFrame:
-        cells = geometry.Cells.of(rows, Z_COLUMNS)
-        used_clusters, score = rows["cluster"].nunique(), None
-        if used_clusters >= 2:
-            score = np.average(geometry.silhouettes(cells, cells), weights=cells.sizes)
-        return pd.DataFrame([(rows["model_name"].iat[0], used_clusters, cells.sizes.sum(), score)])
-
-    schema = "model_name string, used_clusters int, customers bigint, silhouette double"
     return (
-        _cluster_cells(labelled)
-        .repartition(task_slots(labelled.sparkSession), "model_name")
+        customer_silhouettes(labelled, tolerance)
         .groupBy("model_name")
-        .applyInPandas(rate_model, schema)
+        .agg(
+            *named(
+                used_clusters="size(collect_set(cluster))",
+                customers="count(*)",
+                silhouette="avg(silhouette)",
+            )
+        )
         .withColumn("silhouette", F.expr(f"IF({_IS_RATEABLE}, silhouette, NULL)"))
     )
 
 
-def customer_silhouettes(labelled: DataFrame) -> DataFrame:
+def customer_silhouettes(labelled: DataFrame, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
     """Every customer's own silhouette under each model; null if the model has a single cluster."""
+    clusters = labelled.groupBy(*_CLUSTER).agg(*named(size="count(*)")).collect()
+    budget = cells.FIRST_BUDGET
+    while True:
+        scored = materialize(_scored(labelled, _cluster_cells(labelled, clusters, budget)))
+        if (scored.selectExpr("max(error)").first()[0] or 0) <= tolerance:
+            return scored.drop("error")
+        budget *= 4
+
+
+def _with_cluster_mean(labelled: DataFrame) -> DataFrame:
+    """Add the ``mean`` of each point's cluster."""
+    points = labelled.select(*_CLUSTER, *Z_COLUMNS)
+    mean = f"array({listed(f'avg({z})' for z in Z_COLUMNS)})"
+    # One row per centre of the models that the points were labelled with.
+    return points.join(F.broadcast(points.groupBy(*_CLUSTER).agg(*named(mean=mean))), _CLUSTER)
+
+
+def _cluster_cells(
+    labelled: DataFrame, clusters: list[Row], budget: int
+) -> dict[str, dict[int, geometry.Cells]]:
+    """The cells of each model's clusters, which share its budget by their size."""
+    customers = Counter()
+    for name, _, size in clusters:
+        customers[name] += size
+    groups = small_frame(
+        labelled.sparkSession,
+        [
+            (name, cluster, group, size, max(size / customers[name], _LEAST_SHARE))
+            for group, (name, cluster, size) in enumerate(clusters)
+        ],
+        "model_name string, cluster int, group int, group_size bigint, share double",
+    )
+    largest = max((cluster.size for cluster in clusters), default=0)
+    summary = cells.summarize(labelled.join(F.broadcast(groups), _CLUSTER), budget, largest)
+    if sum(min(row.group_size, row.share * budget) for row in groups.collect()) > _MOST_CELLS:
+        raise ValueError("The silhouettes cannot be held to so small a tolerance")
+    models = {name: {} for name in customers}
+    for group, rows in summary.toArrow().to_pandas().groupby("group"):
+        name, cluster, _ = clusters[group]
+        models[name][cluster] = geometry.Cells.of(rows, Z_COLUMNS)
+    return models
+
+
+def _scored(labelled: DataFrame, models: Mapping[str, Mapping[int, geometry.Cells]]) -> DataFrame:
+    """Each customer's ``silhouette`` against the cells, and a bound on its ``error``."""
     spark = labelled.sparkSession
-    summaries = _cluster_cells(labelled).toArrow().to_pandas().groupby("model_name")
-    populations = spark.sparkContext.broadcast(
-        {name: cells for name, cells in summaries if cells["cluster"].nunique() >= 2}
+    shared = spark.sparkContext.broadcast(
+        {name: {n: tuple(found) for n, found in own.items()} for name, own in models.items()}
     )
 
     def score_customers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, rows in batch.groupby("model_name"):
-                scores = None
-                if name in populations.value:
-                    customers = geometry.Cells.of(rows.assign(size=1, variance=0.0), Z_COLUMNS)
-                    population = geometry.Cells.of(populations.value[name], Z_COLUMNS)
-                    scores = geometry.silhouettes(customers, population)
-                yield rows[["model_name", "customer_id", "cluster"]].assign(silhouette=scores)
-
-    schema = "model_name string, customer_id bigint, cluster int, silhouette double"
+                clusters = {n: geometry.Cells(*found) for n, found in shared.value[name].items()}
+                scores = errors = None
+                if len(clusters) >= 2:
+                    points, labels = rows[list(Z_COLUMNS)].to_numpy(), rows["cluster"].to_numpy()
+                    scores, errors = geometry.silhouettes(points, labels, clusters)
+                yield rows.drop(columns=list(Z_COLUMNS)).assign(silhouette=scores, error=errors)
+
+    schema = "model_name string, customer_id bigint, cluster int, silhouette double, error double"
     return (
         labelled.select("customer_id", *_CLUSTER, *Z_COLUMNS)
         .repartition(task_slots(spark), "customer_id")
         .mapInPandas(score_customers, schema)
     )
-
-
-def _with_cluster_shape(labelled: DataFrame) -> DataFrame:
-    """Add the ``mean`` and ``radius`` of each point's cluster, and its model's ``customers``."""
-    points = labelled.select(*_CLUSTER, *Z_COLUMNS)
-    shapes = points.groupBy(*_CLUSTER).agg(
-        *named(
-            mean=f"array({listed(f'avg({z})' for z in Z_COLUMNS)})",
-            radius=f"sqrt({' + '.join(f'var_pop({z})' for z in Z_COLUMNS)})",
-            customers="sum(count(*)) OVER (PARTITION BY model_name)",
-        )
-    )
-    # One row per centre of the models that the points were labelled with.
-    return points.join(F.broadcast(shapes), _CLUSTER)
-
-
-def _cluster_cells(labelled: DataFrame) -> DataFrame:
-    """Size, mean and variance of the customers in each occupied cell of each cluster's grid."""
-
-    def cell_number(z: str, mean: str) -> str:
-        on_grid = grid_cell(f"try_divide({z} - {mean}, radius)", _GRID_STEP, _GRID_LIMIT)
-        return f"IF(customers <= {EXACT_CUSTOMERS}, {z}, {on_grid})"
-
-    cell = {f"cell_{z}": cell_number(z, mean) for z, mean in zip(Z_COLUMNS, elements("mean"))}
-    return (
-        _with_cluster_shape(labelled)
-        .groupBy(*_CLUSTER, *named(**cell))
-        .agg(
-            *named(
-                size="count(*)",
-                variance=" + ".join(f"var_pop({z})" for z in Z_COLUMNS),
-                **{z: f"avg({z})" for z in Z_COLUMNS},
-            )
-        )
-        .drop(*cell)
-    )

@@ -4,8 +4,9 @@ Choosing k takes seventy fits (seven values of k, ten starts each), and a fit ta
 iterations. Run one by one, as with MLlib, that is thousands of passes over the customers. Here it
 is a handful:
 
-1. One aggregation reduces the customers to the weighted cells of a fixed-size grid.
-2. Every start converges on those cells, in one task per value of k.
+1. The customers are summarised by weighted cells.
+2. Every start converges on those cells, in one task per value of k. If the variance within the
+   cells is more than a small part of the best inertia, both steps are repeated with more cells.
 3. One pass measures the exact inertia of all starts on all customers, and the best are kept.
 4. The winners iterate on all customers, sharing each pass, until they settle.
 """
@@ -19,23 +20,24 @@ from pyspark.sql import DataFrame
 
 from tillsight.functions import geometry
 from tillsight.functions.draws import DEFAULT_SEED
-from tillsight.functions.expressions import grid_cell, listed, named
+from tillsight.functions.expressions import listed, named
+from tillsight.operators import cells
 from tillsight.operators.labelling import ClusterModel, assign_clusters_by_group
 from tillsight.schema import Z_COLUMNS
 from tillsight.session import task_slots
 
 DEFAULT_CLUSTERS = 4
 
-# The grid has at most 49 cells along each axis, whatever the number of customers.
-_GRID_STEP = 0.11
-_GRID_LIMIT = 24
-# Groups up to this size need no reduction: each distinct point is its own cell.
-_UNREDUCED_CUSTOMERS = 4000
+# The largest part of a fit's inertia that may lie within the cells, hidden from its starts.
+_HIDDEN_INERTIA = 0.03
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit has settled once its centres' squared movements add up to ``tolerance`` or less."""
+    """A fit has settled once its centres' squared movements add up to ``tolerance`` or less.
+
+    For a fit from scratch, that is relative to the points' mean squared distance to their centres.
+    """
 
     starts: int = 10
     seed: int = DEFAULT_SEED
@@ -67,12 +69,16 @@ def fit_kmeans(
     points: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
 ) -> list[Fit]:
     """The best fit to all of ``points`` for each k; none if there are no points."""
-    one_group = points.selectExpr(*Z_COLUMNS, "0 AS group", f"{points.count()}L AS group_size")
-    return fit_kmeans_by_group(one_group, ks, settings)
+    size = points.count()
+    one_group = points.selectExpr("*", "0 AS group", f"{size}L AS group_size")
+    return fit_kmeans_by_group(one_group, size, ks, settings)
 
 
 def fit_kmeans_by_group(
-    points: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
+    points: DataFrame,
+    largest_group: int,
+    ks: Iterable[int],
+    settings: KMeansSettings = KMeansSettings(),
 ) -> list[Fit]:
     """The best fit for each k and each value of the integer column ``group``.
 
@@ -81,11 +87,12 @@ def fit_kmeans_by_group(
     cluster numbers do not depend on which start won.
     """
     best: dict[tuple[int, int], Fit] = {}
-    for fit in measure(points, _starts(points, list(ks), settings), find_farthest=True):
+    starts = _starts(points, largest_group, list(ks), settings, cells.FIRST_BUDGET)
+    for fit in measure(points, starts, find_farthest=True):
         leader = best.setdefault((fit.group, fit.k), fit)
         if fit.tally.inertia < leader.tally.inertia:
             best[fit.group, fit.k] = fit
-    return _iterate(points, list(best.values()), settings, fill_gaps=True)
+    return _iterate(points, list(best.values()), settings, from_scratch=True)
 
 
 def refine(
@@ -94,8 +101,8 @@ def refine(
     """Iterate from given centres on all points. A centre without members stays where it is."""
     points = points.selectExpr(*Z_COLUMNS, "0 AS group")
     fits = measure(points, [Fit(0, centres) for centres in models])
-    fits = _iterate(points, fits, settings, fill_gaps=False)
-    return measure(points, [_advanced(fit, fill_gaps=False) for fit in fits])
+    fits = _iterate(points, fits, settings, from_scratch=False)
+    return measure(points, [_advanced(fit, from_scratch=False) for fit in fits])
 
 
 def measure(points: DataFrame, fits: Sequence[Fit], find_farthest: bool = False) -> list[Fit]:
@@ -129,25 +136,19 @@ def measure(points: DataFrame, fits: Sequence[Fit], find_farthest: bool = False)
     return [replace(fit, tally=tally) for fit, tally in zip(fits, tallies)]
 
 
-def _starts(points: DataFrame, ks: list[int], settings: KMeansSettings) -> list[Fit]:
-    """Seed every start and let it converge on its group's grid cells."""
-    cell = [
-        f"IF(group_size <= {_UNREDUCED_CUSTOMERS}, {z}, {grid_cell(z, _GRID_STEP, _GRID_LIMIT)})"
-        for z in Z_COLUMNS
-    ]
-    cell_columns = [f"cell_{axis}" for axis in range(len(cell))]
-    cells = points.groupBy("group", *named(**dict(zip(cell_columns, cell)))).agg(
-        *named(weight="double(count(*))", **{z: f"avg({z})" for z in Z_COLUMNS})
-    )
+def _starts(
+    points: DataFrame, largest_group: int, ks: list[int], settings: KMeansSettings, budget: int
+) -> list[Fit]:
+    """Seed every start and let it converge on cells of its group that are fine enough."""
     starts, seed, max_steps = settings.starts, settings.seed, settings.max_iterations
     # Iterations on cells are cheap, and going further there saves passes over the customers.
     tolerance = settings.tolerance / 10
 
     def run_starts(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(cell_columns)
         group, k = int(rows["group"].iat[0]), int(rows["k"].iat[0])
-        # The last bits of an average depend on partitioning and must not decide a tie.
-        means, weights = rows[list(Z_COLUMNS)].to_numpy().round(12), rows["weight"].to_numpy()
+        # The last bits of a z-score depend on partitioning and must not decide a tie.
+        rows = rows.round(dict.fromkeys(Z_COLUMNS, 12))
+        weights, means, variances = geometry.Cells.of(rows, Z_COLUMNS)
         results = []
         for start in range(starts):
             random = np.random.default_rng([seed, k, start])
@@ -155,38 +156,48 @@ def _starts(points: DataFrame, ks: list[int], settings: KMeansSettings) -> list[
             centres = geometry.settle(means, weights, centres, tolerance, max_steps)
             results.append(sorted(centres.tolist()))
         # Starts that end in the same place need to be measured only once.
-        distinct = np.unique(results, axis=0).tolist()
-        return pd.DataFrame([(group, k, centres) for centres in distinct])
+        distinct = np.unique(results, axis=0)
+        hidden = weights @ variances
+        best = hidden + min(geometry.tally(means, found, weights).inertia for found in distinct)
+        return pd.DataFrame([(group, k, centres, hidden, best) for centres in distinct.tolist()])
 
+    schema = "group int, k int, centres array<array<double>>, hidden double, best double"
     outcomes = (
-        cells.selectExpr("*", f"explode(array({listed(map(str, ks))})) AS k")
+        cells.summarize(points.selectExpr("*", "1 AS share"), budget, largest_group)
+        .selectExpr("*", f"explode(array({listed(map(str, ks))})) AS k")
         .repartition(task_slots(points.sparkSession), "group", "k")
         .groupBy("group", "k")
-        .applyInPandas(run_starts, "group int, k int, centres array<array<double>>")
+        .applyInPandas(run_starts, schema)
+        .collect()
     )
-    return [Fit(group, np.array(centres)) for group, _, centres in sorted(outcomes.collect())]
+    if any(outcome.hidden > _HIDDEN_INERTIA * outcome.best for outcome in outcomes):
+        return _starts(points, largest_group, ks, settings, 4 * budget)
+    return [Fit(outcome.group, np.array(outcome.centres)) for outcome in sorted(outcomes)]
 
 
-def _advanced(fit: Fit, fill_gaps: bool) -> Fit:
-    return Fit(fit.group, fit.tally.moved(fit.centres, fill_gaps), fit.iterations + 1)
+def _advanced(fit: Fit, from_scratch: bool) -> Fit:
+    return Fit(fit.group, fit.tally.moved(fit.centres, from_scratch), fit.iterations + 1)
 
 
 def _iterate(
-    points: DataFrame, fits: list[Fit], settings: KMeansSettings, fill_gaps: bool
+    points: DataFrame, fits: list[Fit], settings: KMeansSettings, from_scratch: bool
 ) -> list[Fit]:
     """Move and measure each fit until its next move would be its last."""
 
     def is_final(fit: Fit, following: Fit) -> bool:
         if following.iterations >= settings.max_iterations:
             return True
-        if fill_gaps and fit.tally.has_fillable_gap:
+        if from_scratch and fit.tally.has_fillable_gap:
             return False
-        return np.square(following.centres - fit.centres).sum() <= settings.tolerance
+        allowed = settings.tolerance
+        if from_scratch:
+            allowed = fit.tally.allowed_movement(allowed)
+        return np.square(following.centres - fit.centres).sum() <= allowed
 
     while True:
-        moves = {index: _advanced(fit, fill_gaps) for index, fit in enumerate(fits)}
+        moves = {index: _advanced(fit, from_scratch) for index, fit in enumerate(fits)}
         moves = {index: move for index, move in moves.items() if not is_final(fits[index], move)}
         if not moves:
             return fits
-        for index, fit in zip(moves, measure(points, list(moves.values()), fill_gaps)):
+        for index, fit in zip(moves, measure(points, list(moves.values()), from_scratch)):
             fits[index] = fit

@@ -15,6 +15,7 @@ from tillsight.schema import Z_COLUMNS
 from tillsight.session import concurrently
 
 DEFAULT_KS = tuple(range(2, 9))
+DEFAULT_RESAMPLES = 10
 
 # A cluster that resamples recover with this mean Jaccard similarity is stable (Hennig, 2007).
 STABLE_JACCARD = 0.75
@@ -52,8 +53,8 @@ def sweep_k(
     labelled = assign_clusters(points, models)
     silhouettes, overlaps = concurrently(
         points.sparkSession,
-        cluster_quality.mean_silhouette(labelled).select("model_name", "silhouette").collect,
-        cluster_quality.davies_bouldin(labelled).select("model_name", "davies_bouldin").collect,
+        lambda: cluster_quality.mean_silhouette(labelled)["model_name", "silhouette"].collect(),
+        lambda: cluster_quality.davies_bouldin(labelled)["model_name", "davies_bouldin"].collect(),
     )
     silhouettes, overlaps = dict(silhouettes), dict(overlaps)
     return [
@@ -89,7 +90,7 @@ def best_k_table(spark: SparkSession, sweep: Sequence[Candidate]) -> DataFrame:
 def cluster_stability(
     points: DataFrame,
     ks: Sequence[int] = DEFAULT_KS,
-    resamples: int = 5,
+    resamples: int = DEFAULT_RESAMPLES,
     settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
     """For each k, how closely fits to bootstrap resamples reproduce the fit to all customers.
@@ -100,13 +101,14 @@ def cluster_stability(
     """
     draws = Draws(("customer_id", "group"), settings.seed)
     copies = f"IF(group = 0, 1, {draws.bootstrap_copies('bootstrap')})"
+    size = points.count()
     # Group 0 is the customers as they are.
     resampled = (
         points.selectExpr("*", f"explode(sequence(0, {int(resamples)})) AS group")
-        .selectExpr(*Z_COLUMNS, f"explode(array_repeat(group, {copies})) AS group")
-        .selectExpr("*", f"{points.count()}L AS group_size")
+        .selectExpr("customer_id", *Z_COLUMNS, f"explode(array_repeat(group, {copies})) AS group")
+        .selectExpr("*", f"{size}L AS group_size")
     )
-    fits = fit_kmeans_by_group(resampled, ks, settings)
+    fits = fit_kmeans_by_group(resampled, size, ks, settings)
     models = {(fit.group, fit.k): ClusterModel.numbered(fit.group, fit.centres) for fit in fits}
     feasible = {fit.k for fit in fits if fit.group == 0 and fit.is_feasible}
     pairs = [(models[0, k], models[group, k]) for group, k in models if group and k in feasible]

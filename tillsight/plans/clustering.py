@@ -71,9 +71,12 @@ def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_selection.best_k_table(spark, analyze_history(spark, data_dir).sweep)
 
 
-def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_stability(
+    spark: SparkSession, data_dir: str, resamples: int = model_selection.DEFAULT_RESAMPLES
+) -> DataFrame:
     """Refit each k on bootstrap resamples, to show which groupings are firm enough to act on."""
-    return model_selection.cluster_stability(analyze_history(spark, data_dir).points)
+    points = analyze_history(spark, data_dir).points
+    return model_selection.cluster_stability(points, resamples=resamples)
 
 
 def kmeans_by_country(
