@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from tillsight.functions.frames import small_frame
 from tillsight.session import concurrently
 from tillsight.storage import scratch
@@ -65,6 +65,24 @@ def test_totals_accumulate_by_key_and_are_compacted(store, amounts, monkeypatch)
     assert store.reopened().version == 5
 
 
+def test_reading_after_a_small_upsert_does_not_shuffle_the_first_load(spark, store):
+    store.replace("t", spark.range(50_000).selectExpr("id", "0 AS amount"))
+    store.upsert("t", spark.range(2).selectExpr("id", "1 AS amount"), ["id"])
+    rows = store.read("t")
+    first_load_branch = physical_plan(rows).split("\n\n")[0].split("Aggregate")[0]
+    assert "BroadcastHashJoin LeftAnti" in first_load_branch
+    assert "- Exchange" not in first_load_branch
+    assert tuple(rows.selectExpr("count(*)", "sum(amount)").first()) == (50_000, 2)
+
+
+def test_a_folder_can_be_removed_only_by_the_run_that_wrote_it(store, amounts):
+    for amount in (1, 2):
+        store.replace("t", amounts(("jan", amount)))
+    (earlier,) = store.superseded("t")
+    assert not store.reopened().folder.release(earlier) and earlier in store.folder
+    assert store.folder.release(earlier) and not store.superseded("t")
+
+
 def test_many_appends_are_merged_without_rewriting_the_first_load(store, amounts, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     store.replace("t", amounts(("jan", 0)))

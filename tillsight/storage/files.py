@@ -14,6 +14,7 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(root)
         self.path: str = self._root.toString()
+        self._claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -51,15 +52,22 @@ class Folder:
         if new_name in self or not self._files.rename(self._child(name), target):
             raise FileExistsError(self / new_name)
 
+    def claim(self, prefix: str) -> str:
+        """A name that starts with ``prefix`` and has never been used."""
+        name = prefix + uuid.uuid4().hex[:12]
+        self._claimed.add(name)
+        return name
+
+    def release(self, name: str) -> bool:
+        """Remove a subfolder, but only if this very object claimed it. Say whether it did."""
+        return name in self._claimed and self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a name of its own inside ``parent``, gone when the application ends.
-
-    This is the only kind of folder that the library ever removes.
-    """
+    """A new folder with a name of its own inside ``parent``, gone when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/tillsight-{uuid.uuid4().hex}")

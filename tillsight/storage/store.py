@@ -3,14 +3,13 @@
 Spark's overwrite mode deletes the old files before the new ones exist, so a run that stops leaves
 nothing to read. Here Spark writes each result to a new folder, ``<store>/<table>/<write>/``, and a
 small numbered manifest, written last, lists the folders that make up each table. Readers follow
-the newest manifest. Nothing is deleted or changed in place.
+the newest manifest. Nothing is changed in place, and no folder of an earlier run is ever removed.
 
 A store has one writer at a time.
 """
 
 import dataclasses
 import json
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -18,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.functions.frames import matching, stacked
+from tillsight.functions.frames import matching, not_matching, stacked
 from tillsight.storage.files import Folder
-from tillsight.storage.scratch import scratch_path
+from tillsight.storage.scratch import scratch_path, scratch_scope
 
 # This many additions of like size are rewritten as one, so that a table keeps few folders.
 FOLDERS_PER_MERGE = 16
 
+_FOLDER_NAMES = "[0-9]" * 6 + "-" + "[0-9a-f]" * 12
+
 
 @dataclasses.dataclass(frozen=True)
 class _Part:
@@ -96,7 +97,12 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused path under ``name``, relative to the store, for files of the next version."""
-        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        return self.folder.claim(f"{name}/{self.version + 1:06d}-")
+
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders that are no longer part of it, or never were completed."""
+        written = {f"{name}/{folder}" for folder in self.folder.names(f"{name}/{_FOLDER_NAMES}")}
+        return sorted(written - {part.folder for part in self._table(name).parts})
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows, with the schema they were written with."""
@@ -138,20 +144,20 @@ class Store:
         self._record(name, table.with_parts(self._write(name, table, rows, additions=0)))
         return self.read(name)
 
-    def replace_where(self, name: str, rows: DataFrame, condition: str) -> None:
+    def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
         """Put ``rows`` in place of the stored rows that meet a SQL condition, such as a month."""
         table = self._table(name)
         earlier = (
             dataclasses.replace(part, withdrawn=sorted({*part.withdrawn, condition}))
             for part in table.parts
         )
-        self._add(name, table.with_parts(*earlier), rows)
+        return self._add(name, table.with_parts(*earlier), rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         if name in self:
             return self._add(name, self._table(name), rows)
-        return self.replace(name, rows)
+        return self.replace(name, rows, partition_by)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update the rows whose key is known and insert the others; the rest stay untouched."""
@@ -209,25 +215,35 @@ class Store:
     def _rows(self, table: _Table, only_keys: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
         reader = self.spark.read.format(table.format).options(**table.options).schema(schema)
-        supersedes = bool(table.keys) and len(table.parts) > 1
 
-        def load(order: int, part: _Part) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only_keys is None else matching(rows, only_keys, only_keys.columns)
+
+        def load(part: _Part) -> DataFrame:
             # Selecting also moves partition columns back from the end to where they were.
             rows = reader.load(self.folder / part.folder).select(*schema.names)
             for condition in part.withdrawn:
                 rows = rows.where(f"({condition}) IS NOT TRUE")
-            return rows.selectExpr("*", f"{order} AS _order") if supersedes else rows
+            return rows
 
-        if supersedes or table.partition_by or any(part.withdrawn for part in table.parts):
-            rows = stacked(*(load(order, part) for order, part in enumerate(table.parts)))
-        else:
-            rows = reader.load([self.folder / part.folder for part in table.parts])
-        if only_keys is not None:
-            rows = matching(rows, only_keys, only_keys.columns)
-        if supersedes:
+        if table.keys and len(table.parts) > 1:
+            # Only the later, smaller parts are shuffled. The first is screened where it lies.
+            base, *later = map(load, table.parts)
+            changes = stacked(*(part.selectExpr("*", f"{n} _order") for n, part in enumerate(later)))
             latest = F.max_by(F.struct(*schema.names), "_order").alias("_row")
-            rows = rows.groupBy(*table.keys).agg(latest).select("_row.*")
-        return rows
+            changed = wanted(changes).groupBy(*table.keys).agg(latest).select("_row.*")
+            return stacked(not_matching(wanted(base), changes, table.keys), changed)
+        if table.partition_by or any(part.withdrawn for part in table.parts):
+            return wanted(stacked(*map(load, table.parts)))
+        return wanted(reader.load([self.folder / part.folder for part in table.parts]))
+
+
+@contextmanager
+def job_store(spark: SparkSession, path: str | None) -> Iterator[Store]:
+    """The store for a job whose results all end up in it. The job's scratch tables are then freed."""
+    store = Store(spark, path)
+    with scratch_scope(spark):
+        yield store
 
 
 def _manifest_name(version: int) -> str:
