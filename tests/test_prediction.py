@@ -84,15 +84,26 @@ def test_recommendations_beat_best_sellers(spark, medium_dir, store):
     assert tuple(reported) == (len(picks), hits, popular_hits)
 
 
-@pytest.mark.parametrize("modelled_products", [100, 6])
-def test_customers_who_have_nearly_everything_get_what_is_left(spark, modelled_products):
+@pytest.mark.parametrize("shortlist", [64, 2])
+def test_customers_who_have_nearly_everything_get_what_is_left(spark, shortlist):
     owned = {who: {f"P{n:02}" for n in range(who)} for who in range(1, 13)} | {99: {"P11"}}
     rows = [(who, code) for who, codes in owned.items() for code in codes]
     purchases = Purchases.of(small_frame(spark, rows, "customer_id bigint, stock_code string"))
-    picks = recommend(purchases, RecommenderSettings(modelled_products=modelled_products))
+    picks = recommend(purchases, RecommenderSettings(shortlist=shortlist))
     assert_valid_recommendations(picks.toPandas(), owned)
 
 
+def test_buyers_of_the_long_tail_are_offered_their_own_niche(spark):
+    random = np.random.default_rng(0)
+    rows = [(who, f"popular {n}") for who in range(600) for n in random.choice(40, 8, replace=False)]
+    niche_buyers = range(1000, 1060)
+    rows += [(who, f"niche {who % 4} {n}") for who in niche_buyers for n in random.permutation(12)[:6]]
+    purchases = Purchases.of(small_frame(spark, rows, "customer_id bigint, stock_code string"))
+    picks = recommend(purchases).where("customer_id >= 1000 AND place <= 3").collect()
+    own = [pick.stock_code.startswith(f"niche {pick.customer_id % 4}") for pick in picks]
+    assert len(picks) == 180 and np.mean(own) > 0.95 and min(pick.score for pick in picks) > 0
+
+
 @pytest.mark.parametrize(
     ("job", "outcome"),
     [

@@ -1,44 +1,42 @@
 """Recommending products that a customer has not bought yet.
 
 The model is a truncated singular value decomposition of who bought what (Cremonesi, Koren and
-Turrin, 2010), with best sellers and bulk buyers weighted down. It is found by subspace iteration:
-each pass over the customers multiplies a small matrix of product factors by their purchases. No
-pairs of products are formed, and every modelled product is scored for every customer.
+Turrin, 2010), with best sellers and bulk buyers weighted down. It is found by subspace iteration,
+in which customers and products take turns summing each other's vectors over all purchases. Both
+sets of vectors stay in tables, and only their small covariance matrix reaches the application.
+
+Customers are not scored against the whole catalogue. Each joins the nearest of a fixed number of
+taste groups, and is scored against that group's shortlist. Best sellers fill any places left.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.draws import DEFAULT_SEED
-from tillsight.functions.expressions import named
+from tillsight.functions.draws import DEFAULT_SEED, Draws
+from tillsight.functions.expressions import double, elements, listed, named, round_scaled
 from tillsight.functions.frames import stacked, top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import running_totals
 from tillsight.session import task_slots
 from tillsight.storage.scratch import materialize
 
-# Customers are scored in blocks of about this many customer and product scores.
-_BLOCK_SCORES = 2**20
 # Histories much shorter than this say little about taste, and count for less.
 _SHORT_HISTORY = 20
 
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """``modelled_products`` bounds the factor matrix that every task receives.
-
-    In a larger catalogue the less popular products rank behind the modelled ones, by popularity.
-    """
+    """How many products to recommend, and the size of the model that chooses them."""
 
     places: int = 5
     factors: int = 32
-    passes: int = 4
-    modelled_products: int = 100_000
+    passes: int = 3
+    taste_groups: int = 256
+    shortlist: int = 64
     seed: int = DEFAULT_SEED
 
 
@@ -49,6 +47,7 @@ class Purchases:
     products: DataFrame
     bought: DataFrame
     product_count: int
+    mean_buyers: float | None
 
     @classmethod
     def of(cls, sales: DataFrame) -> "Purchases":
@@ -58,30 +57,28 @@ class Purchases:
         ranked = running_totals(buyers, F.expr("struct(-buyers, stock_code)"), rows="1L")
         products = materialize(ranked.selectExpr(*buyers.columns, "running_rows - 1 AS item"))
         bought = lookup(pairs, products.select("stock_code", "item"), ["stock_code"])
-        return cls(products, bought.select("customer_id", "item"), products.count())
+        bought = bought.select("customer_id", "item").repartition(task_slots(sales.sparkSession))
+        totals = products.selectExpr("count(*)", "avg(buyers)").first()
+        return cls(products, materialize(bought), *totals)
 
 
 def recommend(
     purchases: Purchases, settings: RecommenderSettings = RecommenderSettings()
 ) -> DataFrame:
     """The best products that each customer lacks, by ``place`` and falling ``score``."""
-    spark = purchases.bought.sparkSession
-    modelled = min(purchases.product_count, settings.modelled_products)
-    # A history holds each modelled product at most once, which bounds its length.
-    histories = materialize(
-        purchases.bought.repartition(task_slots(spark), "customer_id")
-        .groupBy("customer_id")
-        .agg(*named(items=f"collect_list(IF(item < {modelled}, item, NULL))", owned="count(*)"))
-    )
-    popularity = purchases.products.where(f"item < {modelled}").select("item", "buyers")
-    buyers = np.array([row.buyers for row in sorted(popularity.collect())], dtype=float)
-    damping = np.sqrt(buyers + buyers.sum() / max(modelled, 1))
-    factors = _fit_factors(histories, damping, settings)
-
-    picks = _best_unbought(histories, factors, damping, settings.places)
-    if purchases.product_count > modelled:
-        picks = stacked(picks, _beyond_model(histories, purchases, modelled, settings.places))
-    named_picks = lookup(materialize(picks), purchases.products.drop("buyers"), ["item"])
+    tastes, appeals = _fit_factors(purchases, settings)
+    candidates = _scored_candidates(tastes, appeals, settings)
+    unbought = candidates.join(purchases.bought, ["customer_id", "item"], "left_anti")
+    ranking = [F.desc("score"), "item"]
+    picks = top_per_group(unbought, "customer_id", ranking, settings.places).drop("place")
+    picks = materialize(picks.where("score > 0"))
+
+    # Every customer has a purchase, so the best sellers come with a full list for each.
+    fillers = _most_popular_unbought(purchases, settings.places)
+    offers = stacked(picks, fillers).groupBy("customer_id", "item")
+    offers = offers.agg(*named(score="coalesce(max(score), 0)"))
+    best = materialize(top_per_group(offers, "customer_id", ranking, settings.places))
+    named_picks = lookup(best, purchases.products.drop("buyers"), ["item"])
     return named_picks.select("customer_id", "place", "stock_code", "score")
 
 
@@ -92,9 +89,7 @@ def holdout_hits(
 
     The comparison offers each customer the ``places`` most widely bought products that they lack.
     """
-    depths = purchases.bought.groupBy("customer_id").agg(*named(owned="count(*)"))
-    best_sellers = _most_popular_unbought(depths, purchases, 0, places)
-    best_sellers = lookup(best_sellers, purchases.products, ["item"])
+    best_sellers = lookup(_most_popular_unbought(purchases, places), purchases.products, ["item"])
     key = ["customer_id", "stock_code"]
     outcomes = (
         stacked(
@@ -118,89 +113,103 @@ def _distinct_purchases(sales: DataFrame) -> DataFrame:
     return sales.where("stock_code IS NOT NULL").select("customer_id", "stock_code").distinct()
 
 
-def _fit_factors(
-    histories: DataFrame, damping: np.ndarray, settings: RecommenderSettings
-) -> np.ndarray:
-    """An orthonormal basis of the strongest buying patterns, with one row per product."""
+def _fit_factors(purchases: Purchases, settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``taste`` and each item's ``appeal``, whose dot product is the score."""
+    damping = f"sqrt(buyers + {double(purchases.mean_buyers)})"
+
+    def summed(vector: str, divisor: str) -> str:
+        parts = (f"sum({part} / {divisor})" for part in elements(vector, settings.factors))
+        return f"array({listed(parts)})"
+
+    def tastes_for(factors: DataFrame) -> DataFrame:
+        histories = lookup(purchases.bought, factors, ["item"]).groupBy("customer_id")
+        return materialize(histories.agg(*named(owned="count(*)", taste=summed("factors", "damping"))))
+
     # With as many patterns as products the model could only repeat what a customer has bought.
-    rank = max(min(settings.factors, len(damping) // 4), 1)
-    factors = np.random.default_rng(settings.seed).normal(size=(len(damping), rank))
-    for _ in range(settings.passes if len(damping) else 0):
-        product = _multiply_by_purchases(histories, factors / damping[:, None])
-        factors = np.linalg.qr(product / damping[:, None]).Q
-    return factors
-
-
-def _multiply_by_purchases(histories: DataFrame, factors: np.ndarray) -> np.ndarray:
-    """For each product, the sum over its buyers of their mean product factors."""
-    shared = histories.sparkSession.sparkContext.broadcast(factors)
-    columns = [f"f{index}" for index in range(factors.shape[1])]
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
-            for items in batch["items"]:
-                total[items] += shared.value[items].sum(axis=0) / (len(items) + _SHORT_HISTORY)
-        yield pd.DataFrame(total, columns=columns).assign(item=np.arange(len(total)))
-
-    schema = ", ".join(["item bigint", *(f"{column} double" for column in columns)])
-    totals = histories.select("items").mapInPandas(multiply, schema).groupBy("item").sum(*columns)
-    product = totals.toArrow().sort_by("item").drop_columns("item").to_pandas().to_numpy()
-    shared.destroy()
-    return product
-
-
-def _best_unbought(
-    histories: DataFrame, factors: np.ndarray, damping: np.ndarray, places: int
-) -> DataFrame:
-    """Score all modelled products for every customer, and keep the best that they lack."""
-    shared = histories.sparkSession.sparkContext.broadcast(
-        (factors / damping[:, None], (factors * damping[:, None]).T)
+    rank = max(min(settings.factors, purchases.product_count // 4), 1)
+    noise = Draws(("item", "n"), settings.seed).uniform("factors")
+    factors = purchases.products.selectExpr(
+        "item",
+        f"{damping} AS damping",
+        f"transform(sequence(1, {settings.factors}), n -> IF(n > {rank}, 0, {noise} - 0.5)) factors",
     )
-    block_size = max(_BLOCK_SCORES // max(len(damping), 1), 1)
-
-    def pick_block(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        into_patterns, from_patterns = shared.value
-        tastes = np.stack([into_patterns[items].sum(axis=0) for items in block["items"]])
-        # Products without any evidence tie at zero, and the most popular of them comes first.
-        scores = np.maximum(tastes @ from_patterns, 0.0)
-        for row, items in enumerate(block["items"]):
-            scores[row, items] = -1.0
-        rows = np.arange(len(block))
-        for place in range(1, places + 1):
-            best = scores.argmax(axis=1)
-            picks = block[["customer_id"]].assign(place=place, item=best, score=scores[rows, best])
-            scores[rows, best] = -1.0
-            yield picks[picks["score"] >= 0]
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), block_size):
-                yield pd.concat(pick_block(batch.iloc[start : start + block_size]))
-
-    return histories.mapInPandas(pick, "customer_id bigint, place int, item bigint, score double")
-
-
-def _beyond_model(
-    histories: DataFrame, purchases: Purchases, modelled: int, places: int
+    for _ in range(settings.passes):
+        buyers = lookup(purchases.bought, tastes_for(factors), ["customer_id"]).groupBy("item")
+        weighted = summed("taste", f"(owned + {_SHORT_HISTORY})")
+        sums = buyers.agg(*named(buyers="count(*)", sums=weighted)).selectExpr(
+            "item", f"{damping} AS damping", f"transform(sums, s -> s / {damping}) AS factors"
+        )
+        factors = _orthonormal(materialize(sums), settings.factors)
+    appeal = "transform(factors, factor -> factor * damping) AS appeal"
+    return tastes_for(factors), factors.selectExpr("item", appeal)
+
+
+def _orthonormal(products: DataFrame, size: int) -> DataFrame:
+    """Turn and scale the ``factors`` so that, over all products, they are orthonormal."""
+    rows = products.selectExpr("factors", "posexplode(factors) AS (row, value)").groupBy("row")
+    sums = listed(f"sum(value * {other})" for other in elements("factors", size))
+    gram = np.zeros((size, size))
+    for row, values in rows.agg(F.expr(f"array({sums})")).collect():
+        gram[row] = values
+    strengths, axes = np.linalg.eigh(gram)
+    real = strengths > 1e-10 * strengths.max()
+    inverse_root = axes[:, real] / np.sqrt(strengths[real]) @ axes[:, real].T
+    return materialize(products.withColumn("factors", _times("factors", inverse_root)))
+
+
+def _scored_candidates(
+    tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings
 ) -> DataFrame:
-    """Fill the places of customers who have bought nearly every modelled product."""
-    short = histories.selectExpr("customer_id", "owned", f"{modelled} - size(items) AS filled")
-    extras = _most_popular_unbought(short.where(f"filled < {places}"), purchases, modelled, places)
-    return extras.selectExpr("customer_id", "place + filled AS place", "item", "0D AS score").where(
-        f"place <= {places}"
+    """Every customer's ``score`` for each item on their taste group's shortlist."""
+    ticket = F.expr(Draws(("customer_id",), settings.seed).bits("taste group"))
+    leaders = tastes.orderBy(ticket).limit(settings.taste_groups).collect()
+    directions = np.array([leader.taste for leader in leaders] or np.zeros((1, settings.factors)))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True) + np.finfo(float).tiny
+
+    ratings = appeals.select("item", F.posexplode(_times("appeal", directions.T)))
+    shortlists = top_per_group(
+        ratings.selectExpr("item", "pos AS group", "round(col, 9) AS rating"),
+        "group",
+        [F.desc("rating"), "item"],
+        settings.shortlist,
+    )
+    # The settings bound the shortlists, whatever the size of the catalogue.
+    shortlists = appeals.join(F.broadcast(shortlists.select("group", "item")), "item")
+    members = tastes.withColumn("nearness", _times("taste", directions.T)).selectExpr(
+        "customer_id", "taste", "int(array_position(nearness, array_max(nearness))) - 1 AS group"
     )
+    terms = zip(elements("taste", settings.factors), elements("appeal", settings.factors))
+    # Rounded, so that the order in which sums were taken cannot decide a tie.
+    score = round_scaled(" + ".join(f"{taste} * {appeal}" for taste, appeal in terms), 9)
+    paired = members.join(F.broadcast(shortlists), "group")
+    return paired.selectExpr("customer_id", "item", f"{score} AS score")
 
 
-def _most_popular_unbought(
-    customers: DataFrame, purchases: Purchases, first_item: int, places: int
-) -> DataFrame:
-    """Each customer's first ``places`` unbought items from ``first_item`` on.
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    """A column of vectors multiplied by a small matrix, a whole batch at a time."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+        return pa.ListArray.from_arrays(np.arange(len(product) + 1) * matrix.shape[1], product.ravel())
+
+    # Otherwise a join's filter on the result would be pushed below it and run it twice.
+    return multiply.asNondeterministic()(vector)
 
-    Someone who has ``owned`` products finds them among the first ``owned + places`` items.
+
+def _most_popular_unbought(purchases: Purchases, places: int) -> DataFrame:
+    """Each customer's first ``places`` unbought items.
+
+    Those open the list of items or closely follow a bought one, so each purchase proposes a few.
+    Someone who has ``owned`` products finds them all among the first ``owned + places`` items.
     """
-    items = f"sequence({first_item}, {first_item} + owned + {places} - 1)"
-    candidates = customers.selectExpr("*", f"explode({items}) AS item")
-    candidates = candidates.where(f"item < {purchases.product_count}")
-    unbought = candidates.join(purchases.bought, ["customer_id", "item"], "left_anti")
-    return top_per_group(unbought, "customer_id", ["item"], places)
+    counts = materialize(purchases.bought.groupBy("customer_id").agg(*named(owned="count(*)")))
+    early = lookup(purchases.bought, counts, ["customer_id"]).where(f"item < owned + {places}")
+    unbought = (
+        stacked(early, counts.selectExpr("*", "-1L AS item"))
+        .selectExpr("customer_id", f"posexplode(sequence(item, item + {places})) AS (gap, item)")
+        .groupBy("customer_id", "item")
+        .agg(*named(gap="min(gap)"))
+        .where(f"gap > 0 AND item < {purchases.product_count}")
+    )
+    return top_per_group(unbought, "customer_id", ["item"], places).select("customer_id", "item")

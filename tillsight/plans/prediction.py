@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.expressions import timestamp
 from tillsight.operators import cleaning, prediction, recommendations
 from tillsight.sources import tables
-from tillsight.storage.store import Store
+from tillsight.storage.store import Store, job_store
 
 
 def churn_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,10 +28,10 @@ def product_recommendations(
     """Recommend five new products to each customer, and store how many they went on to buy."""
     sales = cleaning.sales(tables.invoice_lines(spark, data_dir))
     cutoff = timestamp(prediction.holdout_cutoff(sales))
-    purchases = recommendations.Purchases.of(sales.where(f"invoice_ts < {cutoff}"))
     later_sales = sales.where(f"invoice_ts >= {cutoff}")
-    settings, store = recommendations.RecommenderSettings(), Store(spark, output)
-    with store.transaction():
+    settings = recommendations.RecommenderSettings()
+    with job_store(spark, output) as store, store.transaction():
+        purchases = recommendations.Purchases.of(sales.where(f"invoice_ts < {cutoff}"))
         picks = store.replace("recommendations", recommendations.recommend(purchases, settings))
         hits = recommendations.holdout_hits(picks, purchases, later_sales, settings.places)
         store.replace("recommendation_hits", hits)
