@@ -10,6 +10,7 @@ import pytest
 
 from tests.datasets import HEADER, ODD_TEXTS, SMALL_CSV, csv_text, frame, line, write_tables
 from tests.support import assert_same_rows, expected, rows_of, session_settings
+from tillsight.operators.cleaning import clean_lines
 from tillsight.plans import ingestion
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import csv_files, csv_ingest
@@ -89,6 +90,27 @@ def test_loading_again_adds_only_new_files(spark, store):
     assert rows_of(loaded.read(csv_ingest.QUARANTINE)) == [("first", 3, "cut,off", "bad_shape")]
 
 
+def test_a_corrected_file_replaces_what_was_loaded_from_it(spark, store):
+    record, name = ",".join(GOOD.values()), "it's a \\ ${name}"
+    for lines in ([HEADER.lower(), record], [HEADER, record, record], [HEADER, record]):
+        text = csv_text(**{"steady": [HEADER, record], name: lines})
+        csv_ingest.load_files(store, frame(spark, text, "invoice_csv"))
+    assert rows_of(store.read(csv_ingest.ACCEPTED), "row_seq", "file_name") == [(2, "steady"), (4, name)]
+    assert store.read(csv_ingest.QUARANTINE).isEmpty() and store.read(csv_ingest.FILES).count() == 2
+
+
+def test_ordinary_files_may_differ_in_order_and_have_further_columns(spark, tmp_path):
+    record = GOOD | {"description": '"two\nlines"', "invoice_ts": "12/1/2010 8:26"}
+    rows = [[*HEADER.split(","), "Till"], *([*record.values(), till] for till in ("A", "NA"))]
+    (tmp_path / "a.csv").write_text("\n".join(",".join(row) for row in rows))
+    rows += [[*(record | {"quantity": "2.5"}).values(), "B"], [*record.values(), "B"]]
+    (tmp_path / "b c.csv").write_text("\n".join(",".join(reversed(row)) for row in rows))
+    raw = csv_files.read_invoice_csv(spark, str(tmp_path), ts_format="M/d/yyyy H:mm")
+    assert rows_of(clean_lines(raw), "row_seq", "description", "invoice_ts") == [
+        (row_seq, "two\nlines", datetime(2010, 12, 1, 8, 26)) for row_seq in (1, 2, 6)
+    ]
+
+
 def test_real_files_keep_their_line_numbers_when_split(spark, tmp_path):
     files = {"a.csv": [f"a{n}" if n % 9 else "" for n in range(3000)], "b c.csv": ["b0", "b1"]}
     for name, lines in files.items():
@@ -135,6 +157,6 @@ def test_export_keeps_any_text_number_and_time(spark, tmp_path, store):
     for _ in range(2):
         read_back = ingestion.export_invoice_csv(spark, data_dir, store.folder.path)
     assert_same_rows(read_back, expected(data_dir, "export_invoice_csv"))
-    (folder,) = store.reopened().paths("invoice_export")
-    files = list(Path(folder.removeprefix("file:")).glob("*.csv"))
+    (folder,) = Path(tmp_path, "store", "invoice_export").iterdir()
+    files = list(folder.glob("*.csv"))
     assert files and all(file.read_bytes().startswith(f"{HEADER}\n".encode()) for file in files)

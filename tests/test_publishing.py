@@ -1,17 +1,18 @@
 """The whole analysis, its published form and the command line."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.datasets import ODD_TEXTS, SMALL_CSV, line, write_tables
+from tests.datasets import HEADER, ODD_TEXTS, SMALL_CSV, line, write_tables
 from tests.support import assert_same_rows, expected, physical_plan, rows_of, run_sql
 from tillsight import cli
 from tillsight.definitions import complete
 from tillsight.operators import model_selection
-from tillsight.plans import publishing
+from tillsight.plans import ingestion, publishing
 from tillsight.schema import PCA_COLUMNS, RFM_COLUMNS
 from tillsight.storage.store import Store
 
@@ -107,6 +108,15 @@ def test_publishing_again_replaces_and_a_stopped_run_does_not(spark, tmp_path, s
     assert store.reopened().read("audit").first().raw_rows == 12
 
 
+def test_an_export_publishes_whole_and_leaves_no_scratch_tables(spark, odd_dir, tmp_path, store):
+    exported = ingestion.export_invoice_csv(spark, odd_dir, str(tmp_path / "out")).count()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    publishing.publish_csv_export(spark, f"{tmp_path}/out/invoice_export", store.folder.path)
+    assert store.reopened().read("audit").first().raw_rows == exported
+    assert len(list(store.reopened())) == 12 and set(scratch.glob("*/*")) == before
+
+
 def test_overview_holds_every_report_but_never_reads_all_customers(published):
     overview = publishing.read_overview(published)
     assert "rfm_full" not in physical_plan(overview)
@@ -148,6 +158,21 @@ def test_command_line_lists_and_runs_jobs(command_line, odd_dir, store):
     assert_same_rows(store.reopened().read("top_countries"), expected(odd_dir, "top_countries"))
 
 
+def test_other_exports_publish_and_bad_ones_leave_the_results(command_line, tmp_path, store):
+    def publish(text: str, *options: str) -> None:
+        (tmp_path / "sales.csv").write_text(text)
+        command_line("run", "publish_csv_export", str(tmp_path), "--output", store.folder.path, *options)
+
+    foreign = HEADER.replace("Price", "UnitPrice") + "\nA1,P1,Mug,2,12/1/2010 8:26,4,7,Peru\n"
+    publish(foreign, "--header", "price=UnitPrice", "--date-format", "M/d/yyyy H:mm")
+    publish(HEADER)
+    with pytest.raises(ValueError, match="Missing column"):
+        publish(foreign)
+    with pytest.raises(Exception, match="12/1/2010"):
+        publish(foreign, "--header", "price=UnitPrice")
+    assert rows_of(store.reopened().read("monthly_rev")) == [("2010-12", 8)]
+
+
 def test_command_line_prints_dashboard_payloads(command_line, published):
     detail = json.loads(command_line("segment", published.folder.path, "Champions"))
     assert len(detail["customers"]) == detail["stats"]["customer_count"]

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import plans, streaming
 from tillsight.plans import publishing
+from tillsight.schema import DATA_COLUMNS
 from tillsight.session import build_session
+from tillsight.storage.scratch import scratch_scope
 from tillsight.storage.store import Store
 
 
@@ -35,8 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job = jobs()[options.job]
         if options.output and "output" not in inspect.signature(job).parameters:
             job = _storing_result(job)
-        extra = {"output": options.output} if options.output else {}
-        job(build_session(options.master), options.data_dir, **extra).show(options.rows, 40)
+        given = {"output": options.output, "date_format": options.date_format}
+        given["headers"] = dict(options.header)
+        extra = {name: value for name, value in given.items() if value}
+        if unknown := extra.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+        spark = build_session(options.master)
+        with scratch_scope(spark):
+            job(spark, options.data_dir, **extra).show(options.rows, 40)
     else:
         published = Store(build_session(options.master), options.published)
         if options.command == "overview":
@@ -56,6 +64,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of input tables or CSV files")
     run.add_argument("--output", help="folder to store the results in")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    run.add_argument("--date-format", help="how the CSV files write dates, such as 'M/d/yyyy H:mm'")
+    run.add_argument(
+        "--header",
+        type=_header,
+        action="append",
+        default=[],
+        metavar="COLUMN=NAME",
+        help="what the CSV files call a column, such as price=UnitPrice; may be repeated",
+    )
 
     overview = commands.add_parser("overview", help="print all published reports as JSON")
     overview.add_argument("published", help="output folder of publish_results")
@@ -66,6 +83,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _header(option: str) -> tuple[str, str]:
+    column, _, name = option.partition("=")
+    if column not in DATA_COLUMNS or not name:
+        raise argparse.ArgumentTypeError(f"needs a name for one of {', '.join(DATA_COLUMNS)}")
+    return column, name
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import stacked
 from tillsight.operators.joins import lookup
-from tillsight.schema import AMOUNT_TYPE, DATA_COLUMNS, DATA_TYPES, PRICE_TYPE, require_columns
+from tillsight.schema import (
+    AMOUNT_TYPE,
+    DATA_COLUMNS,
+    DATA_TYPES,
+    OTHER_FIELDS,
+    PRICE_TYPE,
+    require_columns,
+)
 from tillsight.storage.scratch import materialize
 
 # A sale is numbered INV123, and its cancellation C123.
@@ -32,9 +39,9 @@ _USABLE_PRICE = "price >= 0.00005 AND price < 100000000000000"
 def normalize_types(raw: DataFrame, ts_format: str | None = None) -> DataFrame:
     """Give the data columns their types, whatever types the source inferred for them.
 
-    Customer ids may be written like ``12000.0`` and are truncated. Numbers that cannot be read
-    become null, while a date that cannot be read is an error. Double prices are left for
-    ``with_exact_price``.
+    Customer ids may be written like ``12000.0`` and are truncated. Numbers that cannot be read,
+    and quantities that are not whole, become null, while a date that cannot be read is an error.
+    Double prices are left for ``with_exact_price``.
     """
     require_columns(raw, DATA_COLUMNS, "the invoice lines")
     found = dict(raw.dtypes)
@@ -45,7 +52,9 @@ def normalize_types(raw: DataFrame, ts_format: str | None = None) -> DataFrame:
         if wanted == "timestamp_ntz":
             casts[column] = F.to_timestamp_ntz(column, F.lit(ts_format) if ts_format else None)
         elif wanted == "bigint":
-            casts[column] = F.col(column).try_cast("decimal(38,18)").try_cast(wanted)
+            number = F.col(column).try_cast("decimal(38,18)")
+            whole = number.try_cast(wanted)
+            casts[column] = F.when(whole == number, whole) if column == "quantity" else whole
         else:
             casts[column] = F.col(column).try_cast(wanted)
     return raw.withColumns(casts) if casts else raw
@@ -84,10 +93,11 @@ def drop_duplicate_lines(lines: DataFrame, order: Sequence[str] | None = None) -
     line repeated very often costs one row per task.
     """
     order = source_order(lines) if order is None else order
-    copies = lines.groupBy(*DATA_COLUMNS)
+    identity = [column for column in (*DATA_COLUMNS, OTHER_FIELDS) if column in lines.columns]
+    copies = lines.groupBy(*identity)
     match order:
         case []:
-            return lines.select(*DATA_COLUMNS).distinct()
+            return lines.select(*identity).distinct().drop(OTHER_FIELDS)
         case [position]:
             first = copies.agg(*named(**{position: f"min({position})"}))
             return first.selectExpr(position, *DATA_COLUMNS)

@@ -7,7 +7,7 @@ from tillsight.plans.analysis import CustomerAnalysis
 from tillsight.session import concurrently
 from tillsight.sources import csv_files, csv_ingest, tables
 from tillsight.sources.order_book import order_book_lines
-from tillsight.storage.store import Store
+from tillsight.storage.store import Store, job_store
 
 
 def validate_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,9 @@ def validate_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_invoice_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the CSV files not loaded before into a typed table, quarantining unreadable records."""
-    store = Store(spark, output)
-    csv_ingest.load_files(store, tables.invoice_csv(spark, data_dir))
+    """Load new and corrected CSV files into a typed table, quarantining unreadable records."""
+    with job_store(spark, output) as store:
+        csv_ingest.load_files(store, tables.invoice_csv(spark, data_dir))
     return store.read(csv_ingest.ACCEPTED)
 
 
@@ -34,10 +34,10 @@ def segment_report_from_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Go from raw CSV files to the segment summary in one run, without fitting any model."""
-    checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
-    analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
-    customers, store = analysis.segments, Store(spark, output)
-    with store.transaction():
+    with job_store(spark, output) as store, store.transaction():
+        checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
+        analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
+        customers = analysis.segments
         summary, *_ = concurrently(
             spark,
             lambda: store.replace("summary", analysis.summary),

@@ -1,6 +1,6 @@
 """Jobs that run the whole analysis, publish its results and answer a dashboard from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from tillsight.operators.audit import control_totals
 from tillsight.operators.playbook import radar_scores
 from tillsight.operators.segments import SEGMENTS
 from tillsight.plans.analysis import CustomerAnalysis, analyze_history
+from tillsight.schema import RFM_COLUMNS
 from tillsight.session import concurrently
-from tillsight.sources import csv_ingest, tables
-from tillsight.storage.store import Store
+from tillsight.sources import csv_files, csv_ingest, tables
+from tillsight.storage.store import Store, job_store
 
 CUSTOMERS = "rfm_full"
 
@@ -91,9 +92,9 @@ def full_customer_analysis(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Clean, build features, choose k, cluster, project, segment and report, and store it all."""
-    store = Store(spark, output)
-    analysis = analyze_history(spark, data_dir, reuse_lines=True)
-    store_analysis(store, analysis, playbook=None, format="parquet")
+    with job_store(spark, output) as store:
+        analysis = analyze_history(spark, data_dir, reuse_lines=True)
+        store_analysis(store, analysis, playbook=None, format="parquet")
     return store.read(CUSTOMERS)
 
 
@@ -102,18 +103,42 @@ def publish(spark: SparkSession, data_dir: str, output: str | None = None) -> St
 
     Unreadable records are not for the dashboard. They go to a store in the subfolder ``_rejected``.
     """
-    checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
-    analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
-    store = Store(spark, output)
-    rejected = Store(spark, store.folder / "_rejected")
-    concurrently(
-        spark,
-        lambda: store_analysis(store, analysis, tables.segment_playbook(spark, data_dir), "json"),
-        lambda: rejected.replace(csv_ingest.QUARANTINE, csv_ingest.rejected_records(checked)),
-    )
+    playbook = tables.segment_playbook(spark, data_dir)
+    with job_store(spark, output) as store:
+        checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
+        analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
+        rejected = Store(spark, store.folder / "_rejected")
+        concurrently(
+            spark,
+            lambda: store_analysis(store, analysis, playbook, "json"),
+            lambda: rejected.replace(csv_ingest.QUARANTINE, csv_ingest.rejected_records(checked)),
+        )
     return store.reopened()
 
 
+def publish_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    date_format: str | None = None,
+    playbook: DataFrame | None = None,
+) -> DataFrame:
+    """Publish the dashboard's datasets from another system's CSV files, and list the customers.
+
+    ``read_invoice_csv`` says how the files are read. A run that fails, or finds no record, leaves
+    the previous results as they are.
+    """
+    playbook = tables.segment_playbook(spark, data_dir) if playbook is None else playbook
+    with job_store(spark, output) as store:
+        raw = csv_files.read_invoice_csv(spark, data_dir, headers, date_format)
+        analysis = CustomerAnalysis(raw, reuse_lines=True)
+        if raw.isEmpty():
+            return analysis.segments.limit(0)
+        store_analysis(store, analysis, playbook, "json")
+    return store.reopened().read(CUSTOMERS).select(*RFM_COLUMNS, "segment")
+
+
 def publish_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the dashboard's datasets from CSV files, and report the size and total of each."""
     published = publish(spark, data_dir, output)
@@ -141,15 +166,15 @@ def segment_detail(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    names: Sequence[str] = (*SEGMENTS, "champions"),
+    names: Sequence[str] = SEGMENTS,
 ) -> DataFrame:
     """Publish what the drill-down needs, and serve it for each of ``names``.
 
-    Names match exactly. The last default one shows the empty answer that a mistyped name gets.
+    Names match exactly, and an unknown one gets an empty answer.
     """
-    analysis = analyze_history(spark, data_dir, reuse_lines=True)
-    lines, customers, store = analysis.lines, analysis.segments, Store(spark, output)
-    with store.transaction():
+    with job_store(spark, output) as store, store.transaction():
+        analysis = analyze_history(spark, data_dir, reuse_lines=True)
+        lines, customers = analysis.lines, analysis.segments
         concurrently(
             spark,
             lambda: store.replace(CUSTOMERS, customers, partition_by=["segment"]),

@@ -4,7 +4,7 @@ SELECT segment, coalesce(customers, []) AS customers, meta, stats,
        coalesce(top_products, []) AS top_products
 FROM (
     VALUES ('Champions'), ('Loyal Customers'), ('Promising'), ('At-Risk'), ('Hibernating'),
-           ('Needs Attention'), ('champions')
+           ('Needs Attention')
 ) AS requested(segment)
 LEFT JOIN (
     SELECT segment,

@@ -19,6 +19,8 @@ DATA_TYPES = {
     "country": "string",
 }
 DATA_COLUMNS = tuple(DATA_TYPES)
+# A source with further columns lists their values here, and its repeats must agree in them too.
+OTHER_FIELDS = "other_fields"
 
 # What the data columns are called in the header of an invoice CSV file.
 CSV_HEADERS = {

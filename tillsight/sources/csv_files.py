@@ -1,16 +1,19 @@
-"""Invoice lines as headered CSV files that all share one layout.
+"""Invoice lines as ordinary headered CSV files.
 
-This is the fast path for files that are known to be well formed, such as the library's own
-exports. Deliveries of doubtful quality go through ``csv_ingest`` instead.
+This is the path for files that are known to be well formed, such as this library's or another
+system's exports. Deliveries of doubtful quality go through ``csv_ingest`` instead.
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.expressions import listed, named
+from tillsight.functions.frames import small_frame, stacked
 from tillsight.operators.cleaning import normalize_types
-from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, require_columns
+from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, DATA_TYPES, OTHER_FIELDS, require_columns
 from tillsight.sources.csv_ingest import null_if_missing, with_file_positions
 from tillsight.storage.store import Store
 
@@ -23,7 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_EXPORT_OPTIONS = _DIALECT | {
+EXPORT_OPTIONS = _DIALECT | {
     "lineSep": "\n",
     # A file with line breaks inside fields is read by one task, so files are kept moderate.
     "maxRecordsPerFile": "2000000",
@@ -33,8 +36,15 @@ _EXPORT_OPTIONS = _DIALECT | {
 def write_invoice_csv(store: Store, name: str, lines: DataFrame) -> None:
     """Replace a table by the eight data columns as CSV files, each with its own header.
 
-    Nulls, empty texts and NaN prices all become empty fields.
+    Outside tools know no manifest, so earlier exports move to the store's folder ``_earlier``.
     """
+    store.replace(name, csv_fields(lines), format="csv", options=EXPORT_OPTIONS)
+    for folder in store.reopened().superseded(name):
+        store.folder.rename(folder, f"_earlier/{folder}")
+
+
+def csv_fields(lines: DataFrame, *more: str) -> DataFrame:
+    """The data columns under their headers. Nulls, empty texts and NaN prices are all empty."""
     written = {
         "price": "IF(isnan(price), NULL, price)",
         # The cast shows fractions of a second only where there are any.
@@ -42,7 +52,7 @@ def write_invoice_csv(store: Store, name: str, lines: DataFrame) -> None:
     }
     written |= {text: f"nullif({text}, '')" for text, kind in lines.dtypes if kind == "string"}
     fields = (f"{written.get(column, column)} AS `{head}`" for column, head in CSV_HEADERS.items())
-    store.replace(name, lines.selectExpr(*fields), format="csv", options=_EXPORT_OPTIONS)
+    return lines.selectExpr(*more, *fields)
 
 
 def read_exported_csv(store: Store, name: str) -> DataFrame:
@@ -61,12 +71,40 @@ def read_invoice_csv(
     """Raw invoice lines from a CSV file or folder, numbered in file order by ``row_seq``.
 
     ``headers`` maps data columns to the names these files use, where they are not the usual ones.
+    Columns are found by name, in whatever order each file has them, and further ones go into
+    ``other_fields``. A missing data column, a malformed record or an unreadable date is an error.
     Turn ``multiline`` off if no field holds a line break, so that tasks can share a large file.
     """
     headers = CSV_HEADERS | dict(headers or {})
-    # Without enforceSchema, a file whose header differs from the first is an error.
-    texts = spark.read.options(**_DIALECT).csv(path, enforceSchema=False, multiLine=multiline)
-    require_columns(texts, headers.values(), path)
-    fields = (f"{null_if_missing(f'`{header}`')} AS {column}" for column, header in headers.items())
-    lines = with_file_positions(texts.selectExpr(*fields, "_metadata"))
-    return normalize_types(lines.selectExpr("record_id AS row_seq", *DATA_COLUMNS), ts_format)
+    layouts = []
+    for files in _files_by_header(spark, path):
+        reader = spark.read.options(**_DIALECT, mode="FAILFAST")
+        texts = reader.csv(files, enforceSchema=False, multiLine=multiline)
+        require_columns(texts, headers.values(), files[0])
+        layouts.append(texts.select("*", "_metadata"))
+    if not layouts:
+        return small_frame(spark, [], listed(map(" ".join, DATA_TYPES.items())))
+
+    def field(header: str) -> str:
+        return null_if_missing(f"`{header.replace('`', '``')}`")
+
+    texts = stacked(*layouts)
+    fields = {column: field(header) for column, header in headers.items()}
+    if others := sorted(set(texts.columns) - {*headers.values(), "_metadata"}):
+        fields[OTHER_FIELDS] = f"array({listed(map(field, others))})"
+    typed = normalize_types(texts.select(*named(**fields), "_metadata"), ts_format)
+    return with_file_positions(typed).selectExpr("record_id AS row_seq", *fields)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files in and below a folder, grouped by their first line."""
+    lines = spark.read.text(path, pathGlobFilter="*.[cC][sS][vV]{,.gz}", recursiveFileLookup=True)
+    groups = (
+        lines.where("_metadata.file_block_start = 0 AND value <> ''")
+        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
+        .groupBy("file")
+        .agg(*named(header="min_by(xxhash64(value), place)"))
+        .groupBy("header")
+        .agg(*named(files="collect_list(file)"))
+    )
+    return sorted(sorted(map(unquote, group.files)) for group in groups.collect())

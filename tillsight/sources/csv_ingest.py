@@ -11,7 +11,8 @@ and silently mends records with unclosed quotes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.expressions import listed, named
+from tillsight.functions.expressions import content_digest, listed, named, quoted
+from tillsight.functions.frames import not_matching
 from tillsight.operators.joins import lookup
 from tillsight.schema import CSV_HEADERS, DATA_COLUMNS, PRICE_TYPE
 from tillsight.session import concurrently
@@ -150,20 +151,32 @@ def file_report(checked: DataFrame) -> DataFrame:
 
 
 def load_files(store: Store, text: DataFrame) -> DataFrame:
-    """Load the files that the store has not seen yet, and return their accepted records.
+    """Load the files that are new or have changed, and return their accepted records.
 
-    Accepted records, quarantined ones and the report that marks the files as loaded are stored
-    together, so loading a file twice adds nothing, even after a run that stopped halfway.
+    A changed file's rows replace those loaded from it before. Accepted records, quarantined ones
+    and the report with each file's digest are stored together, so loading a file twice adds
+    nothing, even after a run that stopped halfway.
     """
+    digests = text.groupBy("file_name").agg(*named(digest=content_digest(text.columns)))
+    corrected = []
     if FILES in store:
-        text = lookup(text, store.read(FILES).select("file_name"), ["file_name"], "left_anti")
+        digests = materialize(not_matching(digests, store.read(FILES), digests.columns))
+        corrected = digests.join(store.read(FILES), "file_name", "left_semi").collect()
+        text = lookup(text, digests.select("file_name"), ["file_name"], "left_semi")
     checked = check_once(text)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        if not corrected:
+            return store.append(name, rows)
+        names = listed(quoted(file.file_name) for file in corrected)
+        return store.replace_where(name, rows, f"file_name IN ({names})")
+
     with store.transaction():
         accepted, *_ = concurrently(
             store.spark,
-            lambda: store.append(ACCEPTED, accepted_records(checked)),
-            lambda: store.append(QUARANTINE, rejected_records(checked)),
-            lambda: store.append(FILES, file_report(checked)),
+            lambda: write(ACCEPTED, accepted_records(checked)),
+            lambda: write(QUARANTINE, rejected_records(checked)),
+            lambda: write(FILES, file_report(checked).join(digests, "file_name")),
         )
     return accepted
 
