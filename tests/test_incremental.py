@@ -74,12 +74,39 @@ def test_only_months_that_gain_lines_are_rewritten(spark, store):
     assert rows_of(store.read(incremental.MONTHS)) == [("2024-01", 1, 10), *rows_of(written)]
 
 
-def test_refresh_updates_the_stored_segments_once(spark, odd_dir, store):
-    jobs.refresh_segments(spark, odd_dir, store.folder.path)
+def test_a_delivery_opens_no_file_of_another_month(spark, store, tmp_path):
+    lines = [*(line(day=day) for day in (0, 40, 70, 100)), line(invoice_ts=None)]
+    incremental.store_history(store, frame(spark, lines))
+    # Corrupted on purpose, so that reading any of them would fail.
+    for file in tmp_path.glob("store/lines/*/*/*.parquet"):
+        if file.parent.name not in ("sales_month=202402", "sales_month=202404"):
+            file.write_bytes(b"unreadable")
+    feed = frame(spark, [delivered(1, day=day) for day in (40, 41, 100)], "invoice_feed")
+    assert rows_of(incremental.merge_lines(store, feed), "day") == [(date(2024, 2, 11),)]
+
+
+def test_only_new_or_changed_batches_are_merged(spark, store):
+    first, merged = [delivered(1), delivered(3)], []
+    for rows in (first, first, [*first, delivered(2), delivered(3)]):
+        feed = frame(spark, rows, "invoice_feed")
+        incremental.apply_once(store, feed, lambda _, new: merged.append(rows_of(new, "batch_no")))
+    assert merged == [[(1,), (3,)], [(2,), (3,), (3,)]]
+
+
+def test_a_retry_restates_the_same_months(spark, odd_dir, store):
+    for _ in range(2):
+        report = jobs.restate_monthly_revenue(spark, odd_dir, store.folder.path)
+    assert_same_rows(report, expected(odd_dir, "restate_monthly_revenue"))
+
+
+def test_a_retry_keeps_the_stored_segments_and_their_change_list(spark, odd_dir, store):
+    for _ in range(2):
+        changes = jobs.refresh_segments(spark, odd_dir, store.folder.path)
     recomputed = spark.createDataFrame(expected(odd_dir, "upsert_customer_rfm"))
     wanted = segments.assign_segments(recomputed).select("customer_id", "segment")
     assert_same_rows(store.reopened().read("segments"), wanted)
-    assert jobs.refresh_segments(spark, odd_dir, store.folder.path).isEmpty()
+    for listed in (changes, store.reopened().read("segment_changes")):
+        assert_same_rows(listed, expected(odd_dir, "refresh_segments"))
 
 
 def test_one_month_of_the_history_can_be_replaced(spark, odd_dir, store):

@@ -6,53 +6,100 @@ only the lines that were not there yet, and all other tables change by those alo
 trace, and a replayed one finds nothing new.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import calendar_day, named
+from tillsight.functions.expressions import calendar_day, content_digest, listed, month_number, named
 from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
-from tillsight.operators.joins import likely_matches
+from tillsight.operators.joins import likely_matches, lookup
 from tillsight.schema import DATA_COLUMNS
 from tillsight.session import concurrently
+from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
 LINES = "lines"
 ORDERS = "orders"
 CUSTOMERS = "customer_totals"
 MONTHS = "monthly_revenue"
-
-_DAY = "date(invoice_ts)"
+BATCHES = "applied_batches"
+BY_MONTH = ["sales_month"]
 
 
 def in_day_order(lines: DataFrame) -> DataFrame:
-    """Add ``day`` and sort each file by it, so that a reader can skip the days it does not need.
+    """Add ``sales_month`` to partition by and ``day`` to sort by, so that readers can skip both.
 
     Spark uses Parquet statistics for filters on dates, but not on timestamps without a zone.
     """
-    return lines.selectExpr("*", f"{_DAY} AS day").sortWithinPartitions("invoice_ts")
+    dated = lines.select("*", *named(day="date(invoice_ts)", sales_month=month_number("invoice_ts")))
+    return dated.sortWithinPartitions(*BY_MONTH, "invoice_ts")
+
+
+def around(lines: DataFrame, days: int = 0) -> tuple[str, int]:
+    """A condition on stored rows that holds within ``days`` of any of the lines, and their number."""
+    months, count, *span = lines.selectExpr(
+        "collect_set(struct(year(invoice_ts) * 12 + month(invoice_ts) - 1))",
+        "count(*)",
+        "date(min(invoice_ts))",
+        "date(max(invoice_ts))",
+    ).first()
+    reach = range(-days // 28, -(-days // 28) + 1)
+    near = {divmod(month + step, 12) for (month,) in months if month is not None for step in reach}
+    numbers = listed(str(year * 100 + month + 1) for year, month in sorted(near)) or "NULL"
+    first, last = map(calendar_day, span)
+    condition = f"sales_month IN ({numbers}) AND day BETWEEN {first} - {days} AND {last} + {days}"
+    if (None,) in months:
+        condition += " OR sales_month IS NULL AND day IS NULL"
+    return condition, count
+
+
+def batch_digests(feed: DataFrame) -> DataFrame:
+    """A ``digest`` of the rows of each ``batch_no``."""
+    return feed.groupBy("batch_no").agg(*named(digest=content_digest(feed.columns)))
+
+
+def changed_batches(feed: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The stored digests of the feed's batches that are not among the ``known`` ones."""
+    digests = batch_digests(feed)
+    return materialize(digests if known is None else not_matching(digests, known, digests.columns))
+
+
+def apply_once(store: Store, feed: DataFrame, merge: Callable[[Store, DataFrame], object]) -> None:
+    """Merge the feed's batches that are new or have changed. The others cost no read of the store."""
+    changed = changed_batches(feed, store.read(BATCHES) if BATCHES in store else None)
+    if not changed.isEmpty():
+        with store.transaction():
+            delivery = lookup(feed, changed.select("batch_no"), ["batch_no"], "left_semi")
+            concurrently(
+                store.spark, lambda: merge(store, delivery), lambda: store.append(BATCHES, changed)
+            )
 
 
 def store_history(store: Store, raw: DataFrame) -> DataFrame:
     """Start the line table afresh from the clean history, whose lines have no ``batch_no``."""
     lines = cleaning.clean_lines(raw).selectExpr("int(NULL) AS batch_no", "*")
-    return store.replace(LINES, in_day_order(lines))
+    return store.replace(LINES, in_day_order(lines), BY_MONTH)
 
 
 def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
     """Clean a delivery, add the lines that the line table lacks, and return those.
 
-    Equal lines were sold on the same day, so only stored lines within the delivery's span of days
-    are read.
+    Equal lines were sold on the same day, so only the months that the delivery holds are read.
     """
     sales = cleaning.sales(raw)
     lines = cleaning.drop_duplicate_lines(sales)
     if LINES in store:
-        count, *span = sales.selectExpr("count(*)", f"min({_DAY})", f"max({_DAY})").first()
-        earliest, latest = map(calendar_day, span)
-        in_span = f"day IS NULL OR day >= {earliest} AND day <= {latest}"
-        known = likely_matches(store.read(LINES).where(in_span), sales, DATA_COLUMNS, count)
+        same_days, count = around(sales)
+        known = likely_matches(store.read(LINES).where(same_days), sales, DATA_COLUMNS, count)
         lines = not_matching(lines, known, DATA_COLUMNS)
-    return store.append(LINES, in_day_order(cleaning.with_line_total(lines)))
+    return store.append(LINES, in_day_order(cleaning.with_line_total(lines)), BY_MONTH)
+
+
+def store_months(store: Store, raw: DataFrame) -> DataFrame:
+    """Start the line table and the monthly totals afresh, and return the totals."""
+    with store.transaction():
+        return store.replace(MONTHS, revenue.monthly_totals(store_history(store, raw)))
 
 
 def store_customers(store: Store, raw: DataFrame) -> DataFrame:

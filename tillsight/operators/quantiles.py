@@ -6,7 +6,7 @@ non-null values, which must be finite.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,22 +57,41 @@ class _Bin:
 def exact_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
-    """Exact quantiles of whole columns, found by narrowing histograms instead of sorting.
+    """Exact quantiles of whole columns, from the two sorted values around each."""
 
-    The first pass counts values in logarithmic bins. Each further pass splits only the bins that
-    hold a wanted position. Amounts in cents take two or three passes however many rows there are,
-    and only bin counts are shuffled. ``frame`` should be a stored table or a cheap view of one.
+    def neighbours(count: int) -> list[int]:
+        return [near(p * (count - 1)) for p in probabilities for near in (math.floor, math.ceil)]
+
+    counts, values = sorted_values(frame, columns, neighbours)
+
+    def quantile(column: str, probability: float) -> float | None:
+        if not counts[column]:
+            return None
+        position = probability * (counts[column] - 1)
+        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
+        return below + (above - below) * (position % 1)
+
+    return {
+        column: Quantiles(counts[column], {p: quantile(column, p) for p in probabilities})
+        for column in columns
+    }
+
+
+def sorted_values(
+    frame: DataFrame, columns: Sequence[str], positions: Callable[[int], Iterable[int]]
+) -> tuple[dict[str, int], dict[tuple[str, int], float]]:
+    """Each column's number of values, and its sorted values at the ``positions`` for that number.
+
+    They are found by narrowing histograms instead of sorting. The first pass counts values in
+    logarithmic bins. Each further pass splits only the bins that hold a wanted position. Amounts in
+    cents take two or three passes however many rows there are, and only bin counts are shuffled.
+    ``frame`` should be a stored table or a cheap view of one.
     """
     bins = _split(frame, [_Bin(column) for column in columns])
     counts = dict.fromkeys(columns, 0)
     for part in bins:
         counts[part.column] += len(part.positions)
-    wanted = {
-        (column, nearest(probability * (count - 1)))
-        for column, count in counts.items()
-        for probability in probabilities
-        for nearest in (math.floor, math.ceil)
-    }
+    wanted = {(column, position) for column in columns for position in positions(counts[column])}
 
     values: dict[tuple[str, int], float | None] = {}
     while bins:
@@ -85,18 +104,7 @@ def exact_quantiles(
         values |= {key: part.value_at(key[1]) for key, part in holders.items()}
         too_wide = {part for key, part in holders.items() if values[key] is None}
         bins = _split(frame, sorted(too_wide, key=lambda part: (part.column, part.low)))
-
-    def quantile(column: str, probability: float) -> float | None:
-        if not counts[column]:
-            return None
-        position = probability * (counts[column] - 1)
-        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
-        return below + (above - below) * (position % 1)
-
-    return {
-        column: Quantiles(counts[column], {p: quantile(column, p) for p in probabilities})
-        for column in columns
-    }
+    return counts, values
 
 
 def approximate_quantiles(

@@ -4,14 +4,16 @@ The history is stored only if the output folder does not hold it yet. Each deliv
 its own that starts from the folder alone, so a job can be stopped, resumed or repeated at will.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import incremental, revenue, rfm, segments
+from tillsight.operators import incremental, monitoring, rfm, segments
 from tillsight.operators.saved_model import CustomerModel
 from tillsight.schema import DATA_COLUMNS, PCA_COLUMNS, Z_COLUMNS
 from tillsight.session import concurrently
 from tillsight.sources import tables
-from tillsight.storage.scratch import materialize
+from tillsight.storage.scratch import materialize, scratch_scope
 from tillsight.storage.store import Store
 
 
@@ -20,8 +22,7 @@ def merge_feed_lines(spark: SparkSession, data_dir: str, output: str | None = No
     store = Store(spark, output).reserved_for("merge_feed_lines")
     if incremental.LINES not in store:
         incremental.store_history(store, tables.invoice_lines(spark, data_dir))
-    for delivery in tables.deliveries(tables.invoice_feed(spark, data_dir)).values():
-        incremental.merge_lines(store.reopened(), delivery)
+    _merge_feed(store, data_dir, incremental.merge_lines)
     source = "IF(batch_no IS NULL, 'history', 'feed') AS source"
     lines = store.reopened().read(incremental.LINES)
     return lines.selectExpr(source, "row_seq", "batch_no", *DATA_COLUMNS, "line_total")
@@ -32,8 +33,7 @@ def upsert_customer_rfm(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output).reserved_for("upsert_customer_rfm")
     if incremental.CUSTOMERS not in store:
         incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
-    for delivery in tables.deliveries(tables.invoice_feed(spark, data_dir)).values():
-        incremental.merge_customers(store.reopened(), delivery)
+    _merge_feed(store, data_dir, incremental.merge_customers)
     status = """CASE WHEN NOT in_history THEN 'inserted'
                      WHEN added_lines = 0 THEN 'kept'
                      ELSE 'updated' END AS status"""
@@ -47,33 +47,45 @@ def restate_monthly_revenue(
     store = Store(spark, output).reserved_for("restate_monthly_revenue")
     if incremental.MONTHS not in store:
         with store.transaction():
-            lines = incremental.store_history(store, tables.invoice_lines(spark, data_dir))
-            store.replace(incremental.MONTHS, revenue.monthly_totals(lines))
-    before = store.read(incremental.MONTHS)
-    incremental.merge_months(store, tables.invoice_feed(spark, data_dir))
-    return incremental.restated_months(before, store.read(incremental.MONTHS))
+            months = incremental.store_months(store, tables.invoice_lines(spark, data_dir))
+            store.replace("history_months", months)
+    with scratch_scope(spark):
+        incremental.apply_once(store, tables.invoice_feed(spark, data_dir), incremental.merge_months)
+    return incremental.restated_months(store.read("history_months"), store.read(incremental.MONTHS))
 
 
 def refresh_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored segments after deliveries, and list the customers whose segment changed.
 
-    Time passing and thresholds shifting move customers too, so all of them are compared.
+    Time passing and thresholds shifting move customers too, so all of them are compared. The list
+    is relative to the history's segments, so a retry gives it again.
     """
     store = Store(spark, output).reserved_for("refresh_segments")
     if "segments" not in store:
         with store.transaction():
             totals = incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
-            store.replace("segments", _segments_of(totals).drop("added_lines"))
+            first = store.replace("history_segments", _segments_of(totals).drop("added_lines"))
+            store.replace("segments", first)
 
-    with store.transaction():
-        incremental.merge_customers(store, tables.invoice_feed(spark, data_dir))
+    with scratch_scope(spark), store.transaction():
+        feed = tables.invoice_feed(spark, data_dir)
+        incremental.apply_once(store, feed, incremental.merge_customers)
         current = _segments_of(materialize(store.read(incremental.CUSTOMERS)))
-        changes = incremental.segment_changes(store.read("segments"), current)
-        changes = changes.select("customer_id", "old_segment", "new_segment", "added_lines")
-        changes = store.replace("segment_changes", changes)
-        moved = changes.selectExpr("customer_id", "new_segment AS segment")
+        moved = incremental.segment_changes(store.read("segments"), current)
+        moved = moved.selectExpr("customer_id", "new_segment AS segment")
         store.upsert("segments", moved, ["customer_id"])
-    return changes
+        changes = incremental.segment_changes(store.read("history_segments"), current)
+        changes = changes.select("customer_id", "old_segment", "new_segment", "added_lines")
+        return store.replace("segment_changes", changes)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the feed has shifted each feature, to show when a saved model needs a refit."""
+    store = Store(spark)
+    history = incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
+    incremental.merge_customers(store, tables.invoice_feed(spark, data_dir))
+    updated = store.read(incremental.CUSTOMERS)
+    return monitoring.feature_drift(rfm.rfm_features(history), rfm.rfm_features(updated))
 
 
 def score_with_saved_model(
@@ -94,6 +106,12 @@ def score_with_saved_model(
     return store.replace("scored_customers", scored.select(*columns))
 
 
+def _merge_feed(store: Store, data_dir: str, merge: Callable[[Store, DataFrame], object]) -> None:
+    for delivery in tables.deliveries(tables.invoice_feed(store.spark, data_dir)).values():
+        with scratch_scope(store.spark):
+            incremental.apply_once(store.reopened(), delivery, merge)
+
+
 def _segments_of(totals: DataFrame) -> DataFrame:
     customers = segments.assign_segments(rfm.rfm_features(totals, keep=["added_lines"]))
     return customers.select("customer_id", "segment", "added_lines")
