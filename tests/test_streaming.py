@@ -60,6 +60,23 @@ def test_replaying_a_longer_feed_adds_only_the_later_batches(spark, odd_dir, sto
     assert_same_rows(audit, expected(odd_dir, "stream_cleaning_audit"))
 
 
+def test_late_and_grown_batches_land_on_a_rerun(spark, store):
+    bad = delivered(3, row_seq=3, quantity=0)
+    first = [delivered(1, row_seq=1, day=1), delivered(3, row_seq=2, day=2), bad]
+    grown = [*first, bad, delivered(2, row_seq=4, day=4), delivered(3, row_seq=5, day=5)]
+    for rows in (first, grown):
+        lines = replay_feed(feed_of(spark, *rows), CleanLines(store.reopened()), runs=1)
+    assert [moment.day for (moment,) in rows_of(lines, "invoice_ts")] == [2, 3, 5, 6]
+    assert store.reopened().read("quarantine").count() == 2
+
+
+@pytest.mark.parametrize("job", [CleanLines, CleaningAudit, CustomerFeatures, DailyRevenue])
+def test_state_holds_no_description(spark, store, tmp_path, job):
+    replay_feed(feed_of(spark, delivered(1)), job(store))
+    schema = (tmp_path / "store/_checkpoint/state/0/0/_metadata/schema").read_bytes()
+    assert b"digest" in schema and b"description" not in schema
+
+
 def test_order_and_split_of_the_feed_do_not_matter(spark, odd_dir, store):
     feed = tables.invoice_feed(spark, odd_dir)
     backwards = feed.withColumn("batch_no", -feed.row_seq)
@@ -143,6 +160,18 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path: Path, store):
     assert rows_of(quarantine, "line_no", "reason") == [(2, "bad_header"), (4, "bad_shape")]
 
 
+def test_a_corrected_csv_file_replaces_its_earlier_lines(spark, tmp_path: Path, store):
+    wrong = f"{HEADER}\nB1,P1,Kettle,1,,4,9,Peru\ncut,off\n"
+    for text in (wrong, SMALL_CSV):
+        (tmp_path / "my sales.csv").write_text(text)
+        report = watch_csv_folder(spark, str(tmp_path), store.folder.path)
+    assert rows_of(report) == [("2024-01", 3, 30.25), ("2024-03", 3, 57.0)]
+    corrected = store.reopened()
+    assert corrected.read(csv_ingest.QUARANTINE).isEmpty()
+    watch_csv_folder(spark, str(tmp_path), store.folder.path)
+    assert store.reopened().version == corrected.version
+
+
 def test_centres_take_one_step_towards_the_updated_customers(spark, odd_dir, store):
     job = ClusterTracking.from_history(
         store,

@@ -4,10 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.expressions import calendar_day, whole_hours
+from tillsight.functions.expressions import whole_hours
 from tillsight.functions.frames import stacked
 from tillsight.operators import cleaning
-from tillsight.operators.incremental import in_day_order
+from tillsight.operators.incremental import BY_MONTH, around, in_day_order
+from tillsight.operators.joins import lookup
 from tillsight.sources import tables
 from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
@@ -43,14 +44,13 @@ class CancelledSales(StreamingJob):
 
     def apply(self, changes: DataFrame) -> None:
         earlier = self.store.read("events") if "events" in self.store else None
-        new = self.store.append("events", in_day_order(changes))
+        new = self.store.append("events", in_day_order(changes), BY_MONTH)
         # Each pair is found in the trigger that brings the second of its two events.
         if earlier is None:
             pairs = self._pairs(new, new)
         else:
-            first, last = map(calendar_day, new.selectExpr("min(day)", "max(day)").first())
-            reach = self.window.days + 1
-            nearby = earlier.where(f"day >= {first} - {reach} AND day <= {last} + {reach}")
+            within_window, _ = around(new, self.window.days + 1)
+            nearby = earlier.where(within_window)
             pairs = stacked(self._pairs(stacked(nearby, new), new), self._pairs(new, nearby))
         self.store.append("cancelled_sales", pairs)
 
@@ -70,7 +70,7 @@ class CancelledSales(StreamingJob):
             f"explode(array({period} - 1, {period})) AS period",
         )
         return (
-            sales.join(cancellations, [*_ORDER_LINE, "period"])
+            lookup(sales, cancellations, [*_ORDER_LINE, "period"])
             .where(f"sold_at <= cancelled_at AND cancelled_at - sold_at <= {window}")
             .selectExpr(
                 *_ORDER_LINE,

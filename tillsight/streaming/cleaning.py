@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.expressions import day_label, named, round_scaled
 from tillsight.functions.frames import stacked
 from tillsight.operators import audit, cleaning
-from tillsight.schema import DATA_COLUMNS
 from tillsight.session import concurrently
 from tillsight.sources import tables
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
-from tillsight.streaming.sightings import first_sightings, labelled, of_kind
+from tillsight.streaming.sightings import (
+    first_sightings,
+    labelled,
+    line_copies,
+    line_keys,
+    of_kind,
+    sighted_lines,
+)
 
 # Stored beside the audit, so that the next trigger continues from exact values.
 _UNROUNDED = ("revenue", "first_ts", "last_ts")
@@ -21,13 +27,14 @@ class CleanLines(StreamingJob):
     """Appends each distinct sales line once, and quarantines rows that fail a cleaning rule."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        new_lines = first_sightings(line=cleaning.sales(stream).select(*DATA_COLUMNS))
+        sales = cleaning.sales(stream)
+        new_lines = first_sightings(line=line_keys(sales))
         failures = cleaning.failed_lines(stream).selectExpr("struct(*) AS failure")
-        return stacked(new_lines, labelled(failure=failures))
+        return stacked(new_lines, line_copies(sales), labelled(failure=failures))
 
     def apply(self, changes: DataFrame) -> None:
         changes = materialize(changes)
-        lines = of_kind(changes, "line").select(*DATA_COLUMNS)
+        lines = sighted_lines(changes)
         failures = of_kind(changes, "failure").select("failure.*")
         concurrently(
             self.store.spark,
@@ -49,7 +56,7 @@ class CleaningAudit(StreamingJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         sales = cleaning.sales(stream)
         firsts = first_sightings(
-            line=sales.select(*DATA_COLUMNS),
+            line=line_keys(sales, "quantity", "price", "invoice_ts"),
             buyer=sales.select("customer_id"),
             country=sales.where("country IS NOT NULL").select("country"),
             account=cleaning.drop_missing_customers(stream).select("customer_id"),

@@ -15,7 +15,7 @@ from tillsight.sources import tables
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, replay_feed
-from tillsight.streaming.sightings import first_sightings, labelled
+from tillsight.streaming.sightings import first_sightings, labelled, line_keys
 
 
 class CustomerFeatures(StreamingJob):
@@ -27,7 +27,8 @@ class CustomerFeatures(StreamingJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         sales = cleaning.sales(stream).select("row_seq", *DATA_COLUMNS)
-        firsts = first_sightings(line=sales.select(*DATA_COLUMNS), order=rfm.order_keys(sales))
+        lines = line_keys(sales, "customer_id", "quantity", "price", "invoice_ts")
+        firsts = first_sightings(line=lines, order=rfm.order_keys(sales))
         # Any copy of a line may have the lowest position and so name the home country.
         return stacked(firsts, labelled(copy=sales.select("row_seq", "customer_id", "country")))
 

@@ -1,7 +1,6 @@
 """What all streaming jobs share: exactly-once updates of a store, and replaying a stored feed."""
 
 import threading
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.expressions import listed
+from tillsight.operators.incremental import batch_digests, changed_batches
+from tillsight.operators.joins import lookup
 from tillsight.schema import DATA_TYPES
 from tillsight.session import SHUFFLE_PARTITIONS, task_slots
 from tillsight.sources.tables import deliveries
-from tillsight.storage.scratch import scratch_scope
+from tillsight.storage.scratch import materialize, scratch_scope
 from tillsight.storage.store import Store
 
 FEED_TYPES = {
@@ -106,25 +107,32 @@ def replay_feed(feed: DataFrame, job: StreamingJob, runs: int = 3) -> DataFrame:
     """Pass a stored feed through a job as it was delivered, and return the job's result.
 
     The batches land in order, in several ``runs``. The job stops after each and resumes from its
-    checkpoint, as it would under a scheduler. A later replay lands only later batches.
+    checkpoint, as it would under a scheduler. A later replay lands exactly the rows that have not
+    landed yet, whatever their batch.
     """
     spark, folder = job.store.spark, job.store.folder
     casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in FEED_TYPES.items())
     feed = feed.selectExpr(*casts)
-    landed = [int(name.removeprefix("through_")) for name in folder.names("_landing/through_*")]
-    if landed:
-        feed = feed.where(f"batch_no > {max(landed)}")
-
-    pending = {f"through_{last}": rows for last, rows in deliveries(feed, runs).items()}
-    # With nothing new an empty delivery still lands, so that a stopped or fresh job catches up.
-    for name, rows in (pending or {f"empty_{uuid.uuid4().hex}": feed}).items():
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(folder / draft)
-        folder.rename(draft, f"_landing/{name}")
-        job.start(read_feed(spark, folder / "_landing/*")).awaitTermination()
+    landings = len(folder.names("_landing/*"))
+    with scratch_scope(spark):
+        if landings:
+            feed = _not_landed(feed, spark.read.schema(feed.schema).parquet(folder / "_landing/*"))
+        # With nothing new an empty delivery still lands, so that a stopped or fresh job catches up.
+        for number, rows in enumerate(deliveries(feed, runs).values() or [feed], landings):
+            draft = folder.claim("_drafts/")
+            rows.write.parquet(folder / draft)
+            folder.rename(draft, f"_landing/{number:06d}")
+            job.start(read_feed(spark, folder / "_landing/*")).awaitTermination()
     return job.result()
 
 
+def _not_landed(feed: DataFrame, landed: DataFrame) -> DataFrame:
+    """The feed's rows beyond the copies that landed. Only batches that differ are compared."""
+    changed = changed_batches(feed, batch_digests(landed)).select("batch_no")
+    new, old = (lookup(side, changed, ["batch_no"], "left_semi") for side in (feed, landed))
+    return materialize(new.exceptAll(old))
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be restored at once."""

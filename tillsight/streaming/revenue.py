@@ -1,20 +1,32 @@
 """Live revenue reports. No line is ever dropped for being late."""
 
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.expressions import named, timestamp
-from tillsight.functions.frames import matching, small_frame
+from tillsight.functions.frames import matching, not_matching, small_frame, stacked
 from tillsight.operators import cleaning, incremental
 from tillsight.operators.segments import NEW_CUSTOMER
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import DATA_COLUMNS
 from tillsight.sources import csv_ingest, tables
-from tillsight.storage.scratch import materialize
+from tillsight.storage.files import Folder
+from tillsight.storage.scratch import materialize, scratch_scope
 from tillsight.storage.store import Store
 from tillsight.streaming.job import StreamingJob, read_csv_files, replay_feed
-from tillsight.streaming.sightings import first_sightings
+from tillsight.streaming.sightings import (
+    TRIGGER_TIME,
+    first_sightings,
+    labelled,
+    line_copies,
+    line_keys,
+    sighted_lines,
+)
+
+_VERSIONS = "file_versions"
+_VERSION = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 class DailyRevenue(StreamingJob):
@@ -30,16 +42,21 @@ class DailyRevenue(StreamingJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         dated = cleaning.sales(stream).where("invoice_ts IS NOT NULL")
-        on_time = dated.where(dated.arrived_at - dated.invoice_ts <= self.grace)
-        return first_sightings(
-            line=dated.select(*DATA_COLUMNS), on_time=on_time.select(*DATA_COLUMNS)
+        marked = dated.withColumn("on_time", dated.arrived_at - dated.invoice_ts <= self.grace)
+        is_new = "int(min(trigger_time) = max(trigger_time))"
+        turns_timely = "int(min(IF(on_time, trigger_time, NULL)) <=> max(trigger_time))"
+        # Every new line counts as late, and its first timely copy takes that back.
+        sightings = (
+            line_keys(marked, "on_time", TRIGGER_TIME)
+            .groupBy("digest")
+            .agg(*named(timely=turns_timely, late=f"{is_new} - {turns_timely}"))
+            .where("timely <> 0 OR late <> 0")
         )
+        return stacked(labelled(line=sightings), line_copies(dated))
 
     def apply(self, changes: DataFrame) -> None:
-        # Every new line counts as late, and its first timely copy takes that back.
-        signed = cleaning.with_line_total(materialize(changes)).select(
-            "*", *named(timely="int(kind = 'on_time')", late="IF(kind = 'line', 1, -1)")
-        )
+        sighted = sighted_lines(materialize(changes), "timely", "late")
+        signed = materialize(cleaning.with_line_total(sighted))
         gains = signed.groupBy(*named(sale_date="date(invoice_ts)"), "country").agg(
             *named(
                 lines="sum(timely)",
@@ -79,7 +96,8 @@ class SegmentRevenue(StreamingJob):
         if self.analysed_until:
             sales = sales.where(f"invoice_ts > {timestamp(self.analysed_until)}")
         sales = sales.selectExpr(*DATA_COLUMNS, "trunc(date(invoice_ts), 'WEEK') AS week_start")
-        return first_sightings(line=sales, buyer=sales.select("week_start", "customer_id"))
+        lines = line_keys(sales, "week_start", "customer_id", "quantity", "price")
+        return first_sightings(line=lines, buyer=sales.select("week_start", "customer_id"))
 
     def apply(self, changes: DataFrame) -> None:
         per_customer = materialize(
@@ -118,6 +136,24 @@ class CsvMonthlyRevenue(StreamingJob):
     def apply(self, changes: DataFrame) -> None:
         records = csv_ingest.load_files(self.store, csv_ingest.as_csv_text(changes))
         incremental.merge_months(self.store, records)
+        self.store.append(_VERSIONS, changes.select(*_VERSION).distinct())
+
+    def reload_corrected_files(self, path: str) -> None:
+        """Take in the files under ``path`` that changed after they landed, which streams ignore.
+
+        A corrected file can also withdraw lines, so the report is rebuilt from the stored records.
+        """
+        spark = self.store.spark
+        if _VERSIONS not in self.store:
+            return
+        listing = spark.read.format("binaryFile").load(path).select(*_VERSION)
+        changed = not_matching(listing, self.store.read(_VERSIONS), listing.columns)
+        if paths := [unquote(file.file_path) for file in changed.collect()]:
+            lines = spark.read.text(paths).select("value", "_metadata")
+            with scratch_scope(spark), self.store.transaction():
+                csv_ingest.load_files(self.store, csv_ingest.as_csv_text(lines))
+                incremental.store_months(self.store, self.store.read(csv_ingest.ACCEPTED))
+                self.store.append(_VERSIONS, lines.select(*_VERSION).distinct())
 
     def result(self) -> DataFrame:
         if incremental.MONTHS not in self.store:
@@ -143,9 +179,11 @@ def stream_segment_revenue(
 
 
 def watch_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the CSV files that landed in a folder since the last run to the monthly report."""
+    """Bring the monthly report up to date with a folder's new and corrected CSV files."""
     job = CsvMonthlyRevenue(Store(spark, output))
     job.start(read_csv_files(spark, f"{data_dir}/*.csv")).awaitTermination()
+    if Folder(spark, data_dir).names("*.csv"):
+        job.reload_corrected_files(f"{data_dir}/*.csv")
     return job.result()
 
 

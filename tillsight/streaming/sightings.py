@@ -2,8 +2,30 @@
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import named
+from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import stacked
+from tillsight.schema import DATA_COLUMNS
+
+# Stands for a line in a stream's state, which therefore holds no text. JSON keeps nulls apart.
+_DIGEST = f"unhex(sha2(to_json(array({listed(f'string({c})' for c in DATA_COLUMNS)})), 256))"
+# In a stream this is the trigger's logged start time, which a replayed trigger keeps.
+TRIGGER_TIME = "current_timestamp() AS trigger_time"
+
+
+def line_keys(lines: DataFrame, *kept: str) -> DataFrame:
+    """Each line's ``digest``, with the few further columns that a job needs of it."""
+    return lines.selectExpr(f"{_DIGEST} AS digest", *kept)
+
+
+def line_copies(lines: DataFrame) -> DataFrame:
+    """The lines themselves, to pass beside their sightings without entering the state."""
+    return labelled(copy=line_keys(lines, *DATA_COLUMNS))
+
+
+def sighted_lines(changes: DataFrame, *kept: str) -> DataFrame:
+    """The whole line, once, for each of a trigger's sightings of the kind 'line'."""
+    lines = of_kind(changes, "copy").select("digest", *DATA_COLUMNS).distinct()
+    return lines.join(of_kind(changes, "line").select("digest", *kept), "digest").drop("digest")
 
 
 def labelled(**kinds: DataFrame) -> DataFrame:
@@ -22,10 +44,9 @@ def first_sightings(**kinds: DataFrame) -> DataFrame:
     trigger that saw a row, and the row is new while those are the same one.
     """
     facts = labelled(**kinds)
-    # In a stream this is the trigger's logged start time, which a replayed trigger keeps.
-    stamped = facts.selectExpr("*", "current_timestamp() AS trigger_time")
     return (
-        stamped.groupBy(*facts.columns)
+        facts.selectExpr("*", TRIGGER_TIME)
+        .groupBy(*facts.columns)
         .agg(*named(is_new="min(trigger_time) = max(trigger_time)"))
         .where("is_new")
         .drop("is_new")
