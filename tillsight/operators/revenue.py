@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.expressions import listed, month_label, month_start, named
+from tillsight.functions.expressions import calendar_day, listed, month_label, month_start, named
 from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.storage.scratch import materialize
@@ -60,6 +60,44 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     return monthly_totals(lines).selectExpr("month", "double(revenue) AS revenue").orderBy("month")
 
 
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Per month, the customers and revenue behind each ``movement`` since the month before."""
+    spend = materialize(
+        lines.where("invoice_ts IS NOT NULL")
+        .groupBy("customer_id", *named(month=month_start("invoice_ts")))
+        .agg(*named(spent="sum(line_total)"))
+    )
+    last_month = calendar_day(spend.selectExpr("max(month)").first()[0])
+    # However much a customer buys, the window holds one row per month.
+    own_months = "OVER (PARTITION BY customer_id ORDER BY month)"
+    neighbours = named(
+        away=f"months_between(month, lag(month) {own_months})",
+        earlier=f"lag(spent) {own_months}",
+        stays=f"lead(month) {own_months} <=> add_months(month, 1)",
+    )
+    movement = """CASE WHEN away IS NULL THEN 'new' WHEN away > 1 THEN 'returned'
+                       WHEN spent > earlier THEN 'grew' WHEN spent < earlier THEN 'shrank'
+                       ELSE 'steady' END"""
+    return (
+        spend.select("month", "spent", *neighbours)
+        .selectExpr(
+            f"""stack(2, month, {movement}, IF(away = 1, earlier, NULL), spent,
+                         add_months(month, 1), IF(stays, NULL, 'lapsed'), spent, NULL)
+                AS (month, movement, before, now)"""
+        )
+        .where(f"movement IS NOT NULL AND month <= {last_month}")
+        .groupBy(*named(month=month_label("month")), "movement")
+        .agg(
+            *named(
+                customers="count(*)",
+                revenue_before="double(coalesce(sum(before), 0))",
+                revenue="double(coalesce(sum(now), 0))",
+                revenue_change="double(coalesce(sum(now), 0) - coalesce(sum(before), 0))",
+            )
+        )
+    )
+
+
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """One row per customer and invoice, flagging numbers that another customer also has."""
     orders = materialize(

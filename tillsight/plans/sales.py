@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import cleaning, cohorts, returns, revenue
 from tillsight.plans.analysis import analyze_history
 from tillsight.sources import tables
-from tillsight.storage.store import Store
+from tillsight.storage.store import Store, job_store
 
 
 def lines_with_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every clean line with its customer's segment, as a base for further reports."""
-    analysis = analyze_history(spark, data_dir, reuse_lines=True)
-    tagged = revenue.lines_with_segment(analysis.lines, analysis.segments)
-    return Store(spark, output).replace("segment_lines", tagged)
+    with job_store(spark, output) as store:
+        analysis = analyze_history(spark, data_dir, reuse_lines=True)
+        tagged = revenue.lines_with_segment(analysis.lines, analysis.segments)
+        return store.replace("segment_lines", tagged)
 
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,11 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue(analyze_history(spark, data_dir).lines)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in revenue by the customers who came, grew, shrank or left."""
+    return revenue.revenue_bridge(analyze_history(spark, data_dir).lines)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute exact totals for every dashboard filter over segment, country and month."""
     analysis = analyze_history(spark, data_dir, reuse_lines=True)
