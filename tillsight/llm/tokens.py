@@ -15,9 +15,14 @@ from tillsight.llm.documents import per_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_PLAIN_WORD = re.compile(f"{_LETTER}+")
 # A byte-level tokenizer never merges across these places, so it may be given the pieces apart.
 _WORD_GAP = re.compile(r" (?=\S)")
-_WORD_END = re.compile(r"(?<=[A-Za-z])[.,\n]")
+_LINE_START = re.compile(r"(?<=\S)(?=\n)")
+# Such a tokenizer spells the bytes that Latin-1 cannot print as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 # About 130 MB of a Python worker's memory.
 _REMEMBERED_WORDS = 1_000_000
 
@@ -46,7 +51,7 @@ class Encoder:
 
 
 class _WordMemory(dict):
-    """The packed ids of each word met after a space.
+    """The packed ids of each word, with the space or line break before it.
 
     Most words of a corpus are repeats, and looking them up is several times faster than encoding
     them again. Tokenizers whose words depend on their surroundings are given whole texts instead.
@@ -57,26 +62,38 @@ class _WordMemory(dict):
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = _has_independent_words(json.loads(definition))
-        self._marks = {mark: self._packed(mark) for mark in ".,\n"}
+        self._marks = {mark: self._packed(mark) for mark in ".,"}
+        self._merge = self._tokenizer.model.tokenize
 
     def encode(self, text: str) -> bytes:
         if not self._by_word:
             return self._packed(text)
+        if len(self) >= _REMEMBERED_WORDS:
+            self._forget_newer_half()
         first, *words = _WORD_GAP.split(text)
         return self._packed(first) + b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> bytes:
-        if end := _WORD_END.search(word):
-            rest = word[end.start() :]
-            ids = self[word[: end.start()]] + (self._marks.get(rest) or self._packed(rest))
+        if _PLAIN_WORD.fullmatch(word):
+            spelled = f" {word}".encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
+        elif word[-1] in self._marks and _PLAIN_WORD.fullmatch(word[-2:-1]):
+            ids = self[word[:-1]] + self._marks[word[-1]]
+            if len(word) > 8:
+                return ids
+        elif len(lines := _LINE_START.split(word)) > 1:
+            return b"".join(map(self.__getitem__, lines))
         else:
-            ids = self._packed(f" {word}")
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= 24 and "\n" not in word:
+            ids = self._packed(word if word[0] == "\n" else f" {word}")
+        if len(word) <= 24:
             self[word] = ids
         return ids
 
+    def _forget_newer_half(self) -> None:
+        """Frequent words are met early, so the newer ones are the least useful."""
+        while len(self) > _REMEMBERED_WORDS // 2:
+            self.popitem()
+
     def _packed(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -89,7 +106,7 @@ def _has_independent_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]|^\w+$", token["content"])
             for token in definition["added_tokens"]
         )
     )
