@@ -10,6 +10,7 @@ from tests.support import rows_of
 from tillsight.llm import jobs
 from tillsight.llm.jaccard_join import (
     Forest,
+    _Index,
     drop_near_duplicates,
     similar_pairs,
     with_near_duplicates,
@@ -21,7 +22,8 @@ def all_similar_pairs(rows) -> dict[tuple, float]:
     for doc_id, text in rows:
         words = text.lower().split()
         sets[doc_id] = {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))}
-    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    pairs = combinations(sets, 2)
+    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     return {pair: score for pair, score in scores.items() if score >= 0.8}
 
 
@@ -51,17 +53,30 @@ def test_generated_corpus(spark, small_dir):
 def test_a_crowd_in_tiles_a_chain_and_a_tie(spark):
     words = prose(9, 400).split()
     chain = [(500 - n, " ".join(words[8 * n : 8 * n + 100])) for n in range(12)]
-    tie = [(600, "a b c d e f g h"), (601, "A b  c d e f g h i"), (602, "two words"), (603, "Two words")]
+    tie = [(600, "a b c d e f g h"), (601, "A b  c d e f g h i")]
+    tie += [(602, "two words"), (603, "Two words")]
     rows = variants(200) + chain + tie
     assert all_similar_pairs(tie) == {(600, 601): 0.8, (602, 603): 1}
     assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=40)), rows)
 
 
-def test_prefixes_shorten_while_the_measured_recall_is_low(spark, monkeypatch):
-    monkeypatch.setattr(Forest, "expected_recall", lambda self, depth: 1.0)
-    rows = list(enumerate(sorted({text for _, text in variants(80)})))
-    found = {(a, b): score for a, b, score in similar_pairs(texts(spark, rows)).collect()}
-    assert found == pytest.approx(all_similar_pairs(rows))
+def test_dropping_joins_classes_that_only_meet_across_blocks(spark):
+    rows = variants(60)
+    roots = {root for _, root in linked_classes(range(60), all_similar_pairs(rows)).values()}
+    # One tree without a prefix holds everything, in blocks that share no member.
+    kept = drop_near_duplicates(texts(spark, rows), Forest(trees=1, block_rows=6))
+    assert rows_of(kept, "doc_id") == [(root,) for root in sorted(roots)]
+
+
+def test_prefixes_shorten_only_for_links_near_the_threshold(spark, monkeypatch):
+    depths, match = [], _Index.match
+    monkeypatch.setattr(_Index, "match", lambda self, n: (depths.append(n), match(self, n)))
+    close = [(1, prose(1, 900)), (2, prose(1, 901))]
+    borderline = list(enumerate(sorted({text for _, text in variants(80)})))
+    for rows in (close, borderline):
+        found = {(a, b): score for a, b, score in similar_pairs(texts(spark, rows)).collect()}
+        assert found == pytest.approx(all_similar_pairs(rows))
+    assert depths == [6, 6, 5]
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):

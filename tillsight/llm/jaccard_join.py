@@ -9,7 +9,11 @@ Three things keep crowds of similar texts affordable:
 
 - Texts with the same shingles enter the forest once.
 - A pair belongs to the first tree that matches it, so it is verified and counted once.
-- A large subtree is cut into blocks. Each two blocks make a *tile*, which one task compares.
+- A large subtree is cut into blocks. Two blocks make a *tile*, which one task compares.
+
+Counting links takes every tile of a crowd. Dropping duplicates does not: once the blocks have been
+compared within themselves, only the members outside the crowd's main class can still gain a link
+that matters.
 """
 
 import itertools
@@ -20,21 +24,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.functions.expressions import named
+from tillsight.functions.frames import stacked
 from tillsight.llm import linking, shingles
 from tillsight.llm.documents import DOCUMENT_KEY, annotate, per_text, restored, set_aside
 from tillsight.llm.linking import LinkTally
 from tillsight.llm.tasks import map_rows
+from tillsight.operators.components import connected_components
 from tillsight.operators.joins import lookup
 from tillsight.session import task_slots
 from tillsight.storage.scratch import materialize
 
-_TILE = ("tree", "prefix", "low", "high")
+_SUBTREE = ("tree", "prefix")
+_TILE = (*_SUBTREE, "low", "high")
 _MEMBER = ("node", "copies", "block", "signature", "text")
+# Each tree deals a crowd into other blocks, so links within blocks soon connect all of it.
+_DRAW = "xxhash64(tree, node)"
 # Folds a prefix into one number, so that comparing two takes a single step.
 _PREFIX_WEIGHTS = shingles.odd_multipliers(256, seed=0, kind=np.uint64)
 
@@ -43,22 +52,29 @@ _PREFIX_WEIGHTS = shingles.odd_multipliers(256, seed=0, kind=np.uint64)
 class Forest:
     """What counts as similar, and the shape of the index.
 
-    ``recall`` is the least chance of finding a pair that lies right at the ``threshold``; more
-    similar pairs are found more surely. Blocks hold about ``block_rows`` texts or ``block_bytes``.
+    ``recall`` is the share of the corpus's links that the join must expect to find. Whatever the
+    corpus, even a pair right at the ``threshold`` is found with a chance of ``pair_recall``. Blocks
+    hold about ``block_rows`` texts or ``block_bytes``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.99999
+    pair_recall: float = 0.9999
     trees: int = 32
     height: int = 8
     block_rows: int = 1024
     block_bytes: int = 4 * 2**20
     seed: int = DEFAULT_SEED
 
-    def expected_recall(self, depth: int) -> float:
-        """The chance that a pair at the threshold shares ``depth`` labels in some tree."""
-        return 1 - (1 - self.threshold**depth) ** self.trees
+    def match_chance(self, similarity: float | np.ndarray, depth: int) -> float | np.ndarray:
+        """The chance that texts of that similarity share ``depth`` labels in some tree."""
+        return 1 - (1 - similarity**depth) ** self.trees
+
+    def blocks_for(self, rows: str, size: str) -> str:
+        """SQL for the number of blocks that so many texts of that total size need."""
+        needed = f"greatest(({rows}) / {self.block_rows}, ({size}) / {self.block_bytes})"
+        return f"int(least(ceil({needed}), {rows}))"
 
 
 class _Links(NamedTuple):
@@ -69,25 +85,28 @@ class _Links(NamedTuple):
     left: np.ndarray
     right: np.ndarray
     similarity: np.ndarray
-    # Whether no other tree matches the pair.
-    lone: np.ndarray
+    # For each pair, how many equally similar ones the forest is expected to have missed.
+    missed: np.ndarray
+
+
+# Turns a tile's links into rows of a schema, each followed by its pairs found and missed.
+_Report = tuple[Callable[[_Links], Iterable[tuple]], str]
 
 
 def with_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Add ``n_links``, ``class_id`` and ``kept``.
 
     ``n_links`` counts the other rows that are similar enough, exact copies and repeats included. A
-    class holds all that links connect. Its id is its smallest ``doc_id``, and that document is kept.
-    Null ids rank last, and equal ids are ranked by a hash of the text. Texts without words, null
-    ones too, link with nothing and are kept. A similarity equal to the threshold links. Whole texts
-    are compared however long they are, and no rows give no rows.
+    class holds all that links connect. Its id is its smallest ``doc_id``, and that document is
+    kept. Null ids rank last, and equal ids are ranked by a hash of the text. Texts without words,
+    null ones too, link with nothing and are kept. A similarity equal to the threshold links. Whole
+    texts are compared however long they are, and no rows give no rows.
     """
-    sketches, nodes = _sketched(documents, forest)
-    tallies = _search(documents, nodes, forest, _tallied, linking.TALLY)
+    index = _Index(documents, forest)
     return annotate(
         documents,
         DOCUMENT_KEY,
-        linking.linked_rows(sketches, nodes, tallies),
+        linking.linked_rows(index.sketches, index.nodes, index.search(_all_tiles)),
         n_links="coalesce(links, 0)",
         class_id="coalesce(root, key).id",
         kept="coalesce(root = key, true)",
@@ -96,9 +115,19 @@ def with_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Exactly one row of each class, with the columns it came with."""
-    kept = with_near_duplicates(set_aside(documents), forest).where("kept")
-    leaders = kept.where("n_links > 0").dropDuplicates(["doc_id", "text"])
-    return restored(kept.where("n_links = 0").unionByName(leaders), documents)
+    index = _Index(documents, forest)
+    tallies = index.search(_tiles_within_blocks)
+    if not index.subtrees.where("blocks > 1").isEmpty():
+        roots = connected_components(tallies.select("node", "other"))
+        tallies = stacked(
+            tallies.select("node", "links"),
+            roots.withColumnRenamed("root", "other"),
+            index.compare(_tiles_of_outsiders(index.members.where("blocks > 1"), roots, forest)),
+        )
+    linked = linking.linked_rows(index.sketches, index.nodes, tallies)
+    rows = annotate(set_aside(documents), DOCUMENT_KEY, linked, leads="root = key")
+    leaders = rows.where("leads").dropDuplicates(["doc_id", "text"])
+    return restored(rows.where("leads IS NULL").unionByName(leaders), documents)
 
 
 def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -107,13 +136,86 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Each set is named by its smallest id. A crowd of near copies has very many pairs, which
     ``with_near_duplicates`` counts without listing them.
     """
-    _, nodes = _sketched(documents, forest)
     schema = "doc_id long, other_id long, similarity double"
-    return _search(documents, nodes, forest, _listed, schema).drop("pairs", "lone")
-
-
-def _sketched(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """Every row's digest and signature, and the distinct shingle sets among them."""
+    return _Index(documents, forest).search(_all_tiles, (_listed, schema)).drop("pairs", "missed")
+
+
+class _Index:
+    """The forest of a corpus. A ``search`` leaves it matched at some ``depth``."""
+
+    def __init__(self, documents: DataFrame, forest: Forest):
+        self.forest = forest
+        self.texts = documents.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
+        sketched = self.texts.select("key", _sketch(forest).alias("sketch"))
+        self.sketches = materialize(sketched.select("key", "sketch.*"))
+        self.nodes = linking.distinct_nodes(
+            self.sketches, signature="first(signature)", size="max(size)"
+        )
+
+    def search(
+        self, tiling: Callable[[DataFrame], DataFrame], report: _Report | None = None
+    ) -> DataFrame:
+        """The links found with the longest prefix that recalls enough.
+
+        Prefixes too long for ``pair_recall`` are passed over. A link that had a chance p of being
+        matched stands for 1 / p links (Horvitz and Thompson, 1952), so each search tells its own
+        recall. A corpus with many links near the threshold thus gets shorter prefixes.
+        """
+        forest = self.forest
+        for depth in range(forest.height, -1, -1):
+            if forest.match_chance(forest.threshold, depth) >= forest.pair_recall:
+                self.match(depth)
+                found = self.compare(tiling(self.members), report)
+                [recall] = found.selectExpr("try_divide(sum(pairs), sum(pairs + missed))").first()
+                if recall is None or recall >= forest.recall:
+                    break
+        return found
+
+    def match(self, depth: int) -> None:
+        """Find the ``subtrees`` at this depth that have several ``members``."""
+        forest, self.depth = self.forest, depth
+        prefix = f"substring(signature, tree * {2 * forest.height} + 1, {2 * depth}) AS prefix"
+        trees = f"explode(sequence(0, {forest.trees - 1})) AS tree"
+        leaves = self.nodes.selectExpr("*", trees).selectExpr("*", prefix)
+        self.subtrees = materialize(
+            leaves.groupBy(*_SUBTREE)
+            .agg(*named(rows="count(*)", size="sum(size)", members="bit_xor(xxhash64(content))"))
+            .where("rows > 1")
+            # Of subtrees with the same members, only the first can have pairs of its own.
+            .groupBy("rows", "size", "members")
+            .agg(*named(first="min(struct(tree, prefix))"))
+            .selectExpr("first.*", f"{forest.blocks_for('rows', 'size')} AS blocks")
+        )
+        self.members = lookup(leaves, self.subtrees, _SUBTREE, spread_by=["content"])
+
+    def compare(self, tiled: DataFrame, report: _Report | None = None) -> DataFrame:
+        """Send each member's text to the tiles of its ``block`` and ``partners``, and verify."""
+        depth, forest = self.depth, self.forest
+        rows_of, schema = report or (_tallied, linking.TALLY)
+
+        def verify(rows: Iterable[tuple]) -> Iterator[tuple]:
+            for tile, members in itertools.groupby(rows, lambda row: row[: len(_TILE)]):
+                if links := _verified(tile, [row[len(_TILE) :] for row in members], depth, forest):
+                    yield from rows_of(links)
+
+        places = tiled.groupBy(*named(key="node"), "copies", "signature").agg(
+            *named(places="collect_list(struct(tree, prefix, block, partners))")
+        )
+        tiles = (
+            lookup(self.texts, materialize(places), ["key"], spread_by=())
+            .dropDuplicates(["key"])
+            .selectExpr("key AS node", "copies", "signature", "text", "inline(places)")
+            .selectExpr("*", "explode(sequence(partners[0], partners[1])) AS partner")
+            .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+            .select(*_TILE, *_MEMBER)
+            .repartition(task_slots(tiled.sparkSession), *_TILE)
+            .sortWithinPartitions(*_TILE, "node")
+        )
+        return materialize(map_rows(tiles, verify, f"{schema}, pairs long, missed double"))
+
+
+def _sketch(forest: Forest) -> Column:
+    """A digest of a text's shingle set, its signature and the text's size; null without words."""
     permutations = shingles.odd_multipliers(forest.trees * forest.height, forest.seed)
 
     def sketch(text: str) -> tuple | None:
@@ -124,72 +226,37 @@ def _sketched(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFram
         return xxhash.xxh3_128_digest(found), labels.tobytes(), len(text)
 
     layout = pa.struct({"content": pa.binary(), "signature": pa.binary(), "size": pa.int64()})
-    rows = documents.select(*named(key=DOCUMENT_KEY), per_text(sketch, layout).alias("sketch"))
-    sketches = materialize(rows.select("key", "sketch.*"))
-    return sketches, linking.distinct_nodes(sketches, signature="first(signature)", size="max(size)")
-
-
-def _search(
-    documents: DataFrame,
-    nodes: DataFrame,
-    forest: Forest,
-    report: Callable[[_Links], Iterable[tuple]],
-    schema: str,
-) -> DataFrame:
-    """What ``report`` makes of the links found with the longest prefix that recalls enough.
-
-    Prefixes too long to reach the target even in theory are passed over. After each search, the
-    links that one tree alone matched show how many a further tree would add, and so estimate the
-    recall on this corpus. The empty prefix matches everything, so the shortening always ends.
-    """
-    for depth in range(forest.height, -1, -1):
-        if forest.expected_recall(depth) < forest.recall:
-            continue
+    return per_text(sketch, layout)
 
-        def verify(rows: Iterable[tuple], depth: int = depth) -> Iterator[tuple]:
-            for tile, members in itertools.groupby(rows, lambda row: row[: len(_TILE)]):
-                if links := _verified(tile, [row[len(_TILE) :] for row in members], depth, forest):
-                    yield from report(links)
 
-        tiles = _tiles(documents, nodes, depth, forest)
-        found = materialize(map_rows(tiles, verify, f"{schema}, pairs long, lone long"))
-        [missed] = found.selectExpr(f"try_divide(sum(lone), sum(pairs)) / {forest.trees}").first()
-        if 1 - (missed or 0) >= forest.recall:
-            break
-    return found
+def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+    """Add each member's ``block`` and ``partners``, the first and last block that it meets."""
+    block = f"pmod({_DRAW}, blocks)"
+    return members.select("*", *named(block=block, partners=f"array({block}, {block})"))
 
 
-def _tiles(documents: DataFrame, nodes: DataFrame, depth: int, forest: Forest) -> DataFrame:
-    """The texts of all subtrees with several members, sorted so that each tile is a run of rows."""
-    leaves = nodes.selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree").selectExpr(
-        "*", f"substring(signature, tree * {2 * forest.height} + 1, {2 * depth}) AS prefix"
-    )
-    blocks = f"int(ceil(greatest(rows / {forest.block_rows}, bytes / {forest.block_bytes})))"
-    subtrees = (
-        leaves.groupBy("tree", "prefix")
-        .agg(*named(rows="count(*)", bytes="sum(size)", members="bit_xor(xxhash64(content))"))
-        .where("rows > 1")
-        # Of subtrees with the same members, only the first can have pairs of its own.
-        .groupBy("rows", "bytes", "members")
-        .agg(*named(first="min(struct(tree, prefix))"))
-        .selectExpr("first.*", f"least({blocks}, int(rows)) AS blocks")
-    )
-    places = (
-        lookup(leaves, materialize(subtrees), ["tree", "prefix"], spread_by=["content"])
-        .groupBy(F.col("node").alias("key"), "copies", "signature")
-        .agg(*named(places="collect_list(struct(tree, prefix, blocks))"))
+def _all_tiles(members: DataFrame) -> DataFrame:
+    return _tiles_within_blocks(members).withColumn("partners", F.expr("array(0, blocks - 1)"))
+
+
+def _tiles_of_outsiders(members: DataFrame, roots: DataFrame, forest: Forest) -> DataFrame:
+    """Those outside a subtree's main class take its first blocks, and only they meet all others."""
+    members = lookup(members, roots, ["node"], "left", spread_by=["tree"])
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    outer_blocks = forest.blocks_for("rows - main.rows", "size - main.size")
+    divided = (
+        members.groupBy(*_SUBTREE, "root")
+        .agg(*named(rows="count(*)", size="sum(size)"))
+        .groupBy(*_SUBTREE)
+        .agg(*named(main="max(struct(rows, size, root))", rows="sum(rows)", size="sum(size)"))
+        .selectExpr(*_SUBTREE, "main.root AS main", f"{outer_blocks} AS outer_blocks")
+        .where("outer_blocks > 0")
     )
-    texts = documents.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
-    return (
-        lookup(texts, materialize(places), ["key"], spread_by=())
-        .dropDuplicates(["key"])
-        .selectExpr("key AS node", "copies", "signature", "text", "inline(places)")
-        .selectExpr("*", "int(pmod(xxhash64(node), blocks)) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .select(*_TILE, *_MEMBER)
-        .repartition(task_slots(documents.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "node")
+    inside, outside = f"outer_blocks + pmod({_DRAW}, blocks)", f"pmod({_DRAW}, outer_blocks)"
+    return lookup(members, materialize(divided), _SUBTREE, spread_by=["content"]).selectExpr(
+        "*",
+        f"IF(root = main, {inside}, {outside}) AS block",
+        "array(0, outer_blocks - 1 + IF(root = main, 0, blocks)) AS partners",
     )
 
 
@@ -211,22 +278,20 @@ def _verified(tile: tuple, members: list[tuple], depth: int, forest: Forest) ->
     similarity = shared / (sizes[:, None] + sizes - shared)
     linked = pending[np.ix_(involved, involved)] & (similarity >= forest.threshold)
     left, right = (involved[side] for side in linked.nonzero())
-    lone = np.arange(len(left))
-    for later in prefixes[tree + 1 :]:
-        lone = lone[later[left[lone]] != later[right[lone]]]
-    lone = np.bincount(lone, minlength=len(left))
-    return _Links(nodes, np.array(copies), left, right, similarity[linked], lone)
+    missed = 1 / forest.match_chance(similarity[linked], depth) - 1
+    return _Links(nodes, np.array(copies), left, right, similarity[linked], missed)
 
 
 def _tallied(links: _Links) -> Iterator[tuple]:
     tally = LinkTally(links.copies)
     tally.add(links.left, links.right)
     pairs = np.bincount(links.left, minlength=len(links.nodes))
-    lone = np.bincount(links.left, links.lone, len(links.nodes)).astype(int)
+    missed = np.bincount(links.left, links.missed, len(links.nodes))
     for n in tally.links.nonzero()[0]:
-        yield links.nodes[n], tally.links[n], links.nodes[tally.roots[n]], pairs[n], lone[n]
+        yield links.nodes[n], tally.links[n], links.nodes[tally.roots[n]], pairs[n], missed[n]
 
 
 def _listed(links: _Links) -> Iterator[tuple]:
-    for left, right, similarity, lone in zip(links.left, links.right, links.similarity, links.lone):
-        yield links.nodes[left]["id"], links.nodes[right]["id"], similarity, 1, lone
+    for n, (left, right) in enumerate(zip(links.left, links.right)):
+        ids = links.nodes[left]["id"], links.nodes[right]["id"]
+        yield *ids, links.similarity[n], 1, links.missed[n]
