@@ -28,7 +28,8 @@ def assert_all_windows_found(found, benchmark) -> None:
                 if (run := words[start : start + span]) in holders:
                     hit.update(range(start, start + span))
                     items.update(str(item) for item in holders[run] - {None})
-        assert (row.hit_words, row["items"], row.contaminated) == (sorted(hit), sorted(items), bool(hit))
+        assert (row.hit_words, row["items"]) == (sorted(hit), sorted(items))
+        assert row.contaminated == bool(hit)
 
 
 def test_report_matches_its_sql(spark, medium_dir):
@@ -66,4 +67,5 @@ def test_odd_rows_without_broadcasts(spark, no_broadcasts):
 def test_empty_tables(spark):
     one = [(1, prose(1))]
     assert with_contamination(texts(spark, []), texts(spark, one, "item_id")).isEmpty()
-    assert not with_contamination(texts(spark, one), texts(spark, [], "item_id")).first().contaminated
+    unchecked = with_contamination(texts(spark, one), texts(spark, [], "item_id"))
+    assert not unchecked.first().contaminated

@@ -29,7 +29,8 @@ def test_languages_of_unseen_documents_are_recognised(spark, medium_dir):
     documents = jobs.read_table(spark, medium_dir, "documents")
     labels = documents.where("doc_id % 2 = 0").selectExpr("doc_id", "lang AS domain")
     model, unseen = fit_domain_model(documents, labels), documents.where("doc_id % 2 = 1").collect()
-    assert np.mean([model.domains[model.posterior(r.text).argmax()] == r.lang for r in unseen]) > 0.95
+    right = [model.domains[model.posterior(row.text).argmax()] == row.lang for row in unseen]
+    assert np.mean(right) > 0.95
 
 
 def test_expected_totals_meet_the_targets(spark, blurred):
@@ -45,7 +46,8 @@ def test_unreachable_targets_are_approached(spark, blurred):
     recipe = Recipe({"code": 1}, budget=10**6, max_rate=1, max_steps=5)
     rated = with_rates(blurred, DOMAINS, recipe).toPandas().assign(once=1)
     assert rated.rate.between(0, 1).all()
-    assert totals(rated)[0] / totals(rated).sum() > 2 * totals(rated, "once")[0] / rated.n_tokens.sum()
+    before, after = totals(rated, "once"), totals(rated)
+    assert after[0] / after.sum() > 2 * before[0] / before.sum()
 
 
 def test_unknown_domains_are_refused():
@@ -59,7 +61,7 @@ def test_default_mixture_favours_the_small_languages(spark, small_dir):
     assert totals(rated) == pytest.approx(shares / shares.sum() * rated.n_tokens.sum(), rel=1e-3)
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")], []], ids=["odd", "blank", "none"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")], []])
 def test_without_labels_every_row_stays(spark, encoder, plain_ids, rows):
     documents = with_clashes(texts(spark, rows), "rate", "copies", "posterior", "n_tokens")
     model = fit_domain_model(documents, documents.selectExpr("doc_id", "NULL AS domain"))

@@ -16,7 +16,7 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, medium_dir):
     documents, benchmark, labels = (
         jobs.read_table(spark, medium_dir, name) for name in ("documents", "benchmark", "labels")
     )
-    good = documents.join(labels.where("quality = 1"), "doc_id").where("n_chars > 3000").first().text
+    good = documents.join(labels, "doc_id").where("quality = 1 AND n_chars > 3000").first().text
     backwards = " ".join(reversed(good.split()))
     planted = {
         # Corrupted on purpose, for the quality model to reject.
@@ -43,8 +43,12 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, medium_dir):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "one text"), (3, "one text")]])
 def test_whole_run_without_labels_or_benchmark(spark, tmp_path, rows):
-    texts(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    texts(spark, [], "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
-    texts(spark, []).selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    tables = {
+        "documents": texts(spark, rows).selectExpr("*", "string(NULL) AS lang"),
+        "benchmark": texts(spark, [], "item_id"),
+        "labels": texts(spark, []).selectExpr("doc_id", "1 AS quality"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
     found = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert found == ([(1, 0, 1), (2, 1, 3)] if rows else [])

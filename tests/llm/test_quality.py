@@ -65,13 +65,14 @@ def test_gradient_agrees_with_finite_differences(model):
 
 
 def test_the_end_of_a_long_text_counts(model):
-    assert model.probability(prose(1, 2000)) > 0.5 > model.probability(prose(1, 2000) + junk(2, 8000))
+    opening = prose(1, 2000)
+    assert model.probability(opening) > 0.5 > model.probability(opening + junk(2, 8000))
 
 
 def test_odd_rows_all_get_a_score(spark, model):
     scored = with_quality(with_clashes(texts(spark, odd_rows()), "Score", "predicted"), model)
     rows = scored.collect()
-    assert [row.score for row in rows] == pytest.approx([model.probability(r.text or "") for r in rows])
+    assert all(row.score == pytest.approx(model.probability(row.text or "")) for row in rows)
     assert len(rows) == len(odd_rows()) and all(row.predicted == (row.score >= 0.5) for row in rows)
     assert_clashes_kept(scored)
     assert with_quality(texts(spark, []), model).isEmpty()
@@ -83,5 +84,6 @@ def test_filtering_scores_each_text_once_without_a_shuffle(spark, model):
 
 
 def test_labels_of_one_kind_give_their_smoothed_share(spark):
-    model = fit_quality_model(texts(spark, [(1, "a"), (2, "b")]), labels_of(spark, [(1, 1), (2, 1)]))
+    documents = texts(spark, [(1, "a"), (2, "b")])
+    model = fit_quality_model(documents, labels_of(spark, [(1, 1), (2, 1)]))
     assert model.probability(junk(1)) == pytest.approx(3 / 4)

@@ -36,8 +36,9 @@ def test_flow_finds_the_cheapest_assignment(seed):
 def test_only_the_excess_moves(old_count):
     draw = random.Random(old_count)
     sizes = {shard: 10 * draw.randrange(1000) for shard in range(old_count)}
-    wanted = Counter({n: share * sum(sizes.values()) // 10 for n, share in enumerate([1, 0, 4, 2, 3])})
-    transfers, sent, received = plan_transfers(sizes, [1, 0, 4, 2, 3]), Counter(), Counter()
+    tenths = [1, 0, 4, 2, 3]
+    wanted = Counter({n: share * sum(sizes.values()) // 10 for n, share in enumerate(tenths)})
+    transfers, sent, received = plan_transfers(sizes, tenths), Counter(), Counter()
     for (old, new), amount in transfers.items():
         sent[old] += amount
         received[new] += amount
@@ -47,7 +48,8 @@ def test_only_the_excess_moves(old_count):
 
 
 def test_transfers_stay_within_zones_where_they_can():
-    transfers = plan_transfers({0: 25, 1: 15}, [1] * 4, {0: "east", 1: "west", 2: "west", 3: "east"})
+    zones = {0: "east", 1: "west", 2: "west", 3: "east"}
+    transfers = plan_transfers({0: 25, 1: 15}, [1] * 4, zones)
     assert transfers == {(0, 0): 10, (0, 3): 10, (0, 2): 5, (1, 1): 10, (1, 2): 5}
     with pytest.raises(ValueError, match="Capacities"):
         plan_transfers({0: 1}, [0])
@@ -55,7 +57,8 @@ def test_transfers_stay_within_zones_where_they_can():
 
 def test_only_files_that_lose_blocks_are_rewritten(spark, store, tmp_path):
     ids = [range(0, 70), range(70, 90), range(90, 120)]
-    old = as_shards(spark, tmp_path, *(texts(spark, [(n, f"{n:09d}") for n in part]) for part in ids))
+    tables = [texts(spark, [(n, f"{n:09d}") for n in part]) for part in ids]
+    old = as_shards(spark, tmp_path, *tables)
     new = reshard(store, old, [1] * 4)
     assert sorted(old.files[file] for file in old.files.keys() & new.files.keys()) == [1, 2]
     before, after = (dict(rows_of(shards.read(spark), "doc_id", "shard")) for shards in (old, new))
@@ -66,8 +69,8 @@ def test_only_files_that_lose_blocks_are_rewritten(spark, store, tmp_path):
 
 def test_a_hot_text_is_split_and_odd_rows_survive(spark, store, tmp_path):
     rows = odd_rows() + [(100 + n, prose(1, 3000)) for n in range(200)]
-    placed = reshard(store, as_shards(spark, tmp_path, with_clashes(texts(spark, rows), "shard")), [1] * 4)
-    placed = placed.read(spark)
+    old = as_shards(spark, tmp_path, with_clashes(texts(spark, rows), "shard"))
+    placed = reshard(store, old, [1] * 4).read(spark)
     found = rows_of(placed, "doc_id", "text", "shard")
     assert Counter(row[:2] for row in found) == Counter(rows)
     loads = [sum(len(text or "") for _, text, shard in found if shard == n) for n in range(4)]
@@ -84,7 +87,8 @@ def test_balanced_shards(spark, medium_dir):
     loads = placed.groupby("shard")["size"].sum()
     assert loads.index.tolist() == list(range(16))
     assert (loads - loads.mean()).abs().max() <= placed["size"].max()
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_no_documents(spark, tmp_path):

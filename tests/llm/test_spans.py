@@ -67,7 +67,8 @@ def scan(request, model):
 
 
 def redacted(spark, operator, originals) -> list[str]:
-    return [text for _, text in rows_of(redact(operator(texts(spark, enumerate(originals)))), "doc_id", "text")]
+    cleaned = redact(operator(texts(spark, enumerate(originals))))
+    return [text for _, text in rows_of(cleaned, "doc_id", "text")]
 
 
 def test_certain_spans_follow_the_plain_patterns(spark, scan):
@@ -96,7 +97,8 @@ def test_very_long_runs_and_very_many_matches(spark, scan):
 
 
 @pytest.mark.parametrize(
-    ("job", "rules"), [(jobs.personal_data_report, PERSONAL_RULES), (jobs.secret_report, SECRET_RULES)]
+    ("job", "rules"),
+    [(jobs.personal_data_report, PERSONAL_RULES), (jobs.secret_report, SECRET_RULES)],
 )
 def test_reports(spark, medium_dir, job, rules):
     documents = rows_of(jobs.read_table(spark, medium_dir, "documents"), "doc_id", "text")
@@ -151,4 +153,5 @@ def test_weak_parts_need_a_complement_in_scope_and_reach(spark):
         BARE_TOKEN: None,
         None: None,
     }
-    assert redacted(spark, with_secrets, cases) == [wanted or text for text, wanted in cases.items()]
+    found = redacted(spark, with_secrets, cases)
+    assert found == [wanted or text for text, wanted in cases.items()]

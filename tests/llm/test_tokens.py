@@ -61,7 +61,8 @@ def test_length_profile_answers_every_limit(spark, encoder, plain_ids):
     ]
     limits, shares = [0, 5, 2048, 10**9], [0, 0.5, 0.99, 1]
     assert rows_of(lengths.truncation_report(profile, limits)) == [
-        (limit, (sizes > limit).sum(), np.minimum(sizes, limit).sum(), sizes.sum()) for limit in limits
+        (limit, (sizes > limit).sum(), np.minimum(sizes, limit).sum(), sizes.sum())
+        for limit in limits
     ]
     quantiles = np.quantile(sizes, shares, method="inverted_cdf")
     assert rows_of(lengths.length_quantiles(profile, shares)) == list(zip(shares, quantiles))
@@ -78,7 +79,8 @@ def test_frame_layout():
         return struct.pack("<I", (crc // 2**15 + crc % 2**15 * 2**17 + 0xA282EAD8) % 2**32)
 
     payload, length = struct.pack("<qBBHH", 9, 1, 2, 300, 2), struct.pack("<Q", 14)
-    assert framing.frame(9, np.array([300, 2])) == length + masked(length) + payload + masked(payload)
+    record = length + masked(length) + payload + masked(payload)
+    assert framing.frame(9, np.array([300, 2])) == record
     assert struct.pack("<BI", 4, 70_000) in framing.frame(9, np.array([70_000]))
 
 
@@ -91,8 +93,10 @@ def test_records_read_back_in_order_and_shuffled(spark, store, encoder, plain_id
 
     stored = sorted(records.read_records(store.reopened()).collect(), key=lambda row: row.start)
     sequences = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
-    assert sorted(sequences, key=repr) == sorted(((n, [*plain_ids(t), 2]) for n, t in rows), key=repr)
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    wanted = [(doc_id, [*plain_ids(text), 2]) for doc_id, text in rows]
+    assert sorted(sequences, key=repr) == sorted(wanted, key=repr)
+    ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*ids, None, None]
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
 
     first, again, other = (records.read_shuffled(store, seed).collect() for seed in (1, 1, 2))

@@ -80,7 +80,7 @@ COMPLEMENTS = {
 
 
 def with_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
-    """Add ``spans``: ``start``, ``end``, ``kind`` and ``certain`` of the secrets in each whole text.
+    """Add ``spans``: ``start``, ``end``, ``kind`` and ``certain`` of each whole text's secrets.
 
     ``spans.redact`` removes them. Parts are linked if at most ``reach`` characters lie between them
     and they do not overlap. Certain spans all stay, even where they overlap. Null and empty texts
@@ -100,9 +100,9 @@ def with_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
 
 def _scoped_parts() -> str:
     """A text's possible parts of credentials, each with the number of its scope."""
-    scoped = "transform(marks, (m, n) -> struct(scopes[n] scope, m.start, m.end, m.kind, m.certain))"
+    scoped = "struct(scopes[n] AS scope, m.start, m.end, m.kind, m.certain)"
     return let(
-        f"filter({scoped}, m -> m.kind <> 'scope')",
+        f"filter(transform(marks, (m, n) -> {scoped}), m -> m.kind <> 'scope')",
         parts=proposals(GENERATORS),
         marks=f"IF(size(parts) < 2, parts, sort_array(concat(parts, {proposals([_SCOPE_END])})))",
         scopes=preceding("transform(marks, m -> int(m.kind = 'scope'))", "total + item"),
@@ -131,4 +131,5 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
         "AND array_contains(s.wanted, o.kind) "
         f"AND greatest(o.start - s.end, s.start - o.end) BETWEEN 0 AND {reach}"
     )
-    return seekers.alias("s").join(offers.alias("o"), complementary, "left_semi").select(parts.columns)
+    linked = seekers.alias("s").join(offers.alias("o"), complementary, "left_semi")
+    return linked.select(parts.columns)

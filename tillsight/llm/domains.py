@@ -65,9 +65,12 @@ def with_domains(documents: DataFrame, model: DomainModel, encoder: Encoder) ->
 
     A null text counts as empty, and has no tokens.
     """
+
+    def profile(text: str) -> tuple[int, list[float]]:
+        return len(encoder.encode(text)), model.posterior(text).tolist()
+
     layout = pa.struct({"n_tokens": pa.int64(), "chances": pa.list_(pa.float64())})
-    both = per_text(lambda text: (len(encoder.encode(text)), model.posterior(text).tolist()), layout)
-    return documents.withColumn("posterior", both).withColumns(
+    return documents.withColumn("posterior", per_text(profile, layout)).withColumns(
         {"n_tokens": F.col("posterior.n_tokens"), "posterior": F.col("posterior.chances")}
     )
 

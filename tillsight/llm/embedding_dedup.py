@@ -139,7 +139,8 @@ def _search_shards(indexed: DataFrame, search: GraphSearch) -> DataFrame:
         linked = tally.links.nonzero()[0]
         # Naming each component by its smallest node leaves the least for the union across tasks.
         keys = tile.select(["node"]).flatten()
-        by_key = pc.sort_indices(keys, [(part, "ascending") for part in keys.schema.names]).to_numpy()
+        order = [(part, "ascending") for part in keys.schema.names]
+        by_key = pc.sort_indices(keys, order).to_numpy()
         roots, firsts = np.unique(tally.roots[by_key], return_index=True)
         smallest = by_key[firsts[roots.searchsorted(tally.roots[linked])]]
         columns = [tile["node"].take(linked), tally.links[linked], tile["node"].take(smallest)]

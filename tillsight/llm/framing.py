@@ -35,7 +35,7 @@ def frame(doc_id: int | None, tokens: np.ndarray) -> bytes:
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[int | None, np.ndarray]]:
-    """The id and tokens of each record up to the end of the stream, with both checksums verified."""
+    """The id and tokens of each record up to the end of the stream, checksums verified."""
     while head := stream.read(_LENGTH_BYTES + _CHECKSUM_BYTES):
         length = int.from_bytes(_verified(head, _LENGTH_BYTES), "little")
         payload = _verified(stream.read(length + _CHECKSUM_BYTES), length)

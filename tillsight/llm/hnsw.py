@@ -80,7 +80,8 @@ class Graph(NamedTuple):
             best = unexpanded[active].argmax(axis=1)
             unexpanded[active, best] = -np.inf
             met = layer[nodes[active, best]]
-            gained = np.where(seen[active[:, None], met], -np.inf, self.cosines(queries[active], met))
+            gained = self.cosines(queries[active], met)
+            gained[seen[active[:, None], met]] = -np.inf
             seen[active[:, None], met] = True
             stay = np.hstack([cosines[active], gained]).argpartition(DEGREE, axis=1)[:, DEGREE:]
             for table, news in ((nodes, met), (cosines, gained), (unexpanded, gained)):
@@ -150,7 +151,8 @@ class Graph(NamedTuple):
         for place in range(candidates.shape[1] - 1):
             later = slice(place + 1, None)
             preferred[:, later] &= ~(shadows[:, place, later] & preferred[:, place, None])
-        return np.take_along_axis(candidates, (~preferred).argsort(kind="stable")[:, :count], axis=1)
+        best = (~preferred).argsort(axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(candidates, best, axis=1)
 
     def cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The cosine of each query with the nodes in its row."""

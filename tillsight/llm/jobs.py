@@ -134,7 +134,8 @@ def balanced_shards(
 def learn_domains(spark: SparkSession, data_dir: str, column: str = "lang") -> domains.DomainModel:
     """The model that predicts a column of a folder's documents from their texts."""
     documents = read_table(spark, data_dir, "documents")
-    return domains.fit_domain_model(documents, documents.selectExpr("doc_id", f"{column} AS domain"))
+    labels = documents.selectExpr("doc_id", f"{column} AS domain")
+    return domains.fit_domain_model(documents, labels)
 
 
 def domain_mixture(
@@ -162,10 +163,11 @@ def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
         entry = f"struct(s.start, {rank} AS rank, concat_ws(':', s.kind, s.start, s.end) AS label)"
         return f"array_join(sort_array(transform({spans}, s -> {entry})).label, ',')"
 
+    certain = "filter(spans, s -> s.certain)"
     return found.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{k}'))) AS n_{k}" for k in kinds),
-        f"sha2({listing('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
+        *(f"bigint(size(filter({certain}, s -> s.kind = '{k}'))) AS n_{k}" for k in kinds),
+        f"sha2({listing(certain)}, 256) AS base_sha256",
         f"{listing('spans')} AS spans",
     )
 

@@ -41,10 +41,10 @@ def length_profile(documents: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the smallest length that at least this share of documents stays within."""
+    """For each ``share``, the smallest length that this share of the documents stays within."""
     asked = listed(f"double({float(share)!r})" for share in shares)
-    reaching = profile.selectExpr("*", f"explode(array({asked})) AS share").where("quantile >= share")
-    return reaching.groupBy("share").agg(*named(n_tokens="min(n_tokens)"))
+    rows = profile.selectExpr("*", f"explode(array({asked})) AS share")
+    return rows.where("quantile >= share").groupBy("share").agg(*named(n_tokens="min(n_tokens)"))
 
 
 def truncation_report(profile: DataFrame, limits: Sequence[int]) -> DataFrame:

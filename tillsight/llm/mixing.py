@@ -1,9 +1,9 @@
 """Resampling a corpus so that each domain supplies a target share of the tokens.
 
-A document belongs to every domain to some degree, so no single rate per domain can meet the targets.
-Instead each document gets its own rate between 0 and a ceiling. Projected gradient descent fits the
-rates so that, for each domain, the sum of rate × tokens × posterior comes as close to its target as
-least squares allows.
+A document belongs to every domain to some degree, so no single rate per domain can meet the
+targets. Instead each document gets its own rate between 0 and a ceiling. Projected gradient descent
+fits the rates so that, for each domain, the sum of rate × tokens × posterior comes as close to its
+target as least squares allows.
 
 A document's gradient is its posterior times one small vector that all documents share. The rates
 are therefore never stored: each step adds one such vector to a list, from which a row works out its

@@ -44,7 +44,8 @@ _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[({] ?at ?[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)"
-_HAS_AT = "contains(text, '@')"
+_ADDRESS_MARKS = ("@", " dot ", " DOT ", "at]", "at)", "at}", "AT]", "AT)")
+_AREA_CODE = r"(?:\(\d{2,5}\) ?|\d{2,5}[ .-])"
 
 # Possessive repeats and the look-behinds change no match. They keep Java's matcher from taking
 # quadratic time, or overflowing its stack, on a very long run of letters or digits.
@@ -52,7 +53,7 @@ GENERATORS = (
     Generator(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        _HAS_AT,
+        "contains(text, '@')",
         certain="true",
     ),
     Generator(
@@ -76,14 +77,13 @@ GENERATORS = (
     Generator(
         "email",
         rf"(?iU)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
-        f"{_HAS_AT} OR "
-        "exists(array(' dot ', ' DOT ', 'at]', 'at)', 'at}', 'AT]', 'AT)'), m -> contains(text, m))",
+        f"exists(array{_ADDRESS_MARKS}, mark -> contains(text, mark))",
     ),
     Generator("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}\b", "contains(text, ':')"),
     Generator("card", r"(?<!\d)\d{4}([ .-]?)\d{4}\1\d{4}\1\d{1,4}(?!\d)", "has_digit"),
     Generator(
         "phone",
-        r"(?=[\d(])(?<!\d)(?:\d{7,11}|(?:\(\d{2,5}\) ?|\d{2,5}[ .-])\d{2,8}(?:[ .-]\d{2,4}){0,3})\b",
+        rf"(?=[\d(])(?<!\d)(?:\d{{7,11}}|{_AREA_CODE}\d{{2,8}}(?:[ .-]\d{{2,4}}){{0,3}})\b",
         "has_digit",
     ),
     Generator("ssn", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)", "has_digit"),

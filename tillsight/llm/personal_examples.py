@@ -25,7 +25,11 @@ _TELLING = {
     "card": ("4###.####.####.###?", "5### #### #### ###?", "4##############?", "4###########?"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"),
     "ssn": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "FR#########################", "GB##BANK##############"),
+    "iban": (
+        "DE## #### #### #### #### ##",
+        "FR#########################",
+        "GB##BANK##############",
+    ),
 }
 # Shapes that are personal data only where the context says so.
 _AMBIGUOUS = {
@@ -53,6 +57,7 @@ _DECOYS = (
     "AB##########",
     "~~~~ at ~~~~~.~~~ dot",
 )
+_SETTINGS = ("cued", "neutral", "cued", "neutral", "countered")
 _OPENINGS = ("", "As agreed, ", "Thanks again.\\n", "Update 2: ")
 _NEUTRAL_WORDS = ("", "it was", "see", "then", "here is")
 _JOINTS = (" ", ": ", " is ", " number ", " no. ", " me on ")
@@ -88,7 +93,7 @@ def starter_examples(spark: SparkSession, count: int = 8000, seed: int = DEFAULT
         .selectExpr("id", f"inline(array({one_of('form', f'array({listed(forms)})')}))")
         .selectExpr(
             "*",
-            f"{one_of('setting', texts(('cued', 'neutral', 'cued', 'neutral', 'countered')))} setting",
+            f"{one_of('setting', texts(_SETTINGS))} AS setting",
             f"array_join(transform(split(shape, ''), (m, i) -> CASE m {fillings} ELSE m END), '') "
             "AS draft",
         )

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame

@@ -97,8 +97,8 @@ def reshard(
     """Carry out ``plan_transfers``, with the new files and their list written to ``store``.
 
     A block is an old shard's rows with equal texts, or each document of them if together they
-    outweigh the corpus's largest one. Every cut is off by half a block at most. Null and empty texts
-    have size 1, repeated rows stay together, and shards may be empty. All columns are carried
+    outweigh the corpus's largest one. Every cut is off by half a block at most. Null and empty
+    texts have size 1, repeated rows stay together, and shards may be empty. All columns are carried
     along, except that one named ``shard`` is replaced. The new list takes effect only once all its
     files are complete.
     """

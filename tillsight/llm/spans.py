@@ -85,13 +85,15 @@ def proposals(generators: Sequence[Generator]) -> str:
         after=f"left(gaps[n + 1], {_CONTEXT_CHARACTERS})",
     )
     # The matches and the gaps between them make up the text, so their lengths give the positions.
+    strides = "transform(found, (value, n) -> length(gaps[n]) + length(value))"
     located = let(
         f"transform(found, (value, n) -> {described})",
         gaps="split(text, rule.pattern, -1)",
-        offsets=preceding("transform(found, (v, n) -> length(gaps[n]) + length(v))", "total + item"),
+        offsets=preceding(strides, "total + item"),
     )
     matches = let(
-        f"IF(size(found) = 0, array(), {located})", found="regexp_extract_all(text, rule.pattern, 0)"
+        f"IF(size(found) = 0, array(), {located})",
+        found="regexp_extract_all(text, rule.pattern, 0)",
     )
     tried = f"transform(filter(array({rules}), rule -> rule.applies), rule -> {matches})"
     return let(f"filter(flatten({tried}), p -> p IS NOT NULL)", has_digit="text RLIKE '[0-9]'")
