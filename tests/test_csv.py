@@ -95,7 +95,8 @@ def test_a_corrected_file_replaces_what_was_loaded_from_it(spark, store):
     for lines in ([HEADER.lower(), record], [HEADER, record, record], [HEADER, record]):
         text = csv_text(**{"steady": [HEADER, record], name: lines})
         csv_ingest.load_files(store, frame(spark, text, "invoice_csv"))
-    assert rows_of(store.read(csv_ingest.ACCEPTED), "row_seq", "file_name") == [(2, "steady"), (4, name)]
+    loaded = rows_of(store.read(csv_ingest.ACCEPTED), "row_seq", "file_name")
+    assert loaded == [(2, "steady"), (4, name)]
     assert store.read(csv_ingest.QUARANTINE).isEmpty() and store.read(csv_ingest.FILES).count() == 2
 
 

@@ -95,9 +95,9 @@ def test_customers_who_have_nearly_everything_get_what_is_left(spark, shortlist)
 
 def test_buyers_of_the_long_tail_are_offered_their_own_niche(spark):
     random = np.random.default_rng(0)
-    rows = [(who, f"popular {n}") for who in range(600) for n in random.choice(40, 8, replace=False)]
-    niche_buyers = range(1000, 1060)
-    rows += [(who, f"niche {who % 4} {n}") for who in niche_buyers for n in random.permutation(12)[:6]]
+    rows = [(who, f"popular {n}") for who in range(600) for n in random.permutation(40)[:8]]
+    for who in range(1000, 1060):
+        rows += [(who, f"niche {who % 4} {n}") for n in random.permutation(12)[:6]]
     purchases = Purchases.of(small_frame(spark, rows, "customer_id bigint, stock_code string"))
     picks = recommend(purchases).where("customer_id >= 1000 AND place <= 3").collect()
     own = [pick.stock_code.startswith(f"niche {pick.customer_id % 4}") for pick in picks]

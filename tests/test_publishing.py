@@ -161,7 +161,8 @@ def test_command_line_lists_and_runs_jobs(command_line, odd_dir, store):
 def test_other_exports_publish_and_bad_ones_leave_the_results(command_line, tmp_path, store):
     def publish(text: str, *options: str) -> None:
         (tmp_path / "sales.csv").write_text(text)
-        command_line("run", "publish_csv_export", str(tmp_path), "--output", store.folder.path, *options)
+        options += ("--output", store.folder.path)
+        command_line("run", "publish_csv_export", str(tmp_path), *options)
 
     foreign = HEADER.replace("Price", "UnitPrice") + "\nA1,P1,Mug,2,12/1/2010 8:26,4,7,Peru\n"
     publish(foreign, "--header", "price=UnitPrice", "--date-format", "M/d/yyyy H:mm")

@@ -26,7 +26,15 @@ from tillsight.operators.segments import (
     PROMISING,
     SEGMENTS,
 )
-from tillsight.plans import cleaning, clustering, history, ingestion, publishing, sales, segmentation
+from tillsight.plans import (
+    cleaning,
+    clustering,
+    history,
+    ingestion,
+    publishing,
+    sales,
+    segmentation,
+)
 from tillsight.streaming.revenue import stream_segment_revenue
 
 

@@ -41,7 +41,8 @@ def summarize(points: DataFrame, budget: int, largest_group: int) -> DataFrame:
     def reduce(rows: pd.DataFrame) -> pd.DataFrame:
         found = geometry.Cells.of(rows, Z_COLUMNS).reduced(rows["budget"].iat[0])
         means = dict(zip(Z_COLUMNS, found.means.T))
-        return rows.head(len(found.sizes)).assign(size=found.sizes, variance=found.variances, **means)
+        keys = rows.head(len(found.sizes))
+        return keys.assign(size=found.sizes, variance=found.variances, **means)
 
     slices = math.ceil(largest_group / slice_rows)
     while True:

@@ -10,7 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import calendar_day, content_digest, listed, month_number, named
+from tillsight.functions.expressions import (
+    calendar_day,
+    content_digest,
+    listed,
+    month_number,
+    named,
+)
 from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches, lookup
@@ -32,12 +38,12 @@ def in_day_order(lines: DataFrame) -> DataFrame:
 
     Spark uses Parquet statistics for filters on dates, but not on timestamps without a zone.
     """
-    dated = lines.select("*", *named(day="date(invoice_ts)", sales_month=month_number("invoice_ts")))
-    return dated.sortWithinPartitions(*BY_MONTH, "invoice_ts")
+    calendar = named(day="date(invoice_ts)", sales_month=month_number("invoice_ts"))
+    return lines.select("*", *calendar).sortWithinPartitions(*BY_MONTH, "invoice_ts")
 
 
 def around(lines: DataFrame, days: int = 0) -> tuple[str, int]:
-    """A condition on stored rows that holds within ``days`` of any of the lines, and their number."""
+    """A condition for the stored rows within ``days`` of any of the lines, and their number."""
     months, count, *span = lines.selectExpr(
         "collect_set(struct(year(invoice_ts) * 12 + month(invoice_ts) - 1))",
         "count(*)",
@@ -66,7 +72,7 @@ def changed_batches(feed: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 def apply_once(store: Store, feed: DataFrame, merge: Callable[[Store, DataFrame], object]) -> None:
-    """Merge the feed's batches that are new or have changed. The others cost no read of the store."""
+    """Merge the feed's batches that are new or have changed. The others read no stored line."""
     changed = changed_batches(feed, store.read(BATCHES) if BATCHES in store else None)
     if not changed.isEmpty():
         with store.transaction():

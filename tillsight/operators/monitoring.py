@@ -32,8 +32,9 @@ def feature_drift(before: DataFrame, after: DataFrame, bins: int = 10) -> DataFr
         return f"try_divide(customers_{side}, sum(customers_{side}) OVER (PARTITION BY measure))"
 
     old, new = (f"greatest({side}, {double(_LEAST_SHARE)})" for side in ("old", "new"))
+    sides = before.selectExpr("*", "true AS earlier"), after.selectExpr("*", "false AS earlier")
     counts = (
-        stacked(before.selectExpr("*", "true AS earlier"), after.selectExpr("*", "false AS earlier"))
+        stacked(*sides)
         .selectExpr("earlier", f"stack(3, {listed(map(bin_of, MEASURES))}) AS (measure, bin)")
         .groupBy("measure", "bin")
         .agg(*named(customers_before="count_if(earlier)", customers_after="count_if(NOT earlier)"))

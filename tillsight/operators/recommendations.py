@@ -113,7 +113,9 @@ def _distinct_purchases(sales: DataFrame) -> DataFrame:
     return sales.where("stock_code IS NOT NULL").select("customer_id", "stock_code").distinct()
 
 
-def _fit_factors(purchases: Purchases, settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
+def _fit_factors(
+    purchases: Purchases, settings: RecommenderSettings
+) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``taste`` and each item's ``appeal``, whose dot product is the score."""
     damping = f"sqrt(buyers + {double(purchases.mean_buyers)})"
 
@@ -123,16 +125,14 @@ def _fit_factors(purchases: Purchases, settings: RecommenderSettings) -> tuple[D
 
     def tastes_for(factors: DataFrame) -> DataFrame:
         histories = lookup(purchases.bought, factors, ["item"]).groupBy("customer_id")
-        return materialize(histories.agg(*named(owned="count(*)", taste=summed("factors", "damping"))))
+        totals = named(owned="count(*)", taste=summed("factors", "damping"))
+        return materialize(histories.agg(*totals))
 
     # With as many patterns as products the model could only repeat what a customer has bought.
     rank = max(min(settings.factors, purchases.product_count // 4), 1)
     noise = Draws(("item", "n"), settings.seed).uniform("factors")
-    factors = purchases.products.selectExpr(
-        "item",
-        f"{damping} AS damping",
-        f"transform(sequence(1, {settings.factors}), n -> IF(n > {rank}, 0, {noise} - 0.5)) factors",
-    )
+    start = f"transform(sequence(1, {settings.factors}), n -> IF(n > {rank}, 0, {noise} - 0.5))"
+    factors = purchases.products.select("item", *named(damping=damping, factors=start))
     for _ in range(settings.passes):
         buyers = lookup(purchases.bought, tastes_for(factors), ["customer_id"]).groupBy("item")
         weighted = summed("taste", f"(owned + {_SHORT_HISTORY})")
@@ -191,7 +191,8 @@ def _times(vector: str, matrix: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
         product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-        return pa.ListArray.from_arrays(np.arange(len(product) + 1) * matrix.shape[1], product.ravel())
+        offsets = np.arange(len(product) + 1) * matrix.shape[1]
+        return pa.ListArray.from_arrays(offsets, product.ravel())
 
     # Otherwise a join's filter on the result would be pushed below it and run it twice.
     return multiply.asNondeterministic()(vector)

@@ -32,8 +32,9 @@ def incentive_ab_test(spark: SparkSession, data_dir: str, output: str | None = N
 
         since = f"invoice_ts IS NOT NULL AND (invoice_ts <= {store.notes['start']}) IS NOT TRUE"
         lines = cleaning.clean_lines(tables.invoice_feed(spark, data_dir)).where(since)
+        spent = experiments.with_spend(store.read("assignment"), lines)
         with store.transaction():
-            spent = store.replace("outcomes", experiments.with_spend(store.read("assignment"), lines))
+            spent = store.replace("outcomes", spent)
             results = store.replace("arm_results", experiments.arm_results(spent))
     difference, error = map(double, experiments.effect(results, INCENTIVES))
     return spent.select("*", *named(difference=difference, standard_error=error))

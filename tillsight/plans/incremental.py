@@ -50,7 +50,8 @@ def restate_monthly_revenue(
             months = incremental.store_months(store, tables.invoice_lines(spark, data_dir))
             store.replace("history_months", months)
     with scratch_scope(spark):
-        incremental.apply_once(store, tables.invoice_feed(spark, data_dir), incremental.merge_months)
+        feed = tables.invoice_feed(spark, data_dir)
+        incremental.apply_once(store, feed, incremental.merge_months)
     return incremental.restated_months(store.read("history_months"), store.read(incremental.MONTHS))
 
 
@@ -80,7 +81,7 @@ def refresh_segments(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the feed has shifted each feature, to show when a saved model needs a refit."""
+    """Measure how far the feed has shifted each feature, to show when a model needs a refit."""
     store = Store(spark)
     history = incremental.store_customers(store, tables.invoice_lines(spark, data_dir))
     incremental.merge_customers(store, tables.invoice_feed(spark, data_dir))

@@ -101,7 +101,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     lines = spark.read.text(path, pathGlobFilter="*.[cC][sS][vV]{,.gz}", recursiveFileLookup=True)
     groups = (
         lines.where("_metadata.file_block_start = 0 AND value <> ''")
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
+        .select("value", *named(file="_metadata.file_path", place="monotonically_increasing_id()"))
         .groupBy("file")
         .agg(*named(header="min_by(xxhash64(value), place)"))
         .groupBy("header")

@@ -229,7 +229,8 @@ class Store:
         if table.keys and len(table.parts) > 1:
             # Only the later, smaller parts are shuffled. The first is screened where it lies.
             base, *later = map(load, table.parts)
-            changes = stacked(*(part.selectExpr("*", f"{n} _order") for n, part in enumerate(later)))
+            later = (part.selectExpr("*", f"{n} AS _order") for n, part in enumerate(later))
+            changes = stacked(*later)
             latest = F.max_by(F.struct(*schema.names), "_order").alias("_row")
             changed = wanted(changes).groupBy(*table.keys).agg(latest).select("_row.*")
             return stacked(not_matching(wanted(base), changes, table.keys), changed)
@@ -240,7 +241,7 @@ class Store:
 
 @contextmanager
 def job_store(spark: SparkSession, path: str | None) -> Iterator[Store]:
-    """The store for a job whose results all end up in it. The job's scratch tables are then freed."""
+    """The store for a job whose results all end up in it. Its scratch tables are then freed."""
     store = Store(spark, path)
     with scratch_scope(spark):
         yield store
