@@ -12,7 +12,7 @@ from tillsight.functions.expressions import (
     round_scaled,
 )
 from tillsight.functions.frames import small_frame, stacked
-from tillsight.operators import cleaning
+from tillsight.operators import cleaning, rfm
 from tillsight.schema import AMOUNT_TYPE
 
 # Aggregates over raw lines tagged with their failed rule: all, and those lost to each rule.
@@ -35,29 +35,27 @@ _PROFILE_COLUMNS = (
 _DUPLICATES = f"raw_rows - {' - '.join(_RULE_DROPS)} - clean_rows AS dropped_duplicates"
 
 
-def dataset_profile(lines: DataFrame) -> DataFrame:
-    """One row on clean lines: their number, customers, date range, revenue and countries."""
-    per_buyer = lines.groupBy("customer_id", "country").agg(
-        *named(
-            lines="count(*)",
-            revenue="sum(line_total)",
-            first_ts="min(invoice_ts)",
-            last_ts="max(invoice_ts)",
-        )
-    )
+def dataset_profile(lines: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """One row on clean lines: their number, customers, date range, revenue and countries.
+
+    Given their ``monthly_activity``, the lines themselves are not read.
+    """
+    per_buyer = rfm.partial_totals(lines, lines="count(*)") if activity is None else activity
     return per_buyer.agg(
         *named(
             clean_rows="coalesce(sum(lines), 0)",
             clean_customers="count(DISTINCT customer_id)",
             date_min=day_label("min(first_ts)"),
             date_max=day_label("max(last_ts)"),
-            total_revenue=round_scaled("coalesce(sum(revenue), 0)", 2),
-            countries="count(DISTINCT country)",
+            total_revenue=round_scaled("coalesce(sum(spend), 0)", 2),
+            countries="count(DISTINCT home.country)",
         )
     )
 
 
-def cleaning_audit(raw: DataFrame, lines: DataFrame) -> DataFrame:
+def cleaning_audit(
+    raw: DataFrame, lines: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
     """One row that counts each raw line against the first rule it fails, and profiles the rest.
 
     ``lines`` are the clean lines of ``raw``; passing the stored ones saves cleaning twice.
@@ -68,7 +66,7 @@ def cleaning_audit(raw: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(*named(**RULE_COUNTS))
         .agg(*named(raw_customers="count(customer_id)", **_summed(*RULE_COUNTS)))
     )
-    halves = stacked(losses, dataset_profile(lines))
+    halves = stacked(losses, dataset_profile(lines, activity))
     return audit_layout(halves.agg(*named(**{name: f"max({name})" for name in halves.columns})))
 
 

@@ -7,9 +7,16 @@ incremental jobs store. *Features* are derived from totals for one snapshot time
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-
-from tillsight.functions.expressions import listed, named, round_scaled, timestamp, whole_days
+from pyspark.sql import Column, DataFrame
+
+from tillsight.functions.expressions import (
+    listed,
+    month_start,
+    named,
+    round_scaled,
+    timestamp,
+    whole_days,
+)
 from tillsight.functions.frames import stacked
 from tillsight.operators.cleaning import source_order
 from tillsight.storage.scratch import materialize
@@ -17,27 +24,18 @@ from tillsight.storage.scratch import materialize
 SNAPSHOT_DELAY = timedelta(days=1)
 
 
-def partial_totals(lines: DataFrame, **more: str) -> DataFrame:
+def partial_totals(lines: DataFrame, /, **more: str) -> DataFrame:
     """What clean lines add to their customers' totals, frequency aside, with ``more`` aggregates.
 
     ``home`` is a claim to name the home country, and the smallest claim wins: the country that
     comes first in the source. Lines without a recorded order fall back on date and invoice.
     """
-    order = source_order(lines) or ["invoice_ts", "invoice"]
-    position = order[0] if len(order) == 1 else f"struct({listed(order)})"
-    return (
-        lines.groupBy("customer_id", "country")
-        .agg(
-            *named(
-                spend="sum(line_total)",
-                first_ts="min(invoice_ts)",
-                last_ts="max(invoice_ts)",
-                home=f"IF(country IS NULL, NULL, struct(min({position}) AS position, country))",
-                **more,
-            )
-        )
-        .drop("country")
-    )
+    return _totals_by(lines, [], more).drop("country")
+
+
+def monthly_activity(lines: DataFrame) -> DataFrame:
+    """``partial_totals`` by ``country`` and ``month``, which also serve the reports on those."""
+    return _totals_by(lines, named(month=month_start("invoice_ts")), {"lines": "count(*)"})
 
 
 def order_keys(lines: DataFrame) -> DataFrame:
@@ -67,14 +65,15 @@ def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Totals of clean lines for each customer.
+def customer_totals(lines: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Totals of clean lines for each customer, from their ``monthly_activity`` if it is at hand.
 
     Orders are counted in a branch of their own. It spreads a very large customer's invoices over
     all tasks, and since repeats cannot change it, Spark plans it without removing them first.
     """
     orders = order_keys(lines).distinct()
-    return combine_totals(stacked(partial_totals(lines), order_counts(orders)))
+    parts = partial_totals(lines) if activity is None else activity
+    return combine_totals(stacked(parts, order_counts(orders)))
 
 
 def latest_purchase(totals: DataFrame) -> datetime | None:
@@ -107,3 +106,17 @@ def rfm_features(
 def customer_rfm(lines: DataFrame, snapshot: datetime | None = None) -> DataFrame:
     """The feature table of clean lines, with recency measured to ``snapshot`` if one is given."""
     return rfm_features(materialize(customer_totals(lines)), snapshot and snapshot - SNAPSHOT_DELAY)
+
+
+def _totals_by(lines: DataFrame, keys: Sequence[Column], more: dict[str, str]) -> DataFrame:
+    order = source_order(lines) or ["invoice_ts", "invoice"]
+    position = order[0] if len(order) == 1 else f"struct({listed(order)})"
+    return lines.groupBy("customer_id", "country", *keys).agg(
+        *named(
+            spend="sum(line_total)",
+            first_ts="min(invoice_ts)",
+            last_ts="max(invoice_ts)",
+            home=f"IF(country IS NULL, NULL, struct(min({position}) AS position, country))",
+            **more,
+        )
+    )

@@ -22,13 +22,15 @@ class CustomerAnalysis:
 
     The lines are cleaned once: the per-customer totals go to scratch space and every later stage
     starts from them. Set ``reuse_lines`` when reports will also read the clean lines, or when
-    ``raw`` is costly to compute, so that the clean lines are stored as well.
+    ``raw`` is costly to compute, so that the clean lines are stored as well. With ``all_reports``,
+    one aggregate of the lines serves the totals, the audit, and the reports by country and month.
     """
 
     raw: DataFrame
     reuse_lines: bool = False
     ks: Sequence[int] = model_selection.DEFAULT_KS
     kmeans: KMeansSettings = KMeansSettings()
+    all_reports: bool = False
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -36,15 +38,27 @@ class CustomerAnalysis:
         lines = cleaning.clean_lines(self.raw)
         return materialize(lines) if self.reuse_lines else lines
 
+    @cached_property
+    def activity(self) -> DataFrame | None:
+        """The stored totals by customer, country and month, if several reports will read them."""
+        return materialize(rfm.monthly_activity(self.lines)) if self.all_reports else None
+
+    @property
+    def sales(self) -> DataFrame:
+        """As few rows of ``country``, ``invoice_ts`` and ``line_total`` as give monthly sums."""
+        if self.activity is None:
+            return self.lines
+        return self.activity.selectExpr("country", "first_ts AS invoice_ts", "spend AS line_total")
+
     @cached_property
     def audit(self) -> DataFrame:
         """What cleaning dropped, and a profile of the rest."""
-        return audit.cleaning_audit(self.raw, self.lines)
+        return audit.cleaning_audit(self.raw, self.lines, self.activity)
 
     @cached_property
     def totals(self) -> DataFrame:
         """Exact totals and first and last purchase times per customer."""
-        return materialize(rfm.customer_totals(self.lines))
+        return materialize(rfm.customer_totals(self.lines, self.activity))
 
     @cached_property
     def latest_purchase(self) -> datetime | None:

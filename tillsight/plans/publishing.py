@@ -66,8 +66,8 @@ def store_analysis(
         "seg_summary": lambda: summary,
         "explained_var": lambda: components.to_frame(spark),
         "top_products": lambda: revenue.top_products(lines, customers),
-        "country_rev": lambda: revenue.top_countries(lines),
-        "monthly_rev": lambda: revenue.monthly_revenue(lines),
+        "country_rev": lambda: revenue.top_countries(analysis.sales),
+        "monthly_rev": lambda: revenue.monthly_revenue(analysis.sales),
     }
     if playbook is not None:
         reports["seg_meta"] = lambda: playbook
@@ -93,7 +93,7 @@ def full_customer_analysis(
 ) -> DataFrame:
     """Clean, build features, choose k, cluster, project, segment and report, and store it all."""
     with job_store(spark, output) as store:
-        analysis = analyze_history(spark, data_dir, reuse_lines=True)
+        analysis = _whole_analysis(tables.invoice_lines(spark, data_dir))
         store_analysis(store, analysis, playbook=None, format="parquet")
     return store.read(CUSTOMERS)
 
@@ -106,7 +106,7 @@ def publish(spark: SparkSession, data_dir: str, output: str | None = None) -> St
     playbook = tables.segment_playbook(spark, data_dir)
     with job_store(spark, output) as store:
         checked = csv_ingest.check_once(tables.invoice_csv(spark, data_dir))
-        analysis = CustomerAnalysis(csv_ingest.accepted_records(checked), reuse_lines=True)
+        analysis = _whole_analysis(csv_ingest.accepted_records(checked))
         rejected = Store(spark, store.folder / "_rejected")
         concurrently(
             spark,
@@ -132,7 +132,7 @@ def publish_csv_export(
     playbook = tables.segment_playbook(spark, data_dir) if playbook is None else playbook
     with job_store(spark, output) as store:
         raw = csv_files.read_invoice_csv(spark, data_dir, headers, date_format)
-        analysis = CustomerAnalysis(raw, reuse_lines=True)
+        analysis = _whole_analysis(raw)
         if raw.isEmpty():
             return analysis.segments.limit(0)
         store_analysis(store, analysis, playbook, "json")
@@ -192,3 +192,7 @@ def reload_published_customers(
     store = Store(spark, output)
     store.replace("customers", analyze_history(spark, data_dir).segments, ["segment"], "json")
     return store.reopened().read("customers")
+
+
+def _whole_analysis(raw: DataFrame) -> CustomerAnalysis:
+    return CustomerAnalysis(raw, reuse_lines=True, all_reports=True)
