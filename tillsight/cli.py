@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +16,33 @@ from tillsight.session import build_session
 from tillsight.storage.scratch import scratch_scope
 from tillsight.storage.store import Store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir, ...)`` that returns a DataFrame, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of ``(spark, data_dir)`` that returns a DataFrame, by name."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
+def jobs() -> Jobs:
+    """All batch and streaming jobs on invoice lines."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(info.name)
-            found |= dict(inspect.getmembers(module, _is_job))
+            found |= jobs_in(importlib.import_module(info.name))
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Carry out one command, by default with the jobs on invoice lines."""
+    available = available or jobs()
+    parser = _parser(available)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
+        for name, job in available.items():
             print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "run":
-        job = jobs()[options.job]
+        job = available[options.job]
         if options.output and "output" not in inspect.signature(job).parameters:
             job = _storing_result(job)
         given = {"output": options.output, "date_format": options.date_format}
@@ -53,14 +61,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _print_json(publishing.read_segment_detail(published, [options.name]))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillsight", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; omit under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they do")
 
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    run.add_argument("job", choices=jobs(), metavar="job")
+    run.add_argument("job", choices=available, metavar="job")
     run.add_argument("data_dir", help="folder of input tables or CSV files")
     run.add_argument("--output", help="folder to store the results in")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -94,8 +102,8 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def _storing_result(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
