@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillsight.functions.draws import Draws
 from tillsight.functions.expressions import named
 from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
@@ -73,17 +74,21 @@ def labelled_sample(
     """At most ``max_examples`` training rows of ``label``, ``label_rows`` and ``features``.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either teach nothing. Every label
-    gets an equal quota, filled by a hash of the id, and ``label_rows`` counts all its rows. Only
+    gets an equal quota, filled by a hash of the id, and ``label_rows`` counts all its ids. Only
     the chosen texts are turned into features.
     """
-    known = labels.select("doc_id", "label").dropna()
+    known = labels.select("doc_id", "label").dropna().distinct()
     known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    counts = dict(known.groupBy("label").count().limit(max_examples + 1).collect())
+    sizes = known.groupBy("label").count()
+    counts = dict(sizes.limit(max_examples + 1).collect())
     if len(counts) > max_examples:
         raise ValueError(f"{max_examples} examples cannot cover this many different labels")
     if not counts:
         return []
-    chosen = top_per_group(known, "label", [F.xxhash64("doc_id")], max_examples // len(counts))
+    quota, ticket = max_examples // len(counts), Draws(("doc_id",)).uniform("example")
+    # A first cut leaves about twice the quota, so that no task has to rank a whole label.
+    likely = known.join(F.broadcast(sizes), "label").where(f"{ticket} * count < {2 * quota + 50}")
+    chosen = top_per_group(likely, "label", [F.expr(ticket)], quota)
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
