@@ -1,5 +1,6 @@
 """Encoding, length statistics and binary records, against the plain tokenizer."""
 
+import json
 import os
 import random
 import struct
@@ -19,27 +20,33 @@ from tillsight.llm import framing, jobs, lengths, records, tokens
 _PIECES = [*" \n\t\r.,'s\x1c\x85\xa0 é×ɏ7中😀", "  ", "word", "Hello", "'ll", "<|endoftext|>"]
 
 
-@settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(_PIECES), max_size=25).map("".join) | st.text())
-def test_encoding_by_words_changes_no_id(encoder, plain_ids, text):
-    assert encoder.encode(text).tolist() == plain_ids(text)
+def encoded(encoder, originals) -> list[list[int]]:
+    return [ids.tolist() for ids in encoder.encode_each(originals)]
 
 
-def test_forgetting_words_changes_no_id(spark, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
-    encoder = tokens.Encoder(spark)
-    assert all(encoder.encode(prose(n)).tolist() == plain_ids(prose(n)) for n in range(5))
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(_PIECES)).map("".join) | st.text(), max_size=4))
+def test_encoding_by_words_changes_no_id(encoder, plain_ids, originals):
+    assert encoded(encoder, originals) == list(map(plain_ids, originals))
 
 
-def test_long_runs_without_a_space_are_encoded(encoder, plain_ids):
-    for text in ("x " + "a." * 5000, "x " + "a\n" * 5000, "x " + "ab" * 5000):
-        assert encoder.encode(text).tolist() == plain_ids(text)
+def test_batches_and_long_runs_change_no_id(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_BATCH_CHARACTERS", 9000)
+    draw = random.Random(0)
+    originals = ["".join(draw.choices(_PIECES, k=n % 30)) for n in range(5000)]
+    originals += [prose(1, 500), None, "x " + "a." * 5000, "x " + "a\n" * 5000, " " + "ab" * 5000]
+    assert encoded(encoder, originals) == list(map(plain_ids, originals))
+
+
+def test_the_default_vocabulary_is_encoded_by_words():
+    definition = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_text("utf-8")
+    assert tokens._has_independent_words(json.loads(definition))
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  Words, é."
     wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert tokens.Encoder(spark, path).encode(text).tolist() == wanted
+    assert encoded(tokens.Encoder(spark, path), [text]) == [wanted]
 
 
 def test_length_profile_answers_every_limit(spark, encoder, plain_ids):

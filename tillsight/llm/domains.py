@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillsight.llm.documents import labelled_sample, per_text
 from tillsight.llm.tokens import Encoder
@@ -65,14 +64,8 @@ def with_domains(documents: DataFrame, model: DomainModel, encoder: Encoder) ->
 
     A null text counts as empty, and has no tokens.
     """
-
-    def profile(text: str) -> tuple[int, list[float]]:
-        return len(encoder.encode(text)), model.posterior(text).tolist()
-
-    layout = pa.struct({"n_tokens": pa.int64(), "chances": pa.list_(pa.float64())})
-    return documents.withColumn("posterior", per_text(profile, layout)).withColumns(
-        {"n_tokens": F.col("posterior.n_tokens"), "posterior": F.col("posterior.chances")}
-    )
+    posterior = per_text(lambda text: model.posterior(text).tolist(), pa.list_(pa.float64()))
+    return documents.withColumns({"n_tokens": encoder.token_count(), "posterior": posterior})
 
 
 def _features(text: str) -> np.ndarray:

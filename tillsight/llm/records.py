@@ -47,7 +47,9 @@ def write_records(
 
     def write(rows: Iterable[tuple]) -> Iterator[tuple]:
         files, folder = _file_system(root)
-        sequences = ((key, np.append(encoder.encode(text or ""), end_id)) for key, text in rows)
+        rows, ahead = itertools.tee(rows)
+        encoded = encoder.encode_each(text for _, text in ahead)
+        sequences = ((doc_id, np.append(ids, end_id)) for (doc_id, _), ids in zip(rows, encoded))
         for number, first in enumerate(sequences):
             files.create_dir(f"{folder}/{run}")
             attempt = uuid.uuid4().hex[:12]

@@ -1,34 +1,41 @@
-"""Encoding texts inside Spark tasks with a vocabulary of the ``tokenizers`` library."""
+"""Encoding texts inside Spark tasks with a vocabulary of the ``tokenizers`` library.
+
+Most words of a corpus are repeats, and a byte-level tokenizer never merges across words. A batch of
+texts is therefore cut into words, and the tokenizer sees each distinct word once. That gives the
+same ids several times faster. Other kinds of tokenizer are given whole texts.
+"""
 
 import json
 import os
 import re
-from array import array
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillsight.llm.documents import per_text
-
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
-_PLAIN_WORD = re.compile(f"{_LETTER}+")
-# A byte-level tokenizer never merges across these places, so it may be given the pieces apart.
-_WORD_GAP = re.compile(r" (?=\S)")
-_LINE_START = re.compile(r"(?<=\S)(?=\n)")
-# Such a tokenizer spells the bytes that Latin-1 cannot print as the characters from 256 on.
+_BATCH_CHARACTERS = 12 * 2**20
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+_WORDS_PER_CALL = 64
+# A byte-level tokenizer spells the bytes that Latin-1 cannot print as the characters from 256 on.
+# A space becomes Ġ.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
-# About 130 MB of a Python worker's memory.
-_REMEMBERED_WORDS = 1_000_000
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+# The bytes with which white space can begin in UTF-8, and the ASCII letters.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
-    """Turns a whole text into token ids, without added special tokens, padding or truncation.
+    """Turns whole texts into token ids, without added special tokens, padding or truncation.
 
     ``vocabulary`` is the path of a tokenizer file, by default one in the folder ``TOKENIZER_DIR``.
     The file is broadcast, so executors do not need it, and each Python worker loads it once.
@@ -38,73 +45,110 @@ class Encoder:
         path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         self._worker = spark.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids as unsigned 32-bit integers."""
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Each text's ids as unsigned 32-bit integers; none for a null text."""
         worker = self._worker.value
-        if "words" not in worker:
-            worker["words"] = _WordMemory(worker["definition"])
-        return np.frombuffer(worker["words"].encode(text), np.uint32)
+        if "loaded" not in worker:
+            worker["loaded"] = _LoadedTokenizer(worker["definition"])
+        batch, size = [], 0
+        for text in texts:
+            batch.append(text or "")
+            size += len(batch[-1]) + 64
+            if size >= _BATCH_CHARACTERS:
+                yield from worker["loaded"].encode(batch)
+                batch, size = [], 0
+        yield from worker["loaded"].encode(batch)
 
     def token_count(self) -> Column:
-        """The number of ids in the column ``text``; 0 for null."""
-        return per_text(lambda text: len(self.encode(text)), pa.int64())
+        """The number of ids in the column ``text``."""
 
+        @F.arrow_udf("long")
+        def token_count(texts: pa.Array) -> pa.Array:
+            encoded = self.encode_each(text.as_py() for text in texts)
+            return pa.array(list(map(len, encoded)), pa.int64())
 
-class _WordMemory(dict):
-    """The packed ids of each word, with the space or line break before it.
+        return token_count.asNondeterministic()("text")
 
-    Most words of a corpus are repeats, and looking them up is several times faster than encoding
-    them again. Tokenizers whose words depend on their surroundings are given whole texts instead.
-    """
 
+class _LoadedTokenizer:
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        # A task has one core, and Spark already runs one task on each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_padding()
+        self._whole.no_truncation()
         self._by_word = _has_independent_words(json.loads(definition))
-        self._marks = {mark: self._packed(mark) for mark in ".,"}
-        self._merge = self._tokenizer.model.tokenize
-
-    def encode(self, text: str) -> bytes:
-        if not self._by_word:
-            return self._packed(text)
-        if len(self) >= _REMEMBERED_WORDS:
-            self._forget_newer_half()
-        first, *words = _WORD_GAP.split(text)
-        return self._packed(first) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            spelled = f" {word}".encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
-        elif word[-1] in self._marks and _PLAIN_WORD.fullmatch(word[-2:-1]):
-            ids = self[word[:-1]] + self._marks[word[-1]]
-            if len(word) > 8:
-                return ids
-        elif len(lines := _LINE_START.split(word)) > 1:
-            return b"".join(map(self.__getitem__, lines))
-        else:
-            ids = self._packed(word if word[0] == "\n" else f" {word}")
-        if len(word) <= 24:
-            self[word] = ids
-        return ids
-
-    def _forget_newer_half(self) -> None:
-        """Frequent words are met early, so the newer ones are the least useful."""
-        while len(self) > _REMEMBERED_WORDS // 2:
-            self.popitem()
-
-    def _packed(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self._merges_only = Tokenizer(self._whole.model)
+        vocabulary = self._whole.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[n for token, n in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def encode(self, texts: list[str]) -> Iterable[np.ndarray]:
+        if not self._by_word or not any(texts):
+            return (np.array(ids, np.uint32) for ids in _ids_of(self._whole, texts))
+        words, first_words = _cut_into_words(texts)
+        words = words.dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        others = words.dictionary.filter(pc.invert(is_plain)).to_pylist()
+        plain = self._merged(words.dictionary.filter(is_plain))
+        known = pa.concat_arrays([pa.array(list(_ids_of(self._whole, others)), plain.type), plain])
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        ids = known.take(places).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids of plain words. These need no splitting, so many can be merged in one go."""
+        data, offsets = _bytes_and_offsets(words)
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        calls = (spelled[a:b] for a, b in pairwise([*offsets[::_WORDS_PER_CALL], len(data)]))
+        ids = np.fromiter(chain.from_iterable(_ids_of(self._merges_only, calls)), np.uint32)
+        starts = np.flatnonzero(self._opens_word[ids])
+        return pa.LargeListArray.from_arrays(np.append(starts, len(ids)), ids)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[list[int]]:
+    for some in batched(texts, 64):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield encoding.ids
+
+
+def _bytes_and_offsets(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def _cut_into_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the number of each text's first piece.
+
+    Cuts go before a space that opens a word, and between a letter and a mark or line break.
+    """
+    data, offsets = _bytes_and_offsets(pa.array(texts, pa.large_string()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+    # A text's last space opens nothing, whatever the next text starts with.
+    is_cut[offsets - 1] = False
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")) | (data == ord("\n")))
+    is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, cuts.searchsorted(offsets[:-1])
 
 
 def _has_independent_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model["type"] == "BPE"
+        and not any(map(model.get, variations))
+        # Within a token, only white space may come before a space.
+        and not any("Ġ" in token.replace("Âł", "").lstrip("ĠĊĉč") for token in model["vocab"])
         and not any(
             token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]|^\w+$", token["content"])
             for token in definition["added_tokens"]
