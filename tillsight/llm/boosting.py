@@ -37,7 +37,7 @@ class Tree:
 
 
 def boost(
-    rows: np.ndarray, labels: np.ndarray, rounds: int = 20, depth: int = 5, rate: float = 0.6
+    rows: np.ndarray, labels: np.ndarray, count: int = 20, depth: int = 5, rate: float = 0.6
 ) -> list[Tree]:
     """Trees whose values add up to the log-odds of label 1 (Friedman, 2001), by Newton steps."""
     splits = [(n, value) for n, column in enumerate(rows.T) for value in np.unique(column)]
@@ -56,7 +56,7 @@ def boost(
         return Tree(round(float(rate * total[0, 0] / (total[1, 0] + _SMOOTHING)), 4))
 
     trees, odds = [], np.zeros(len(rows))
-    for _ in range(rounds):
+    for _ in range(count):
         chance = 1 / (1 + np.exp(-odds))
         slopes = np.array([labels - chance, chance * (1 - chance)], np.float32)
         trees.append(grow(np.arange(len(rows)), depth))

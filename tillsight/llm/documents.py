@@ -1,4 +1,4 @@
-"""What the corpus operators share: row identity, adding columns, and labelled samples.
+"""What the corpus operators share: the identity of rows, and adding columns to them.
 
 A table of documents has the columns ``doc_id`` and ``text``. Either may be null and neither need be
 unique: a *document* is a distinct pair of the two, and rows that agree in both are its repeats.
@@ -6,19 +6,11 @@ Other columns are carried along untouched, unless an operator adds a column of t
 then replaces them.
 """
 
-from collections.abc import Callable
-from typing import Any
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tillsight.functions.draws import Draws
 from tillsight.functions.expressions import named
-from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
-from tillsight.storage.scratch import materialize
 
 
 def row_key(identifier: str, content: str) -> str:
@@ -57,51 +49,6 @@ def restored(rows: DataFrame, original: DataFrame) -> DataFrame:
     return rows.select(*_safe_names(original)).toDF(*original.columns)
 
 
-def per_text(function: Callable[[str], Any], result: pa.DataType) -> Column:
-    """A Python function of each whole ``text``, run on Arrow batches. Null counts as empty."""
-
-    @F.arrow_udf(from_arrow_type(result))
-    def of_text(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or "") for text in texts], result)
-
-    # Otherwise a filter on the result would be pushed below it and run the function twice.
-    return of_text.asNondeterministic()("text")
-
-
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, features: Column, max_examples: int
-) -> list[Row]:
-    """At most ``max_examples`` training rows of ``label``, ``label_rows`` and ``features``.
-
-    ``labels`` has ``doc_id`` and ``label``; rows with a null in either teach nothing. Every label
-    gets an equal quota, filled by a hash of the id, and ``label_rows`` counts all its ids. Only
-    the chosen texts are turned into features.
-    """
-    known = labels.select("doc_id", "label").dropna().distinct()
-    known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    sizes = known.groupBy("label").count()
-    counts = dict(sizes.limit(max_examples + 1).collect())
-    if len(counts) > max_examples:
-        raise ValueError(f"{max_examples} examples cannot cover this many different labels")
-    if not counts:
-        return []
-    quota, ticket = max_examples // len(counts), Draws(("doc_id",)).uniform("example")
-    # A first cut leaves about twice the quota, so that no task has to rank a whole label.
-    likely = known.join(F.broadcast(sizes), "label").where(f"{ticket} * count < {2 * quota + 50}")
-    chosen = top_per_group(likely, "label", [F.expr(ticket)], quota)
-    examples = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("label", F.xxhash64("doc_id", "text").alias("draw"), features.alias("features"))
-        .orderBy("draw", "label")
-        .limit(max_examples)
-    )
-    return [
-        Row(label=row.label, label_rows=counts[row.label], features=row.features)
-        for row in examples.collect()
-    ]
-
-
 def _safe_names(documents: DataFrame) -> list[str]:
     return [
         name if name.lower() in ("doc_id", "text") else f"aside_{place}"

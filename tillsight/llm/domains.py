@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillsight.llm.documents import labelled_sample, per_text
+from tillsight.llm.samples import labelled_sample
+from tillsight.llm.tasks import per_text
 from tillsight.llm.tokens import Encoder
 
 _BUCKET_BITS = 10

@@ -31,9 +31,9 @@ from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.functions.expressions import named
 from tillsight.functions.frames import stacked
 from tillsight.llm import linking, shingles
-from tillsight.llm.documents import DOCUMENT_KEY, annotate, per_text, restored, set_aside
+from tillsight.llm.documents import DOCUMENT_KEY, annotate, restored, set_aside
 from tillsight.llm.linking import LinkTally
-from tillsight.llm.tasks import map_rows
+from tillsight.llm.tasks import map_rows, per_text
 from tillsight.operators.components import connected_components
 from tillsight.operators.joins import lookup
 from tillsight.session import task_slots

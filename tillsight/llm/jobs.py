@@ -23,7 +23,7 @@ from tillsight.llm import (
 from tillsight.llm.personal_examples import starter_examples
 from tillsight.llm.tokens import Encoder
 from tillsight.operators.ranking import running_totals
-from tillsight.session import task_slots
+from tillsight.session import is_local, task_slots
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
@@ -39,11 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def over_all_cores(table: DataFrame) -> DataFrame:
-    """The same rows, dealt out first if they lie in too few files to keep the cores busy."""
+    """The same rows, dealt out first if one machine's cores would have too few files to share."""
     spark = table.sparkSession
-    if 2 * len(table.inputFiles()) > min(spark.sparkContext.defaultParallelism, 64):
-        return table
-    return table.repartition(task_slots(spark))
+    if is_local(spark) and 2 * len(table.inputFiles()) <= spark.sparkContext.defaultParallelism:
+        return table.repartition(task_slots(spark))
+    return table
 
 
 def learn_quality(spark: SparkSession, data_dir: str) -> convnet.ByteNetwork:
@@ -117,7 +117,8 @@ def balanced_shards(
     """Rebalance the files of the documents into shards of equal bytes, and list what each holds."""
     store = Store(spark, output)
     old = resharding.Shards.of_files(read_table(spark, data_dir, "documents"))
-    placed = resharding.reshard(store, old, [1] * count).read(spark).selectExpr(
+    new = resharding.reshard(store, old, [1] * count)
+    placed = new.read(spark).selectExpr(
         "doc_id", f"{resharding.SIZE} AS size", "crc32(coalesce(text, '')) AS text_crc32", "shard"
     )
     return running_totals(materialize(placed), "doc_id", ["shard"], rows="1L").selectExpr(
@@ -139,10 +140,13 @@ def learn_domains(spark: SparkSession, data_dir: str, column: str = "lang") -> d
 
 
 def domain_mixture(
-    spark: SparkSession, data_dir: str, recipe: mixing.Recipe = mixing.Recipe()
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "lang",
+    recipe: mixing.Recipe = mixing.Recipe(),
 ) -> DataFrame:
-    """Give every document the rate and copies with which the languages get their token shares."""
-    model = learn_domains(spark, data_dir)
+    """Give every document the rate and copies with which its domains get their token shares."""
+    model = learn_domains(spark, data_dir, column)
     profiled = domains.with_domains(_texts(spark, data_dir), model, Encoder(spark))
     rated = mixing.with_rates(profiled.drop("text"), model.domains, recipe)
     likeliest = F.expr("int(array_position(posterior, array_max(posterior)))")

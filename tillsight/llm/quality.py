@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.llm import convnet
-from tillsight.llm.documents import labelled_sample, per_text
+from tillsight.llm.samples import labelled_sample
+from tillsight.llm.tasks import per_text
 
 # A third of the documents, chosen by id, whose labels are kept for measuring the classifier.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"

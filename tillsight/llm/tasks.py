@@ -1,10 +1,12 @@
-"""Running a Python generator over each partition, with bounded memory."""
+"""Running Python on each text or over each partition, with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 _DECODED_ROWS = 256
@@ -12,6 +14,17 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 * 2**20
 
 
+def per_text(function: Callable[[str], Any], result: pa.DataType) -> Column:
+    """A Python function of each whole ``text``, run on Arrow batches. Null counts as empty."""
+
+    @F.arrow_udf(from_arrow_type(result))
+    def of_text(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py() or "") for text in texts], result)
+
+    # Otherwise a filter on the result would be pushed below it and run the function twice.
+    return of_text.asNondeterministic()("text")
+
+
 def map_rows(
     frame: DataFrame, generate: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
