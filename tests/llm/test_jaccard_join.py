@@ -60,7 +60,7 @@ def test_a_crowd_in_tiles_a_chain_and_a_tie(spark):
     assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=40)), rows)
 
 
-def test_dropping_joins_classes_that_only_meet_across_blocks(spark):
+def test_dropping_joins_classes_that_only_meet_across_blocks(spark, no_broadcasts):
     rows = variants(60)
     roots = {root for _, root in linked_classes(range(60), all_similar_pairs(rows)).values()}
     # One tree without a prefix holds everything, in blocks that share no member.

@@ -125,9 +125,13 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
             index.compare(_tiles_of_outsiders(index.members.where("blocks > 1"), roots, forest)),
         )
     linked = linking.linked_rows(index.sketches, index.nodes, tallies)
-    rows = annotate(set_aside(documents), DOCUMENT_KEY, linked, leads="root = key")
-    leaders = rows.where("leads").dropDuplicates(["doc_id", "text"])
-    return restored(rows.where("leads IS NULL").unionByName(leaders), documents)
+    outcomes = {"kept": "coalesce(root = key, true)", "repeated": "coalesce(rows > 1, false)"}
+    kept = annotate(set_aside(documents), DOCUMENT_KEY, linked, **outcomes).where("kept")
+    # Thinning out repeated rows takes a second pass over the texts, which most corpora can skip.
+    if not linked.where("rows > 1").isEmpty():
+        once = kept.where("repeated").dropDuplicates(["doc_id", "text"])
+        kept = kept.where("NOT repeated").unionByName(once)
+    return restored(kept, documents)
 
 
 def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -186,7 +190,7 @@ class _Index:
             .agg(*named(first="min(struct(tree, prefix))"))
             .selectExpr("first.*", f"{forest.blocks_for('rows', 'size')} AS blocks")
         )
-        self.members = lookup(leaves, self.subtrees, _SUBTREE, spread_by=["content"])
+        self.members = lookup(leaves.select(*_SUBTREE, "node", "size"), self.subtrees, _SUBTREE)
 
     def compare(self, tiled: DataFrame, report: _Report | None = None) -> DataFrame:
         """Send each member's text to the tiles of its ``block`` and ``partners``, and verify."""
@@ -198,8 +202,11 @@ class _Index:
                 if links := _verified(tile, [row[len(_TILE) :] for row in members], depth, forest):
                     yield from rows_of(links)
 
-        places = tiled.groupBy(*named(key="node"), "copies", "signature").agg(
-            *named(places="collect_list(struct(tree, prefix, block, partners))")
+        places = (
+            tiled.groupBy("node")
+            .agg(*named(places="collect_list(struct(tree, prefix, block, partners))"))
+            .join(self.nodes, "node")
+            .selectExpr("node AS key", "copies", "signature", "places")
         )
         tiles = (
             lookup(self.texts, materialize(places), ["key"], spread_by=())
@@ -253,7 +260,7 @@ def _tiles_of_outsiders(members: DataFrame, roots: DataFrame, forest: Forest) ->
         .where("outer_blocks > 0")
     )
     inside, outside = f"outer_blocks + pmod({_DRAW}, blocks)", f"pmod({_DRAW}, outer_blocks)"
-    return lookup(members, materialize(divided), _SUBTREE, spread_by=["content"]).selectExpr(
+    return lookup(members, materialize(divided), _SUBTREE).selectExpr(
         "*",
         f"IF(root = main, {inside}, {outside}) AS block",
         "array(0, outer_blocks - 1 + IF(root = main, 0, blocks)) AS partners",

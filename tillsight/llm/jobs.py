@@ -95,9 +95,10 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in benchmark passages, and the items they come from."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.with_contamination(_texts(spark, data_dir), benchmark).selectExpr(
+    counted = _texts(spark, data_dir).selectExpr("*", f"{decontamination.WORD_COUNT} AS n_words")
+    return decontamination.with_contamination(counted, benchmark).selectExpr(
         "doc_id",
-        f"bigint({decontamination.WORD_COUNT}) AS n_words",
+        "bigint(n_words) AS n_words",
         "bigint(size(hit_words)) AS n_hit",
         "bigint(size(items)) AS n_items",
         "sha2(array_join(items, ','), 256) AS items_sha256",

@@ -45,7 +45,7 @@ def distinct_nodes(rows: DataFrame, **attributes: str) -> DataFrame:
 
 
 def linked_rows(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The ``links`` and the component's smallest key ``root`` of every ``key`` that has links."""
+    """Every ``key`` that has ``links``, its component's smallest key ``root``, and its ``rows``."""
     facts = stacked(
         nodes.selectExpr("node", "content", "copies - 1 AS links", "node AS root"),
         tallies.select("node", "links"),
@@ -56,4 +56,4 @@ def linked_rows(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFr
     )
     linked = materialize(totals.where("links > 0").drop("node"))
     members = lookup(rows.select("key", "content"), linked, ["content"])
-    return materialize(members.select("key", "links", "root").distinct())
+    return materialize(members.groupBy("key", "links", "root").agg(*named(rows="count(*)")))
