@@ -8,9 +8,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.definitions import definition
+from tillsight.storage.store import Store
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -39,6 +41,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def stopping_after(method: str, table: str) -> Iterator[None]:
+    """Stop a run just after it wrote a table's files, before it could commit them."""
+    write = getattr(Store, method)
+
+    def write_then_stop(store, name, *arguments, **options):
+        written = write(store, name, *arguments, **options)
+        if name == table:
+            raise KeyboardInterrupt
+        return written
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Store, method, write_then_stop)
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as text:

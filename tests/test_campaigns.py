@@ -5,8 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import delivered, line, write_tables
-from tests.support import expected, rows_of
-from tests.test_incremental import stopping_after
+from tests.support import expected, rows_of, stopping_after
 from tillsight.plans import campaigns
 
 

@@ -1,7 +1,5 @@
 """Stored results stay right when runs are repeated, regrouped or stopped."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -10,30 +8,13 @@ import pytest
 
 from tests import brute_force
 from tests.datasets import delivered, frame, line, write_tables
-from tests.support import assert_same_rows, expected, rows_of
+from tests.support import assert_same_rows, expected, rows_of, stopping_after
 from tillsight.operators import cleaning, incremental, revenue, segments
 from tillsight.operators.saved_model import CustomerModel
 from tillsight.plans import history, resumable
 from tillsight.plans import incremental as jobs
 from tillsight.schema import LOG_COLUMNS, MEASURES, PCA_COLUMNS, Z_COLUMNS
 from tillsight.sources import tables
-from tillsight.storage.store import Store
-
-
-@contextmanager
-def stopping_after(method: str, table: str) -> Iterator[None]:
-    """Stop a run just after it wrote a table's files, before it could commit them."""
-    write = getattr(Store, method)
-
-    def write_then_stop(store, name, *arguments, **options):
-        written = write(store, name, *arguments, **options)
-        if name == table:
-            raise KeyboardInterrupt
-        return written
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Store, method, write_then_stop)
-        yield
 
 
 def test_deliveries_cover_the_feed_in_batch_order(spark):

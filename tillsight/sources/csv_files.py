@@ -39,7 +39,7 @@ def write_invoice_csv(store: Store, name: str, lines: DataFrame) -> None:
     Outside tools know no manifest, so earlier exports move to the store's folder ``_earlier``.
     """
     store.replace(name, csv_fields(lines), format="csv", options=EXPORT_OPTIONS)
-    for folder in store.reopened().superseded(name):
+    for folder in store.superseded(name):
         store.folder.rename(folder, f"_earlier/{folder}")
 
 

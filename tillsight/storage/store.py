@@ -101,6 +101,8 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """The table's folders that are no longer part of it, or never were completed."""
+        if self._in_transaction:
+            raise RuntimeError("Until the transaction ends, readers still need the earlier folders")
         written = {f"{name}/{folder}" for folder in self.folder.names(f"{name}/{_FOLDER_NAMES}")}
         return sorted(written - {part.folder for part in self._table(name).parts})
 
