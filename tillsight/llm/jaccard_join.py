@@ -117,12 +117,13 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     """Exactly one row of each class, with the columns it came with."""
     index = _Index(documents, forest)
     tallies = index.search(_tiles_within_blocks)
-    if not index.subtrees.where("blocks > 1").isEmpty():
+    crowds = index.members.where("blocks > 1")
+    if not crowds.isEmpty():
         roots = connected_components(tallies.select("node", "other"))
         tallies = stacked(
             tallies.select("node", "links"),
             roots.withColumnRenamed("root", "other"),
-            index.compare(_tiles_of_outsiders(index.members.where("blocks > 1"), roots, forest)),
+            index.compare(_tiles_of_outsiders(crowds, roots, forest)),
         )
     linked = linking.linked_rows(index.sketches, index.nodes, tallies)
     outcomes = {"kept": "coalesce(root = key, true)", "repeated": "coalesce(rows > 1, false)"}
@@ -149,6 +150,8 @@ class _Index:
 
     def __init__(self, documents: DataFrame, forest: Forest):
         self.forest = forest
+        self.depth = forest.height
+        self.members: DataFrame | None = None
         self.texts = documents.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
         sketched = self.texts.select("key", _sketch(forest).alias("sketch"))
         self.sketches = materialize(sketched.select("key", "sketch.*"))
@@ -176,12 +179,12 @@ class _Index:
         return found
 
     def match(self, depth: int) -> None:
-        """Find the ``subtrees`` at this depth that have several ``members``."""
+        """Find the ``members`` of the subtrees at this depth that have several."""
         forest, self.depth = self.forest, depth
         prefix = f"substring(signature, tree * {2 * forest.height} + 1, {2 * depth}) AS prefix"
         trees = f"explode(sequence(0, {forest.trees - 1})) AS tree"
         leaves = self.nodes.selectExpr("*", trees).selectExpr("*", prefix)
-        self.subtrees = materialize(
+        subtrees = materialize(
             leaves.groupBy(*_SUBTREE)
             .agg(*named(rows="count(*)", size="sum(size)", members="bit_xor(xxhash64(content))"))
             .where("rows > 1")
@@ -190,7 +193,8 @@ class _Index:
             .agg(*named(first="min(struct(tree, prefix))"))
             .selectExpr("first.*", f"{forest.blocks_for('rows', 'size')} AS blocks")
         )
-        self.members = lookup(leaves.select(*_SUBTREE, "node", "size"), self.subtrees, _SUBTREE)
+        members = lookup(leaves.select(*_SUBTREE, "node", "size"), subtrees, _SUBTREE)
+        self.members = materialize(members)
 
     def compare(self, tiled: DataFrame, report: _Report | None = None) -> DataFrame:
         """Send each member's text to the tiles of its ``block`` and ``partners``, and verify."""
