@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import odd_rows, texts, with_clashes
 from tests.support import rows_of
+from tillsight import cli
 from tillsight.functions.frames import stacked
 from tillsight.llm import jobs
 from tillsight.storage.scratch import materialize
@@ -52,3 +53,12 @@ def test_whole_run_without_labels_or_benchmark(spark, tmp_path, rows):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     found = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert found == ([(1, 0, 1), (2, 1, 3)] if rows else [])
+
+
+def test_corpus_jobs_run_from_the_command_line(spark, small_dir, store, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    available = cli.jobs_in(jobs)
+    cli.main(["run", "embedding_duplicates", small_dir, "--output", store.folder.path], available)
+    stored = store.reopened().read("embedding_duplicates")
+    assert len(available) == 10 and stored.columns == ["vec_id", "n_links", "component_id", "kept"]
+    assert stored.count() == jobs.read_table(spark, small_dir, "embeddings").count()

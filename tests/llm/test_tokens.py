@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import odd_rows, prose, texts, with_clashes
 from tests.support import rows_of
 from tillsight.llm import framing, jobs, lengths, records, tokens
+from tillsight.storage.scratch import materialize
 
 _PIECES = [*" \n\t\r.,'s\x1c\x85\xa0 é×ɏ7中😀", "  ", "word", "Hello", "'ll", "<|endoftext|>"]
 
@@ -125,6 +126,18 @@ def test_unlisted_files_are_ignored_and_damage_is_noticed(spark, store, encoder,
             records.read_records(store).collect()
 
 
+def test_tasks_that_run_twice_add_no_record(spark, store, encoder, tmp_path, monkeypatch):
+    def after_a_lost_attempt(frame):
+        frame.collect()
+        return materialize(frame)
+
+    monkeypatch.setattr(records, "materialize", after_a_lost_attempt)
+    documents = texts(spark, [(n, prose(n)) for n in range(20)])
+    records.write_records(store, documents, encoder, end_id=2)
+    assert len(list(tmp_path.rglob("*.rec"))) == 2 * store.read("files").count()
+    assert rows_of(records.read_records(store), "doc_id") == rows_of(documents, "doc_id")
+
+
 def test_record_report(spark, small_dir, plain_ids):
     wanted, start = [], 0
     for doc_id, text in rows_of(jobs.read_table(spark, small_dir, "documents"), "doc_id", "text"):

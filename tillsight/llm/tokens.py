@@ -39,6 +39,7 @@ class Encoder:
 
     ``vocabulary`` is the path of a tokenizer file, by default one in the folder ``TOKENIZER_DIR``.
     The file is broadcast, so executors do not need it, and each Python worker loads it once.
+    A text that spells out one of the vocabulary's special tokens gets that token's id.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: str | None = None):
