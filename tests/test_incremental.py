@@ -63,7 +63,7 @@ def test_a_delivery_opens_no_file_of_another_month(spark, store, tmp_path):
         if file.parent.name not in ("sales_month=202402", "sales_month=202404"):
             file.write_bytes(b"unreadable")
     feed = frame(spark, [delivered(1, day=day) for day in (40, 41, 100)], "invoice_feed")
-    assert rows_of(incremental.merge_lines(store, feed), "day") == [(date(2024, 2, 11),)]
+    assert rows_of(incremental.merge_lines(store, feed), "row_seq") == [(2,)]
 
 
 def test_only_new_or_changed_batches_are_merged(spark, store):

@@ -10,13 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.expressions import (
-    calendar_day,
-    content_digest,
-    listed,
-    month_number,
-    named,
-)
+from tillsight.functions.expressions import content_digest, listed, month_number, named
 from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches, lookup
@@ -32,29 +26,31 @@ MONTHS = "monthly_revenue"
 BATCHES = "applied_batches"
 BY_MONTH = ["sales_month"]
 
+# A plain number, since Spark shifts the dates of October 1582 when it hands a filter to Parquet.
+_DAY = "unix_date(date(invoice_ts))"
+
 
 def in_day_order(lines: DataFrame) -> DataFrame:
     """Add ``sales_month`` to partition by and ``day`` to sort by, so that readers can skip both.
 
-    Spark uses Parquet statistics for filters on dates, but not on timestamps without a zone.
+    Spark does not use Parquet statistics for filters on timestamps without a zone.
     """
-    calendar = named(day="date(invoice_ts)", sales_month=month_number("invoice_ts"))
+    calendar = named(day=_DAY, sales_month=month_number("invoice_ts"))
     return lines.select("*", *calendar).sortWithinPartitions(*BY_MONTH, "invoice_ts")
 
 
 def around(lines: DataFrame, days: int = 0) -> tuple[str, int]:
     """A condition for the stored rows within ``days`` of any of the lines, and their number."""
-    months, count, *span = lines.selectExpr(
+    months, count, first, last = lines.selectExpr(
         "collect_set(struct(year(invoice_ts) * 12 + month(invoice_ts) - 1))",
         "count(*)",
-        "date(min(invoice_ts))",
-        "date(max(invoice_ts))",
+        f"coalesce(min({_DAY}), 0)",
+        f"coalesce(max({_DAY}), 0)",
     ).first()
     reach = range(-days // 28, -(-days // 28) + 1)
     near = {divmod(month + step, 12) for (month,) in months if month is not None for step in reach}
     numbers = listed(str(year * 100 + month + 1) for year, month in sorted(near)) or "NULL"
-    first, last = map(calendar_day, span)
-    condition = f"sales_month IN ({numbers}) AND day BETWEEN {first} - {days} AND {last} + {days}"
+    condition = f"sales_month IN ({numbers}) AND day BETWEEN {first - days} AND {last + days}"
     if (None,) in months:
         condition += " OR sales_month IS NULL AND day IS NULL"
     return condition, count
