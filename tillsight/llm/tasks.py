@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,14 +12,21 @@ from pyspark.sql.types import StructType
 _DECODED_ROWS = 256
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_text(function: Callable[[str], Any], result: pa.DataType) -> Column:
     """A Python function of each whole ``text``, run on Arrow batches. Null counts as empty."""
+    return per_batch(lambda texts: map(function, texts), result)
+
+
+def per_batch(function: Callable[[Iterable[str]], Iterable], result: pa.DataType) -> Column:
+    """Like ``per_text``, for a function that takes many texts and gives a value for each."""
+    _prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result))
     def of_text(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or "") for text in texts], result)
+        return pa.array(list(function(text.as_py() or "" for text in texts)), result)
 
     # Otherwise a filter on the result would be pushed below it and run the function twice.
     return of_text.asNondeterministic()("text")
@@ -32,6 +39,7 @@ def map_rows(
 
     Structs arrive as dictionaries. Only a few rows are Python objects at any time.
     """
+    _prefer_small_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -49,6 +57,12 @@ def map_rows(
     return frame.mapInArrow(over_partition, struct)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A batch is copied several times outside the JVM's heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _DECODED_ROWS):

@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillsight.llm.tasks import per_batch
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BATCH_CHARACTERS = 12 * 2**20
+_BATCH_CHARACTERS = 5 * 2**20
 _PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 _WORDS_PER_CALL = 64
 # A byte-level tokenizer spells the bytes that Latin-1 cannot print as the characters from 256 on.
@@ -62,19 +63,15 @@ class Encoder:
 
     def token_count(self) -> Column:
         """The number of ids in the column ``text``."""
-
-        @F.arrow_udf("long")
-        def token_count(texts: pa.Array) -> pa.Array:
-            encoded = self.encode_each(text.as_py() for text in texts)
-            return pa.array(list(map(len, encoded)), pa.int64())
-
-        return token_count.asNondeterministic()("text")
+        return per_batch(lambda texts: map(len, self.encode_each(texts)), pa.int64())
 
 
 class _LoadedTokenizer:
     def __init__(self, definition: str):
         # A task has one core, and Spark already runs one task on each.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Arrow then reuses the memory that NumPy frees, instead of keeping a reserve of its own.
+        pa.set_memory_pool(pa.system_memory_pool())
         self._whole = Tokenizer.from_str(definition)
         self._whole.no_padding()
         self._whole.no_truncation()
