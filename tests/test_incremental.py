@@ -66,6 +66,12 @@ def test_a_delivery_opens_no_file_of_another_month(spark, store, tmp_path):
     assert rows_of(incremental.merge_lines(store, feed), "row_seq") == [(2,)]
 
 
+def test_a_small_month_is_written_as_one_file(spark, store):
+    lines = frame(spark, [line(day=day) for day in range(70)]).repartition(8)
+    stored = store.replace("lines", incremental.in_day_order(lines), incremental.BY_MONTH)
+    assert len(stored.inputFiles()) == stored.select("sales_month").distinct().count() == 3
+
+
 def test_only_new_or_changed_batches_are_merged(spark, store):
     first, merged = [delivered(1), delivered(3)], []
     for rows in (first, first, [*first, delivered(2), delivered(3)]):

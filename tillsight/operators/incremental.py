@@ -33,10 +33,12 @@ _DAY = "unix_date(date(invoice_ts))"
 def in_day_order(lines: DataFrame) -> DataFrame:
     """Add ``sales_month`` to partition by and ``day`` to sort by, so that readers can skip both.
 
-    Spark does not use Parquet statistics for filters on timestamps without a zone.
+    Spark does not use Parquet statistics for filters on timestamps without a zone. Each month is
+    gathered into as many tasks as its size needs, or every task would write a sliver of each.
     """
     calendar = named(day=_DAY, sales_month=month_number("invoice_ts"))
-    return lines.select("*", *calendar).sortWithinPartitions(*BY_MONTH, "invoice_ts")
+    by_month = lines.select("*", *calendar).hint("rebalance", *BY_MONTH)
+    return by_month.sortWithinPartitions(*BY_MONTH, "invoice_ts")
 
 
 def around(lines: DataFrame, days: int = 0) -> tuple[str, int]:
