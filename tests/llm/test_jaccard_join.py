@@ -3,11 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.support import linked_classes, odd_rows, prose, texts, with_clashes
 from tests.support import rows_of
 from tillsight.llm import jobs
+from tillsight.llm.cores import is_in_core
 from tillsight.llm.jaccard_join import (
     Forest,
     _Index,
@@ -60,6 +62,27 @@ def test_a_crowd_in_tiles_a_chain_and_a_tie(spark):
     assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=40)), rows)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_any_two_sets_of_a_core_are_similar(threshold):
+    subsets = (np.arange(2**15)[:, None] >> np.arange(15)) & 1
+    core = subsets[[is_in_core(np.flatnonzero(row), np.arange(11), threshold) for row in subsets]]
+    shared, sizes = core @ core.T, core.sum(axis=1)
+    assert len(core) > 15 and (shared / (sizes[:, None] + sizes - shared)).min() >= threshold
+
+
+def test_a_tight_crowd_is_counted_without_tiles_across_its_blocks(spark, monkeypatch):
+    tiled_rows, compare = [], _Index.compare
+
+    def counting(index, tiled, report=None):
+        tiled_rows.append(tiled.where("blocks > 1").count())
+        return compare(index, tiled, report)
+
+    monkeypatch.setattr(_Index, "compare", counting)
+    rows = [(n, f"{prose(n % 2, 80)} number{n % 250}") for n in range(300)]
+    assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=20)), rows)
+    assert tiled_rows == [0]
+
+
 def test_dropping_joins_classes_that_only_meet_across_blocks(spark, no_broadcasts):
     rows = variants(60)
     roots = {root for _, root in linked_classes(range(60), all_similar_pairs(rows)).values()}

@@ -11,9 +11,10 @@ Three things keep crowds of similar texts affordable:
 - A pair belongs to the first tree that matches it, so it is verified and counted once.
 - A large subtree is cut into blocks. Two blocks make a *tile*, which one task compares.
 
-Counting links takes every tile of a crowd. Dropping duplicates does not: once the blocks have been
-compared within themselves, only the members outside the crowd's main class can still gain a link
-that matters.
+Few of a crowd's tiles are needed. When counting links, the texts close to the crowd's consensus are
+proven to link with each other (see ``cores``), and only the rest meet the whole crowd. When
+dropping duplicates, the blocks are compared within themselves, after which only the members outside
+the crowd's main class can still gain a link that matters.
 """
 
 import itertools
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.functions.expressions import named
-from tillsight.functions.frames import stacked
-from tillsight.llm import linking, shingles
+from tillsight.functions.frames import small_frame, stacked
+from tillsight.llm import cores, linking, shingles
 from tillsight.llm.documents import DOCUMENT_KEY, annotate, restored, set_aside
 from tillsight.llm.linking import LinkTally
 from tillsight.llm.tasks import map_rows, per_text
@@ -41,7 +42,7 @@ from tillsight.storage.scratch import materialize
 
 _SUBTREE = ("tree", "prefix")
 _TILE = (*_SUBTREE, "low", "high")
-_MEMBER = ("node", "copies", "block", "signature", "text")
+_MEMBER = ("node", "copies", "core", "block", "signature", "text")
 # Each tree deals a crowd into other blocks, so links within blocks soon connect all of it.
 _DRAW = "xxhash64(tree, node)"
 # Folds a prefix into one number, so that comparing two takes a single step.
@@ -103,10 +104,12 @@ def with_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     texts are compared however long they are, and no rows give no rows.
     """
     index = _Index(documents, forest)
+    compared = index.search(index.tiles_around_cores)
+    tallies = stacked(compared, index.cores.withColumnRenamed("root", "other"))
     return annotate(
         documents,
         DOCUMENT_KEY,
-        linking.linked_rows(index.sketches, index.nodes, index.search(_all_tiles)),
+        linking.linked_rows(index.sketches, index.nodes, tallies),
         n_links="coalesce(links, 0)",
         class_id="coalesce(root, key).id",
         kept="coalesce(root = key, true)",
@@ -146,12 +149,16 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 
 class _Index:
-    """The forest of a corpus. A ``search`` leaves it matched at some ``depth``."""
+    """The forest of a corpus. A ``search`` leaves it matched at some ``depth``.
+
+    Pairs within one of its ``cores`` are counted there, and left out of every comparison.
+    """
 
     def __init__(self, documents: DataFrame, forest: Forest):
         self.forest = forest
         self.depth = forest.height
         self.members: DataFrame | None = None
+        self.cores = small_frame(documents.sparkSession, [], cores.CORE_MEMBER)
         self.texts = documents.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
         sketched = self.texts.select("key", _sketch(forest).alias("sketch"))
         self.sketches = materialize(sketched.select("key", "sketch.*"))
@@ -196,6 +203,19 @@ class _Index:
         members = lookup(leaves.select(*_SUBTREE, "node", "size"), subtrees, _SUBTREE)
         self.members = materialize(members)
 
+    def tiles_around_cores(self, members: DataFrame) -> DataFrame:
+        """Find the ``cores`` of the crowds, and give the tiles that hold all other pairs."""
+        forest, crowds = self.forest, members.where("blocks > 1")
+        if crowds.isEmpty():
+            return _all_tiles(members)
+        numbered = crowds.withColumn("crowd", F.xxhash64(*_SUBTREE))
+        self.cores = cores.core_members(
+            numbered, self.nodes, self.texts, forest.threshold, forest.shingle_words
+        )
+        return stacked(
+            _all_tiles(members.where("blocks = 1")), _tiles_of_outsiders(crowds, self.cores, forest)
+        )
+
     def compare(self, tiled: DataFrame, report: _Report | None = None) -> DataFrame:
         """Send each member's text to the tiles of its ``block`` and ``partners``, and verify."""
         depth, forest = self.depth, self.forest
@@ -210,12 +230,14 @@ class _Index:
             tiled.groupBy("node")
             .agg(*named(places="collect_list(struct(tree, prefix, block, partners))"))
             .join(self.nodes, "node")
-            .selectExpr("node AS key", "copies", "signature", "places")
+            .join(self.cores.select("node", "root"), "node", "left")
+            .withColumn("core", F.expr("xxhash64(coalesce(root, node))"))
+            .selectExpr("node AS key", "copies", "core", "signature", "places")
         )
         tiles = (
             lookup(self.texts, materialize(places), ["key"], spread_by=())
             .dropDuplicates(["key"])
-            .selectExpr("key AS node", "copies", "signature", "text", "inline(places)")
+            .selectExpr("key AS node", "copies", "core", "signature", "text", "inline(places)")
             .selectExpr("*", "explode(sequence(partners[0], partners[1])) AS partner")
             .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
             .select(*_TILE, *_MEMBER)
@@ -255,29 +277,32 @@ def _tiles_of_outsiders(members: DataFrame, roots: DataFrame, forest: Forest) ->
     members = lookup(members, roots, ["node"], "left", spread_by=["tree"])
     members = members.withColumn("root", F.coalesce("root", "node"))
     outer_blocks = forest.blocks_for("rows - main.rows", "size - main.size")
+    inner_blocks = forest.blocks_for("main.rows", "main.size")
+    division = named(main="main.root", outer_blocks=outer_blocks, inner_blocks=inner_blocks)
     divided = (
         members.groupBy(*_SUBTREE, "root")
         .agg(*named(rows="count(*)", size="sum(size)"))
         .groupBy(*_SUBTREE)
         .agg(*named(main="max(struct(rows, size, root))", rows="sum(rows)", size="sum(size)"))
-        .selectExpr(*_SUBTREE, "main.root AS main", f"{outer_blocks} AS outer_blocks")
+        .select(*_SUBTREE, *division)
         .where("outer_blocks > 0")
     )
-    inside, outside = f"outer_blocks + pmod({_DRAW}, blocks)", f"pmod({_DRAW}, outer_blocks)"
+    inside, outside = f"outer_blocks + pmod({_DRAW}, inner_blocks)", f"pmod({_DRAW}, outer_blocks)"
     return lookup(members, materialize(divided), _SUBTREE).selectExpr(
         "*",
         f"IF(root = main, {inside}, {outside}) AS block",
-        "array(0, outer_blocks - 1 + IF(root = main, 0, blocks)) AS partners",
+        "array(0, outer_blocks - 1 + IF(root = main, 0, inner_blocks)) AS partners",
     )
 
 
 def _verified(tile: tuple, members: list[tuple], depth: int, forest: Forest) -> _Links | None:
     tree, _, low, high = tile
-    nodes, copies, blocks, signatures, texts = zip(*members)
+    nodes, copies, own_cores, blocks, signatures, texts = zip(*members)
     labels = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(nodes), forest.trees, -1)
     prefixes = (labels[..., :depth] @ _PREFIX_WEIGHTS[:depth]).T.copy()
 
     pending = np.triu(np.not_equal.outer(blocks, blocks) | (low == high), 1)
+    pending &= np.not_equal.outer(own_cores, own_cores)
     for earlier in prefixes[:tree]:
         pending &= earlier[:, None] != earlier
     involved = np.flatnonzero(pending.any(axis=0) | pending.any(axis=1))
