@@ -52,14 +52,16 @@ def test_generated_corpus(spark, small_dir):
     assert_exact_classes(jobs.near_duplicate_classes(spark, small_dir), rows)
 
 
-def test_a_crowd_in_tiles_a_chain_and_a_tie(spark):
+@pytest.mark.parametrize("tiled_blocks", [1, 4])
+def test_a_crowd_in_tiles_a_chain_and_a_tie(spark, tiled_blocks):
     words = prose(9, 400).split()
     chain = [(500 - n, " ".join(words[8 * n : 8 * n + 100])) for n in range(12)]
     tie = [(600, "a b c d e f g h"), (601, "A b  c d e f g h i")]
     tie += [(602, "two words"), (603, "Two words")]
     rows = variants(200) + chain + tie
     assert all_similar_pairs(tie) == {(600, 601): 0.8, (602, 603): 1}
-    assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=40)), rows)
+    forest = Forest(block_rows=40, tiled_blocks=tiled_blocks)
+    assert_exact_classes(with_near_duplicates(texts(spark, rows), forest), rows)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
@@ -79,7 +81,8 @@ def test_a_tight_crowd_is_counted_without_tiles_across_its_blocks(spark, monkeyp
 
     monkeypatch.setattr(_Index, "compare", counting)
     rows = [(n, f"{prose(n % 2, 80)} number{n % 250}") for n in range(300)]
-    assert_exact_classes(with_near_duplicates(texts(spark, rows), Forest(block_rows=20)), rows)
+    forest = Forest(block_rows=20, tiled_blocks=1)
+    assert_exact_classes(with_near_duplicates(texts(spark, rows), forest), rows)
     assert tiled_rows == [0]
 
 

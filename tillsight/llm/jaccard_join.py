@@ -56,6 +56,9 @@ class Forest:
     ``recall`` is the share of the corpus's links that the join must expect to find. Whatever the
     corpus, even a pair right at the ``threshold`` is found with a chance of ``pair_recall``. Blocks
     hold about ``block_rows`` texts or ``block_bytes``.
+
+    Finding a core handles each text about four times, so a crowd of up to ``tiled_blocks`` blocks
+    is cheaper to compare tile by tile. No candidate pair is passed over either way.
     """
 
     threshold: float = 0.8
@@ -66,6 +69,7 @@ class Forest:
     height: int = 8
     block_rows: int = 1024
     block_bytes: int = 4 * 2**20
+    tiled_blocks: int = 4
     seed: int = DEFAULT_SEED
 
     def match_chance(self, similarity: float | np.ndarray, depth: int) -> float | np.ndarray:
@@ -204,8 +208,9 @@ class _Index:
         self.members = materialize(members)
 
     def tiles_around_cores(self, members: DataFrame) -> DataFrame:
-        """Find the ``cores`` of the crowds, and give the tiles that hold all other pairs."""
-        forest, crowds = self.forest, members.where("blocks > 1")
+        """Find the ``cores`` of the large crowds, and give the tiles that hold all other pairs."""
+        forest, is_large = self.forest, F.col("blocks") > self.forest.tiled_blocks
+        crowds = members.where(is_large)
         if crowds.isEmpty():
             return _all_tiles(members)
         numbered = crowds.withColumn("crowd", F.xxhash64(*_SUBTREE))
@@ -213,7 +218,7 @@ class _Index:
             numbered, self.nodes, self.texts, forest.threshold, forest.shingle_words
         )
         return stacked(
-            _all_tiles(members.where("blocks = 1")), _tiles_of_outsiders(crowds, self.cores, forest)
+            _all_tiles(members.where(~is_large)), _tiles_of_outsiders(crowds, self.cores, forest)
         )
 
     def compare(self, tiled: DataFrame, report: _Report | None = None) -> DataFrame:
