@@ -6,8 +6,9 @@ import pytest
 
 from tests import brute_force
 from tests.datasets import START, line, odd_tables, write_tables
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, rows_of, session_settings
 from tillsight.functions.frames import small_frame
+from tillsight.operators import recommendations
 from tillsight.operators.recommendations import Purchases, RecommenderSettings, recommend
 from tillsight.plans import prediction
 
@@ -93,6 +94,39 @@ def test_customers_who_have_nearly_everything_get_what_is_left(spark, shortlist)
     assert_valid_recommendations(picks.toPandas(), owned)
 
 
+@pytest.mark.parametrize(
+    ("search", "broadcast_limit"),
+    [({"shortlist": 8}, "10m"), ({"shortlist": 64, "product_directions": 3}, "-1")],
+)
+def test_picks_equal_those_of_scoring_every_product(spark, monkeypatch, search, broadcast_limit):
+    random = np.random.default_rng(2)
+    tastes = random.normal(size=(60, 6))
+    appeals = random.normal(size=(400, 6)) * random.lognormal(0, 0.5, (400, 1))
+    tastes[1], appeals[7], appeals[300:] = 0, 0, appeals[200:300]
+    scores = (tastes @ appeals.T).round(9)
+    # Customers own ever more of what suits them best, and the first one owns everything.
+    owned = (-scores).argsort().argsort() <= np.arange(60)[:, None] ** 2 // 16
+    owned[0] = True
+    rows = [(who, f"P{n}") for who, n in np.argwhere(owned).tolist()]
+    purchases = Purchases.of(small_frame(spark, rows, "customer_id bigint, stock_code string"))
+    by_item = [int(code[1:]) for _, code in rows_of(purchases.products, "item", "stock_code")]
+    factors = (
+        small_frame(spark, enumerate(tastes.tolist()), "customer_id long, taste array<double>"),
+        small_frame(spark, enumerate(appeals[by_item].tolist()), "item long, appeal array<double>"),
+    )
+    monkeypatch.setattr(recommendations, "_fit_factors", lambda *_: factors)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        picks = recommend(purchases, RecommenderSettings(factors=6, taste_groups=4, **search))
+
+    unbought = np.where(owned, 0, scores)[:, by_item]
+    assert rows_of(picks.where("score > 0"), "customer_id", "place", "stock_code") == [
+        (who, place, f"P{by_item[item]}")
+        for who, own in enumerate(unbought)
+        for place, item in enumerate((-own).argsort(kind="stable")[:5], 1)
+        if own[item] > 0
+    ]
+
+
 def test_buyers_of_the_long_tail_are_offered_their_own_niche(spark):
     random = np.random.default_rng(0)
     rows = [(who, f"popular {n}") for who in range(600) for n in random.permutation(40)[:8]]

@@ -5,8 +5,10 @@ Turrin, 2010), with best sellers and bulk buyers weighted down. It is found by s
 in which customers and products take turns summing each other's vectors over all purchases. Both
 sets of vectors stay in tables, and only their small covariance matrix reaches the application.
 
-Customers are not scored against the whole catalogue. Each joins the nearest of a fixed number of
-taste groups, and is scored against that group's shortlist. Best sellers fill any places left.
+The picks are those that scoring the whole catalogue would give. The shortlist of a customer's taste
+group sets a floor, a score that their last pick is known to reach. Every product lies in a cluster
+whose scores have an upper bound, and the customer is scored against all clusters whose bound
+reaches their floor. Best sellers fill the places for which no unbought product scores above 0.
 """
 
 from dataclasses import dataclass
@@ -26,11 +28,22 @@ from tillsight.storage.scratch import materialize
 
 # Histories much shorter than this say little about taste, and count for less.
 _SHORT_HISTORY = 20
+# Scores are rounded, so that the order in which sums were taken cannot decide a tie.
+_SCORE_DIGITS = 9
+# Products of one direction are parted by length into this many bands, two for each halving.
+_LENGTH_BANDS = 16
+# Bounds are widened by this part of the vectors' lengths, far more than rounding can take away.
+_BOUND_SLACK = 1e-6
+# Bounds are worked out for this many customers at a time.
+_BOUND_ROWS = 256
 
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """How many products to recommend, and the size of the model that chooses them."""
+    """How many products to recommend, and the size of the model that chooses them.
+
+    ``taste_groups``, ``shortlist`` and ``product_directions`` affect the work, never the picks.
+    """
 
     places: int = 5
     factors: int = 32
@@ -38,6 +51,7 @@ class RecommenderSettings:
     taste_groups: int = 256
     shortlist: int = 64
     seed: int = DEFAULT_SEED
+    product_directions: int = 256
 
 
 @dataclass(frozen=True)
@@ -67,11 +81,19 @@ def recommend(
 ) -> DataFrame:
     """The best products that each customer lacks, by ``place`` and falling ``score``."""
     tastes, appeals = _fit_factors(purchases, settings)
-    candidates = _scored_candidates(tastes, appeals, settings)
-    unbought = candidates.join(purchases.bought, ["customer_id", "item"], "left_anti")
     ranking = [F.desc("score"), "item"]
-    picks = top_per_group(unbought, "customer_id", ranking, settings.places).drop("place")
-    picks = materialize(picks.where("score > 0"))
+
+    def best_unbought(scored: DataFrame) -> DataFrame:
+        unbought = scored.join(purchases.bought, ["customer_id", "item"], "left_anti")
+        return top_per_group(unbought, "customer_id", ranking, settings.places)
+
+    first_picks = best_unbought(_shortlisted(tastes, appeals, settings))
+    last = first_picks.where(f"place = {settings.places}")
+    seekers = tastes.join(last, "customer_id", "left").selectExpr(
+        "customer_id", "taste", f"greatest(score, 1e-{_SCORE_DIGITS}) AS floor"
+    )
+    seekers = materialize(seekers.repartition(task_slots(tastes.sparkSession)))
+    picks = materialize(best_unbought(_reaching_floor(seekers, appeals, settings)).drop("place"))
 
     # Every customer has a purchase, so the best sellers come with a full list for each.
     fillers = _most_popular_unbought(purchases, settings.places)
@@ -157,14 +179,11 @@ def _orthonormal(products: DataFrame, size: int) -> DataFrame:
     return materialize(products.withColumn("factors", _times("factors", inverse_root)))
 
 
-def _scored_candidates(
-    tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings
-) -> DataFrame:
+def _shortlisted(tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings) -> DataFrame:
     """Every customer's ``score`` for each item on their taste group's shortlist."""
     ticket = F.expr(Draws(("customer_id",), settings.seed).bits("taste group"))
-    leaders = tastes.orderBy(ticket).limit(settings.taste_groups).collect()
-    directions = np.array([leader.taste for leader in leaders] or np.zeros((1, settings.factors)))
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True) + np.finfo(float).tiny
+    leaders = tastes.orderBy(ticket).limit(settings.taste_groups)
+    directions = _directions(leaders.select("taste"), settings.factors)
 
     ratings = appeals.select("item", F.posexplode(_times("appeal", directions.T)))
     shortlists = top_per_group(
@@ -178,11 +197,80 @@ def _scored_candidates(
     members = tastes.withColumn("nearness", _times("taste", directions.T)).selectExpr(
         "customer_id", "taste", "int(array_position(nearness, array_max(nearness))) - 1 AS group"
     )
-    terms = zip(elements("taste", settings.factors), elements("appeal", settings.factors))
-    # Rounded, so that the order in which sums were taken cannot decide a tie.
-    score = round_scaled(" + ".join(f"{taste} * {appeal}" for taste, appeal in terms), 9)
     paired = members.join(F.broadcast(shortlists), "group")
-    return paired.selectExpr("customer_id", "item", f"{score} AS score")
+    return paired.selectExpr("customer_id", "item", f"{_score(settings.factors)} AS score")
+
+
+def _reaching_floor(
+    seekers: DataFrame, appeals: DataFrame, settings: RecommenderSettings
+) -> DataFrame:
+    """Every pair of a customer and an item whose ``score`` is at least the customer's ``floor``."""
+    ticket = F.expr(Draws(("item",), settings.seed).bits("product direction"))
+    leaders = appeals.orderBy(ticket).limit(settings.product_directions)
+    directions = _directions(leaders.select("appeal"), settings.factors)
+    products = _clustered(appeals, directions)
+    probes = seekers.withColumn("cluster", F.explode(_promising_clusters(products, directions)))
+    members = products.select("cluster", "item", "appeal")
+    paired = lookup(probes, members, ["cluster"], spread_by=["customer_id"])
+    scored = paired.withColumn("score", F.expr(_score(settings.factors)))
+    return scored.where("score >= floor").select("customer_id", "item", "score")
+
+
+def _clustered(appeals: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Each item's ``cluster``, and how far it lies ``along`` and ``across`` the cluster's axis."""
+    length = F.expr("sqrt(aggregate(appeal, 0D, (total, part) -> total + part * part))")
+    longest = appeals.agg(F.max(length)).first()[0] or 1
+    # A length of 0 has no logarithm, and so falls into the last band.
+    band = f"least(int(-2 * log2(length / {double(longest)})), {_LENGTH_BANDS - 1})"
+    nearest = "int(array_position(nearness, array_max(nearness))) - 1"
+    measured = appeals.withColumns({"length": length, "nearness": _times("appeal", directions.T)})
+    placement = named(
+        cluster=f"({nearest}) * {_LENGTH_BANDS} + {band}",
+        along="array_max(nearness)",
+        across="sqrt(greatest(pow(length, 2) - pow(array_max(nearness), 2), 0))",
+    )
+    return materialize(measured.select("item", "appeal", *placement))
+
+
+def _promising_clusters(products: DataFrame, directions: np.ndarray) -> Column:
+    """The clusters in which some product may score a row's ``floor`` or more for its ``taste``.
+
+    A cluster lies within a cylinder around its axis, and no product outscores that cylinder's rim.
+    The settings bound the number of clusters, whatever the size of the catalogue.
+    """
+    extents = named(low="min(along)", high="max(along)", radius="max(across)")
+    cylinders = products.groupBy("cluster").agg(*extents).collect()
+    clusters, low, high, radius = np.array(cylinders, float).reshape(-1, 4).T
+    clusters = clusters.astype(np.int32)
+    axes = directions[clusters // _LENGTH_BANDS].T
+    slack = _BOUND_SLACK * (np.maximum(high, -low) + radius)
+
+    @F.arrow_udf("array<int>")
+    def promising(tastes: pa.Array, floors: pa.Array) -> pa.Array:
+        tastes, floors = tastes.flatten().to_numpy().reshape(-1, len(axes)), floors.to_numpy()
+        counts, found = [[0]], [clusters[:0]]
+        for start in range(0, len(tastes), _BOUND_ROWS):
+            rows = slice(start, start + _BOUND_ROWS)
+            along, length = tastes[rows] @ axes, np.linalg.norm(tastes[rows], axis=1, keepdims=True)
+            across = np.sqrt(np.maximum(length**2 - along**2, 0))
+            bounds = np.maximum(along * low, along * high) + across * radius + length * slack
+            reached = bounds.round(_SCORE_DIGITS) >= floors[rows, None]
+            counts.append(reached.sum(axis=1))
+            found.append(clusters[reached.nonzero()[1]])
+        return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(found))
+
+    return promising.asNondeterministic()("taste", "floor")
+
+
+def _directions(vectors: DataFrame, size: int) -> np.ndarray:
+    """The few vectors of a one-column table, scaled to length 1."""
+    directions = np.array([vector for (vector,) in vectors.collect()] or np.zeros((1, size)))
+    return directions / (np.linalg.norm(directions, axis=1, keepdims=True) + np.finfo(float).tiny)
+
+
+def _score(size: int) -> str:
+    terms = zip(elements("taste", size), elements("appeal", size))
+    return round_scaled(" + ".join(f"{taste} * {appeal}" for taste, appeal in terms), _SCORE_DIGITS)
 
 
 def _times(vector: str, matrix: np.ndarray) -> Column:
