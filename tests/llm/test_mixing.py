@@ -50,6 +50,23 @@ def test_unreachable_targets_are_approached(spark, blurred):
     assert after[0] / after.sum() > 2 * before[0] / before.sum()
 
 
+@pytest.mark.parametrize(("max_rate", "doubt"), [(1, 0.0), (4, 0.0), (1, 1e-4)])
+def test_a_rare_domain_does_not_shrink_the_others(spark, max_rate, doubt):
+    chances = [[1.0, 0.0, 0.0], *[[doubt, 1 - doubt, 0.0]] * 300, *[[doubt, 0.0, 1 - doubt]] * 700]
+    rows = [(n, 100 if n else 10, chance) for n, chance in enumerate(chances)]
+    profiled = small_frame(spark, rows, "doc_id long, n_tokens long, posterior array<double>")
+    rated = with_rates(profiled, DOMAINS, Recipe(max_rate=max_rate)).toPandas().set_index("doc_id")
+    code, news, web = totals(rated)
+    assert rated.rate[0] == pytest.approx(max_rate, rel=1e-2)
+    assert web / news == pytest.approx((7 / 3) ** 0.5, rel=1e-3)
+    assert code + news + web == pytest.approx({1: 72_045, 4: 100_010}[max_rate], rel=1e-3)
+
+
+def test_given_weights_hold_even_for_a_rare_domain():
+    recipe = Recipe({"code": 1, "web": 1}, max_rate=1)
+    assert recipe.targets(DOMAINS, np.array([100, 1e4, 1e4])) == pytest.approx([95, 0, 95])
+
+
 def test_unknown_domains_are_refused():
     with pytest.raises(ValueError, match="domains"):
         Recipe({"poetry": 1}).targets(DOMAINS, np.ones(3))

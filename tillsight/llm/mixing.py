@@ -23,6 +23,8 @@ from tillsight.storage.scratch import materialize
 
 # A default budget leaves this much of the scarcest domain's tokens unused, as room for the fit.
 _HEADROOM = 0.05
+# A domain is rare if it has less than this part of the largest domain's tokens.
+_RARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class Recipe:
     ``weights`` are relative token shares by domain, 0 for those not named. Without them, shares
     follow each domain's tokens raised to ``smoothing``, which favours the small ones. Without a
     ``budget`` of tokens, the mixture is as large as the corpus, or as large as ``max_rate`` allows.
+    With neither, rare domains do not limit its size: those that cannot fill their share are taken
+    at ``max_rate``, and the others keep their proportions.
     The fit ends once no total misses, or moves, by more than ``tolerance`` of the budget.
     """
 
@@ -54,9 +58,23 @@ class Recipe:
         shares = shares / shares.sum()
         if self.budget is not None:
             return shares * self.budget
-        feasible = self.max_rate * (available[shares > 0] / shares[shares > 0]).min()
-        suffices = feasible >= available.sum() * (1 - self.tolerance)
-        return shares * (available.sum() if suffices else feasible * (1 - _HEADROOM))
+        rare = self.rare(available)
+        limiting = (shares > 0) & ~rare
+        feasible = self.max_rate * (available[limiting] / shares[limiting]).min()
+        ceilings = np.where(rare, self.max_rate * available, np.inf)
+        if np.minimum(shares * feasible, ceilings).sum() < available.sum() * (1 - self.tolerance):
+            return np.minimum(shares * (feasible * (1 - _HEADROOM)), ceilings)
+        targets = shares * available.sum()
+        while (targets > ceilings).any():
+            full = targets >= ceilings
+            rest = available.sum() - ceilings[full].sum()
+            targets = np.where(full, ceilings, shares * rest / shares[~full].sum())
+        return targets
+
+    def rare(self, available: np.ndarray) -> np.ndarray:
+        """Which domains may fall short of their share rather than shrink the whole mixture."""
+        is_default = self.weights is None and self.budget is None
+        return is_default & (available < _RARE * available.max())
 
 
 def with_rates(profiled: DataFrame, domains: Sequence[str], recipe: Recipe = Recipe()) -> DataFrame:
@@ -71,7 +89,12 @@ def with_rates(profiled: DataFrame, domains: Sequence[str], recipe: Recipe = Rec
     available = overlap.sum(axis=1)
     rate = double(min(1, recipe.max_rate))
     if available.any():
-        rate = _fitted_rate(rows, overlap, recipe.targets(domains, available), recipe)
+        targets = recipe.targets(domains, available)
+        # Part of a rare domain's posterior lies in other domains' documents, and is sampled at
+        # their rates. Chasing that part would distort their shares.
+        rates = np.divide(targets, available, out=np.zeros_like(targets), where=available > 0)
+        saturated = recipe.rare(available) & (targets >= recipe.max_rate * available)
+        rate = _fitted_rate(rows, overlap, np.where(saturated, overlap @ rates, targets), recipe)
     draw = Draws(("doc_id", "n_tokens"), recipe.seed).uniform("copies")
     return rows.withColumn("rate", F.expr(rate)).withColumn("copies", F.expr(f"int(rate + {draw})"))
 
