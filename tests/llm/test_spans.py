@@ -155,3 +155,20 @@ def test_weak_parts_need_a_complement_in_scope_and_reach(spark):
     }
     found = redacted(spark, with_secrets, cases)
     assert found == [wanted or text for text, wanted in cases.items()]
+
+
+def test_url_credentials_are_found_whatever_their_length(spark):
+    # Made-up logins, some with parts far longer than the context that a match is given.
+    logins = [f"{'u' * user}:{'p' * word}" for user in (3, 29, 36, 5000) for word in (6, 31, 5000)]
+    cases = {
+        f"😀 pg://{login}@db.example.org:5432/x": "😀 pg://[ACCOUNT]:[PASSPHRASE]@[ENDPOINT]/x"
+        for login in [*logins, "bob:made:up"]
+    }
+    cases |= {
+        "redis://:madeup@db.example.org": "redis://:[PASSPHRASE]@[ENDPOINT]",
+        f"pg://{logins[-1]}@example.org," * 2: "pg://[ACCOUNT]:[PASSPHRASE]@[ENDPOINT]," * 2,
+        "ssh://bob@example.org": None,
+        "://" + ":" * 100_000 + " @": None,
+    }
+    found = redacted(spark, with_secrets, cases)
+    assert found == [wanted or text for text, wanted in cases.items()]

@@ -51,15 +51,16 @@ GENERATORS = (
         plausible=rf"value NOT RLIKE r'^\w+{_IS}(?:[<$%{{]|\*+$)'",
     ),
     Generator(
-        "passphrase",
-        r"(?<=:)[^\s/:@]++(?=@)",
-        _HAS_URL,
-        plausible=r"before RLIKE r'://[^\s/:@]+:\z'",
+        "passphrase", r"://[^\s/:@]*+:[^\s/@]++(?=@)", _HAS_URL, lead="locate(':', value, 2)"
     ),
     Generator("token", r"[\w+/-]{20,}+={0,2}", "has_digit", plausible=_LOOKS_RANDOM),
     Generator("endpoint", r"\b[a-z][a-z0-9+]{1,15}://[\w.-]++(?::\d++)?+(?![:@])", _HAS_URL),
+    # Starting only at a word or where the last match ended keeps a long run of colons linear.
     Generator(
-        "endpoint", r"(?<=@)[\w.-]++(?::\d++)?", _HAS_URL, plausible=r"before RLIKE r':\S+@\z'"
+        "endpoint",
+        r"(?:\G|(?<!\S))[^\s:]*+:\S+?@[\w.-]++(?::\d++)?",
+        f"{_HAS_URL} AND contains(text, '@')",
+        lead="length(value) - length(substring_index(value, '@', -1))",
     ),
     Generator(
         "endpoint",

@@ -23,6 +23,8 @@ class Generator:
     ``needs`` is a cheap condition on the text without which there can be no match; it may use
     ``has_digit``. ``certain`` and ``plausible`` are conditions on a match's ``value`` and on the
     few characters ``before`` and ``after`` it. Matches that are not plausible are dropped.
+    Evidence that may lie farther back belongs in the pattern: ``lead`` works out from ``value``
+    how many of its first characters are such evidence, and stay outside the span.
     """
 
     kind: str
@@ -30,6 +32,7 @@ class Generator:
     needs: str = "true"
     certain: str = "false"
     plausible: str = "true"
+    lead: str = "0"
 
 
 def let(body: str, **values: str) -> str:
@@ -77,7 +80,7 @@ def proposals(generators: Sequence[Generator]) -> str:
         for number, g in enumerate(generators)
     )
     described = let(
-        f"IF({by_generator('plausible')}, named_struct('start', start, "
+        f"IF({by_generator('plausible')}, named_struct('start', start + {by_generator('lead')}, "
         f"'end', start + length(value), 'kind', rule.kind, 'certain', {by_generator('certain')}, "
         "'generator', rule.number, 'value', value, 'before', before, 'after', after), NULL)",
         start="offsets[n] + length(gaps[n])",
