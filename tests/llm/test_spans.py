@@ -10,9 +10,9 @@ from tests.llm.support import assert_clashes_kept, odd_rows, texts, with_clashes
 from tests.support import physical_plan, rows_of
 from tillsight.llm import jobs
 from tillsight.llm.credentials import with_secrets
-from tillsight.llm.personal_data import fit_span_model, with_personal_data
+from tillsight.llm.personal_data import GENERATORS, fit_span_model, with_personal_data
 from tillsight.llm.personal_examples import starter_examples
-from tillsight.llm.spans import redact
+from tillsight.llm.spans import proposals, redact
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
 BARE_TOKEN = "madeUpForTests0123456789/abcdEFGH"
@@ -130,6 +130,25 @@ def test_context_decides_uncertain_personal_data(spark, model):
     assert found == [wanted or text for text, wanted in cases.items()]
 
 
+def test_every_spelling_of_an_address_is_proposed(spark):
+    # Made-up addresses, each alone in its text.
+    marks = ["[%s]", "[ %s ]", "(%s)", "( %s)", "{%s}", " {%s } ", " %s "]
+    ats = [" @ ", *(mark % word for mark in marks for word in ("at", "At", "aT", "AT"))]
+    addresses = [f"bob{at}example{dot}org" for at in ats for dot in (".", " [dot] ", " Dot ")]
+    documents = texts(spark, enumerate(addresses))
+    found = documents.selectExpr("doc_id", f"inline({proposals(GENERATORS)})")
+    assert rows_of(found, "doc_id", "value") == list(enumerate(addresses))
+
+
+def test_disguised_addresses_are_redacted_and_prose_is_not(spark, model):
+    # Made-up addresses and sentences.
+    addresses = ["bob at example [dot] org", "bob [ at ] example.org", "bob {AT} example.org"]
+    addresses += ["bob(At)example.org"]
+    prose = ["hosted at www.example.org.", "we meet at 10.30 today", "look at setup.py first"]
+    found = redacted(spark, lambda rows: with_personal_data(rows, model), addresses + prose)
+    assert found == ["[EMAIL]"] * len(addresses) + prose
+
+
 def test_precision_and_recall_on_fresh_examples(spark, model):
     examples = starter_examples(spark, 1000, seed=7).withColumnRenamed("spans", "truth")
     rows = with_personal_data(examples, model).where("NOT exists(spans, s -> s.certain)").collect()

@@ -44,7 +44,8 @@ _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[({] ?at ?[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)"
-_ADDRESS_MARKS = ("@", " dot ", " DOT ", "at]", "at)", "at}", "AT]", "AT)")
+# Every form of ``_AT`` other than the sign itself holds this.
+_SPELLED_AT = r"(?i)[ \[({]at[ \])}]"
 _AREA_CODE = r"(?:\(\d{2,5}\) ?|\d{2,5}[ .-])"
 
 # Possessive repeats and the look-behinds change no match. They keep Java's matcher from taking
@@ -77,7 +78,7 @@ GENERATORS = (
     Generator(
         "email",
         rf"(?iU)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
-        f"exists(array{_ADDRESS_MARKS}, mark -> contains(text, mark))",
+        f"contains(text, '@') OR text RLIKE r'{_SPELLED_AT}'",
     ),
     Generator("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}\b", "contains(text, ':')"),
     Generator("card", r"(?<!\d)\d{4}([ .-]?)\d{4}\1\d{4}\1\d{1,4}(?!\d)", "has_digit"),
@@ -113,6 +114,8 @@ _FEATURES = (
     r"c.after RLIKE r'^ \d'",
     f"CASE c.kind {_OWN_CUE} END",
     _announced(COUNTER_CUES),
+    # Unlike a bare "at" before a site's name, these spellings are rare in ordinary prose.
+    r"c.value RLIKE r'(?i)@|[\[({] ?at ?[\])}]|[ \[({]dot[ \])}]'",
 )
 _FEATURE_ARRAY = let(
     f"array({listed(f'int({feature})' for feature in _FEATURES)})",

@@ -15,6 +15,8 @@ _TELLING = {
     "email": (
         "~~~~ [at] ~~~~~ [dot] ~~~",
         "~~~.~~~~(at)~~~~~~.~~",
+        "~~~~~ ( at ) ~~~~.~~~",
+        "~~~~~~{AT}~~~~~.~~~",
         "~~~~~## at ~~~~ dot ~~~",
         "~~~~~~ at ~~~~~~~ dot ~~ dot ~~",
         "~~~~~ @ ~~~~~.~~~",
@@ -56,6 +58,7 @@ _DECOYS = (
     "+## (#.#)",
     "AB##########",
     "~~~~ at ~~~~~.~~~ dot",
+    "~~~~~~ at www.~~~~~~.~~~",
 )
 _SETTINGS = ("cued", "neutral", "cued", "neutral", "countered")
 _OPENINGS = ("", "As agreed, ", "Thanks again.\\n", "Update 2: ")
