@@ -102,6 +102,21 @@ def test_cells_are_merged_over_several_levels_and_refined_as_needed(spark, monke
     assert_close_silhouettes(spark, points, fit.centres)
 
 
+def test_coarse_cells_only_seed_the_starts_and_never_grow(spark, monkeypatch):
+    budgets, summarize = [], cells.summarize
+
+    def recorded(points, budget, largest_group):
+        budgets.append(budget)
+        return summarize(points, budget, largest_group)
+
+    monkeypatch.setattr(cells, "FIRST_BUDGET", 16)
+    monkeypatch.setattr(cells, "summarize", recorded)
+    points = blobs([100, 60, 40], [(0, 0, 0), (4, 0, 0), (2, 4, 0)], [1, 1, 1])
+    for fit in kmeans.fit_kmeans(as_points(spark, points), [2, 3]):
+        assert_good_fit(points, fit.centres)
+    assert budgets == [16]
+
+
 def test_equal_silhouettes_go_to_the_lowest_k():
     sweep = [model_selection.Candidate(k, 9, 1.0, 0.5, 1.0, []) for k in (4, 3, 5)]
     assert model_selection.best_candidate(sweep).k == 3

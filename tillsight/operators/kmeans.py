@@ -4,9 +4,10 @@ Choosing k takes seventy fits (seven values of k, ten starts each), and a fit ta
 iterations. Run one by one, as with MLlib, that is thousands of passes over the customers. Here it
 is a handful:
 
-1. The customers are summarised by weighted cells.
+1. The customers are summarised by a fixed number of weighted cells.
 2. Every start converges on those cells, in one task per value of k. If the variance within the
-   cells is more than a small part of the best inertia, both steps are repeated with more cells.
+   cells is more than a small part of the best inertia, the cells only seed the starts, which then
+   all converge on the customers themselves. That takes more passes, but each is shared.
 3. One pass measures the exact inertia of all starts on all customers, and the best are kept.
 4. The winners iterate on all customers, sharing each pass, until they settle.
 """
@@ -87,7 +88,7 @@ def fit_kmeans_by_group(
     cluster numbers do not depend on which start won.
     """
     best: dict[tuple[int, int], Fit] = {}
-    starts = _starts(points, largest_group, list(ks), settings, cells.FIRST_BUDGET)
+    starts = _starts(points, largest_group, list(ks), settings)
     for fit in measure(points, starts, find_farthest=True):
         leader = best.setdefault((fit.group, fit.k), fit)
         if fit.tally.inertia < leader.tally.inertia:
@@ -137,9 +138,9 @@ def measure(points: DataFrame, fits: Sequence[Fit], find_farthest: bool = False)
 
 
 def _starts(
-    points: DataFrame, largest_group: int, ks: list[int], settings: KMeansSettings, budget: int
+    points: DataFrame, largest_group: int, ks: list[int], settings: KMeansSettings
 ) -> list[Fit]:
-    """Seed every start and let it converge on cells of its group that are fine enough."""
+    """Seed every start and let it converge: on cells if they are fine enough, else on points."""
     starts, seed, max_steps = settings.starts, settings.seed, settings.max_iterations
     # Iterations on cells are cheap, and going further there saves passes over the customers.
     tolerance = settings.tolerance / 10
@@ -149,30 +150,37 @@ def _starts(
         # The last bits of a z-score depend on partitioning and must not decide a tie.
         rows = rows.round(dict.fromkeys(Z_COLUMNS, 12))
         weights, means, variances = geometry.Cells.of(rows, Z_COLUMNS)
-        results = []
+        seeds, results = [], []
         for start in range(starts):
             random = np.random.default_rng([seed, k, start])
             centres = geometry.spread_centres(means, weights, k, random)
+            seeds.append(centres.tolist())
             centres = geometry.settle(means, weights, centres, tolerance, max_steps)
             results.append(sorted(centres.tolist()))
         # Starts that end in the same place need to be measured only once.
         distinct = np.unique(results, axis=0)
         hidden = weights @ variances
         best = hidden + min(geometry.tally(means, found, weights).inertia for found in distinct)
-        return pd.DataFrame([(group, k, centres, hidden, best) for centres in distinct.tolist()])
+        settled = hidden <= _HIDDEN_INERTIA * best
+        chosen = distinct.tolist() if settled else seeds
+        return pd.DataFrame([(group, k, centres, settled) for centres in chosen])
 
-    schema = "group int, k int, centres array<array<double>>, hidden double, best double"
+    schema = "group int, k int, centres array<array<double>>, settled boolean"
     outcomes = (
-        cells.summarize(points.selectExpr("*", "1 AS share"), budget, largest_group)
+        cells.summarize(points.selectExpr("*", "1 AS share"), cells.FIRST_BUDGET, largest_group)
         .selectExpr("*", f"explode(array({listed(map(str, ks))})) AS k")
         .repartition(task_slots(points.sparkSession), "group", "k")
         .groupBy("group", "k")
         .applyInPandas(run_starts, schema)
         .collect()
     )
-    if any(outcome.hidden > _HIDDEN_INERTIA * outcome.best for outcome in outcomes):
-        return _starts(points, largest_group, ks, settings, 4 * budget)
-    return [Fit(outcome.group, np.array(outcome.centres)) for outcome in sorted(outcomes)]
+    converged, seeded = [], []
+    for group, _, centres, settled in sorted(outcomes):
+        (converged if settled else seeded).append(Fit(group, np.array(centres)))
+    seeded = measure(points, seeded, find_farthest=True)
+    for fit in _iterate(points, seeded, settings, from_scratch=True):
+        converged.append(Fit(fit.group, np.array(sorted(fit.centres.tolist())), fit.iterations))
+    return converged
 
 
 def _advanced(fit: Fit, from_scratch: bool) -> Fit:
