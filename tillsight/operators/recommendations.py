@@ -3,15 +3,18 @@
 The model is a truncated singular value decomposition of who bought what (Cremonesi, Koren and
 Turrin, 2010), with best sellers and bulk buyers weighted down. It is found by subspace iteration,
 in which customers and products take turns summing each other's vectors over all purchases. Both
-sets of vectors stay in tables, and only their small covariance matrix reaches the application.
-
-The picks are those that scoring the whole catalogue would give. The shortlist of a customer's taste
-group sets a floor, a score that their last pick is known to reach. Every product lies in a cluster
-whose scores have an upper bound, and the customer is scored against all clusters whose bound
-reaches their floor. Best sellers fill the places for which no unbought product scores above 0.
+sets of vectors are tables. While the products' vectors fit a broadcast, tasks sum and score whole
+histories against them (``taste_vectors``). A larger catalogue is joined to the purchases instead.
+
+Either way, the picks are those that scoring the whole catalogue would give. In a large one, the
+shortlist of a customer's taste group sets a floor, a score that their last pick is known to reach.
+Every product lies in a cluster whose scores have an upper bound, and the customer is scored against
+all clusters whose bound reaches their floor. Best sellers fill the places for which no unbought
+product scores above 0.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import DEFAULT_SEED, Draws
 from tillsight.functions.expressions import double, elements, listed, named, round_scaled
 from tillsight.functions.frames import stacked, top_per_group
-from tillsight.operators.joins import lookup
+from tillsight.operators import taste_vectors
+from tillsight.operators.joins import broadcast_limit, lookup
 from tillsight.operators.ranking import running_totals
 from tillsight.session import task_slots
 from tillsight.storage.scratch import materialize
@@ -75,31 +79,25 @@ class Purchases:
         totals = products.selectExpr("count(*)", "avg(buyers)").first()
         return cls(products, materialize(bought), *totals)
 
+    def catalogue_fits(self, numbers: int) -> bool:
+        """Whether this many numbers for every product are few enough to broadcast."""
+        return self.product_count * numbers * 8 <= broadcast_limit(self.products)
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        """Each customer's ``items`` as one row, which is never longer than the catalogue."""
+        by_customer = self.bought.repartition(task_slots(self.bought.sparkSession), "customer_id")
+        items = named(items="sort_array(collect_list(item))")
+        return materialize(by_customer.groupBy("customer_id").agg(*items))
+
 
 def recommend(
     purchases: Purchases, settings: RecommenderSettings = RecommenderSettings()
 ) -> DataFrame:
     """The best products that each customer lacks, by ``place`` and falling ``score``."""
     tastes, appeals = _fit_factors(purchases, settings)
-    ranking = [F.desc("score"), "item"]
-
-    def best_unbought(scored: DataFrame) -> DataFrame:
-        unbought = scored.join(purchases.bought, ["customer_id", "item"], "left_anti")
-        return top_per_group(unbought, "customer_id", ranking, settings.places)
-
-    first_picks = best_unbought(_shortlisted(tastes, appeals, settings))
-    last = first_picks.where(f"place = {settings.places}")
-    seekers = tastes.join(last, "customer_id", "left").selectExpr(
-        "customer_id", "taste", f"greatest(score, 1e-{_SCORE_DIGITS}) AS floor"
-    )
-    seekers = materialize(seekers.repartition(task_slots(tastes.sparkSession)))
-    picks = materialize(best_unbought(_reaching_floor(seekers, appeals, settings)).drop("place"))
-
-    # Every customer has a purchase, so the best sellers come with a full list for each.
-    fillers = _most_popular_unbought(purchases, settings.places)
-    offers = stacked(picks, fillers).groupBy("customer_id", "item")
-    offers = offers.agg(*named(score="coalesce(max(score), 0)"))
-    best = materialize(top_per_group(offers, "customer_id", ranking, settings.places))
+    pick = _picks_by_broadcast if purchases.catalogue_fits(settings.factors) else _picks_by_join
+    best = materialize(pick(purchases, tastes, appeals, settings))
     named_picks = lookup(best, purchases.products.drop("buyers"), ["item"])
     return named_picks.select("customer_id", "place", "stock_code", "score")
 
@@ -140,25 +138,37 @@ def _fit_factors(
 ) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``taste`` and each item's ``appeal``, whose dot product is the score."""
     damping = f"sqrt(buyers + {double(purchases.mean_buyers)})"
+    weights = ["item", *named(vector="transform(factors, factor -> factor / damping)")]
 
     def summed(vector: str, divisor: str) -> str:
         parts = (f"sum({part} / {divisor})" for part in elements(vector, settings.factors))
         return f"array({listed(parts)})"
 
     def tastes_for(factors: DataFrame) -> DataFrame:
+        if purchases.catalogue_fits(settings.factors):
+            taste = taste_vectors.summed_weights(factors.select(weights), settings.factors)
+            return purchases.histories.select("customer_id", taste.alias("taste"))
         histories = lookup(purchases.bought, factors, ["item"]).groupBy("customer_id")
         totals = named(owned="count(*)", taste=summed("factors", "damping"))
         return materialize(histories.agg(*totals))
 
+    def buyer_sums(factors: DataFrame) -> DataFrame:
+        if purchases.catalogue_fits(settings.factors):
+            parts = taste_vectors.buyer_tastes(
+                purchases.histories, factors.select(weights), settings.factors, _SHORT_HISTORY
+            ).groupBy("item")
+            return parts.agg(*named(buyers="sum(buyers)", sums=summed("taste", "1")))
+        buyers = lookup(purchases.bought, tastes_for(factors), ["customer_id"]).groupBy("item")
+        weighted = summed("taste", f"(owned + {_SHORT_HISTORY})")
+        return buyers.agg(*named(buyers="count(*)", sums=weighted))
+
     # With as many patterns as products the model could only repeat what a customer has bought.
     rank = max(min(settings.factors, purchases.product_count // 4), 1)
     noise = Draws(("item", "n"), settings.seed).uniform("factors")
     start = f"transform(sequence(1, {settings.factors}), n -> IF(n > {rank}, 0, {noise} - 0.5))"
     factors = purchases.products.select("item", *named(damping=damping, factors=start))
     for _ in range(settings.passes):
-        buyers = lookup(purchases.bought, tastes_for(factors), ["customer_id"]).groupBy("item")
-        weighted = summed("taste", f"(owned + {_SHORT_HISTORY})")
-        sums = buyers.agg(*named(buyers="count(*)", sums=weighted)).selectExpr(
+        sums = buyer_sums(factors).selectExpr(
             "item", f"{damping} AS damping", f"transform(sums, s -> s / {damping}) AS factors"
         )
         factors = _orthonormal(materialize(sums), settings.factors)
@@ -179,6 +189,44 @@ def _orthonormal(products: DataFrame, size: int) -> DataFrame:
     return materialize(products.withColumn("factors", _times("factors", inverse_root)))
 
 
+def _picks_by_broadcast(
+    purchases: Purchases, tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings
+) -> DataFrame:
+    vectors, places = appeals.selectExpr("item", "appeal AS vector"), settings.places
+    picks = taste_vectors.best_unbought(vectors, settings.factors, places, _SCORE_DIGITS)
+    offers = f"array_union(picks.item, {_first_unbought(purchases, places)})"
+    return (
+        tastes.join(purchases.histories, "customer_id")
+        .withColumn("picks", picks)
+        .selectExpr("*", f"posexplode(slice({offers}, 1, {places})) AS (n, item)")
+        .select("customer_id", "item", *named(score="nvl(get(picks, n).score, 0)", place="n + 1"))
+    )
+
+
+def _picks_by_join(
+    purchases: Purchases, tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings
+) -> DataFrame:
+    ranking = [F.desc("score"), "item"]
+
+    def best_unbought(scored: DataFrame) -> DataFrame:
+        unbought = scored.join(purchases.bought, ["customer_id", "item"], "left_anti")
+        return top_per_group(unbought, "customer_id", ranking, settings.places)
+
+    first_picks = best_unbought(_shortlisted(tastes, appeals, settings))
+    last = first_picks.where(f"place = {settings.places}")
+    seekers = tastes.join(last, "customer_id", "left").selectExpr(
+        "customer_id", "taste", f"greatest(score, 1e-{_SCORE_DIGITS}) AS floor"
+    )
+    seekers = materialize(seekers.repartition(task_slots(tastes.sparkSession)))
+    picks = materialize(best_unbought(_reaching_floor(seekers, appeals, settings)).drop("place"))
+
+    # Every customer has a purchase, so the best sellers come with a full list for each.
+    fillers = _most_popular_unbought(purchases, settings.places)
+    offers = stacked(picks, fillers).groupBy("customer_id", "item")
+    offers = offers.agg(*named(score="coalesce(max(score), 0)"))
+    return top_per_group(offers, "customer_id", ranking, settings.places)
+
+
 def _shortlisted(tastes: DataFrame, appeals: DataFrame, settings: RecommenderSettings) -> DataFrame:
     """Every customer's ``score`` for each item on their taste group's shortlist."""
     ticket = F.expr(Draws(("customer_id",), settings.seed).bits("taste group"))
@@ -286,12 +334,21 @@ def _times(vector: str, matrix: np.ndarray) -> Column:
     return multiply.asNondeterministic()(vector)
 
 
+def _first_unbought(purchases: Purchases, places: int) -> str:
+    """SQL for the first ``places`` items that are not among a history's ``items``."""
+    early = f"sequence(0L, least(size(items) + {places}, {purchases.product_count}) - 1L)"
+    return f"slice(array_except({early}, items), 1, {places})"
+
+
 def _most_popular_unbought(purchases: Purchases, places: int) -> DataFrame:
     """Each customer's first ``places`` unbought items.
 
     Those open the list of items or closely follow a bought one, so each purchase proposes a few.
     Someone who has ``owned`` products finds them all among the first ``owned + places`` items.
     """
+    if purchases.catalogue_fits(1):
+        item = f"explode({_first_unbought(purchases, places)}) AS item"
+        return purchases.histories.selectExpr("customer_id", item)
     counts = materialize(purchases.bought.groupBy("customer_id").agg(*named(owned="count(*)")))
     early = lookup(purchases.bought, counts, ["customer_id"]).where(f"item < owned + {places}")
     unbought = (
