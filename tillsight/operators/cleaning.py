@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import stacked
 from tillsight.operators.joins import lookup
+from tillsight.operators.repeats import split_off_singles
 from tillsight.schema import (
     AMOUNT_TYPE,
     DATA_COLUMNS,
@@ -89,11 +90,19 @@ def drop_duplicate_lines(lines: DataFrame, order: Sequence[str] | None = None) -
     """Keep the first of the lines that are equal in all data columns, null equalling null.
 
     ``order`` names the columns that say which is first; see ``source_order`` for the default.
-    Only those and the data columns are returned. Copies are merged before the shuffle, so even a
-    line repeated very often costs one row per task.
+    Only those and the data columns are returned. Of a large input, only the lines that may have a
+    copy are shuffled. It is read several times, so pass a stored table or a cheap view of one.
     """
     order = source_order(lines) if order is None else order
     identity = [column for column in (*DATA_COLUMNS, OTHER_FIELDS) if column in lines.columns]
+    singles, others = split_off_singles(lines, identity)
+    firsts = _first_copies(others, identity, order)
+    if singles is None:
+        return firsts
+    return stacked(singles.select(firsts.columns), materialize(firsts))
+
+
+def _first_copies(lines: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
     copies = lines.groupBy(*identity)
     match order:
         case []:

@@ -7,6 +7,7 @@ from tillsight.plans.analysis import CustomerAnalysis
 from tillsight.session import concurrently
 from tillsight.sources import csv_files, csv_ingest, tables
 from tillsight.sources.order_book import order_book_lines
+from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store, job_store
 
 
@@ -53,4 +54,4 @@ def order_book_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     items, orders, parts = (
         tables.read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")
     )
-    return CustomerAnalysis(order_book_lines(items, orders, parts), reuse_lines=True).summary
+    return CustomerAnalysis(materialize(order_book_lines(items, orders, parts))).summary

@@ -132,7 +132,8 @@ def publish_csv_export(
     playbook = tables.segment_playbook(spark, data_dir) if playbook is None else playbook
     with job_store(spark, output) as store:
         raw = csv_files.read_invoice_csv(spark, data_dir, headers, date_format)
-        analysis = _whole_analysis(raw)
+        # Reading has stored the records already, so the clean lines need no copy of their own.
+        analysis = CustomerAnalysis(raw, all_reports=True)
         if raw.isEmpty():
             return analysis.segments.limit(0)
         store_analysis(store, analysis, playbook, "json")

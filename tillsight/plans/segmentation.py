@@ -8,6 +8,7 @@ from tillsight.operators.quantiles import approximate_quantiles
 from tillsight.plans.analysis import analyze_history
 from tillsight.schema import MEASURES
 from tillsight.sources import tables
+from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
 
@@ -97,7 +98,7 @@ def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis = analyze_history(spark, data_dir)
     at_risk = analysis.segments.where(f"segment = '{segments.AT_RISK}'")
     # Cleaning one segment's lines again is cheaper than storing everyone's.
-    lines = cleaning.clean_lines(customer_lists.lines_of(analysis.raw, at_risk))
+    lines = cleaning.clean_lines(materialize(customer_lists.lines_of(analysis.raw, at_risk)))
     return customer_lists.favourite_products(lines)
 
 

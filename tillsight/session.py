@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_ROWS_SETTING = "spark.tillsight.taskRows"
+_DEFAULT_TASK_ROWS = 1_000_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,6 +66,16 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task may be asked to hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` so that all cores are busy and none holds too many."""
+    return max(task_slots(spark), rows // task_rows(spark) + 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that short stages do not leave cores idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
