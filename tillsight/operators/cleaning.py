@@ -170,6 +170,9 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     """
     identity = f"struct({listed(DATA_COLUMNS)}) AS line"
     candidates = sales(normalize_types(raw).selectExpr("*", "price AS raw_price"))
+    singles, candidates = split_off_singles(candidates, DATA_COLUMNS)
+    if singles is not None:
+        candidates = materialize(candidates)
     repeated = materialize(
         candidates.groupBy(*DATA_COLUMNS)
         .agg(*named(kept_row_seq="min(row_seq)", copies="count(*)"))
