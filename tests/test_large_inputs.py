@@ -11,6 +11,7 @@ from tillsight.session import TASK_ROWS_SETTING
 
 CLEANING_JOBS = [
     "rejected_lines",
+    "stream_cluster_updates",
 ]
 
 

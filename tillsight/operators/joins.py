@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillsight.functions.expressions import listed
+from tillsight.operators.screens import Screen
 from tillsight.session import task_slots
 from tillsight.storage.scratch import materialize
 
@@ -79,13 +80,16 @@ def likely_matches(
 ) -> DataFrame:
     """The keys of a large stored table, including at least all that occur in ``arrivals``.
 
-    While the arrivals' hashes fit a broadcast they screen the table where it lies, so that only
-    likely matches are shuffled for an exact comparison. Beyond that, all keys are returned.
+    The arrivals' hashes screen the table where it lies, so that only likely matches are shuffled
+    for an exact comparison. If they are too many to broadcast, a ``Screen`` stands in for them.
     """
-    stored = stored.selectExpr(*keys)
-    if arrival_count * (_HASH_ENTRY_BYTES + _FIELD_BYTES) > broadcast_limit(stored):
+    stored, limit = stored.selectExpr(*keys), broadcast_limit(stored)
+    if limit < 0:
         return stored
     key_hash = f"xxhash64({listed(keys)})"
+    if arrival_count * (_HASH_ENTRY_BYTES + _FIELD_BYTES) > limit:
+        _, likely = Screen.of(arrivals, key_hash, limit).split(stored, key_hash)
+        return likely
     hashes = F.broadcast(arrivals.selectExpr(f"{key_hash} AS _hash"))
     return stored.join(hashes, F.expr(f"{key_hash} = _hash"), "left_semi")
 
