@@ -110,13 +110,17 @@ def customer_rfm(lines: DataFrame, snapshot: datetime | None = None) -> DataFram
 
 def _totals_by(lines: DataFrame, keys: Sequence[Column], more: dict[str, str]) -> DataFrame:
     order = source_order(lines) or ["invoice_ts", "invoice"]
-    position = order[0] if len(order) == 1 else f"struct({listed(order)})"
-    return lines.groupBy("customer_id", "country", *keys).agg(
+    batch, first = [], f"min({order[0]})" if len(order) == 1 else f"min(struct({listed(order)}))"
+    if order == ["batch_no", "row_seq"]:
+        # Each batch gets a part of its own, as Spark sorts all lines to find the least of a struct.
+        batch, first = ["batch_no"], "struct(batch_no, min(row_seq) AS row_seq)"
+    totals = lines.groupBy("customer_id", "country", *keys, *batch).agg(
         *named(
             spend="sum(line_total)",
             first_ts="min(invoice_ts)",
             last_ts="max(invoice_ts)",
-            home=f"IF(country IS NULL, NULL, struct(min({position}) AS position, country))",
+            home=f"IF(country IS NULL, NULL, struct({first} AS position, country))",
             **more,
         )
     )
+    return totals.drop(*batch)
