@@ -13,6 +13,7 @@ CLEANING_JOBS = [
     "rejected_lines",
     "stream_cluster_updates",
     "upsert_customer_rfm",
+    "approx_active_customers",
 ]
 
 

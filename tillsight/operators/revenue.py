@@ -164,9 +164,12 @@ def revenue_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def buyer_sketches(lines: DataFrame) -> DataFrame:
     """For each country and month, the line count and a HyperLogLog sketch of the buyers."""
+    # Spark sorts the rows that it feeds to many sketches, so each buyer is passed only once.
     return (
-        lines.groupBy("country", *named(month=month_start("invoice_ts")))
-        .agg(*named(lines="count(*)", buyers=f"hll_sketch_agg(customer_id, {_SKETCH_PRECISION})"))
+        lines.groupBy("country", *named(month=month_start("invoice_ts")), "customer_id")
+        .agg(*named(lines="count(*)"))
+        .groupBy("country", "month")
+        .agg(*named(lines="sum(lines)", buyers=f"hll_sketch_agg(customer_id, {_SKETCH_PRECISION})"))
         .withColumn("month", F.expr(month_label("month")))
     )
 
