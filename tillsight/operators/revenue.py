@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import calendar_day, listed, month_label, month_start, named
 from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
+from tillsight.operators.segments import SEGMENTS
+from tillsight.operators.tagging import with_label
 from tillsight.storage.scratch import materialize
 
 # Sketches of 2**14 registers: about 16 KB each at most, with a standard error below 1%.
@@ -14,8 +16,7 @@ _SKETCH_PRECISION = 14
 
 def lines_with_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Tag every row with the current segment of its customer."""
-    tagged = lookup(lines, customers.select("customer_id", "segment"), ["customer_id"])
-    return tagged.selectExpr(*lines.columns, "segment")
+    return with_label(lines, customers, "customer_id", "segment", SEGMENTS)
 
 
 def top_products(lines: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
