@@ -15,6 +15,7 @@ CLEANING_JOBS = [
     "upsert_customer_rfm",
     "approx_active_customers",
     "lines_with_segment",
+    "merge_feed_lines",
 ]
 
 

@@ -15,7 +15,7 @@ from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches, lookup
 from tillsight.schema import DATA_COLUMNS
-from tillsight.session import concurrently
+from tillsight.session import concurrently, task_rows, tasks_for
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
@@ -30,14 +30,21 @@ BY_MONTH = ["sales_month"]
 _DAY = "unix_date(date(invoice_ts))"
 
 
-def in_day_order(lines: DataFrame) -> DataFrame:
+def in_day_order(lines: DataFrame, count: int = 0) -> DataFrame:
     """Add ``sales_month`` to partition by and ``day`` to sort by, so that readers can skip both.
 
     Spark does not use Parquet statistics for filters on timestamps without a zone. Each month is
     gathered into as many tasks as its size needs, or every task would write a sliver of each.
+    Spark never parts what one file split holds of a month, so give the rough ``count`` of lines
+    that come straight from files. If they are many, they are cut into even spans of time.
     """
     calendar = named(day=_DAY, sales_month=month_number("invoice_ts"))
-    by_month = lines.select("*", *calendar).hint("rebalance", *BY_MONTH)
+    spark, dated = lines.sparkSession, lines.select("*", *calendar)
+    if count > task_rows(spark):
+        order = [*BY_MONTH, "invoice_ts", *cleaning.source_order(lines)]
+        by_month = dated.repartitionByRange(tasks_for(spark, count), *order)
+    else:
+        by_month = dated.hint("rebalance", *BY_MONTH)
     return by_month.sortWithinPartitions(*BY_MONTH, "invoice_ts")
 
 
@@ -83,7 +90,7 @@ def apply_once(store: Store, feed: DataFrame, merge: Callable[[Store, DataFrame]
 def store_history(store: Store, raw: DataFrame) -> DataFrame:
     """Start the line table afresh from the clean history, whose lines have no ``batch_no``."""
     lines = cleaning.clean_lines(raw).selectExpr("int(NULL) AS batch_no", "*")
-    return store.replace(LINES, in_day_order(lines), BY_MONTH)
+    return store.replace(LINES, in_day_order(lines, raw.count()), BY_MONTH)
 
 
 def merge_lines(store: Store, raw: DataFrame) -> DataFrame:
