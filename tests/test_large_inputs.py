@@ -16,6 +16,7 @@ CLEANING_JOBS = [
     "approx_active_customers",
     "lines_with_segment",
     "merge_feed_lines",
+    "approx_customer_segments",
 ]
 
 

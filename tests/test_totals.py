@@ -11,3 +11,8 @@ def test_the_first_batch_names_the_home_country_without_a_sort(spark):
     parts = rfm.partial_totals(cleaning.with_line_total(cleaning.sales(feed)), frequency="0L")
     assert "SortAggregate" not in physical_plan(parts)
     assert rows_of(rfm.combine_totals(parts), "home.country", "spend") == [("Peru", 50)]
+
+
+def test_orders_are_counted_before_they_join_the_totals(spark):
+    orders = spark.range(100).selectExpr("id % 2 AS customer_id", "string(id) AS invoice")
+    assert rows_of(rfm.order_counts(orders)) == [(0, 50), (1, 50)]

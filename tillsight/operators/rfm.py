@@ -45,7 +45,8 @@ def order_keys(lines: DataFrame) -> DataFrame:
 
 def order_counts(orders: DataFrame) -> DataFrame:
     """What distinct orders add to their customers' totals."""
-    return orders.selectExpr("customer_id", "1L AS frequency")
+    # Counted here, because ``combine_totals`` has to sort the rows that it is given.
+    return orders.groupBy("customer_id").agg(*named(frequency="count(*)"))
 
 
 def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
@@ -65,13 +66,15 @@ def combine_totals(parts: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+def customer_totals(
+    lines: DataFrame, activity: DataFrame | None = None, sales: DataFrame | None = None
+) -> DataFrame:
     """Totals of clean lines for each customer, from their ``monthly_activity`` if it is at hand.
 
     Orders are counted in a branch of their own. It spreads a very large customer's invoices over
-    all tasks, and since repeats cannot change it, Spark plans it without removing them first.
+    all tasks. Repeats cannot change it, so it reads the lines as ``sales`` if those are given.
     """
-    orders = order_keys(lines).distinct()
+    orders = order_keys(lines if sales is None else sales).distinct()
     parts = partial_totals(lines) if activity is None else activity
     return combine_totals(stacked(parts, order_counts(orders)))
 

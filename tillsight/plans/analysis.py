@@ -21,8 +21,8 @@ class CustomerAnalysis:
     """All stages of the analysis of one table of raw invoice lines.
 
     The lines are cleaned once: the per-customer totals go to scratch space and every later stage
-    starts from them. Set ``reuse_lines`` when reports will also read the clean lines, or when
-    ``raw`` is costly to compute, so that the clean lines are stored as well. With ``all_reports``,
+    starts from them. Set ``reuse_lines`` when reports will also read the clean lines, so that those
+    are stored as well. Store ``raw`` first if it is costly to compute. With ``all_reports``,
     one aggregate of the lines serves the totals, the audit, and the reports by country and month.
     """
 
@@ -58,7 +58,8 @@ class CustomerAnalysis:
     @cached_property
     def totals(self) -> DataFrame:
         """Exact totals and first and last purchase times per customer."""
-        return materialize(rfm.customer_totals(self.lines, self.activity))
+        sales = None if self.reuse_lines else cleaning.sales(self.raw)
+        return materialize(rfm.customer_totals(self.lines, self.activity, sales))
 
     @cached_property
     def latest_purchase(self) -> datetime | None:
