@@ -17,6 +17,7 @@ CLEANING_JOBS = [
     "lines_with_segment",
     "merge_feed_lines",
     "approx_customer_segments",
+    "approx_rfm_quartiles",
 ]
 
 
