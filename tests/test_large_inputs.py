@@ -18,6 +18,7 @@ CLEANING_JOBS = [
     "merge_feed_lines",
     "approx_customer_segments",
     "approx_rfm_quartiles",
+    "assign_clusters",
 ]
 
 
