@@ -19,6 +19,7 @@ CLEANING_JOBS = [
     "approx_customer_segments",
     "approx_rfm_quartiles",
     "assign_clusters",
+    "best_k",
 ]
 
 
