@@ -20,6 +20,7 @@ CLEANING_JOBS = [
     "approx_rfm_quartiles",
     "assign_clusters",
     "best_k",
+    "champion_gap",
 ]
 
 
