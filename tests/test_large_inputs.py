@@ -21,6 +21,7 @@ CLEANING_JOBS = [
     "assign_clusters",
     "best_k",
     "champion_gap",
+    "cluster_davies_bouldin",
 ]
 
 
