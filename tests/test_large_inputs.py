@@ -24,6 +24,7 @@ CLEANING_JOBS = [
     "cluster_davies_bouldin",
     "cluster_inertia",
     "cluster_profiles",
+    "cluster_segment_overlap",
 ]
 
 
