@@ -25,6 +25,7 @@ CLEANING_JOBS = [
     "cluster_inertia",
     "cluster_profiles",
     "cluster_segment_overlap",
+    "cluster_silhouette",
 ]
 
 
