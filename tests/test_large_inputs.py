@@ -26,6 +26,7 @@ CLEANING_JOBS = [
     "cluster_profiles",
     "cluster_segment_overlap",
     "cluster_silhouette",
+    "cluster_stability",
 ]
 
 
