@@ -27,6 +27,7 @@ CLEANING_JOBS = [
     "cluster_segment_overlap",
     "cluster_silhouette",
     "cluster_stability",
+    "country_segments",
 ]
 
 
