@@ -165,26 +165,29 @@ def _fit_factors(
     # With as many patterns as products the model could only repeat what a customer has bought.
     rank = max(min(settings.factors, purchases.product_count // 4), 1)
     noise = Draws(("item", "n"), settings.seed).uniform("factors")
-    start = f"transform(sequence(1, {settings.factors}), n -> IF(n > {rank}, 0, {noise} - 0.5))"
+    start = f"transform(sequence(1, {settings.factors}), n -> {noise} - 0.5)"
     factors = purchases.products.select("item", *named(damping=damping, factors=start))
-    for _ in range(settings.passes):
+    for passes_left in reversed(range(settings.passes)):
         sums = buyer_sums(factors).selectExpr(
             "item", f"{damping} AS damping", f"transform(sums, s -> s / {damping}) AS factors"
         )
-        factors = _orthonormal(materialize(sums), settings.factors)
+        # The spare patterns are carried until the last pass, which makes the others settle sooner.
+        kept = settings.factors if passes_left else rank
+        factors = _orthonormal(materialize(sums), settings.factors, kept)
     appeal = "transform(factors, factor -> factor * damping) AS appeal"
     return tastes_for(factors), factors.selectExpr("item", appeal)
 
 
-def _orthonormal(products: DataFrame, size: int) -> DataFrame:
-    """Turn and scale the ``factors`` so that, over all products, they are orthonormal."""
+def _orthonormal(products: DataFrame, size: int, kept: int) -> DataFrame:
+    """Reduce the ``factors`` to their ``kept`` strongest patterns, and make those orthonormal."""
     rows = products.selectExpr("factors", "posexplode(factors) AS (row, value)").groupBy("row")
     sums = listed(f"sum(value * {other})" for other in elements("factors", size))
     gram = np.zeros((size, size))
     for row, values in rows.agg(F.expr(f"array({sums})")).collect():
         gram[row] = values
     strengths, axes = np.linalg.eigh(gram)
-    real = strengths > 1e-10 * strengths.max()
+    # Patterns of equal strength stay together, or rounding would choose among them.
+    real = strengths > max(1e-10 * strengths.max(), (1 - 1e-6) * strengths[-kept])
     inverse_root = axes[:, real] / np.sqrt(strengths[real]) @ axes[:, real].T
     return materialize(products.withColumn("factors", _times("factors", inverse_root)))
 
