@@ -8,6 +8,7 @@ from tillsight.functions.frames import top_per_group
 from tillsight.operators.joins import lookup
 from tillsight.operators.segments import SEGMENTS
 from tillsight.operators.tagging import with_label
+from tillsight.session import task_rows
 from tillsight.storage.scratch import materialize
 
 # Sketches of 2**14 registers: about 16 KB each at most, with a standard error below 1%.
@@ -163,13 +164,20 @@ def revenue_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def buyer_sketches(lines: DataFrame) -> DataFrame:
-    """For each country and month, the line count and a HyperLogLog sketch of the buyers."""
-    # Spark sorts the rows that it feeds to many sketches, so each buyer is passed only once.
+def buyer_sketches(lines: DataFrame, count: int = 0) -> DataFrame:
+    """For each country and month, the line count and a HyperLogLog sketch of the buyers.
+
+    Spark sorts the rows that it feeds to many sketches. If the rough ``count`` of lines is more
+    than a task may hold, each buyer is therefore passed only once.
+    """
+    keys = ["country", "month", "customer_id"]
+    visits = lines.select("country", "customer_id", *named(month=month_start("invoice_ts")))
+    if count > task_rows(lines.sparkSession):
+        visits = visits.groupBy(*keys).agg(*named(lines="count(*)"))
+    else:
+        visits = visits.select(*keys, *named(lines="1L"))
     return (
-        lines.groupBy("country", *named(month=month_start("invoice_ts")), "customer_id")
-        .agg(*named(lines="count(*)"))
-        .groupBy("country", "month")
+        visits.groupBy("country", "month")
         .agg(*named(lines="sum(lines)", buyers=f"hll_sketch_agg(customer_id, {_SKETCH_PRECISION})"))
         .withColumn("month", F.expr(month_label("month")))
     )

@@ -47,7 +47,8 @@ def approx_active_customers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of the buyers per country and month, and estimate wider totals from them."""
-    sketches = revenue.buyer_sketches(analyze_history(spark, data_dir).lines)
+    analysis = analyze_history(spark, data_dir)
+    sketches = revenue.buyer_sketches(analysis.lines, analysis.raw.count())
     return revenue.active_customers(Store(spark, output).replace("buyer_sketches", sketches))
 
 
