@@ -15,7 +15,7 @@ from tillsight.functions.frames import not_matching, stacked
 from tillsight.operators import cleaning, revenue, rfm
 from tillsight.operators.joins import likely_matches, lookup
 from tillsight.schema import DATA_COLUMNS
-from tillsight.session import concurrently, task_rows, tasks_for
+from tillsight.session import concurrently, shuffles_sized_for, task_rows, tasks_for
 from tillsight.storage.scratch import materialize
 from tillsight.storage.store import Store
 
@@ -126,7 +126,8 @@ def store_customers(store: Store, raw: DataFrame) -> DataFrame:
             lambda: store.replace(ORDERS, rfm.order_keys(cleaning.sales(raw)).distinct()),
         )
         origin = named(in_history="true", added_lines="0L")
-        return store.replace(CUSTOMERS, rfm.customer_totals(lines).select("*", *origin))
+        with shuffles_sized_for(store.spark, lines.count()):
+            return store.replace(CUSTOMERS, rfm.customer_totals(lines).select("*", *origin))
 
 
 def merge_customers(store: Store, raw: DataFrame) -> None:

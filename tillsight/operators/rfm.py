@@ -19,6 +19,7 @@ from tillsight.functions.expressions import (
 )
 from tillsight.functions.frames import stacked
 from tillsight.operators.cleaning import source_order
+from tillsight.session import shuffles_sized_for
 from tillsight.storage.scratch import materialize
 
 SNAPSHOT_DELAY = timedelta(days=1)
@@ -108,7 +109,9 @@ def rfm_features(
 
 def customer_rfm(lines: DataFrame, snapshot: datetime | None = None) -> DataFrame:
     """The feature table of clean lines, with recency measured to ``snapshot`` if one is given."""
-    return rfm_features(materialize(customer_totals(lines)), snapshot and snapshot - SNAPSHOT_DELAY)
+    with shuffles_sized_for(lines.sparkSession, lines.count()):
+        totals = materialize(customer_totals(lines))
+    return rfm_features(totals, snapshot and snapshot - SNAPSHOT_DELAY)
 
 
 def _totals_by(lines: DataFrame, keys: Sequence[Column], more: dict[str, str]) -> DataFrame:

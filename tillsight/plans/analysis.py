@@ -12,6 +12,7 @@ from tillsight.operators.kmeans import KMeansSettings
 from tillsight.operators.quantiles import Quantiles, exact_quantiles
 from tillsight.operators.saved_model import CustomerModel
 from tillsight.schema import MEASURES, PCA_COLUMNS, RFM_COLUMNS
+from tillsight.session import shuffles_sized_for
 from tillsight.sources import tables
 from tillsight.storage.scratch import materialize
 
@@ -41,7 +42,9 @@ class CustomerAnalysis:
     @cached_property
     def activity(self) -> DataFrame | None:
         """The stored totals by customer, country and month, if several reports will read them."""
-        return materialize(rfm.monthly_activity(self.lines)) if self.all_reports else None
+        if not self.all_reports:
+            return None
+        return self._stored_aggregate(rfm.monthly_activity(self.lines))
 
     @property
     def sales(self) -> DataFrame:
@@ -59,7 +62,7 @@ class CustomerAnalysis:
     def totals(self) -> DataFrame:
         """Exact totals and first and last purchase times per customer."""
         sales = None if self.reuse_lines else cleaning.sales(self.raw)
-        return materialize(rfm.customer_totals(self.lines, self.activity, sales))
+        return self._stored_aggregate(rfm.customer_totals(self.lines, self.activity, sales))
 
     @cached_property
     def latest_purchase(self) -> datetime | None:
@@ -128,6 +131,10 @@ class CustomerAnalysis:
         """The feature table with cluster, component scores and segment."""
         return self.model.score(self.rfm).select(*RFM_COLUMNS, "cluster", *PCA_COLUMNS, "segment")
 
+    def _stored_aggregate(self, aggregate: DataFrame) -> DataFrame:
+        with shuffles_sized_for(self.raw.sparkSession, self.raw.count()):
+            return materialize(aggregate)
+
 
 def analyze_history(
     spark: SparkSession, data_dir: str, reuse_lines: bool = False

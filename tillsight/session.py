@@ -2,8 +2,10 @@
 
 import contextvars
 import functools
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,10 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.tillsight.taskRows"
 _DEFAULT_TASK_ROWS = 1_000_000
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
+# Held while a session's settings are changed for a while, so that each change is undone in turn.
+settings_lock = threading.RLock()
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,6 +82,28 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(task_slots(spark), rows // task_rows(spark) + 1)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the shuffles that run in the block enough tasks that none holds too many of ``rows``.
+
+    Unlike ``repartition``, this lets an aggregate combine a frequent key before the shuffle. It
+    changes two settings of the session and puts them back, so blocks in several threads take turns.
+    """
+    if rows <= task_rows(spark):
+        yield
+        return
+    tasks = max(spark.sparkContext.defaultParallelism, rows // task_rows(spark) + 1)
+    # Spark merges partitions by their compressed size, a small part of what they take in memory.
+    settings = {SHUFFLE_PARTITIONS: str(tasks), _MERGE_PARTITIONS: "false"}
+    with settings_lock:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _configure(spark, settings)
+            yield
+        finally:
+            _configure(spark, earlier)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that short stages do not leave cores idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
@@ -84,3 +112,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             in_context = functools.partial(contextvars.copy_context().run, action)
             futures.append(pool.submit(inheritable_thread_target(spark)(in_context)))
         return [future.result() for future in futures]
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -1,6 +1,5 @@
 """What all streaming jobs share: exactly-once updates of a store, and replaying a stored feed."""
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +11,7 @@ from tillsight.functions.expressions import listed
 from tillsight.operators.incremental import batch_digests, changed_batches
 from tillsight.operators.joins import lookup
 from tillsight.schema import DATA_TYPES
-from tillsight.session import SHUFFLE_PARTITIONS, task_slots
+from tillsight.session import SHUFFLE_PARTITIONS, settings_lock, task_slots
 from tillsight.sources.tables import deliveries
 from tillsight.storage.scratch import materialize, scratch_scope
 from tillsight.storage.store import Store
@@ -37,7 +36,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_settings_lock = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -136,7 +134,7 @@ def _not_landed(feed: DataFrame, landed: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be restored at once."""
-    with _settings_lock:
+    with settings_lock:
         defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_slots(spark))}
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
