@@ -15,6 +15,7 @@ from tillsight.storage.scratch import materialize
 TASK_ROWS = 30
 TOTALLING_JOBS = [
     "approx_rfm_quartiles",
+    "assign_clusters",
 ]
 
 
