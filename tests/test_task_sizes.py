@@ -16,6 +16,7 @@ TASK_ROWS = 30
 TOTALLING_JOBS = [
     "approx_rfm_quartiles",
     "assign_clusters",
+    "champion_gap",
 ]
 
 
