@@ -18,6 +18,7 @@ TOTALLING_JOBS = [
     "assign_clusters",
     "champion_gap",
     "cluster_davies_bouldin",
+    "cluster_inertia",
 ]
 
 
