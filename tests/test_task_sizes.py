@@ -19,6 +19,7 @@ TOTALLING_JOBS = [
     "champion_gap",
     "cluster_davies_bouldin",
     "cluster_inertia",
+    "cluster_profiles",
 ]
 
 
