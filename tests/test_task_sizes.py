@@ -21,6 +21,7 @@ TOTALLING_JOBS = [
     "cluster_inertia",
     "cluster_profiles",
     "cluster_segment_overlap",
+    "country_segments",
 ]
 
 
