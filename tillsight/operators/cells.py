@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import geometry
 from tillsight.schema import Z_COLUMNS
-from tillsight.session import task_slots
+from tillsight.session import tasks_for
 
 # The budget to try first. Callers measure the error that is left, and raise it if need be.
 FIRST_BUDGET = 4096
 _SLICES_PER_MERGE = 16
 
 
-def summarize(points: DataFrame, budget: int, largest_group: int) -> DataFrame:
+def summarize(
+    points: DataFrame, budget: int, largest_group: int, count: int | None = None
+) -> DataFrame:
     """Each ``group``'s cells: their ``size``, mean z-scores and summed ``variance``.
 
     ``points`` has ``customer_id``, the z-scores, ``group``, its number of points ``group_size`` and
     its ``share`` of the budget. The cells do not depend on how the points are partitioned.
+    Their ``count`` sets the number of tasks; giving it saves a pass.
     """
+    count = points.count() if count is None else count
     slice_rows = _SLICES_PER_MERGE * budget
     cells = points.selectExpr(
         "group",
@@ -46,9 +50,11 @@ def summarize(points: DataFrame, budget: int, largest_group: int) -> DataFrame:
 
     slices = math.ceil(largest_group / slice_rows)
     while True:
-        sliced = cells.repartition(task_slots(points.sparkSession), "group", "slice")
+        # A task sorts all of its slices before it summarises the first.
+        sliced = cells.repartition(tasks_for(points.sparkSession, count), "group", "slice")
         cells = sliced.groupBy("group", "slice").applyInPandas(reduce, schema)
         if slices <= 1:
             return cells.drop("slice", "budget")
         cells = cells.withColumn("slice", F.expr(f"slice DIV {_SLICES_PER_MERGE}"))
         slices = math.ceil(slices / _SLICES_PER_MERGE)
+        count //= _SLICES_PER_MERGE
