@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, session_settings
@@ -36,6 +37,13 @@ def in_small_tasks(spark, compute):
     return outcome
 
 
+def test_tasks_of_a_fit_follow_the_customers(spark, points):
+    def centres():
+        return kmeans.fit_kmeans(points, [3], ONE_START)[0].centres
+
+    np.testing.assert_allclose(in_small_tasks(spark, centres), centres(), rtol=1e-11)
+
+
 def test_tasks_of_the_refits_follow_customers_times_resamples(spark, points):
     def stability():
         return model_selection.cluster_stability(points, [3], resamples=2, settings=ONE_START)
