@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, physical_plan, session_settings
 from tests.test_clustering import as_points, blobs
-from tillsight.operators import cells, kmeans, model_selection
+from tillsight.operators import cells, cluster_quality, kmeans, labelling, model_selection
 from tillsight.session import TASK_ROWS_SETTING
 
 TASK_ROWS = 20
@@ -44,6 +44,16 @@ def test_tasks_of_a_fit_follow_the_customers(spark, points):
     np.testing.assert_allclose(in_small_tasks(spark, centres), centres(), rtol=1e-11)
 
 
+def test_tasks_of_the_silhouettes_follow_customers_times_models(spark, points):
+    centres = [(0, 0, 0), (8, 0, 0), (4, 8, 0)]
+    models = [labelling.ClusterModel.numbered(k, centres[:k]) for k in (2, 3)]
+
+    def silhouettes():
+        return cluster_quality.mean_silhouette(labelling.assign_clusters(points, models))
+
+    assert_same_rows(in_small_tasks(spark, silhouettes), silhouettes())
+
+
 def test_tasks_of_the_refits_follow_customers_times_resamples(spark, points):
     def stability():
         return model_selection.cluster_stability(points, [3], resamples=2, settings=ONE_START)

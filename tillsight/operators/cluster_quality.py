@@ -124,7 +124,8 @@ def _cluster_cells(
         "model_name string, cluster int, group int, group_size bigint, share double",
     )
     largest = max((cluster.size for cluster in clusters), default=0)
-    summary = cells.summarize(labelled.join(F.broadcast(groups), _CLUSTER), budget, largest)
+    members = labelled.join(F.broadcast(groups), _CLUSTER)
+    summary = cells.summarize(members, budget, largest, customers.total())
     if sum(min(row.group_size, row.share * budget) for row in groups.collect()) > _MOST_CELLS:
         raise ValueError("The silhouettes cannot be held to so small a tolerance")
     models = {name: {} for name in customers}
