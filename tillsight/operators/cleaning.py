@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.expressions import listed, named
 from tillsight.functions.frames import stacked
 from tillsight.operators.joins import lookup
-from tillsight.operators.repeats import split_off_singles
+from tillsight.operators.repeats import group_copies, split_off_singles
 from tillsight.schema import (
     AMOUNT_TYPE,
     DATA_COLUMNS,
@@ -96,7 +96,7 @@ def drop_duplicate_lines(lines: DataFrame, order: Sequence[str] | None = None) -
     order = source_order(lines) if order is None else order
     identity = [column for column in (*DATA_COLUMNS, OTHER_FIELDS) if column in lines.columns]
     singles, others = split_off_singles(lines, identity)
-    firsts = _first_copies(others, identity, order)
+    firsts = group_copies(others, lambda copies: _first_copies(copies, identity, order))
     if singles is None:
         return firsts
     return stacked(singles.select(firsts.columns), materialize(firsts))
@@ -170,12 +170,12 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     """
     identity = f"struct({listed(DATA_COLUMNS)}) AS line"
     candidates = sales(normalize_types(raw).selectExpr("*", "price AS raw_price"))
-    singles, candidates = split_off_singles(candidates, DATA_COLUMNS)
+    singles, others = split_off_singles(candidates, DATA_COLUMNS)
     if singles is not None:
-        candidates = materialize(candidates)
+        candidates = materialize(others.select(singles.columns))
+    counts = named(kept_row_seq="min(row_seq)", copies="count(*)")
     repeated = materialize(
-        candidates.groupBy(*DATA_COLUMNS)
-        .agg(*named(kept_row_seq="min(row_seq)", copies="count(*)"))
+        group_copies(others, lambda copies: copies.groupBy(*DATA_COLUMNS).agg(*counts))
         .where("copies > 1")
         .selectExpr(identity, "kept_row_seq")
     )

@@ -1,6 +1,6 @@
 """Finding the rows that may have a copy, by shuffling a hash of each row instead of the row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from tillsight.storage.scratch import materialize
 
 # Frequent rows are recognised on this many draws for each task. All rows are counted afterwards.
 _DRAWS_PER_TASK = 100
+_FREQUENT = "_frequent"
 
 
 def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
     """Rows whose ``keys`` certainly occur once, unshuffled, and all other rows.
 
-    Equal rows always end up among the others, which the caller groups by ``keys``, so a hash
-    collision only adds work. Nothing is split off if one task could hold all rows, or if the
+    Equal rows always end up among the others, which the caller passes to ``group_copies``, so a
+    hash collision only adds work. Nothing is split off if one task could hold all rows, or if the
     session turns broadcasts off.
     """
     spark, limit = rows.sparkSession, broadcast_limit(rows)
@@ -38,10 +39,27 @@ def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     repeated = materialize(stacked(frequent, _occurring(rare, 2)))
 
     singles, others = Screen.of(repeated, "hash", limit).split(rows, row_hash)
-    # The same goes for the rows themselves, if a large share of them has copies.
-    if repeated.count() > count // 10 and frequent.isEmpty():
-        others = others.repartition(tasks, *keys)
-    return singles, others
+    # The same goes for the rows themselves: a few repeated hashes can stand for most of them.
+    if frequent.isEmpty():
+        return singles, others.repartition(tasks, *keys)
+    is_frequent = F.expr(row_hash) == frequent["hash"]
+    dealt = others.join(F.broadcast(frequent), is_frequent, "left_anti").repartition(tasks, *keys)
+    in_place = rows.join(F.broadcast(frequent), is_frequent, "left_semi")
+    return singles, stacked(
+        dealt.withColumn(_FREQUENT, F.lit(False)), in_place.withColumn(_FREQUENT, F.lit(True))
+    )
+
+
+def group_copies(others: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an ``aggregate`` by the keys to the other rows of ``split_off_singles``.
+
+    Frequent rows have few different keys and are combined where they lie, so that no task gets all
+    their copies. The rest are already dealt out to tasks of bounded size, and are grouped there.
+    """
+    if _FREQUENT not in others.columns:
+        return aggregate(others)
+    parts = others.where(f"NOT {_FREQUENT}"), others.where(_FREQUENT)
+    return stacked(*(aggregate(part.drop(_FREQUENT)) for part in parts))
 
 
 def _occurring(hashes: DataFrame, times: int) -> DataFrame:
