@@ -18,6 +18,7 @@ LINES = [
 ]
 CLEANING_JOBS = [
     "assign_clusters",
+    "champion_gap",
 ]
 
 
