@@ -20,6 +20,7 @@ CLEANING_JOBS = [
     "assign_clusters",
     "champion_gap",
     "cluster_davies_bouldin",
+    "cluster_inertia",
 ]
 
 
