@@ -18,6 +18,7 @@ LINES = [
 ]
 CLEANING_JOBS = [
     "assign_clusters",
+    "best_k",
     "champion_gap",
     "cluster_davies_bouldin",
     "cluster_inertia",
