@@ -21,11 +21,11 @@ def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     """Rows whose ``keys`` certainly occur once, unshuffled, and all other rows.
 
     Equal rows always end up among the others, which the caller passes to ``group_copies``, so a
-    hash collision only adds work. Nothing is split off if one task could hold all rows, or if the
-    session turns broadcasts off.
+    hash collision only adds work. Nothing is split off if one task could hold all rows. The same
+    goes for a session that turns broadcasts off, where the rows are still dealt to bounded tasks.
     """
     spark, limit = rows.sparkSession, broadcast_limit(rows)
-    if limit < 0 or (count := rows.count()) <= task_rows(spark):
+    if (count := rows.count()) <= task_rows(spark):
         return None, rows
 
     tasks = tasks_for(spark, count)
@@ -34,11 +34,13 @@ def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     # A hash that would fill a tenth of a task is known to repeat, and need not be sent to one.
     drawn = hashes.sample(min(tasks * _DRAWS_PER_TASK / count, 1.0), seed=0)
     frequent = materialize(_occurring(drawn, _DRAWS_PER_TASK // 10))
-    # Shuffled first, since counting beforehand would hold a whole file split and merge very little.
-    rare = hashes.join(F.broadcast(frequent), "hash", "left_anti").repartition(tasks, "hash")
-    repeated = materialize(stacked(frequent, _occurring(rare, 2)))
+    singles, others = None, rows
+    if limit >= 0:
+        # Shuffled first, since counting beforehand would hold a whole file split and merge little.
+        rare = hashes.join(F.broadcast(frequent), "hash", "left_anti").repartition(tasks, "hash")
+        repeated = materialize(stacked(frequent, _occurring(rare, 2)))
+        singles, others = Screen.of(repeated, "hash", limit).split(rows, row_hash)
 
-    singles, others = Screen.of(repeated, "hash", limit).split(rows, row_hash)
     # The same goes for the rows themselves: a few repeated hashes can stand for most of them.
     if frequent.isEmpty():
         return singles, others.repartition(tasks, *keys)
