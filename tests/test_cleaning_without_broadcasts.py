@@ -15,6 +15,7 @@ from tillsight.storage.scratch import materialize
 TASK_ROWS = 250
 CLEANING_JOBS = [
     "best_k",
+    "champion_gap",
 ]
 
 
