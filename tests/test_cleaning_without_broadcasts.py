@@ -17,6 +17,7 @@ CLEANING_JOBS = [
     "best_k",
     "champion_gap",
     "cluster_davies_bouldin",
+    "cluster_inertia",
 ]
 
 
