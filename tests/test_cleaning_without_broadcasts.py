@@ -18,6 +18,7 @@ CLEANING_JOBS = [
     "champion_gap",
     "cluster_davies_bouldin",
     "cluster_inertia",
+    "cluster_profiles",
 ]
 
 
