@@ -20,6 +20,7 @@ CLEANING_JOBS = [
     "cluster_inertia",
     "cluster_profiles",
     "cluster_segment_overlap",
+    "country_segments",
 ]
 
 
